@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.banking.settlements import is_successful, load_settlements, net_money
+from tallymill.banking.settlements import is_successful, load_settlements, net_cents
 from tallymill.functions.columns import default
 from tallymill.operators.aggregates import add_up, latest
 from tallymill.plans.reports import Reports
@@ -19,7 +19,7 @@ REPORT_ORDER = ("settlement_ts", "settlement_status", "merchant_id", "gross_amou
 
 POSTING_SCHEMA = """
     merchant_id string, settlements bigint, settled_count bigint, pending_count bigint,
-    settled_net decimal(38,2)
+    settled_cents bigint
 """
 
 
@@ -45,20 +45,21 @@ def postings(entries: DataFrame, sign: int = 1) -> DataFrame:
         F.lit(sign).alias("settlements"),
         signed(is_successful(), F.lit(1)).alias("settled_count"),
         signed(F.col("settlement_status") == "PENDING", F.lit(1)).alias("pending_count"),
-        signed(is_successful(), net_money()).alias("settled_net"),
+        signed(is_successful(), net_cents()).alias("settled_cents"),
     )
 
 
 def sum_postings(rows: DataFrame) -> DataFrame:
     """Postings added up per merchant."""
-    measures = ["settlements", "settled_count", "pending_count", "settled_net"]
+    measures = ["settlements", "settled_count", "pending_count", "settled_cents"]
     return add_up(rows, "merchant_id", measures)
 
 
 def open_balances(summed: DataFrame) -> DataFrame:
     """The balances of the merchants who have at least one settlement left."""
-    current = summed.where("settlements > 0").drop("settlements")
-    return current.withColumn("settled_net", F.col("settled_net").cast("double"))
+    settled_net = (F.col("settled_cents") / 100).alias("settled_net")
+    current = summed.where("settlements > 0")
+    return current.select("merchant_id", "settled_count", "pending_count", settled_net)
 
 
 def merchant_balances(ledger: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql.types import StructType
 
 from tallymill.functions.columns import default
 from tallymill.functions.dates import calendar, date_of
-from tallymill.functions.numbers import money
+from tallymill.functions.numbers import cents
 from tallymill.operators.aggregates import summarize, summarize_joined
 from tallymill.operators.conform import conform
 from tallymill.operators.joins import describe, join, without_match
-from tallymill.operators.ranking import rank_totals
+from tallymill.operators.ranking import rank_by_cents
 from tallymill.plans.reports import Reports
 from tallymill.sources.files import Schema, Source, read_source
 
@@ -53,9 +53,9 @@ def is_successful() -> Column:
     return F.col("settlement_status") == "SUCCESS"
 
 
-def net_money() -> Column:
-    """Gross amount less fee, each in exact cents; null if either is."""
-    return money("gross_amount") - money("fee_amount")
+def net_cents() -> Column:
+    """Gross amount less fee, each in whole cents; null if either is."""
+    return cents("gross_amount") - cents("fee_amount")
 
 
 def label_merchants(merchants: DataFrame) -> DataFrame:
@@ -82,8 +82,8 @@ def _totals(net: Column) -> dict[str, Column]:
 
 def rank_merchants_by_net_amount(df: DataFrame) -> DataFrame:
     """All merchants ranked by successful net amount, from settlements that are already enriched."""
-    totals = summarize(df.where(is_successful()), _MERCHANT, **_totals(money("net_amount")))
-    return rank_totals(totals, "total_net_amount", name="settlement_rank")
+    totals = summarize(df.where(is_successful()), _MERCHANT, **_totals(cents("net_amount")))
+    return rank_by_cents(totals, "total_net_amount", name="settlement_rank")
 
 
 def merchant_ranking(settlements: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -93,9 +93,9 @@ def merchant_ranking(settlements: DataFrame, merchants: DataFrame) -> DataFrame:
         label_merchants(merchants),
         "merchant_id",
         _MERCHANT,
-        **_totals(net_money()),
+        **_totals(net_cents()),
     )
-    return rank_totals(totals, "total_net_amount", name="settlement_rank")
+    return rank_by_cents(totals, "total_net_amount", name="settlement_rank")
 
 
 def clean_payments(settlements: DataFrame) -> DataFrame:

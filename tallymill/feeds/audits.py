@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.feeds.catalogue import FEED_TYPES, MASTERS, raw_feed
-from tallymill.functions.columns import default
+from tallymill.functions.columns import default, record
 from tallymill.operators.aggregates import summarize
 from tallymill.operators.conform import as_type, column_type
 from tallymill.operators.sections import stack
@@ -16,11 +16,11 @@ from tallymill.plans.reports import Reports
 def parse_losses(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Per column in `types`: its rows, its nulls, and the values that conversion would lose."""
     counts = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-            (F.count(name) - F.count(as_type(df, name, data_type))).alias("unreadable_count"),
+        record(
+            column_name=F.lit(name),
+            row_count=F.count("*"),
+            null_count=F.count("*") - F.count(name),
+            unreadable_count=F.count(name) - F.count(as_type(df, name, data_type)),
         )
         for name, data_type in types.items()
     ]

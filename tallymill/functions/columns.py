@@ -24,6 +24,11 @@ def aliased(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     return [as_column(column).alias(name) for name, column in columns.items()]
 
 
+def record(**fields: ColumnOrName) -> Column:
+    """A struct with a field for each keyword."""
+    return F.struct(*aliased(fields))
+
+
 def default(column: ColumnOrName, value: object) -> Column:
     """The column, with `value` in place of null."""
     return F.coalesce(column, F.lit(value))

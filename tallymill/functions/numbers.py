@@ -18,12 +18,16 @@ def safe_ratio(numerator: ColumnOrName, divisor: ColumnOrName, otherwise: float
     return F.when(positive, F.try_divide(numerator, divisor)).otherwise(otherwise)
 
 
-def money(amount: ColumnOrName) -> Column:
-    """An amount in exact whole cents, half up; NaN and infinities give null.
+def cents(amount: ColumnOrName) -> Column:
+    """An amount in whole cents, half up; NaN and infinities give null.
 
-    Sums of doubles depend on the order of addition, which would split ties in a ranking.
+    Sums of doubles depend on the order of addition, which would split ties in a ranking. Comparing
+    with the half cent treats 1.005 as it is written, like a cast to decimal, but is much cheaper.
     """
-    return as_column(amount).try_cast("decimal(26,2)")
+    size = F.abs(as_column(amount).cast("double"))
+    whole = (size * 100).try_cast("bigint")
+    reaches_half = size >= (whole + 0.5) / 100
+    return F.signum(amount).try_cast("int") * (whole + reaches_half.cast("int"))
 
 
 def share(condition: Column) -> Column:

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.functions.columns import Names, as_names
-from tallymill.functions.dates import elapsed
 from tallymill.functions.numbers import floor_at_zero
-from tallymill.operators.conform import conform
+from tallymill.operators.conform import add_elapsed, conform
 from tallymill.operators.joins import describe, join
 from tallymill.operators.ranking import rank
 from tallymill.plans.reports import Reports
@@ -36,12 +35,9 @@ def load_bioreactor_data(
 
 def compute_run_metrics(df: DataFrame) -> DataFrame:
     """Add `duration_minutes` and `yield_pct`, never negative. No input mass gives no yield."""
-    return conform(df, RUN_TYPES).withColumns(
-        {
-            "duration_minutes": elapsed("start_ts", "end_ts", "minutes"),
-            "yield_pct": floor_at_zero(F.try_divide("output_mass", "input_mass") * 100),
-        }
-    )
+    timed = add_elapsed(df, "duration_minutes", "start_ts", "end_ts", "minutes")
+    converted = F.try_divide("output_mass", "input_mass")
+    return timed.withColumn("yield_pct", floor_at_zero(converted * 100))
 
 
 def join_reactor_metadata(runs_df: DataFrame, reactors_df: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from tallymill.functions.columns import band
 from tallymill.operators.aggregates import latest, summarize, summarize_joined
 from tallymill.operators.conform import column_type, conform
+from tallymill.operators.filters import where_computed
 from tallymill.operators.joins import join, without_match
 from tallymill.plans.reports import Reports
 from tallymill.sources.files import Schema, Source, read_source
@@ -54,9 +55,9 @@ def classify_readings(df: DataFrame) -> DataFrame:
     return df.withColumn("alert_level", band(reached, NO_ALERT))
 
 
-def is_alert() -> Column:
-    """Whether a classified reading needs attention."""
-    return F.col("alert_level").isin(*ALERT_LIMITS)
+def only_alerts(classified: DataFrame) -> DataFrame:
+    """The classified readings that need attention."""
+    return where_computed(classified, F.col("alert_level").isin(*ALERT_LIMITS))
 
 
 def count_level(level: str) -> Column:
@@ -72,7 +73,7 @@ def latest_reading_per_patient(df: DataFrame) -> DataFrame:
 def care_team_alert_summary(observations_df: DataFrame, patients_df: DataFrame) -> DataFrame:
     """Per care team the `alert_count` and the `avg_heart_rate` in alerts of classified readings."""
     totals = summarize_joined(
-        observations_df.where(is_alert()),
+        only_alerts(observations_df),
         patients_df,
         "patient_id",
         "care_team",

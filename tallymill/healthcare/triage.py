@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import elapsed
 from tallymill.operators.aggregates import summarize
 from tallymill.operators.answers import value_list
-from tallymill.operators.conform import as_timestamp
+from tallymill.operators.conform import add_elapsed
+from tallymill.operators.filters import where_computed
 from tallymill.operators.ordering import distinct_values
 from tallymill.plans.reports import Reports
 from tallymill.sources.files import Source, read_source
@@ -19,8 +19,8 @@ CASE_SCHEMA = """
 URGENT_PRIORITIES = ("Critical", "High")
 
 
-def _is_timed_priority_case() -> Column:
-    return F.col("priority").isin(*URGENT_PRIORITIES) & F.isnotnull("wait_minutes")
+def _is_urgent() -> Column:
+    return F.col("priority").isin(*URGENT_PRIORITIES)
 
 
 def _is_active() -> Column:
@@ -29,13 +29,12 @@ def _is_active() -> Column:
 
 def compute_wait_minutes(df: DataFrame) -> DataFrame:
     """Add `wait_minutes` from arrival to the doctor's start, never negative. Times may be text."""
-    arrival, start = as_timestamp(df, "arrival_time"), as_timestamp(df, "doctor_start_time")
-    return df.withColumn("wait_minutes", elapsed(arrival, start, "minutes"))
+    return add_elapsed(df, "wait_minutes", "arrival_time", "doctor_start_time", "minutes")
 
 
 def filter_priority_cases(df: DataFrame) -> DataFrame:
     """The urgent cases whose wait is known."""
-    return df.where(_is_timed_priority_case())
+    return where_computed(df.where(_is_urgent()), F.isnotnull("wait_minutes"))
 
 
 def _timed_departments(df: DataFrame, **measures: Column) -> DataFrame:
@@ -52,7 +51,7 @@ def department_overview(df: DataFrame) -> DataFrame:
     """`average_wait_by_department` with the `priority_cases` and whether any case `is_active`."""
     return _timed_departments(
         df,
-        priority_cases=F.count_if(_is_timed_priority_case()),
+        priority_cases=F.count_if(_is_urgent() & F.isnotnull("wait_minutes")),
         is_active=F.count_if(_is_active()) > 0,
     )
 

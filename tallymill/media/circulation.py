@@ -7,6 +7,7 @@ from tallymill.functions.dates import days_between
 from tallymill.operators.aggregates import summarize
 from tallymill.operators.answers import only_row
 from tallymill.operators.conform import conform
+from tallymill.operators.filters import where_computed
 from tallymill.operators.ordering import flag_winner, top_rows
 from tallymill.plans.reports import Reports
 from tallymill.sources.files import Source, read_source
@@ -26,7 +27,7 @@ def with_late_days(df: DataFrame) -> DataFrame:
 
 def filter_valid_loans(df: DataFrame) -> DataFrame:
     """The loans that were returned, and not before they were borrowed."""
-    return df.where("days >= 0")
+    return where_computed(df, F.col("days") >= 0)
 
 
 def category_popularity(df: DataFrame) -> DataFrame:

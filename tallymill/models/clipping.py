@@ -8,13 +8,15 @@ first clipped by distributed passes, until they settle or become narrow enough.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import aliased
+from tallymill.functions.columns import record
 from tallymill.operators.aggregates import summarize
 from tallymill.operators.joins import join
 from tallymill.plans.scratch import materialize
 
 MAX_PACKED_VALUES = 100_000
 
+_EXACT = "decimal(38,0)"
+
 
 def clipped_statistics(
     df: DataFrame, key: str, value: str, sigmas: float = 3.0, max_packed: int = MAX_PACKED_VALUES
@@ -22,92 +24,97 @@ def clipped_statistics(
     """Per key, null included: `kept_count`, `removed_count`, `mean` and `deviation`.
 
     Each pass removes the values that lie strictly more than `sigmas` population standard
-    deviations from the mean of the values that are left. Null values are ignored.
+    deviations from the mean of the values that are left. Values are integers; nulls are ignored.
     """
-    if sigmas < 1:
-        raise ValueError("with less than one deviation a group could lose all of its values")
-    values = df.where(F.col(value).isNotNull()).select(
-        F.struct(key).alias("group"), F.col(value).cast("double").alias("x")
+    if sigmas <= 1:
+        raise ValueError("within one deviation or less, a group could lose all of its values")
+    values = df.where(F.isnotnull(value)).select(
+        F.struct(key).alias("group"), F.col(value).cast("bigint").alias("x")
     )
+    spread = F.col("spread")
+    settled = _within(F.col("lowest"), spread, sigmas) & _within(F.col("highest"), spread, sigmas)
+
     bins = summarize(values, ["group", "x"], rows=F.count("*"), weight=F.count("*"))
     while True:
         bins = materialize(bins, "histogram")
         groups = materialize(_describe_groups(bins), "groups")
-        narrow = F.col("width") <= max_packed
-        settled = _within(F.col("lowest"), F.col("sums"), sigmas) & _within(
-            F.col("highest"), F.col("sums"), sigmas
-        )
         described = join(bins, groups, "group", unique_right=True)
-        if groups.where(~narrow & ~settled).isEmpty():
+        if groups.where((F.col("width") > max_packed) & ~settled).isEmpty():
             break
-        stays = _within(F.col("x"), F.col("sums"), sigmas)
-        weight = F.when(stays, F.col("weight")).otherwise(0)
+        weight = F.when(_within(F.col("x"), spread, sigmas), F.col("weight")).otherwise(0)
         bins = described.select("group", "x", "rows", weight.alias("weight"))
 
     packed = summarize(
         described.where(~settled & (F.col("weight") > 0)),
         ["group", "total"],
-        bins=F.collect_list(F.struct("x", "weight")),
+        spread=_clip_to_the_end(F.collect_list(F.struct("x", "weight")), sigmas),
     )
-    finished = packed.select("group", "total", _clip_to_the_end(F.col("bins"), sigmas).alias("sums"))
-    sums = F.col("sums")
-    return finished.unionByName(groups.where(settled).select(*finished.columns)).select(
+    return packed.unionByName(groups.where(settled).select(*packed.columns)).select(
         "group.*",
-        sums.n.cast("bigint").alias("kept_count"),
-        (F.col("total") - sums.n.cast("bigint")).alias("removed_count"),
-        (sums.x / sums.n).alias("mean"),
-        (F.sqrt(_scaled_variance(sums)) / sums.n).alias("deviation"),
+        spread.n.alias("kept_count"),
+        (F.col("total") - spread.n).alias("removed_count"),
+        (spread.origin + spread.shift / spread.n).alias("mean"),
+        (F.sqrt(spread.scaled_variance) / spread.n).alias("deviation"),
     )
 
 
 def _describe_groups(bins: DataFrame) -> DataFrame:
-    """Per group: its `total` of rows, and the count, range and sums of the values that are left."""
+    """Per group: its `total` of rows, and the count, range and spread of the values left."""
     left = F.when(F.col("weight") > 0, F.col("x"))
     terms = _terms(F.col("x"), F.col("weight"))
-    return summarize(
+    groups = summarize(
         bins,
         "group",
         total=F.sum("rows"),
         width=F.count(left),
         lowest=F.min(left),
         highest=F.max(left),
-        sums=F.struct(*aliased({name: F.sum(term) for name, term in terms.items()})),
+        sums=record(**{name: F.sum(term) for name, term in terms.items()}),
     )
+    return groups.withColumn("spread", _spread(F.col("sums"))).drop("sums")
 
 
 def _terms(x: Column, weight: Column) -> dict[str, Column]:
-    """What a bin adds to the sums from which mean and variance follow."""
-    return {"n": weight.cast("double"), "x": weight * x, "xx": weight * x * x}
+    """What a bin adds to the exact sums from which mean and variance follow."""
+    x = x.cast(_EXACT)
+    return {"n": weight.cast("bigint"), "x": weight * x, "xx": weight * x * x}
 
 
-def _scaled_variance(sums: Column) -> Column:
-    """The population variance times the square of the count."""
-    return F.greatest(sums.n * sums.xx - sums.x * sums.x, F.lit(0.0))
+def _spread(sums: Column) -> Column:
+    """The sums around a whole `origin` near the mean, where doubles lose no digits that matter.
+
+    The mean is `origin + shift / n`, and the variance is `scaled_variance / n ** 2`.
+    """
+    origin = F.floor(sums.x.cast("double") / sums.n)
+    shift = sums.x - sums.n * origin.cast(_EXACT)
+    squares = (sums.xx - origin * (sums.x + shift)).cast("double")
+    shift = shift.cast("double")
+    return record(n=sums.n, origin=origin, shift=shift, scaled_variance=sums.n * squares - shift**2)
 
 
-def _within(x: Column, sums: Column, sigmas: float) -> Column:
-    """Free of division and roots, so that a whole number right on the limit stays."""
-    gap = sums.n * x - sums.x
-    return gap * gap <= sigmas**2 * _scaled_variance(sums)
+def _within(x: Column, spread: Column, sigmas: float) -> Column:
+    """Free of division and roots, so that a value right on the limit stays."""
+    gap = (x - spread.origin).cast("double") * spread.n - spread.shift
+    return gap**2 <= sigmas**2 * spread.scaled_variance
 
 
 def _clip_to_the_end(bins: Column, sigmas: float) -> Column:
-    """The sums of a packed histogram after its last pass. Every earlier pass removes a bin."""
-    zero = F.struct(*aliased(_terms(F.lit(0.0), F.lit(0))))
+    """The spread of a packed histogram after its last pass.
+
+    Every pass but the last removes a bin, so folding over the bins gives enough passes.
+    """
+    zero = record(**_terms(F.lit(0), F.lit(0)))
 
     def add(sums: Column, item: Column) -> Column:
-        terms = _terms(item.x, item.weight)
-        return F.struct(*aliased({name: sums[name] + term for name, term in terms.items()}))
+        return record(**{name: sums[name] + t for name, t in _terms(item.x, item.weight).items()})
 
-    def state(left: Column, size_before: Column) -> Column:
-        return F.struct(left.alias("bins"), size_before.alias("size_before"))
+    def spread_of(left: Column) -> Column:
+        return F.aggregate(left, zero, add, _spread)
 
     def one_pass(now: Column, _: Column) -> Column:
-        def keep(sums: Column) -> Column:
-            return F.filter(now.bins, lambda item: _within(item.x, sums, sigmas))
-
-        after = state(F.aggregate(now.bins, zero, add, keep), F.size(now.bins))
-        return F.when(F.size(now.bins) == now.size_before, now).otherwise(after)
+        left = F.filter(now.left, lambda item: _within(item.x, now.spread, sigmas))
+        after = record(left=left, spread=spread_of(left), n_before=now.spread.n)
+        return F.when(now.spread.n == now.n_before, now).otherwise(after)
 
-    start = state(bins, F.lit(-1))
-    return F.aggregate(bins, start, one_pass, lambda end: F.aggregate(end.bins, zero, add))
+    start = record(left=bins, spread=spread_of(bins), n_before=F.lit(0).cast("bigint"))
+    return F.aggregate(bins, start, one_pass).spread

@@ -1,79 +1,59 @@
-"""The probability of a yes-or-no outcome, learnt from categorical features."""
+"""The probability of a yes-or-no outcome, from smoothed rates in ever finer groups.
+
+An estimate starts at the overall rate. It then moves towards the rate among the examples with the
+same first feature, then towards that among those with the same first two, and so on, each time as
+far as the number of such examples warrants. Rare and unseen values thus fall back on what is known
+one level up. Fitting is a single aggregation, and scoring needs only built-in expressions.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import aliased, default
+from tallymill.functions.columns import aliased, default, record
+from tallymill.operators.aggregates import summarize
+from tallymill.operators.joins import join
 from tallymill.plans.scratch import materialize
-from tallymill.sources.literals import lookup_table
 
-HASHED_FEATURES = 2**15
-# How far one feature value is expected to move the log odds before there is evidence about it.
-PRIOR_DEVIATION = 0.5
-SMALLEST_PROBABILITY = 1e-9
+# The number of examples at which a group's own rate weighs as much as the coarser estimate.
+PRIOR_WEIGHT = 100
 
 
 @dataclass(frozen=True)
 class LikelihoodModel:
-    """A fitted logistic regression, with the expressions that compute its features."""
+    """Feature expressions, the most telling first, and `trials` and `hits` per combination.
+
+    `counts` is all that was learnt: store it to keep the model, or add to it to train further.
+    """
 
     features: Mapping[str, Column]
-    pipeline: PipelineModel
+    counts: DataFrame
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's probability, strictly between 0 and 1 even for null or unseen values."""
-        scored = self.pipeline.transform(rows.withColumns(_as_categories(self.features)))
-        probability = vector_to_array(F.col("_probability"))[1]
-        lowest, highest = F.lit(SMALLEST_PROBABILITY), F.lit(1 - SMALLEST_PROBABILITY)
-        bounded = F.least(F.greatest(probability, lowest), highest)
-        return scored.select(*rows.columns, bounded.alias(name))
+        """Add each row's probability, which is always strictly between 0 and 1."""
+        hits, trials = default(F.sum("hits"), 0), default(F.sum("trials"), 0)
+        estimate = self.counts.agg((hits + 1) / (trials + 2)).scalar()
+        scored, known = rows, {}
+        for feature, expression in self.features.items():
+            known[feature] = expression
+            evidence = f"_evidence_{feature}"
+            groups = self.counts.groupBy(F.struct(*known).alias("_group")).agg(
+                record(hits=hits, trials=trials).alias(evidence)
+            )
+            keyed = scored.withColumn("_group", record(**known))
+            scored = join(keyed, groups, "_group", "left", unique_right=True)
+            estimate = (default(f"{evidence}.hits", 0) + PRIOR_WEIGHT * estimate) / (
+                default(f"{evidence}.trials", 0) + PRIOR_WEIGHT
+            )
+        return scored.select(*rows.columns, estimate.alias(name))
 
 
 def fit_likelihood(
     rows: DataFrame, features: Mapping[str, Column], outcome: Column
 ) -> LikelihoodModel:
-    """Fit on every row whose boolean `outcome` is not null.
-
-    The rows are read once and counted per combination of feature values. The solver then iterates
-    over those weighted combinations, which gives the same fit as the rows would.
-    """
-    categories = _as_categories(features)
-    examples = rows.where(outcome.isNotNull()).select(
-        *aliased(categories), outcome.cast("double").alias("_outcome")
-    )
-    counts = materialize(examples.groupBy(*examples.columns).count(), "examples")
-    # One featureless example of each outcome keeps the fit finite on empty or one-sided input.
-    unknown = [None] * len(categories)
-    prior = lookup_table(rows.sparkSession, [(*unknown, 0.0, 1), (*unknown, 1.0, 1)], counts.schema)
-    training = counts.unionByName(prior)
-    (example_count,) = training.agg(F.sum("count")).first()
-
-    hasher = FeatureHasher(
-        inputCols=list(categories), outputCol="_features", numFeatures=HASHED_FEATURES
-    )
-    regression = LogisticRegression(
-        featuresCol="_features",
-        labelCol="_outcome",
-        weightCol="count",
-        probabilityCol="_probability",
-        rawPredictionCol="",
-        predictionCol="",
-        regParam=1 / (PRIOR_DEVIATION**2 * example_count),
-        standardization=False,
-    )
-    return LikelihoodModel(features, Pipeline(stages=[hasher, regression]).fit(training))
-
-
-def _as_categories(features: Mapping[str, Column]) -> dict[str, Column]:
-    """Features as text, with null as a value of its own."""
-    return {
-        f"_feature_{name}": default(F.concat(F.lit(":"), feature.cast("string")), "")
-        for name, feature in features.items()
-    }
+    """Learn from every row whose boolean `outcome` is not null. Null is a feature value."""
+    examples = rows.where(outcome.isNotNull()).select(*aliased(features), outcome.alias("_hit"))
+    counts = summarize(examples, features, trials=F.count("*"), hits=F.count_if("_hit"))
+    return LikelihoodModel(features, materialize(counts, "outcome-counts"))

@@ -5,9 +5,7 @@ Beyond" (2014). It never adds edges, and it needs few passes even on long chains
 labels from neighbour to neighbour would need one pass per link.
 """
 
-from itertools import cycle
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import summarize
@@ -20,20 +18,15 @@ def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame
 
     Links have no direction. Loops and links with a null end are ignored.
     """
-    ends = F.col(one_end), F.col(other_end)
-    edges = links.where(ends[0] != ends[1]).select(
-        F.greatest(*ends).alias("high"), F.least(*ends).alias("low")
+    edges = links.where(F.col(one_end) != F.col(other_end)).select(
+        F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
-    edges = materialize(edges.distinct(), "edges")
-
-    steps = cycle([_large_star, _small_star])
-    quiet_steps = 0
-    while quiet_steps < 2:
-        progress = Observation()
-        relinked = next(steps)(edges).observe(progress, F.count_if("moved").alias("moved"))
-        edges = materialize(relinked.drop("moved").distinct(), "edges")
-        quiet_steps = 0 if progress.get["moved"] else quiet_steps + 1
-    return edges.toDF("node", "root")
+    edges = materialize(edges, "edges")
+    while True:
+        edges = materialize(_large_star(edges), "edges")
+        edges = materialize(_small_star(edges), "edges")
+        if edges.where("moved").isEmpty():
+            return edges.select("high", "low").toDF("node", "root")
 
 
 def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
@@ -45,15 +38,16 @@ def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of every node to its smallest neighbour."""
     return _with_least_neighbour(edges, "low").select(
-        "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
+        "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link every node and its smaller neighbours to the smallest of them."""
-    moved = F.col("low") != F.col("least")
-    return _with_least_neighbour(edges, "high").select(
-        F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
+    """Link every node and its smaller neighbours to the smallest of them, once each."""
+    moves = F.col("low") != F.col("least")
+    relinked = _with_least_neighbour(edges, "high").select(
+        F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("least").alias("low"),
-        moved.alias("moved"),
+        (moves | F.col("moved")).alias("moved"),
     )
+    return summarize(relinked, ["high", "low"], moved=F.bool_or("moved"))

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import date_of, midnight
+from tallymill.functions.dates import date_of, elapsed, midnight
 from tallymill.functions.parsing import to_date, to_timestamp, to_whole_number
 
 
@@ -61,3 +61,9 @@ def conform(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def ensure(df: DataFrame, name: str, expression: Column) -> DataFrame:
     """Derive a column unless the frame already has one of that name."""
     return df if column_type(df, name) else df.withColumn(name, expression)
+
+
+def add_elapsed(df: DataFrame, name: str, start: str, end: str, unit: str) -> DataFrame:
+    """Add the `elapsed` time between two columns, which may be text and are left as they are."""
+    parsed = df.withColumns({"_start": as_timestamp(df, start), "_end": as_timestamp(df, end)})
+    return parsed.withColumn(name, elapsed("_start", "_end", unit)).drop("_start", "_end")

@@ -1,7 +1,6 @@
 """Row selection beyond a plain `where`."""
 
 import datetime as dt
-import operator
 from collections.abc import Mapping
 from functools import reduce
 
@@ -18,6 +17,15 @@ def where_all(df: DataFrame, *conditions: Condition) -> DataFrame:
     return reduce(lambda rows, condition: rows.where(condition), conditions, df)
 
 
+def where_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """Like `where`, for a condition on columns that are expensive to derive, such as parsed times.
+
+    The optimizer moves a plain filter below the derivation by copying the derivation into it, once
+    per mention. It does not move a filter on a generated column, so each value is parsed once.
+    """
+    return df.withColumn("_wanted", F.explode(F.array(condition))).where("_wanted").drop("_wanted")
+
+
 def dated_within(df: DataFrame, name: str, start: dt.date | str, end: dt.date | str) -> Column:
     """Whether a date column, parsed or not, lies from `start` to `end` inclusive."""
     first, last = (dt.date.fromisoformat(str(bound)) for bound in (start, end))
@@ -29,5 +37,4 @@ def tag_extracts(
 ) -> DataFrame:
     """Several extracts from one scan: a tagged copy of each row for every condition it meets."""
     tags = F.array(*(F.when(condition, tag) for tag, condition in extracts.items()))
-    wanted = df.where(reduce(operator.or_, extracts.values()))
-    return wanted.select(F.explode(tags).alias(name), "*").where(F.col(name).isNotNull())
+    return df.select(F.explode(tags).alias(name), "*").where(F.col(name).isNotNull())

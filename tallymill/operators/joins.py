@@ -23,8 +23,11 @@ def join(
 
     A side that passes the size check is broadcast by Spark, and then skew cannot arise. Otherwise
     the key column is sampled at once and hot keys are salted, so filter before joining.
-    `unique_right` states that no key repeats on the right, which saves sampling that side.
+    `unique_right` states that no key repeats on the right. That saves sampling that side, and it
+    also allows `left_semi` and `left_anti`.
     """
+    if how not in ("inner", "left") + (("left_semi", "left_anti") if unique_right else ()):
+        raise ValueError(f"cannot balance a {how!r} join")
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, key, how)
     return salted_join(left, right, key, how, unique_right)

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import Names, aliased, as_names, default
+from tallymill.functions.columns import Names, as_names, default, record
 from tallymill.operators.joins import join
 from tallymill.operators.ordering import sort_columns, sort_keys
 from tallymill.plans.scratch import materialize
@@ -39,10 +39,9 @@ def rank(
     return _rank_in_pieces(df, by, as_names(within), F.rank(), _carry_rows_and_ties, name)
 
 
-def rank_totals(df: DataFrame, total: str, within: Names = (), *, name: str = "rank") -> DataFrame:
-    """Rank by an exact decimal total, largest first, and hand that total back as a double."""
-    ranked = rank(df, f"{total} desc", within, name=name)
-    return ranked.withColumn(total, F.col(total).cast("double"))
+def rank_by_cents(df: DataFrame, total: str, within: Names = (), *, name: str) -> DataFrame:
+    """Rank by a total in whole cents, largest first, and turn that total back into an amount."""
+    return rank(df, f"{total} desc", within, name=name).withColumn(total, F.col(total) / 100)
 
 
 def number_rows(
@@ -93,18 +92,18 @@ def _rank_in_pieces(
 ) -> DataFrame:
     piece = Window.partitionBy(_SLICE, *groups).orderBy(*sort_columns(by))
     value = F.struct(*(key.name for key in sort_keys(by)))
-    summary = {
-        "_rows": F.row_number().over(piece),
-        "_first": F.first(value).over(piece.rowsBetween(Window.unboundedPreceding, 0)),
-        "_last": value,
-    }
+    summary = record(
+        _rows=F.row_number().over(piece),
+        _first=F.first(value).over(piece.rowsBetween(Window.unboundedPreceding, 0)),
+        _last=value,
+    )
     ends_piece = F.lead(_SLICE).over(piece).isNull()
     sliced = _ordered_slices(df, by, groups)
     stored = materialize(
         sliced.repartitionById(shuffle_partitions(df.sparkSession), _SLICE).select(
             "*",
             numbering.over(piece).cast("bigint").alias(_LOCAL),
-            F.when(ends_piece, F.struct(*aliased(summary))).alias("_summary"),
+            F.when(ends_piece, summary).alias("_summary"),
         ),
         "ranked",
     )

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import aliased
+from tallymill.functions.columns import aliased, record
 
 
 @dataclass(frozen=True, eq=False)
@@ -31,40 +31,32 @@ def sectioned_report(df: DataFrame, sections: Sequence[Section]) -> DataFrame:
     groups = df.groupingSets([[key] for key in keys], *keys).agg(
         F.array(*map(_entry, sections)).alias("_entries")
     )
-    entries = groups.select(*keys, F.inline("_entries")).where("_applies")
+    entries = groups.select(*keys, F.inline_outer("_entries")).where("_applies")
+    entries = entries.withColumn("_label", F.coalesce(*(F.col(key).cast("string") for key in keys)))
 
-    kept = entries.where(F.col("_top").isNull())
     if limits := [section.top for section in sections if section.top is not None]:
-        standings = Window.partitionBy("_section").orderBy(F.desc("_value"), *keys)
-        leaders = (
-            entries.where(F.col("_top").isNotNull())
-            .withColumn("_place", F.row_number().over(standings))
-            # The constant limit lets each task drop its losers before the window's shuffle.
-            .where((F.col("_place") <= max(limits)) & (F.col("_place") <= F.col("_top")))
-        )
-        kept = kept.unionByName(leaders.drop("_place"))
-    label = F.coalesce(*(F.col(key).cast("string") for key in keys))
-    return kept.select(*aliased({"section": "_section", "label": label, "value": "_value"}))
+        # In a section without a limit every group competes only with itself.
+        contest = Window.partitionBy("_section", F.when(F.isnull("_top"), F.col("_label")))
+        place = F.row_number().over(contest.orderBy(F.desc("_value"), *keys))
+        # The constant limit lets each task drop its losers before the window's shuffle.
+        contenders = entries.withColumn("_place", place).where(F.col("_place") <= max(1, *limits))
+        entries = contenders.where("_top IS NULL OR _place <= _top")
+    return entries.select("_section", "_label", "_value").toDF("section", "label", "value")
 
 
 def _entry(section: Section) -> Column:
     grouped_by_its_key = F.grouping(section.by) == 0
-    return F.struct(
-        F.lit(section.name).alias("_section"),
-        section.value.cast("double").alias("_value"),
-        F.lit(section.top).cast("int").alias("_top"),
-        (grouped_by_its_key & (True if section.having is None else section.having)).alias(
-            "_applies"
-        ),
+    return record(
+        _section=F.lit(section.name),
+        _value=section.value.cast("double"),
+        _top=F.lit(section.top).cast("int"),
+        _applies=grouped_by_its_key & (True if section.having is None else section.having),
     )
 
 
 def summarize_each(df: DataFrame, dimensions: Sequence[str], /, **measures: Column) -> DataFrame:
     """The same measures grouped by each dimension in turn, as rows of `dimension` and `label`."""
-    pairs = [
-        F.struct(F.lit(name).alias("dimension"), F.col(name).cast("string").alias("label"))
-        for name in dimensions
-    ]
+    pairs = [record(dimension=F.lit(name), label=F.col(name).cast("string")) for name in dimensions]
     spread = df.select(F.inline(F.array(*pairs)), "*")
     return spread.groupBy("dimension", "label").agg(*aliased(measures))
 

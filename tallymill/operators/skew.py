@@ -66,8 +66,6 @@ def salted_join(
     `how` is `inner` or `left`; with `unique_right`, which states that no key repeats on the right
     and saves sampling it, also `left_semi` or `left_anti`.
     """
-    if how not in ("inner", "left") + (("left_semi", "left_anti") if unique_right else ()):
-        raise ValueError(f"cannot salt a {how!r} join")
     has_key = F.col(key).isNotNull()
     right = right.where(has_key)
     if how in ("inner", "left_semi"):

@@ -7,8 +7,8 @@ from tallymill.healthcare.monitoring import (
     READING_SCHEMA,
     classify_readings,
     count_level,
-    is_alert,
     load_readings,
+    only_alerts,
 )
 from tallymill.operators.aggregates import add_up, summarize
 from tallymill.operators.joins import join
@@ -36,7 +36,7 @@ def hourly_alerts(readings: DataFrame, patients: DataFrame) -> DataFrame:
     Both sides are counted before they meet, so neither a busy monitor nor a repeated assignment
     reaches the join as many rows.
     """
-    alerts = classify_readings(readings).where(is_alert())
+    alerts = only_alerts(classify_readings(readings))
     per_patient = summarize(
         alerts.withColumn("hour_start", F.window("reading_ts", "1 hour").start),
         ["patient_id", "hour_start"],

@@ -9,6 +9,7 @@ from tallymill.functions.dates import month_start
 from tallymill.functions.numbers import share
 from tallymill.models.clipping import clipped_statistics
 from tallymill.operators.aggregates import summarize
+from tallymill.operators.filters import where_computed
 from tallymill.plans.reports import Reports
 from tallymill.sources.files import Source
 from tallymill.telecom.usage import dropped_call_rate, is_risky, load_usage
@@ -25,7 +26,7 @@ def city_quality(events: DataFrame) -> DataFrame:
     """
     located = events.where("city IS NOT NULL").withColumn("event_month", month_start("event_date"))
     quality = summarize(
-        located.where("event_month IS NOT NULL"),
+        where_computed(located, F.isnotnull("event_month")),
         ["event_month", "city"],
         event_count=F.count("*"),
         user_count=F.count_distinct("user_id"),
@@ -75,9 +76,10 @@ def frequent_risky_users(events: DataFrame, min_share: float = 0.001) -> DataFra
         sketch=F.call_function("approx_top_k_accumulate", "user_id", tracked),
         total=F.count("*"),
     )
+    # Grouped by a constant, because without a key Spark fails on tasks that have no sketch.
     merged = summarize(
-        partial,
-        (),
+        partial.withColumn("merger", F.lit(0)),
+        "merger",
         sketch=F.call_function("approx_top_k_combine", "sketch", tracked),
         total=F.sum("total"),
     )

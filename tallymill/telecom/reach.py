@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import month_start
 from tallymill.operators.aggregates import summarize
+from tallymill.operators.filters import where_computed
 from tallymill.plans.reports import Reports
 from tallymill.sinks.tables import BatchTable
 from tallymill.sources.files import Source
@@ -21,9 +22,9 @@ SKETCH_PRECISION = 14
 
 def monthly_sketches(events: DataFrame) -> DataFrame:
     """A sketch of the `users` of each city and month; events without a user or date are ignored."""
-    dated = events.withColumn("month", month_start("event_date"))
+    dated = events.where("user_id IS NOT NULL").withColumn("month", month_start("event_date"))
     return summarize(
-        dated.where("user_id IS NOT NULL AND month IS NOT NULL"),
+        where_computed(dated, F.isnotnull("month")),
         ["city", "month"],
         users=F.hll_sketch_agg("user_id", SKETCH_PRECISION),
     )

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.functions.numbers import money
+from tallymill.functions.numbers import cents
 from tallymill.operators.aggregates import summarize, summarize_joined
 from tallymill.operators.conform import conform
 from tallymill.operators.joins import join, without_match
-from tallymill.operators.ranking import rank_totals
+from tallymill.operators.ranking import rank_by_cents
 from tallymill.plans.reports import Reports
 from tallymill.sources.files import Schema, Source, read_source
 
@@ -44,11 +44,13 @@ def aircraft_without_maintenance(aircraft_df: DataFrame, maintenance_df: DataFra
 
 
 def _total_cost() -> dict[str, Column]:
-    return {"total_maintenance_cost": F.sum(money("maintenance_cost"))}
+    return {"total_maintenance_cost": F.sum(cents("maintenance_cost"))}
 
 
 def _rank_within_model(totals: DataFrame) -> DataFrame:
-    return rank_totals(totals, "total_maintenance_cost", "aircraft_model", name="maintenance_rank")
+    return rank_by_cents(
+        totals, "total_maintenance_cost", "aircraft_model", name="maintenance_rank"
+    )
 
 
 def rank_aircraft_by_maintenance_cost(df: DataFrame) -> DataFrame:

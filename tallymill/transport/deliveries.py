@@ -8,7 +8,7 @@ from tallymill.functions.numbers import safe_ratio
 from tallymill.operators.aggregates import summarize
 from tallymill.operators.answers import NO_WINNER, only_row
 from tallymill.operators.conform import conform
-from tallymill.operators.filters import where_all
+from tallymill.operators.filters import where_computed
 from tallymill.operators.ordering import best_group, or_default
 from tallymill.plans.reports import Reports
 from tallymill.sources.files import Source, read_source
@@ -44,9 +44,8 @@ def filter_significant_delays(
     df: DataFrame, delay_threshold: float, min_distance: float
 ) -> DataFrame:
     """Trips of at least `min_distance` km that were more than `delay_threshold` hours late."""
-    return where_all(
-        df, F.col("distance_km") >= min_distance, F.col("delay_hours") > delay_threshold
-    )
+    long_trips = df.where(F.col("distance_km") >= min_distance)
+    return where_computed(long_trips, F.col("delay_hours") > delay_threshold)
 
 
 def partner_delay_summary(df: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def partner_delay_summary(df: DataFrame) -> DataFrame:
 
 def worst_reason(df: DataFrame) -> DataFrame:
     """The stated reason with the highest `avg_delay_hours`, as one row; `NO_WINNER` if none."""
-    explained = df.where("delay_reason IS NOT NULL AND delay_hours IS NOT NULL")
+    explained = where_computed(df.where("delay_reason IS NOT NULL"), F.isnotnull("delay_hours"))
     worst = best_group(explained, "delay_reason", avg_delay_hours=F.avg("delay_hours"))
     return or_default(worst, *NO_WINNER)
 

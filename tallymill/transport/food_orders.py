@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import elapsed
-from tallymill.operators.conform import as_timestamp
+from tallymill.operators.conform import add_elapsed
+from tallymill.operators.filters import where_computed
 from tallymill.operators.ordering import best_group
 from tallymill.operators.sections import Section, sectioned_report, stack
 from tallymill.plans.reports import Reports
@@ -19,13 +19,12 @@ FOOD_ORDER_SCHEMA = """
 
 def compute_delay(df: DataFrame) -> DataFrame:
     """Add `delay_hours` from expected to actual delivery, never negative. Times may be text."""
-    expected, actual = as_timestamp(df, "expected_delivery"), as_timestamp(df, "actual_delivery")
-    return df.withColumn("delay_hours", elapsed(expected, actual, "hours"))
+    return add_elapsed(df, "delay_hours", "expected_delivery", "actual_delivery", "hours")
 
 
 def get_delayed_orders(df: DataFrame, threshold: float) -> DataFrame:
     """The orders that came strictly more than `threshold` hours late, with their delay."""
-    return compute_delay(df).where(F.col("delay_hours") > threshold)
+    return where_computed(compute_delay(df), F.col("delay_hours") > threshold)
 
 
 def most_delayed_partner(df: DataFrame) -> DataFrame:

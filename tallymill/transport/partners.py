@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import SECONDS_PER, date_of, elapsed, month_start
 from tallymill.functions.numbers import floor_at_zero
 from tallymill.operators.aggregates import summarize
+from tallymill.operators.filters import where_computed
 from tallymill.plans.reports import Reports
 from tallymill.sources.files import Source
 from tallymill.transport.deliveries import is_completed, load_delivery_trips
@@ -57,7 +58,7 @@ def fit_trip_durations(trips: DataFrame, min_trips: int = 10) -> DataFrame:
     timed = _completed_by_partners(trips).where(km > 0)
     timed = timed.withColumn("minutes", elapsed("dispatch_ts", "actual_ts", "minutes"))
     moments = summarize(
-        timed.where(minutes > 0),
+        where_computed(timed, minutes > 0),
         "partner",
         trip_count=F.count("*"),
         distances_differ=F.min(km) < F.max(km),

@@ -6,11 +6,11 @@ from pyspark.sql.types import StructType
 
 from tallymill.functions.columns import default
 from tallymill.functions.dates import calendar
-from tallymill.functions.numbers import money
+from tallymill.functions.numbers import cents
 from tallymill.operators.aggregates import summarize, summarize_joined
 from tallymill.operators.conform import conform
 from tallymill.operators.joins import join, without_match
-from tallymill.operators.ranking import rank_totals
+from tallymill.operators.ranking import rank_by_cents
 from tallymill.plans.reports import Reports
 from tallymill.sources.files import Schema, Source, read_source
 
@@ -50,11 +50,11 @@ def crew_without_payments(crew_df: DataFrame, payments_df: DataFrame) -> DataFra
 
 
 def _total_pay() -> dict[str, Column]:
-    return {"total_payment": F.sum(money("payment_amount"))}
+    return {"total_payment": F.sum(cents("payment_amount"))}
 
 
 def _rank_within_department(totals: DataFrame) -> DataFrame:
-    return rank_totals(totals, "total_payment", "department", name="payment_rank")
+    return rank_by_cents(totals, "total_payment", "department", name="payment_rank")
 
 
 def rank_crew_by_total_payment(df: DataFrame) -> DataFrame:
