@@ -5,6 +5,7 @@ import inspect
 import math
 from collections.abc import Callable, Iterable
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -59,6 +60,15 @@ def assert_rows(df: DataFrame, expected: Iterable[tuple]) -> None:
         assert len(ours) == len(theirs) and all(map(_agree, ours, theirs)), f"{ours} != {theirs}"
 
 
+def public_functions(module: ModuleType) -> list[Callable]:
+    """The functions that a module defines and does not mark as private."""
+    return [
+        function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    ]
+
+
 def sql_file(query: Callable) -> Path:
     """Where the SQL statement of a query's result lies, if it has one."""
     return Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
