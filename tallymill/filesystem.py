@@ -1,5 +1,6 @@
 """Folder operations through Hadoop's client, so they work wherever Spark can read."""
 
+import re
 from collections.abc import Iterator
 from uuid import uuid4
 
@@ -12,29 +13,37 @@ def _resolve(context: SparkContext, location: str) -> tuple[JavaObject, JavaObje
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
-def glob_descending(context: SparkContext, folder: str, pattern: str) -> Iterator[str]:
-    """Paths under `folder` that match a glob pattern, from the last name to the first."""
-    literal_folder = "".join(f"\\{char}" if char in "*?[]{}" else char for char in folder)
+def matching_paths(context: SparkContext, folder: str, pattern: str) -> list[str]:
+    """The paths under `folder` that match a glob pattern, in ascending order."""
+    literal_folder = re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder)
     filesystem, path = _resolve(context, f"{literal_folder}/{pattern}")
-    for status in reversed(filesystem.globStatus(path) or []):
-        yield status.getPath().toString()
+    return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
+
+
+def folder_bytes(context: SparkContext, folder: str) -> int:
+    """The total size of the files under a folder."""
+    filesystem, path = _resolve(context, folder)
+    return filesystem.getContentSummary(path).getLength()
 
 
 def first_data_file(context: SparkContext, location: str) -> str | None:
     """The name of one file that Spark would read at a file, folder or glob, if there is any."""
     filesystem, path = _resolve(context, location)
 
-    def search(statuses: JavaObject) -> Iterator[str]:
-        for status in statuses or []:
-            name = status.getPath().getName()
-            if name.startswith(("_", ".")):
-                continue
-            if status.isFile():
-                yield name
-            else:
-                yield from search(filesystem.listStatus(status.getPath()))
-
-    return next(search(filesystem.globStatus(path)), None)
+    def search(status: JavaObject) -> Iterator[str]:
+        if status.isFile():
+            yield status.getPath().getName()
+            return
+        for child in filesystem.listStatus(status.getPath()):
+            if _is_visible(child.getPath().getName()):
+                yield from search(child)
+
+    names = (name for status in filesystem.globStatus(path) or [] for name in search(status))
+    return next(filter(_is_visible, names), None)
+
+
+def _is_visible(name: str) -> bool:
+    return not name.startswith(("_", "."))
 
 
 def make_temporary_folder(context: SparkContext, parent: str) -> str:

@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.aggregates import summarize
 from tallymill.operators.ranking import number_rows
+from tallymill.plans.scratch import materialize
 
 Point = tuple[float, ...]
 
@@ -30,50 +32,53 @@ def add_clusters(
     centre than to their own. All `k` numbers are used if there are that many different points.
     Each pass is one aggregation that returns `k` rows. Features must be finite and not null.
     """
-    points = number_rows(df, [features[0], key], name="_position")
+    points = materialize(df, "points")
     row_count = points.count()
     if row_count == 0:
-        return df.withColumn(name, F.lit(1))
+        return points.withColumn(name, F.lit(1))
 
+    ordered = number_rows(points, [features[0], key], name="_position")
     equal_cut = F.floor((F.col("_position") - 1) * k / row_count)
-    centres = list(_recentre(points, features, equal_cut, equal_cut)[0].values())
-    assignment, means = equal_cut, None
+    means, _ = _recentre(ordered, features, equal_cut, equal_cut)
+    assignment = F.lit(-1)
     while True:
-        centres = _fill_up(points, features, centres, k)
+        centres = _fill_up(points, features, list(means.values()), k)
         nearest = _nearest(features, centres)
         next_means, moved = _recentre(points, features, nearest, assignment)
-        if means and list(means.values()) == centres and moved <= tolerance * row_count:
+        if len(centres) == len(means) and moved <= tolerance * row_count:
             break
-        assignment, means, centres = nearest, next_means, list(next_means.values())
+        assignment, means = nearest, next_means
 
-    numbers = [sorted(centres).index(centre) + 1 for centre in centres]
-    return points.withColumn(name, F.get(F.lit(numbers), assignment)).drop("_position")
+    ascending = F.lit(sorted(means, key=means.get))
+    return points.withColumn(name, F.array_position(ascending, assignment).cast("int"))
 
 
 def _recentre(
     points: DataFrame, features: Sequence[str], assignment: Column, earlier: Column
 ) -> tuple[dict[int, Point], int]:
     """The mean of each cluster that has rows, and the number of rows that changed cluster."""
-    clusters = points.groupBy(assignment.alias("cluster")).agg(
-        F.array(*map(F.avg, features)).alias("mean"),
-        F.count_if(assignment != earlier).alias("moved"),
+    assigned = points.withColumn("_cluster", assignment)
+    clusters = summarize(
+        assigned,
+        "_cluster",
+        mean=F.array(*map(F.avg, features)),
+        moved=F.count_if(F.col("_cluster") != earlier),
     )
     rows = sorted(clusters.collect())
-    return {row.cluster: tuple(row.mean) for row in rows}, sum(row.moved for row in rows)
+    return {row["_cluster"]: tuple(row.mean) for row in rows}, sum(row.moved for row in rows)
 
 
 def _fill_up(
     points: DataFrame, features: Sequence[str], centres: list[Point], k: int
 ) -> list[Point]:
     """Replace clusters that ran empty by the points that are farthest from any centre."""
-    centres = list(centres)
     while len(centres) < k:
         gap = F.array_min(_squared_distances(features, centres))
         ((farthest_gap, *farthest),) = points.agg(F.max(F.struct(gap, *features))).first()
         # A mean of equal points may miss them by a few units in the last place.
         if farthest_gap <= 1e-24 * max(1.0, *(value * value for value in farthest)):
             break
-        centres.append(tuple(farthest))
+        centres = [*centres, tuple(farthest)]
     return centres
 
 

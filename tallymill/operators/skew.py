@@ -9,7 +9,6 @@ rows are joined, never which.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.plans.scratch import materialize
 from tallymill.plans.sizing import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
@@ -26,7 +25,7 @@ def hot_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys with more than one task's fair share of the rows, and how many pieces each needs.
 
     Fewer keys than there are shuffle partitions can exceed that share, which bounds the result.
-    It is stored, because both sides of a join must see the same sample.
+    It is fetched and turned into literal rows, so both sides of a join see the same sample.
     """
     tasks = shuffle_partitions(df.sparkSession)
     sample = df.select(F.col(key).alias(_HOT_KEY)).sample(SAMPLE_FRACTION, seed=0)
@@ -34,7 +33,7 @@ def hot_keys(df: DataFrame, key: str) -> DataFrame:
     fair_shares = F.try_divide(F.col("count") * tasks, counts.agg(F.sum("count")).scalar())
     pieces = F.ceil(fair_shares * PIECES_PER_TASK).cast("int")
     hot = counts.where(fair_shares > 1).select(_HOT_KEY, pieces.alias(_PIECES))
-    return materialize(hot, "hot-keys")
+    return df.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
 
 
 def _with_pieces(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:

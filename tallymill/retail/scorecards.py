@@ -20,11 +20,10 @@ LISTING_ORDER = ("region", "order_date desc", "unit_price desc", "txn_id")
 def rank_customers_by_spend(orders: DataFrame) -> DataFrame:
     """Every customer's `order_count`, `total_spend` and global `spend_rank`.
 
-    Totals are taken to four decimals, so that the order of addition cannot split a tie.
+    Amounts are added as decimals and compared to four places, so equal totals always tie.
     """
-    spend = summarize(
-        orders, "customer_id", order_count=F.count("*"), total_spend=F.round(revenue(), 4)
-    )
+    total = F.round(F.sum(F.col("net_amount").try_cast("decimal(28,10)")), 4).cast("double")
+    spend = summarize(orders, "customer_id", order_count=F.count("*"), total_spend=total)
     return rank(spend, "total_spend desc", name="spend_rank")
 
 

@@ -1,18 +1,32 @@
 """A Parquet table that takes each named batch exactly once."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallymill.filesystem import glob_descending
+from tallymill.filesystem import folder_bytes, matching_paths
 from tallymill.sources.literals import lookup_table
 
-_SEQUENCE_DIGITS = 8
-_ANY_SEQUENCE = "[0-9]" * _SEQUENCE_DIGITS
-_SNAPSHOT = "snapshot"
+Transform = Callable[[DataFrame], DataFrame]
+
+_NUMBER_DIGITS = 8
+
+
+class _Folder(NamedTuple):
+    """`<number>-batch-<id>`, or `<number>-merged-<first>` for all the batches from `first` on."""
+
+    path: str
+    number: int
+    first: int
+
+    @classmethod
+    def at(cls, path: str) -> "_Folder":
+        number, kind, detail = path.rpartition("/")[2].split("-", 2)
+        return cls(path, int(number), int(detail if kind == "merged" else number))
 
 
 @dataclass(frozen=True)
@@ -24,65 +38,75 @@ class BatchTable:
 
     `combine` reduces rows to one per key, for example by summing or by keeping the latest, and
     must give the same result however the rows are split. It runs on each batch and again on
-    reading, so the cost of adding a batch does not depend on the size of the table. Every
-    `snapshot_after` batches the combined table is stored, and reads start from there.
+    reading, so adding a batch does not rewrite the table. When a read would span more than
+    `max_folders` subfolders, the newer ones are combined into one.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    combine: Callable[[DataFrame], DataFrame] | None = None
-    snapshot_after: int = 16
+    combine: Transform | None = None
+    max_folders: int = 16
 
     def add(self, rows: DataFrame, batch_id: str) -> None:
         """Merge a batch into the table, unless a batch of that name is already in it."""
         if not self.holds(batch_id):
             self._write(self.combine(rows) if self.combine else rows, f"batch-{batch_id}")
-        if self.combine and len(self._current_folders()) > self.snapshot_after:
-            self._write(self.read(), _SNAPSHOT)
+        if self.combine and len(folders := self._current_folders()) > self.max_folders:
+            newer = self._worth_merging(folders)
+            self._write(self._read(newer), f"merged-{newer[-1].first}")
 
     def holds(self, batch_id: str) -> bool:
         """Whether a batch of that name was added completely."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch_id):
             raise ValueError(f"a batch id may hold letters, digits and _.- only: {batch_id!r}")
-        return any(self._glob(f"batch-{batch_id}/_SUCCESS"))
+        return bool(self._folders(f"batch-{batch_id}/_SUCCESS"))
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, narrow: Transform | None = None) -> DataFrame:
         """The table's rows as of now; later batches do not change the returned frame.
 
-        `narrow` picks keys from the stored rows before they are combined, which spares the rest
-        of the table a shuffle.
+        `narrow` picks keys from the stored rows, so that only those have to be combined.
         """
-        folders = self._current_folders()
+        return self._read(self._current_folders(), narrow)
+
+    def superseded_folders(self) -> list[str]:
+        """Subfolders that reads no longer need. Their Parquet files may go, but not their marks."""
+        current = self._current_folders()
+        return [folder.path for folder in self._folders("*") if folder not in current]
+
+    def _folders(self, pattern: str) -> list[_Folder]:
+        numbered = f"{'[0-9]' * _NUMBER_DIGITS}-{pattern}"
+        paths = matching_paths(self.spark.sparkContext, self.path, numbered)
+        return [_Folder.at(path.removesuffix("/_SUCCESS")) for path in paths]
+
+    def _current_folders(self) -> list[_Folder]:
+        """The complete subfolders that no later one covers, newest first."""
+        current = []
+        for folder in reversed(self._folders("*/_SUCCESS")):
+            if not current or folder.number < current[-1].first:
+                current.append(folder)
+        return current
+
+    def _worth_merging(self, folders: list[_Folder]) -> list[_Folder]:
+        """The newest folders, stopping at one that is much larger than they are together."""
+        sizes = [folder_bytes(self.spark.sparkContext, folder.path) for folder in folders]
+        count = 2
+        while count < len(folders) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        return folders[:count]
+
+    def _read(self, folders: list[_Folder], narrow: Transform | None = None) -> DataFrame:
         if not folders:
             return lookup_table(self.spark, [], self.schema)
-        stored = self.spark.read.schema(self.schema).parquet(*folders)
+        stored = self.spark.read.schema(self.schema).parquet(*(folder.path for folder in folders))
         rows = narrow(stored) if narrow else stored
         if self.combine and len(folders) > 1:
             rows = self.combine(rows)
         return rows.select(*stored.columns)
 
-    def _glob(self, pattern: str) -> Iterator[str]:
-        return glob_descending(self.spark.sparkContext, self.path, f"{_ANY_SEQUENCE}-{pattern}")
-
-    def _current_folders(self) -> list[str]:
-        """The complete subfolders, from the newest back to the last snapshot."""
-        folders = []
-        for marker in self._glob("*/_SUCCESS"):
-            folders.append(marker.removesuffix("/_SUCCESS"))
-            if _split_name(folders[-1])[1] == _SNAPSHOT:
-                break
-        return folders
-
     def _write(self, rows: DataFrame, content: str) -> None:
-        newest = next(self._glob("*"), None)
-        sequence = _split_name(newest)[0] + 1 if newest else 1
+        number = max((folder.number for folder in self._folders("*")), default=0) + 1
         writer = rows.to(StructType.fromDDL(self.schema)).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self.path}/{sequence:0{_SEQUENCE_DIGITS}d}-{content}"
+            f"{self.path}/{number:0{_NUMBER_DIGITS}d}-{content}"
         )
-
-
-def _split_name(folder: str) -> tuple[int, str]:
-    sequence, _, content = folder.rpartition("/")[2].partition("-")
-    return int(sequence), content

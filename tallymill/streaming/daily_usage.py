@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.aggregates import add_up
+from tallymill.operators.aggregates import add_up, summarize
 from tallymill.plans.reports import Reports
 from tallymill.sinks.tables import BatchTable
 from tallymill.streaming.runner import Landing
@@ -21,6 +21,18 @@ def usage_table(spark: SparkSession, path: str) -> BatchTable:
     return BatchTable(spark, path, TABLE_SCHEMA, _daily_totals)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each different row of a stream once, in the batch in which it first arrives.
+
+    `dropDuplicates` would send all the copies of a row to one task. As an aggregation in update
+    mode they are merged before the shuffle. A row is new if all its sightings carry the same time,
+    for in a stream the current time is that of the batch, even when the batch is replayed.
+    """
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    sightings = summarize(stamped, stream.columns, _is_new=F.min("_batch") == F.max("_batch"))
+    return sightings.where("_is_new").drop("_is_new")
+
+
 def run(spark: SparkSession, usage: Landing, *, table: str) -> Reports:
     """Keep the daily volume of each plan current, counting a redelivered record once.
 
@@ -35,7 +47,7 @@ def run(spark: SparkSession, usage: Landing, *, table: str) -> Reports:
             batch.count()
         stored.add(batch, batch_id)
 
-    first_seen = parse_event_date(usage.read(spark, USAGE_SCHEMA).dropDuplicates())
+    first_seen = parse_event_date(first_sightings(usage.read(spark, USAGE_SCHEMA)))
     contributions = first_seen.select(
         "event_date", "plan", F.lit(1).alias("event_count"), F.col("data_mb").alias("daily_data_mb")
     )

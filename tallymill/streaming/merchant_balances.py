@@ -1,6 +1,7 @@
 """Live merchant balances while settlements move from pending to successful or reversed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.banking.ledger import (
     POSTING_SCHEMA,
@@ -22,19 +23,31 @@ def balance_table(spark: SparkSession, path: str) -> BatchTable:
     return BatchTable(spark, path, POSTING_SCHEMA, sum_postings)
 
 
-def post_batch(
-    ledger: BatchTable, balances: BatchTable, reports: DataFrame, batch_id: str
-) -> None:
+def post_batch(ledger: BatchTable, balances: BatchTable, batch: DataFrame, batch_id: str) -> None:
     """Take the old state of the reported settlements out of the balances and put the new one in.
 
-    Only those settlements are shuffled, not the whole ledger. The ledger moves last, so after a
-    stop in between the same postings are either in the table already or worked out anew.
+    The ledger moves last, so after a stop in between the postings are either in the balances
+    already or can be worked out again from the same ledger.
     """
-    if not balances.holds(batch_id):
-        before = ledger.read(narrow=lambda entries: with_match(entries, reports, "settlement_id"))
-        after = latest_reports(before.unionByName(reports))
-        balances.add(postings(after).unionByName(postings(before, sign=-1)), batch_id)
-    ledger.add(reports, batch_id)
+    reported = latest_reports(batch).persist()
+    try:
+        if not balances.holds(batch_id):
+            before = _stored_entries(ledger, reported)
+            after = latest_reports(before.unionByName(reported))
+            balances.add(postings(after).unionByName(postings(before, sign=-1)), batch_id)
+        ledger.add(reported, batch_id)
+    finally:
+        reported.unpersist()
+
+
+def _stored_entries(ledger: BatchTable, reported: DataFrame) -> DataFrame:
+    """The ledger's entries for the reported settlements.
+
+    Where ids are issued in order, the batch's range of ids lets the scan skip the older files.
+    """
+    lowest, highest = reported.agg(F.min("settlement_id"), F.max("settlement_id")).first()
+    in_range = F.col("settlement_id").between(lowest, highest)
+    return ledger.read(lambda stored: with_match(stored.where(in_range), reported, "settlement_id"))
 
 
 def run(spark: SparkSession, settlements: Landing, *, table: str) -> Reports:

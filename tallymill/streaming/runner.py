@@ -14,6 +14,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -56,4 +57,4 @@ class Landing:
     ) -> None:
         """Run a stream by handing each batch, under a name that a replay repeats, to `handle`."""
         writer = stream.writeStream.foreachBatch(lambda rows, n: handle(rows, f"stream-{n}"))
-        self.drain(stream.sparkSession, writer, table)
+        self.drain(stream.sparkSession, writer.outputMode("update"), table)

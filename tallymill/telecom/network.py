@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import month_start
 from tallymill.functions.numbers import share
 from tallymill.models.clipping import clipped_statistics
+from tallymill.models.quantiles import integer_quantiles
 from tallymill.operators.aggregates import summarize
 from tallymill.operators.filters import where_computed
 from tallymill.plans.reports import Reports
@@ -38,16 +39,10 @@ def city_quality(events: DataFrame) -> DataFrame:
     return quality.withColumn("risk_rank", F.rank().over(riskiest_first))
 
 
-def latency_percentiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Median and tail latency per city, each off by at most 1 / `accuracy` of the city's rows."""
-    cities = summarize(
-        events.where("latency_ms IS NOT NULL"),
-        "city",
-        event_count=F.count("*"),
-        quantiles=F.percentile_approx("latency_ms", list(LATENCY_QUANTILES.values()), accuracy),
-    )
-    named = {name: F.col("quantiles")[index] for index, name in enumerate(LATENCY_QUANTILES)}
-    return cities.withColumns(named).drop("quantiles")
+def latency_percentiles(events: DataFrame) -> DataFrame:
+    """Per city the `event_count` of events with a latency, and their median and tail latency."""
+    percentiles = integer_quantiles(events, "city", "latency_ms", LATENCY_QUANTILES)
+    return percentiles.withColumnRenamed("count", "event_count")
 
 
 def latency_baselines(events: DataFrame, sigmas: float = 3.0) -> DataFrame:

@@ -62,13 +62,13 @@ def profiles_with_usage(profiles: DataFrame, events: DataFrame) -> DataFrame:
     return with_match(profiles, events, "user_id")
 
 
-def attach_profiles(events: DataFrame, named_profiles: DataFrame) -> DataFrame:
-    """Every event with its subscriber's `full_name` and contracted `plan_name`.
+def attach_profiles(events: DataFrame, profiles: DataFrame, plans: DataFrame) -> DataFrame:
+    """Every event with its subscriber's `full_name`, `plan_id` and contracted `plan_name`.
 
     `plan_differs` marks events that were billed under another plan than the contracted one.
     """
-    contracts = named_profiles.select("user_id", "full_name", "plan_name")
-    attached = join(events, contracts, "user_id", "left")
+    contracts = enrich_full_name(profiles).select("user_id", "full_name", "plan_id")
+    attached = join_profile_plan(join(events, contracts, "user_id", "left"), plans)
     return attached.withColumn("plan_differs", F.col("plan") != F.col("plan_name"))
 
 
@@ -102,6 +102,6 @@ def run(
     return Reports(
         profiles=lambda: load_profiles(spark, holders, plans),
         active_profiles=lambda: profiles_with_usage(holders, events),
-        named_events=lambda: attach_profiles(events, load_profiles(spark, holders, plans)),
+        named_events=lambda: attach_profiles(events, holders, plan_table(spark, plans)),
         statements=lambda: usage_statements(holders, events),
     )

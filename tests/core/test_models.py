@@ -1,4 +1,4 @@
-"""Clipping, clustering and likelihoods against plain Python and held-out rows."""
+"""Clipping, quantiles, clustering and likelihoods against plain Python and held-out rows."""
 
 import math
 import random
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.models.clipping import clipped_statistics
 from tallymill.models.clusters import add_clusters
 from tallymill.models.likelihood import fit_likelihood
+from tallymill.models.quantiles import integer_quantiles
 from tests.quality import assert_good_clusters, log_loss
 from tests.support import assert_rows, rows, values
 
@@ -42,6 +43,27 @@ def test_clipping_repeats_until_nothing_goes(frame, max_packed):
     assert_rows(clipped_statistics(table, "city", "ms", max_packed=max_packed), expected)
 
 
+def test_quantiles_are_exact_across_the_whole_integer_range(frame):
+    rng = random.Random(6)
+    groups = {
+        "wide": [rng.randrange(-(2**31), 2**31) for _ in range(500)] + [-(2**31), 2**31 - 1],
+        "straddling": [rng.randrange(65_500, 65_600) for _ in range(1_001)],
+        None: [7],
+    }
+    fractions = {"least": 0.0, "median": 0.5, "tail": 0.99, "most": 1.0}
+    records = [(name, x) for name, numbers in groups.items() for x in [*numbers, None]]
+    table = frame("city string, ms int", *records, ("no values", None))
+
+    def quantile(numbers, fraction):
+        return sorted(numbers)[max(math.ceil(fraction * len(numbers)) - 1, 0)]
+
+    expected = [
+        (name, len(numbers), *(quantile(numbers, fraction) for fraction in fractions.values()))
+        for name, numbers in groups.items()
+    ]
+    assert_rows(integer_quantiles(table, "city", "ms", fractions), expected)
+
+
 def _cluster(frame, points, k=4):
     table = frame("id int, x double, y double", *((i, *point) for i, point in enumerate(points)))
     return rows(add_clusters(table, "id", ["x", "y"], k))

@@ -19,7 +19,7 @@ def _sums(df):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return BatchTable(spark, str(tmp_path / "totals"), SCHEMA, _sums, snapshot_after=2)
+    return BatchTable(spark, str(tmp_path / "totals"), SCHEMA, _sums, max_folders=2)
 
 
 def test_a_new_table_is_empty(table):
@@ -33,14 +33,30 @@ def test_each_batch_counts_once(table, frame):
     assert_rows(table.read(), [("x", 6), (None, None)])
 
 
-def test_reads_start_at_the_last_snapshot_and_older_batches_stay_known(table, frame):
+def _names(paths):
+    return {path.rpartition("/")[2] for path in paths}
+
+
+def _folders_read(table):
+    return _names(file.rpartition("/")[0] for file in table.read().inputFiles())
+
+
+def test_merged_batches_are_no_longer_read_but_stay_known(table, frame):
     for batch_id in "abcda":
         table.add(frame(SCHEMA, ("x", 1)), batch_id)
-    folders = {file.split("/")[-2] for file in table.read().inputFiles()}
-    assert folders == {"00000004-snapshot", "00000005-batch-d"}
+    assert _folders_read(table) == {"00000004-merged-1", "00000005-batch-d"}
+    assert len(_names(table.superseded_folders())) == 3
     assert rows(table.read()) == [("x", 4)]
 
 
+def test_small_batches_are_merged_without_rewriting_a_large_one(spark, table, frame):
+    table.add(spark.range(50_000).selectExpr("string(id) AS key", "1 AS n"), "history")
+    for batch_id in "abc":
+        table.add(frame(SCHEMA, ("7", 1)), batch_id)
+    assert _folders_read(table) == {"00000001-batch-history", "00000006-merged-2"}
+    assert rows(table.read().where("n > 1")) == [("7", 4)]
+
+
 def test_a_failed_write_is_invisible_and_a_rerun_completes_it(table, frame):
     table.add(frame(SCHEMA, ("x", 1)), "first")
     second = frame(SCHEMA, ("x", 10)).repartition(2)

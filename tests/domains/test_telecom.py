@@ -128,16 +128,6 @@ def test_cities_are_ranked_within_each_month(events):
     )
 
 
-def test_percentiles_stay_within_their_error_on_many_values(spark):
-    count = 300_000
-    latency = (F.col("id") * 7919 % count + 1).cast("int").alias("latency_ms")
-    events = spark.range(count).select(F.lit(None).cast("string").alias("city"), latency)
-    ((_, event_count, *estimates),) = rows(network.latency_percentiles(events))
-    assert event_count == count
-    for estimate, quantile in zip(estimates, [0.5, 0.95, 0.99], strict=True):
-        assert abs(estimate - quantile * count) <= count / 10_000 + 1
-
-
 @pytest.mark.usefixtures("as_if_large")
 def test_frequent_users_are_found_among_more_users_than_a_sketch_tracks(spark):
     count = 1_000_000
