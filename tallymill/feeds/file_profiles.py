@@ -25,7 +25,7 @@ TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16}
 
 
 def inventory(lines: DataFrame) -> DataFrame:
-    """Per file: its lines, the blank and the different ones, the longest, and any byte-order mark."""
+    """Per file: its lines, the blank and different ones, the longest, and any byte-order mark."""
     return summarize(
         lines,
         "file_name",

@@ -25,4 +25,7 @@ WITH feed_keys (feed, id) AS (
     FROM masters LEFT JOIN (SELECT DISTINCT *, true AS used FROM feed_keys) USING (feed, id)
     GROUP BY feed
 )
-SELECT * FROM feed_side JOIN master_side USING (feed)
+SELECT feed_side.*,
+       coalesce(repeated_master_keys, 0) AS repeated_master_keys,
+       coalesce(unused_master_keys, 0) AS unused_master_keys
+FROM feed_side LEFT JOIN master_side USING (feed)

@@ -29,7 +29,7 @@ def fit_click_model(banded_impressions: DataFrame) -> LikelihoodModel:
 
 
 def score_later_impressions(impressions: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Delivered impressions from `cutoff` on, with the `click_probability` that earlier ones give."""
+    """Delivered impressions from `cutoff` on, with a `click_probability` from earlier ones."""
     banded = add_engagement_metrics(impressions.where(is_delivered()))
     day = date_of("impression_ts")
     model = fit_click_model(banded.where(day < cutoff))

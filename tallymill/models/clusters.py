@@ -5,6 +5,7 @@ quality floor. This one starts from equal-sized groups along the first feature.
 tighten the clusters, so the result is at least as good as that simple cut.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +34,10 @@ def add_clusters(
     Each pass is one aggregation that returns `k` rows. Features must be finite and not null.
     """
     points = materialize(df, "points")
-    row_count = points.count()
+    magnitude = sum(F.col(feature) ** 2 for feature in features)
+    row_count, finite_count = points.agg(F.count("*"), F.count_if(magnitude < math.inf)).first()
+    if finite_count < row_count:
+        raise ValueError(f"{row_count - finite_count} rows have a null or non-finite feature")
     if row_count == 0:
         return points.withColumn(name, F.lit(1))
 
@@ -72,12 +76,11 @@ def _fill_up(
     points: DataFrame, features: Sequence[str], centres: list[Point], k: int
 ) -> list[Point]:
     """Replace clusters that ran empty by the points that are farthest from any centre."""
+    if len(centres) < k:
+        k = points.select(*features).distinct().limit(k).count()
     while len(centres) < k:
         gap = F.array_min(_squared_distances(features, centres))
-        ((farthest_gap, *farthest),) = points.agg(F.max(F.struct(gap, *features))).first()
-        # A mean of equal points may miss them by a few units in the last place.
-        if farthest_gap <= 1e-24 * max(1.0, *(value * value for value in farthest)):
-            break
+        ((_, *farthest),) = points.agg(F.max(F.struct(gap, *features))).first()
         centres = [*centres, tuple(farthest)]
     return centres
 

@@ -1,5 +1,7 @@
 """Subscriber segments by data, voice and text habits, as a basis for designing plans."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +16,17 @@ HABITS = {"data_level": "data_mb", "voice_level": "voice_minutes", "sms_level":
 
 
 def usage_habits(events: DataFrame) -> DataFrame:
-    """Per user, ln(1 + mean use per event) of each kind; 0 if there is no usable value.
+    """Per user, ln(1 + mean use per event) of each kind, always finite; 0 without a usable value.
 
     Negative values are billing corrections and say nothing about habits. The logarithm keeps a
     few very heavy users from claiming segments of their own.
     """
+    largest = F.lit(sys.float_info.max)
     levels = {}
     for level, source in HABITS.items():
         amount = F.col(source)
-        usable = F.when((amount >= 0) & (amount < float("inf")), amount)
-        levels[level] = default(F.log1p(F.avg(usable)), 0.0)
+        mean = default(F.avg(F.when(amount.between(0, largest), amount)), 0.0)
+        levels[level] = F.log1p(F.least(mean, largest))
     return summarize(events.where("user_id IS NOT NULL"), "user_id", **levels)
 
 

@@ -1,5 +1,6 @@
 WITH RECURSIVE passes (city, total, kept) AS (
-    SELECT city, count(*), list(latency_ms) FROM telecom_usage WHERE latency_ms IS NOT NULL GROUP BY 1
+    SELECT city, count(*), list(latency_ms)
+    FROM telecom_usage WHERE latency_ms IS NOT NULL GROUP BY city
     UNION ALL
     SELECT city, total, [x FOR x IN kept IF abs(x - mean) <= 3 * deviation + 1e-9] AS clipped
     FROM (SELECT *, list_avg(kept) AS mean, list_stddev_pop(kept) AS deviation FROM passes)

@@ -67,8 +67,8 @@ def attach_profiles(events: DataFrame, profiles: DataFrame, plans: DataFrame) ->
 
     `plan_differs` marks events that were billed under another plan than the contracted one.
     """
-    contracts = enrich_full_name(profiles).select("user_id", "full_name", "plan_id")
-    attached = join_profile_plan(join(events, contracts, "user_id", "left"), plans)
+    holders = enrich_full_name(profiles).select("user_id", "full_name", "plan_id")
+    attached = join_profile_plan(join(events, holders, "user_id", "left"), plans)
     return attached.withColumn("plan_differs", F.col("plan") != F.col("plan_name"))
 
 
@@ -96,7 +96,7 @@ def run(
     *,
     plans: Mapping[str, str] = CURRENT_PLANS,
 ) -> Reports:
-    """Name every subscriber and plan, check events against contracts and issue statements."""
+    """Name every subscriber and plan, check the plan of each event and issue statements."""
     holders = read_source(spark, profiles, PROFILE_SCHEMA)
     events = load_usage(spark, usage)
     return Reports(

@@ -36,8 +36,9 @@ def apply_discounts(df: DataFrame, loyal_customers: DataFrame) -> DataFrame:
 
 def top_three_longest_trips(df: DataFrame) -> DataFrame:
     """The longest rides with their ends, in order."""
-    rides = conform(df, {"distance": "double"}).select("RideId", "source", "destination", "distance")
-    return top_rows(rides, ["distance desc", "RideId", "source", "destination"], BOARD_SIZE)
+    ride = ["RideId", "source", "destination"]
+    measured = conform(df, {"distance": "double"}).select(*ride, "distance")
+    return top_rows(measured, ["distance desc", *ride], BOARD_SIZE)
 
 
 def get_top_earners(df: DataFrame) -> DataFrame:

@@ -91,6 +91,12 @@ def test_fewer_points_than_clusters(frame, points):
     assert {row[-1] for row in clustered} == set(range(1, len(set(points)) + 1))
 
 
+@pytest.mark.parametrize("value", [None, math.nan, math.inf])
+def test_points_without_a_finite_place_are_refused(frame, value):
+    with pytest.raises(ValueError, match="1 rows"):
+        _cluster(frame, [(0.0, 0.0), (1.0, value)])
+
+
 def _fit(table):
     return fit_likelihood(table, {"kind": F.col("kind"), "size": F.col("size")}, F.col("hit"))
 

@@ -109,7 +109,8 @@ def exports(csv_file):
 
 @pytest.mark.usefixtures("either_ansi_mode")
 def test_settlements_are_enriched_with_typed_merchants(spark, exports):
-    typed = settlements.load_settlement_data(spark, *exports, settlements.define_settlement_schema())
+    schema = settlements.define_settlement_schema()
+    typed = settlements.load_settlement_data(spark, *exports, schema)
     enriched = settlements.enrich_settlements(*typed).where("settlement_id IN ('s1', 's2', 's6')")
     assert_rows(
         enriched.select("settlement_ts", "city", "risk_score", "merchant_label", "net_amount"),

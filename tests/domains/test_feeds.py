@@ -8,7 +8,8 @@ from tests.support import assert_rows, duckdb_rows, rows
 
 
 def test_unreadable_values_are_counted_apart_from_nulls(frame):
-    feed = frame("day string, n string", (" 2025-01-01", "1.5"), ("", None), ("2025-02-30", "9" * 10))
+    records = [(" 2025-01-01", "1.5"), ("", None), ("2025-02-30", "9" * 10)]
+    feed = frame("day string, n string", *records)
     losses = audits.parse_losses(feed, {"day": "date", "n": "int"})
     assert rows(losses) == [("day", 3, 0, 2), ("n", 3, 1, 1)]
 
@@ -40,7 +41,8 @@ def test_each_column_gets_the_narrowest_type_that_fits_all_its_cells(frame):
     names = [f"c{index}" for index in range(len(expected))]
     first, second = (",".join(cells) for cells in zip(*expected, strict=True))
     texts = [BYTE_ORDER_MARK + ",".join(names), first + ",beyond the header", "  ", second]
-    lines = frame(LINE_SCHEMA, *(("a", *line) for line in enumerate(texts, 1)), ("headless", 2, "1"))
+    numbered = [("a", *line) for line in enumerate(texts, 1)]
+    lines = frame(LINE_SCHEMA, *numbered, ("headless", 2, "1"))
     assert_rows(
         file_profiles.infer_column_types(lines),
         [("a", index + 1, names[index], kind) for index, kind in enumerate(expected.values())],

@@ -63,7 +63,8 @@ def test_summaries(spark, lines):
     assert rows(reports["category_sales"]) == [("Toys", 6_000_000_000), ("Food", 6)]
     assert rows(reports["city_sales"]) == [("Rye", 2, 6), ("Ely", 1, 6_000_000_000)]
     assert_rows(reports["brand_orders"], [("Zed", 3)])
-    assert_rows(reports["payment_sales"].where("total_sales < 99"), [(None, 1, -4), ("Cash", 1, 10)])
+    payments = [("Card", 1, 6_000_000_000), (None, 1, -4), ("Cash", 1, 10)]
+    assert_rows(reports["payment_sales"], payments)
     assert_rows(reports["monthly_orders"], [(3, 2), (4, 1)])
     assert_rows(
         reports["summaries"].where("dimension = 'order_month' OR label IS NULL"),
@@ -78,7 +79,8 @@ def test_summaries(spark, lines):
 def test_intake_gives_the_first_reason_and_a_rerun_changes_nothing(spark, lines, tmp_path):
     tables = {"orders_table": f"{tmp_path}/orders", "quarantine_table": f"{tmp_path}/quarantine"}
     reasons = ["cell_count", "order_id", "order_date", "unit_price", "quantity", "order_id"]
-    rejected = [("a.csv", n, why, LINES[n - 1]) for n, why in enumerate([*reasons, "cell_count"], 5)]
+    reasons.append("cell_count")
+    rejected = [("a.csv", n, reason, LINES[n - 1]) for n, reason in enumerate(reasons, 5)]
     for _ in range(2):
         reports = order_intake.run(spark, lines, **tables, batch_id="monday")
         accepted = reports["accepted"].select("line_no", "order_date")

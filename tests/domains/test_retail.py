@@ -103,27 +103,31 @@ def test_no_orders(orders):
 
 def test_customers_tie_despite_float_noise_and_null_spend_ranks_last(frame):
     spend = [("a", 0.1), ("a", 0.2), ("b", 0.3), (None, 0.2), ("c", None), ("d", None)]
-    ranking = scorecards.rank_customers_by_spend(frame("customer_id string, net_amount double", *spend))
+    orders = frame("customer_id string, net_amount double", *spend)
+    ranking = scorecards.rank_customers_by_spend(orders)
     expected = [("a", 1), ("b", 1), (None, 3), ("c", 4), ("d", 4)]
     assert_rows(ranking.select("customer_id", "spend_rank"), expected)
 
 
 def test_scorecards(spark, export):
     reports = scorecards.run(spark, export, places=1, order=["unit_price desc", "txn_id"])
-    leaders = [("Toys", "ball", 5, 0.0, 1), ("Garden", "rake", 3, 0.0, 1), (None, "kite", 3, 1.0, 1)]
-    assert_rows(reports["product_leaders"], leaders)
+    leaders = [("Toys", "ball", 5, 0.0, 1), ("Garden", "rake", 3, 0.0, 1)]
+    assert_rows(reports["product_leaders"], [*leaders, (None, "kite", 3, 1.0, 1)])
     listing = reports["order_listing"].orderBy("position")
     assert values(listing, "txn_id") == ["t1", "t3", "t4", "t2", "t5"]
     assert_rows(
         reports["regional_scorecard"].where("region = 'South'"),
-        [("South", day("2025-01-01"), 1, 1, 50.0, 1.0, 1.0), ("South", None, 1, 0, None, 1.0, None)],
+        [
+            ("South", day("2025-01-01"), 1, 1, 50.0, 1.0, 1.0),
+            ("South", None, 1, 0, None, 1.0, None),
+        ],
     )
 
 
 def test_late_orders_correct_stored_days_and_a_repeated_batch_does_not(spark, orders, tmp_path):
     batches = {"early": orders.where("txn_id < 't4'"), "late": orders.where("txn_id <> 't2'")}
-    for batch_id in ["early", "late", "late"]:
-        reports = daily_revenue.run(spark, batches[batch_id], table=str(tmp_path), batch_id=batch_id)
+    for name in ["early", "late", "late"]:
+        reports = daily_revenue.run(spark, batches[name], table=str(tmp_path), batch_id=name)
     assert_rows(
         reports["daily_revenue"],
         [

@@ -132,7 +132,8 @@ def test_cities_are_ranked_within_each_month(events):
 def test_frequent_users_are_found_among_more_users_than_a_sketch_tracks(spark):
     count = 1_000_000
     slot = F.col("id") % 10_000
-    user = F.when(slot < 3_000, -1).when(slot < 3_010, -2).when(slot < 3_014, -3).otherwise(F.col("id"))
+    frequent = F.when(slot < 3_000, -1).when(slot < 3_010, -2).when(slot < 3_014, -3)
+    user = frequent.otherwise(F.col("id"))
     events = spark.range(count).select(
         user.alias("user_id"), F.lit(500).alias("latency_ms"), F.lit(0).alias("dropped_calls")
     )

@@ -66,7 +66,8 @@ def test_payroll_takes_a_filter_or_a_whole_query_as_text(spark, csv_file):
 
 
 def test_both_ways_to_rank_crew_use_only_complete_payments(spark, frame, csv_file):
-    members = [("c1", "Ada", "Sound"), ("c2", "Bo", "Sound"), ("c3", "Cy", "Set"), ("c4", "Di", "Set")]
+    members = [("c1", "Ada", "Sound"), ("c2", "Bo", "Sound")]
+    members += [("c3", "Cy", "Set"), ("c4", "Di", "Set")]
     crew = frame("crew_id string, crew_name string, department string", *members)
     export = csv_file("""
         id,crew,date,amount,status
@@ -102,7 +103,8 @@ def test_player_lists(spark, csv_file):
     squad = players.load_players(spark, csv_file(PLAYERS))
     listed = values(players.player_listing(squad), "player_name")
     assert listed == ["Flo", "Di", "Bo", "Cy", "Ada", "Ed"]
-    found = players.find_players(squad, "country = 'North'", F.col("age") < 30, order="wickets desc")
+    young = F.col("age") < 30
+    found = players.find_players(squad, "country = 'North'", young, order="wickets desc")
     assert_rows(found.select("position", "player_name"), [(1, "Bo"), (2, "Ada"), (3, "Cy")])
     assert_rows(players.player_counts(squad, "country"), [("North", 4), ("South", 1), (None, 1)])
     assert_rows(players.country_runs(squad), [("North", 401), ("South", 400), (None, None)])
