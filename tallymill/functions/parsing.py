@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import ColumnOrName, as_column
 from tallymill.functions.text import matches
 
-DATE_SHAPE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+DATE_SHAPE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIMESTAMP_SHAPE = DATE_SHAPE + " [0-9]{2}:[0-9]{2}:[0-9]{2}"
 INTEGER_SHAPE = "[+-]?[0-9]++"
 DECIMAL_SHAPE = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"

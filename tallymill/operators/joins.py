@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import default
 from tallymill.functions.text import label
+from tallymill.operators.conform import column_type
 from tallymill.operators.filters import Condition
 from tallymill.operators.skew import salted_join
 from tallymill.plans.sizing import fits_broadcast
@@ -28,6 +29,14 @@ def join(
     """
     if how not in ("inner", "left") + (("left_semi", "left_anti") if unique_right else ()):
         raise ValueError(f"cannot balance a {how!r} join")
+    key_types = {column_type(left, key), column_type(right, key)} - {None}
+    if len(key_types) == 2 and "string" in key_types:
+        # One export's ids were inferred as numbers. Spark's own cast would fail on `n/a`.
+        (other_type,) = key_types - {"string"}
+        typed = F.col(key).try_cast(other_type).alias("_typed_key")
+        sides = left.select(typed, "*"), right.select(typed, "*").drop(key)
+        joined = join(*sides, "_typed_key", how, unique_right=unique_right)
+        return joined.select(key, *joined.drop(key, "_typed_key").columns)
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, key, how)
     return salted_join(left, right, key, how, unique_right)

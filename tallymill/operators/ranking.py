@@ -54,6 +54,7 @@ def number_rows(
     # Without groups or ties no window is needed: generated ids are consecutive within a slice.
     ordered = _ordered_slices(df, by, []).sortWithinPartitions(*sort_columns(by))
     stored = materialize(ordered.withColumn(_LOCAL, F.monotonically_increasing_id()), "numbered")
+    # One row per slice, which bounds both the unpartitioned window and the broadcast.
     slices = stored.groupBy(_SLICE).agg(F.count("*").alias("_rows"), F.min(_LOCAL).alias("_start"))
     offset = _sum_before(F.col("_rows"), Window.orderBy(_SLICE)) - F.col("_start") + 1
     offsets = F.broadcast(slices.select(_SLICE, offset.alias("_offset")))
@@ -73,8 +74,8 @@ def top_ranks(df: DataFrame, by: Names, within: Names, n: int, name: str = "rank
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*sort_columns(by)))
     places = stored.select(*standing).distinct().withColumn(name, place).where(F.col(name) <= n)
     key = F.struct(*standing).alias("_standing")
-    placed = join(stored.select(key, "*"), places.select(key, name), "_standing", unique_right=True)
-    return placed.drop("_standing")
+    places = materialize(places.select(key, name), "places")
+    return join(stored.select(key, "*"), places, "_standing", unique_right=True).drop("_standing")
 
 
 def _ordered_slices(df: DataFrame, by: Names, groups: list[str]) -> DataFrame:

@@ -41,8 +41,19 @@ def order_age(df: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     return df.withColumn("days_since_order", age_days("order_date", as_of))
 
 
-def run(spark: SparkSession, orders: Source, *, as_of: dt.date | None = None) -> Reports:
-    """Date every store order as of a given day, by default today."""
+def run(
+    spark: SparkSession,
+    orders: Source,
+    *,
+    as_of: dt.date | None = None,
+    current_year: int | None = None,
+    schema: str = STORE_ORDER_SCHEMA,
+) -> Reports:
+    """Date every store order as of a given day, by default today.
+
+    The reporting year defaults to that day's. Any export with an `order_date` can be dated by
+    giving its columns as `schema`.
+    """
     day = as_of or dt.datetime.now(dt.timezone.utc).date()
-    dated = order_calendar(load_store_orders(spark, orders), day.year)
+    dated = order_calendar(load_store_orders(spark, orders, schema), current_year or day.year)
     return Reports(dated_orders=lambda: order_age(format_order_date(dated), day))

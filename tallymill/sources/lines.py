@@ -36,10 +36,11 @@ def read_lines(spark: SparkSession, source: Source) -> DataFrame:
         "value",
     )
     stored = materialize(scanned, "lines")
+    blocks = materialize(_blocks(stored), "blocks")
     line_no = F.col("sequence") + F.col("offset")
     text = F.regexp_replace("value", r"\r\z", "")
     marked = F.when(F.col("has_mark") & (line_no == 1), F.concat(F.lit(BYTE_ORDER_MARK), text))
-    return stored.join(_blocks(stored), ["file_path", "file_block_start"]).select(
+    return stored.join(blocks, ["file_path", "file_block_start"]).select(
         "file_name", line_no.alias("line_no"), marked.otherwise(text).alias("line_text")
     )
 

@@ -33,7 +33,9 @@ class Landing:
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows of the arriving files: Parquet, or CSV with a header, bound by position."""
-        reader = spark.readStream.format(self.file_format).schema(schema).option("header", True)
+        reader = spark.readStream.format(self.file_format).schema(schema)
+        # By default Spark passes over a file that is dated a week before the newest one.
+        reader = reader.options(header=True, maxFileAge="36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.load(self.folder)

@@ -25,7 +25,6 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """One local session. Its odd time zone shows that no result depends on the session's zone."""
-    folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "tests",
         "local[*]",
@@ -33,8 +32,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "3g",
-            "spark.checkpoint.dir": str(folder / "checkpoints"),
-            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -26,7 +26,7 @@ def check(frame):
 def test_dates_must_have_the_full_iso_shape(check):
     readable = {"2024-02-29": day("2024-02-29"), "  2025-03-05 ": day("2025-03-05")}
     unreadable = ["2025-02-30", "0000-00-00", "2025", "2025-3-5", "27/03/2025", "\t2025-03-05"]
-    unreadable += ["2025-03-05 10:00:00", "2025-03-05\n", "n/a", "", None]
+    unreadable += ["2025-03-05 10:00:00", "2025-03-05\n", "0000-01-01", "n/a", "", None]
     check("string", parsing.to_date("x"), readable | dict.fromkeys(unreadable))
 
 

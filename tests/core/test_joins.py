@@ -80,6 +80,14 @@ def test_other_join_types_are_refused_at_any_size(frame):
         join(frame("key int", 1), frame("key int", 1), "key", "full")
 
 
+@pytest.mark.usefixtures("either_ansi_mode")
+def test_text_ids_meet_ids_that_were_inferred_as_numbers(frame):
+    feed = frame("n int, id string", (1, "007"), (2, "n/a"))
+    master = frame("id int, name string", (7, "Ada"), (8, "Bo"))
+    assert_rows(join(feed, master, "id", "left"), [("007", 1, "Ada"), ("n/a", 2, None)])
+    assert_rows(without_match(master, feed, "id"), [(8, "Bo")])
+
+
 def test_matches_can_be_limited_to_qualifying_rows(frame):
     shops = frame("shop string", "paid", "failed", "idle", None)
     payments = frame("shop string, ok boolean", ("paid", True), ("failed", False), (None, True))

@@ -12,25 +12,27 @@ from tallymill.session import overridden
 from tests.support import rows
 
 
-def _session_without_checkpoint_folder(master):
+def _stand_in_session(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    return SimpleNamespace(sparkContext=context, conf={})
+    return SimpleNamespace(sparkContext=context, conf=settings)
 
 
 def test_a_stored_frame_lies_in_the_shared_folder_and_stays_fixed(spark):
     stored = materialize(spark.range(3).select(F.current_timestamp().alias("now")), "clock")
-    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
+    assert all(shared_root(spark) in file for file in stored.inputFiles())
     assert rows(stored) == rows(stored)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
+    named = _stand_in_session(master, {"spark.checkpoint.dir": "hdfs:///scratch"})
+    assert shared_root(named) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(_session_without_checkpoint_folder(master))
+        shared_root(_stand_in_session(master, {}))
 
 
 def test_a_local_session_may_use_a_local_folder():
-    assert shared_root(_session_without_checkpoint_folder("local[2]"))
+    assert shared_root(_stand_in_session("local[2]", {}))
 
 
 def test_the_size_check_follows_the_session_threshold(spark):

@@ -1,5 +1,6 @@
 """Streaming jobs with late rows, restarts and replayed batches. All rows are made up."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -110,7 +111,7 @@ def test_late_alerts_reach_their_hour(stream, frame):
     )
 
 
-def test_a_redelivered_record_counts_once_but_a_reused_id_counts_again(stream):
+def test_a_redelivered_record_counts_once_but_a_reused_id_counts_again(stream, table):
     def event(date, data_mb):
         return ("e1", 1, "Sprout", None, date, data_mb, None, 0, "N", "Phone", 0, 40)
 
@@ -120,6 +121,7 @@ def test_a_redelivered_record_counts_once_but_a_reused_id_counts_again(stream):
         stream(daily_usage, USAGE_SCHEMA, deliveries)["daily_usage"],
         [(day("2025-03-01"), "Sprout", 2, 4.0), (None, "Sprout", 1, None)],
     )
+    assert any(Path(table).rglob("*.changelog")), "the state is kept by RocksDB"
 
 
 def test_an_impression_lies_in_four_windows(stream):
@@ -180,10 +182,14 @@ def test_a_stop_between_balances_and_ledger_is_made_good(spark, landing, table,
     assert_rows(merchant_balances.run(spark, landing, table=table)["balances"], BALANCES)
 
 
-def test_csv_files_can_land_too(spark, csv_file, tmp_path, table):
-    csv_file("header\no1,p1,2025-03-01 10:00:00,120,70,ONLINE\n", "inbox/readings.csv")
-    reports = latest_vitals.run(spark, Landing(str(tmp_path / "inbox"), "csv"), table=table)
-    assert rows(reports["latest_vitals"], "patient_id", "alert_level") == [("p1", "Normal")]
+def test_csv_files_can_land_too_and_may_be_dated_long_ago(spark, csv_file, tmp_path, table):
+    inbox = Landing(str(tmp_path / "inbox"), "csv")
+    csv_file("header\no1,p1,2025-03-01 10:00:00,120,70,ONLINE\n", "inbox/today.csv")
+    latest_vitals.run(spark, inbox, table=table)
+    restored = csv_file("header\no0,p2,2020-03-01 10:00:00,150,70,ONLINE\n", "inbox/restored.csv")
+    os.utime(restored, (utc("2020-03-01").timestamp(),) * 2)
+    vitals = latest_vitals.run(spark, inbox, table=table)["latest_vitals"]
+    assert_rows(vitals.select("patient_id", "alert_level"), [("p1", "Normal"), ("p2", "Warning")])
 
 
 @pytest.mark.parametrize("job", [order_ingest, daily_usage])
