@@ -5,12 +5,22 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import add_up, summarize
 from tallymill.plans.reports import Reports
+from tallymill.plans.sizing import shuffle_partitions
 from tallymill.sinks.tables import BatchTable
 from tallymill.streaming.runner import Landing
 from tallymill.telecom.usage import USAGE_SCHEMA, parse_event_date
 
 TABLE_SCHEMA = "event_date date, plan string, event_count bigint, daily_data_mb double"
 
+# State without a watermark keeps growing, so it belongs on disk and not on the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def _daily_totals(rows: DataFrame) -> DataFrame:
     return add_up(rows, ["event_date", "plan"], ["event_count", "daily_data_mb"])
@@ -33,11 +43,14 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return sightings.where("_is_new").drop("_is_new")
 
 
-def run(spark: SparkSession, usage: Landing, *, table: str) -> Reports:
+def run(
+    spark: SparkSession, usage: Landing, *, table: str, state_partitions: int | None = None
+) -> Reports:
     """Keep the daily volume of each plan current, counting a redelivered record once.
 
     Event ids are reused, so only records that agree in every raw column are the same. A copy may
-    come at any time, which is why the state holds every record that was seen.
+    come at any time, which is why the state holds every record that was seen. The first run fixes
+    the number of `state_partitions` for good; it defaults to the session's shuffle partitions.
     """
     stored = usage_table(spark, table)
 
@@ -51,5 +64,7 @@ def run(spark: SparkSession, usage: Landing, *, table: str) -> Reports:
     contributions = first_seen.select(
         "event_date", "plan", F.lit(1).alias("event_count"), F.col("data_mb").alias("daily_data_mb")
     )
-    usage.for_each_batch(contributions, table, count)
+    partitions = state_partitions or shuffle_partitions(spark)
+    settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+    usage.for_each_batch(contributions, table, count, settings)
     return Reports(daily_usage=stored.read)

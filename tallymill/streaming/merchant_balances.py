@@ -29,7 +29,7 @@ def post_batch(ledger: BatchTable, balances: BatchTable, batch: DataFrame, batch
     The ledger moves last, so after a stop in between the postings are either in the balances
     already or can be worked out again from the same ledger.
     """
-    reported = latest_reports(batch).persist()
+    reported = batch.persist()
     try:
         if not balances.holds(batch_id):
             before = _stored_entries(ledger, reported)

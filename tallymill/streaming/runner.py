@@ -1,6 +1,6 @@
 """Reading a landing folder as a stream, and running the stream into a stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.session import overridden
 
-# State without a watermark keeps growing, so it belongs on disk and not on the executors' heaps.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class Landing:
@@ -40,14 +31,20 @@ class Landing:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.load(self.folder)
 
-    def drain(self, spark: SparkSession, writer: DataStreamWriter, table: str) -> None:
-        """Run a stream that writes to `table`.
+    def drain(
+        self,
+        spark: SparkSession,
+        writer: DataStreamWriter,
+        table: str,
+        settings: Mapping[str, str] | None = None,
+    ) -> None:
+        """Run a stream that writes to `table`, with `settings` that apply to this stream alone.
 
         Its progress is kept inside the table's folder, so the two are never found apart.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{table}/_checkpoint")
-        with overridden(spark, STATE_SETTINGS):
+        with overridden(spark, settings or {}):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -55,8 +52,12 @@ class Landing:
             query.stop()
 
     def for_each_batch(
-        self, stream: DataFrame, table: str, handle: Callable[[DataFrame, str], None]
+        self,
+        stream: DataFrame,
+        table: str,
+        handle: Callable[[DataFrame, str], None],
+        settings: Mapping[str, str] | None = None,
     ) -> None:
         """Run a stream by handing each batch, under a name that a replay repeats, to `handle`."""
         writer = stream.writeStream.foreachBatch(lambda rows, n: handle(rows, f"stream-{n}"))
-        self.drain(stream.sparkSession, writer.outputMode("update"), table)
+        self.drain(stream.sparkSession, writer.outputMode("update"), table, settings)
