@@ -67,8 +67,15 @@ def merchant_balances(ledger: DataFrame) -> DataFrame:
     return open_balances(sum_postings(postings(ledger)))
 
 
-def run(spark: SparkSession, settlements: Source, *, table: str, batch_id: str) -> Reports:
-    """Merge a batch of status reports into the stored ledger."""
+def run(
+    spark: SparkSession, settlements: Source, *, table: str, batch_id: str, compact: bool = False
+) -> Reports:
+    """Merge a batch of status reports into the stored ledger.
+
+    `compact` then rewrites the ledger with one row per settlement, which makes reading cheaper.
+    """
     ledger = ledger_table(spark, table)
     ledger.add(load_settlements(spark, settlements), batch_id)
+    if compact:
+        ledger.compact()
     return Reports(ledger=ledger.read, balances=lambda: merchant_balances(ledger.read()))

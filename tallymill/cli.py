@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping, Sequence
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
+from pyspark.errors import AnalysisException
+
 from tallymill.jobs import JOBS
 from tallymill.session import build_session
 from tallymill.sinks.reports import FORMATS, write_reports
@@ -16,6 +18,13 @@ from tallymill.streaming.runner import Landing
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print where its reports were written."""
     options = build_parser().parse_args(argv)
+    try:
+        _run_job(options)
+    except (AnalysisException, ValueError) as mistake:
+        raise SystemExit(f"tallymill {options.job}: {str(mistake).splitlines()[0]}") from mistake
+
+
+def _run_job(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     arguments = {parameter.name: _value(parameter, options) for parameter in _parameters(job)}
     reports = job(build_session(f"tallymill {options.job}"), **arguments)
@@ -64,6 +73,7 @@ def _key_and_value(text: str) -> tuple[str, str]:
 
 
 _READERS = {
+    bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     float: {"type": float},
     dt.date: {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"},

@@ -30,6 +30,17 @@ def cents(amount: ColumnOrName) -> Column:
     return F.signum(amount).try_cast("int") * (whole + reaches_half.cast("int"))
 
 
+def comparable(total: Column) -> Column:
+    """A total as a double to rank by, without the last bits, in which equal sums may differ.
+
+    A floating total keeps about twelve significant digits (Veltkamp's splitting). Others are exact.
+    """
+    number = total.cast("double")
+    scaled = number * (2**13 + 1)
+    shortened = F.nanvl(scaled - (scaled - number), number)
+    return F.when(F.typeof(total) == "double", shortened).otherwise(number)
+
+
 def share(condition: Column) -> Column:
     """Aggregate: the fraction of a group's rows that meet a condition."""
     return F.try_divide(F.count_if(condition), F.count("*"))

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import default
 from tallymill.functions.dates import calendar, month_start
-from tallymill.operators.aggregates import summarize
 from tallymill.operators.answers import value_list
 from tallymill.operators.conform import as_date, conform
-from tallymill.operators.ordering import distinct_values, top_rows
+from tallymill.operators.ordering import distinct_values, top_groups
 from tallymill.plans.reports import Reports
 from tallymill.sources.files import Source, read_source
 
@@ -48,8 +47,7 @@ def unique_published_artists(df: DataFrame) -> list[str | None]:
 
 def top_n_genres_by_streams(df: DataFrame, n: int, position: str | None = None) -> DataFrame:
     """The `n` genres with the most streams of published tracks, numbered if `position` is named."""
-    genres = summarize(_published(df), "genre", total_streams=F.sum("stream_count"))
-    return top_rows(genres, ["total_streams desc", "genre"], n, position)
+    return top_groups(_published(df), "genre", n, position, total_streams=F.sum("stream_count"))
 
 
 def run(spark: SparkSession, tracks: Source, *, top_n: int = 10) -> Reports:

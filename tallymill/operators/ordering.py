@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Names, as_names
+from tallymill.functions.numbers import comparable
 from tallymill.operators.aggregates import summarize
 
 
@@ -64,10 +65,13 @@ def top_rows(df: DataFrame, by: Names, n: int, position: str | None = None) -> D
     return top.select(F.row_number().over(Window.orderBy(*order)).alias(position), "*")
 
 
-def top_groups(df: DataFrame, key: str, n: int, /, **measure: Column) -> DataFrame:
+def top_groups(
+    df: DataFrame, key: str, n: int, position: str | None = None, /, **measure: Column
+) -> DataFrame:
     """The `n` groups with the largest value of one aggregate; ties go to the smallest key."""
     (name,) = measure
-    return top_rows(summarize(df, key, **measure), [f"{name} desc", key], n)
+    totals = summarize(df, key, **measure).withColumn("_merit", comparable(F.col(name)))
+    return top_rows(totals, ["_merit desc", key], n, position).drop("_merit")
 
 
 def best_group(df: DataFrame, key: str, /, **measure: Column) -> DataFrame:

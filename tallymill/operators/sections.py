@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import aliased, record
+from tallymill.functions.numbers import comparable
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,7 +38,7 @@ def sectioned_report(df: DataFrame, sections: Sequence[Section]) -> DataFrame:
     if limits := [section.top for section in sections if section.top is not None]:
         # In a section without a limit every group competes only with itself.
         contest = Window.partitionBy("_section", F.when(F.isnull("_top"), F.col("_label")))
-        place = F.row_number().over(contest.orderBy(F.desc("_value"), *keys))
+        place = F.row_number().over(contest.orderBy(F.desc("_merit"), *keys))
         # The constant limit lets each task drop its losers before the window's shuffle.
         contenders = entries.withColumn("_place", place).where(F.col("_place") <= max(1, *limits))
         entries = contenders.where("_top IS NULL OR _place <= _top")
@@ -49,6 +50,7 @@ def _entry(section: Section) -> Column:
     return record(
         _section=F.lit(section.name),
         _value=section.value.cast("double"),
+        _merit=comparable(section.value),
         _top=F.lit(section.top).cast("int"),
         _applies=grouped_by_its_key & (True if section.having is None else section.having),
     )

@@ -21,11 +21,19 @@ def revenue_table(spark: SparkSession, path: str) -> BatchTable:
     return BatchTable(spark, path, TABLE_SCHEMA, _daily_totals)
 
 
-def run(spark: SparkSession, orders: Source, *, table: str, batch_id: str) -> Reports:
-    """Add a batch of orders to the stored daily revenue, once however often it is run."""
+def run(
+    spark: SparkSession, orders: Source, *, table: str, batch_id: str, compact: bool = True
+) -> Reports:
+    """Add a batch of orders to the stored daily revenue, once however often it is run.
+
+    Earlier orders are never read again. The totals are small, so by default they are also
+    compacted to one row per day and category.
+    """
     contributions = load_orders(spark, orders).withColumns(
         {"order_count": F.lit(1), "daily_revenue": F.col("net_amount")}
     )
     stored = revenue_table(spark, table)
     stored.add(contributions, batch_id)
+    if compact:
+        stored.compact()
     return Reports(daily_revenue=stored.read)

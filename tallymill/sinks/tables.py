@@ -53,8 +53,12 @@ class BatchTable:
         if not self.holds(batch_id):
             self._write(self.combine(rows) if self.combine else rows, f"batch-{batch_id}")
         if self.combine and len(folders := self._current_folders()) > self.max_folders:
-            newer = self._worth_merging(folders)
-            self._write(self._read(newer), f"merged-{newer[-1].first}")
+            self._merge(self._worth_merging(folders))
+
+    def compact(self) -> None:
+        """Store the whole table as one subfolder, so that reads have nothing left to combine."""
+        if len(folders := self._current_folders()) > 1:
+            self._merge(folders)
 
     def holds(self, batch_id: str) -> bool:
         """Whether a batch of that name was added completely."""
@@ -95,6 +99,9 @@ class BatchTable:
             count += 1
         return folders[:count]
 
+    def _merge(self, folders: list[_Folder]) -> None:
+        self._write(self._read(folders), f"merged-{folders[-1].first}")
+
     def _read(self, folders: list[_Folder], narrow: Transform | None = None) -> DataFrame:
         if not folders:
             return lookup_table(self.spark, [], self.schema)

@@ -34,30 +34,29 @@ def apply_discounts(df: DataFrame, loyal_customers: DataFrame) -> DataFrame:
     return flag_members(df, loyal_customers, "CustomerID", "Is_loyal").withColumn("discount", rate)
 
 
-def top_three_longest_trips(df: DataFrame) -> DataFrame:
-    """The longest rides with their ends, in order."""
+def top_three_longest_trips(df: DataFrame, position: str | None = None) -> DataFrame:
+    """The longest rides with their ends, in order, numbered if a column `position` is named."""
     ride = ["RideId", "source", "destination"]
     measured = conform(df, {"distance": "double"}).select(*ride, "distance")
-    return top_rows(measured, ["distance desc", *ride], BOARD_SIZE)
+    return top_rows(measured, ["distance desc", *ride], BOARD_SIZE, position)
 
 
-def get_top_earners(df: DataFrame) -> DataFrame:
-    """`DriverID` and `total_earnings` of those who earned most, in order."""
+def get_top_earners(df: DataFrame, position: str | None = None) -> DataFrame:
+    """`DriverID` and `total_earnings` of those who earned most, likewise ordered and numbered."""
     earnings = F.sum(as_type(df, "earnings", "double"))
-    return top_groups(df, "DriverID", BOARD_SIZE, total_earnings=earnings)
+    return top_groups(df, "DriverID", BOARD_SIZE, position, total_earnings=earnings)
 
 
 def leaderboards(df: DataFrame) -> DataFrame:
     """Both top lists as rows of `board`, `position`, `label` and `value`."""
 
-    def numbered(leaders: DataFrame) -> DataFrame:
-        entries = leaders.toDF("label", "value")
-        board = top_rows(entries, ["value desc", "label"], BOARD_SIZE, "position")
-        return board.withColumn("label", F.col("label").cast("string"))
+    def board(leaders: DataFrame, label: str, value: str) -> DataFrame:
+        entries = leaders.select("position", F.col(label).cast("string"), value)
+        return entries.toDF("position", "label", "value")
 
     boards = {
-        "longest_trips": numbered(top_three_longest_trips(df).select("RideId", "distance")),
-        "top_earners": numbered(get_top_earners(df)),
+        "longest_trips": board(top_three_longest_trips(df, "position"), "RideId", "distance"),
+        "top_earners": board(get_top_earners(df, "position"), "DriverID", "total_earnings"),
     }
     return stack(boards, "board")
 

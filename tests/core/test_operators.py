@@ -115,6 +115,21 @@ def test_top_groups_break_ties_by_key_and_put_null_totals_last(sales):
     assert rows(top) == [("a", 5), ("b", 5), (None, 1), ("c", None)]
 
 
+@pytest.mark.parametrize(
+    ("data_type", "amounts", "winner"),
+    [
+        ("double", [("b", 0.1), ("b", 0.2), ("a", 0.3)], "a"),
+        ("double", [("b", 2e-15), ("a", 1e-15), ("c", float("-inf"))], "b"),
+        ("bigint", [("b", 10**15 + 1), ("a", 10**15)], "b"),
+    ],
+)
+def test_only_the_noise_of_addition_counts_as_a_tie(frame, data_type, amounts, winner):
+    table = frame(f"shop string, amount {data_type}", *amounts)
+    assert values(ordering.best_group(table, "shop", total=F.sum("amount")), "shop") == [winner]
+    report = sectioned_report(table, [Section("best", "shop", F.sum("amount"), top=1)])
+    assert values(report, "label") == [winner]
+
+
 def test_top_rows_can_be_numbered(sales):
     top = ordering.top_rows(sales, "amount desc", 2, position="place")
     assert rows(top, "place", "amount") == [(1, 5), (2, 3)]

@@ -57,6 +57,15 @@ def test_small_batches_are_merged_without_rewriting_a_large_one(spark, table, fr
     assert rows(table.read().where("n > 1")) == [("7", 4)]
 
 
+def test_a_compacted_table_is_plain_parquet_with_one_row_per_key(spark, table, frame):
+    for batch_id in "ab":
+        table.add(frame(SCHEMA, ("x", 1)), batch_id)
+        table.compact()
+    table.compact()
+    assert _folders_read(table) == {"00000003-merged-1"}
+    assert rows(spark.read.parquet(f"{table.path}/00000003-merged-1")) == [("x", 2)]
+
+
 def test_a_failed_write_is_invisible_and_a_rerun_completes_it(table, frame):
     table.add(frame(SCHEMA, ("x", 1)), "first")
     second = frame(SCHEMA, ("x", 10)).repartition(2)

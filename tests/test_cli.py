@@ -55,3 +55,8 @@ def test_other_jobs_need_an_output(capsys):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["kyc", "--customers", "unused"])
     assert "--output" in capsys.readouterr().err
+
+
+def test_an_export_without_a_needed_column_is_reported_in_one_line(csv_file, tmp_path):
+    with pytest.raises(SystemExit, match=r"\Atallymill kyc: .*`onboarding_date`.*\Z"):
+        cli.main(["kyc", "--customers", csv_file("id\n1\n"), "--output", str(tmp_path / "out")])

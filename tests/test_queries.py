@@ -38,12 +38,14 @@ WITHOUT_ONE_RIGHT_ANSWER = {
     telecom.subscriber_usage_segments,
     telecom.usage_preview,
 }
+# Python on the executors, joins without a key, and full sorts.
+UNWANTED_STEPS = "Python|Pandas|CartesianProduct|NestedLoop|rangepartitioning"
 
 
 @pytest.mark.parametrize("query", [q for q in QUERIES if q not in WITHOUT_ONE_RIGHT_ANSWER])
 def test_result_matches_its_sql(spark, any_data_dir, query):
     result = query(spark, str(any_data_dir))
-    assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", physical_plan(result))
+    assert not re.search(UNWANTED_STEPS, physical_plan(result))
     assert_matches_sql(result, sql_file(query).read_text("utf-8"), any_data_dir)
 
 
