@@ -35,9 +35,7 @@ def linked_groups(records: DataFrame) -> DataFrame:
     customers = summarize(
         records.where("customer_id IS NOT NULL"), "customer_id", risk=F.max("risk_score")
     )
-    members = join(
-        customers, roots.toDF("customer_id", "group_id"), "customer_id", "left", unique_right=True
-    )
+    members = customers.join(roots.toDF("customer_id", "group_id"), "customer_id", "left")
     members = members.withColumn("group_id", F.coalesce("group_id", "customer_id"))
     members = materialize(members, "group-members")
     groups = summarize(members, "group_id", group_size=F.count("*"), group_max_risk=F.max("risk"))

@@ -8,8 +8,10 @@ from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 
 from tallymill.jobs import JOBS
+from tallymill.plans.sizing import partitions_for
 from tallymill.session import build_session
 from tallymill.sinks.reports import FORMATS, write_reports
 from tallymill.streaming.runner import Landing
@@ -27,12 +29,22 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run_job(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     arguments = {parameter.name: _value(parameter, options) for parameter in _parameters(job)}
-    reports = job(build_session(f"tallymill {options.job}"), **arguments)
+    spark = build_session(f"tallymill {options.job}")
+    _size_shuffles(spark, [arguments[p.name] for p in _parameters(job) if _is_location(p)])
+    reports = job(spark, **arguments)
     if options.output:
         for path in write_reports(reports, options.output, options.reports, options.format):
             print(path)
 
 
+def _size_shuffles(spark: SparkSession, locations: list[str | Landing]) -> None:
+    """Fit the shuffles to the data, unless the launcher chose or the data is yet to arrive."""
+    setting = "spark.sql.shuffle.partitions"
+    is_stream = any(isinstance(location, Landing) for location in locations)
+    if spark.conf.get(setting, None) is None and not is_stream:
+        spark.conf.set(setting, partitions_for(spark, locations))
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="tallymill", description="Run an analytics job on Spark.")
@@ -45,7 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
         parameters = _parameters(job)
         for parameter in parameters:
             _add_option(command, parameter)
-        keeps_a_table = any(parameter.name.endswith("table") for parameter in parameters)
+        keeps_a_table = any(map(_is_table, parameters))
         command.add_argument("--output", required=not keeps_a_table, help="folder for the reports")
         command.add_argument("--reports", nargs="+", help="the reports to write (default: all)")
         command.add_argument("--format", choices=list(FORMATS), default="parquet")
@@ -57,6 +69,15 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
+def _is_table(parameter: inspect.Parameter) -> bool:
+    return parameter.name.endswith("table")
+
+
+def _is_location(parameter: inspect.Parameter) -> bool:
+    """Inputs are a job's positional parameters."""
+    return parameter.kind is not parameter.KEYWORD_ONLY or _is_table(parameter)
+
+
 def _kind(parameter: inspect.Parameter) -> Any:
     """The class of a parameter's values; of a union, that of its first alternative."""
     annotation = parameter.annotation

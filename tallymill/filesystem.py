@@ -20,10 +20,11 @@ def matching_paths(context: SparkContext, folder: str, pattern: str) -> list[str
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
-def folder_bytes(context: SparkContext, folder: str) -> int:
-    """The total size of the files under a folder."""
-    filesystem, path = _resolve(context, folder)
-    return filesystem.getContentSummary(path).getLength()
+def stored_bytes(context: SparkContext, location: str) -> int:
+    """The total size of a file, folder or glob; 0 if nothing is there."""
+    filesystem, path = _resolve(context, location)
+    matches = filesystem.globStatus(path) or []
+    return sum(filesystem.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
 def first_data_file(context: SparkContext, location: str) -> str | None:

@@ -22,6 +22,19 @@ def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
     edges = materialize(edges, "edges")
+    ends = edges.select(F.explode(F.array("high", "low")).alias("high"))
+    inner_nodes = summarize(ends, "high", degree=F.count("*")).where("degree > 1")
+    edges = materialize(join(edges, inner_nodes, "high", "left", unique_right=True), "edges")
+
+    # A node whose only link leads downwards shares that neighbour's root and needs no passes.
+    roots = _contract(edges.where("degree IS NOT NULL"))
+    leaves = edges.where("degree IS NULL")
+    hung = join(leaves, roots.toDF("low", "root"), "low", "left", unique_right=True)
+    return roots.union(hung.select("high", F.coalesce("root", "low")))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    """Relink the edges until every node points straight at the root of its component."""
     while True:
         edges = materialize(_large_star(edges), "edges")
         edges = materialize(_small_star(edges), "edges")

@@ -1,7 +1,16 @@
 """Size checks that choose between physical strategies. None of them runs a job."""
 
+import math
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.filesystem import stored_bytes
+
+INPUT_BYTES_PER_PARTITION = 256 * 2**20
+# Beyond this the number of shuffle blocks costs more than larger tasks do.
+MAX_PARTITIONS = 50_000
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of the frame's size, derived from the files that it reads."""
@@ -18,3 +27,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over before small ones are merged."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(spark: SparkSession, locations: Iterable[str]) -> int:
+    """Enough shuffle partitions to use every core and to keep each task's share of input small."""
+    context = spark.sparkContext
+    input_bytes = sum(stored_bytes(context, location) for location in locations)
+    by_size = min(math.ceil(input_bytes / INPUT_BYTES_PER_PARTITION), MAX_PARTITIONS)
+    return max(by_size, context.defaultParallelism)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import band
+from tallymill.operators.filters import where_computed
 from tallymill.plans.reports import Reports
 from tallymill.retail.order_files import ORDER_CELLS, parse_order_lines
 from tallymill.sinks.tables import BatchTable
@@ -37,6 +38,6 @@ def run(
     accepted = BatchTable(spark, orders_table, ACCEPTED_SCHEMA)
     quarantine = BatchTable(spark, quarantine_table, QUARANTINE_SCHEMA)
     judged = validate_order_lines(read_lines(spark, files))
-    accepted.add(judged.where("reason IS NULL"), batch_id)
-    quarantine.add(judged.where("reason IS NOT NULL"), batch_id)
+    accepted.add(where_computed(judged, F.isnull("reason")), batch_id)
+    quarantine.add(where_computed(judged, F.isnotnull("reason")), batch_id)
     return Reports(accepted=accepted.read, rejected=quarantine.read)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallymill.filesystem import folder_bytes, matching_paths
+from tallymill.filesystem import matching_paths, stored_bytes
 from tallymill.sources.literals import lookup_table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -93,7 +93,7 @@ class BatchTable:
 
     def _worth_merging(self, folders: list[_Folder]) -> list[_Folder]:
         """The newest folders, stopping at one that is much larger than they are together."""
-        sizes = [folder_bytes(self.spark.sparkContext, folder.path) for folder in folders]
+        sizes = [stored_bytes(self.spark.sparkContext, folder.path) for folder in folders]
         count = 2
         while count < len(folders) and sizes[count] <= 2 * sum(sizes[:count]):
             count += 1

@@ -11,7 +11,6 @@ from tallymill.healthcare.monitoring import (
     only_alerts,
 )
 from tallymill.operators.aggregates import add_up, summarize
-from tallymill.operators.joins import join
 from tallymill.plans.reports import Reports
 from tallymill.sinks.tables import BatchTable
 from tallymill.sources.files import Source, read_source
@@ -44,7 +43,7 @@ def hourly_alerts(readings: DataFrame, patients: DataFrame) -> DataFrame:
     )
     teams = summarize(patients, ["patient_id", "care_team"], assignments=F.count("*"))
     multiplied = {name: F.col(name) * F.col("assignments") for name in COUNTED_LEVELS}
-    return _team_totals(join(per_patient, teams, "patient_id").withColumns(multiplied))
+    return _team_totals(per_patient.join(teams, "patient_id").withColumns(multiplied))
 
 
 def run(spark: SparkSession, readings: Landing, patients: Source, *, table: str) -> Reports:

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.plans import sizing
 from tallymill.plans.reports import Reports
 from tallymill.plans.scratch import materialize, shared_root
 from tallymill.plans.sizing import fits_broadcast, shuffle_partitions
@@ -42,6 +43,15 @@ def test_the_size_check_follows_the_session_threshold(spark):
         assert not fits_broadcast(spark.range(10))
 
 
+def test_partitions_grow_with_the_input(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "INPUT_BYTES_PER_PARTITION", 10)
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("x" * 5_000)
+    missing = str(tmp_path / "new-table")
+    assert sizing.partitions_for(spark, [f"{tmp_path}/*.csv", missing]) == 1_000
+    assert sizing.partitions_for(spark, [missing]) == spark.sparkContext.defaultParallelism
+
+
 def test_overridden_settings_are_put_back(spark):
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "64"}):
         assert shuffle_partitions(spark) == 64
