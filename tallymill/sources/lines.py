@@ -12,6 +12,7 @@ from tallymill.sources.files import Source, holds_parquet, read_source
 
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+COMPRESSED_SUFFIXES = ("bz2", "deflate", "gz", "lz4", "snappy", "zst")
 
 # One cell and the comma after it. The group is the inside of a properly quoted cell, or else
 # everything up to the next comma. Possessive quantifiers keep very long cells off the stack.
@@ -55,7 +56,8 @@ def _blocks(scanned: DataFrame) -> DataFrame:
     file = Window.partitionBy("file_path")
     lines_before = F.sum("lines").over(file.orderBy("file_block_start")) - F.col("lines")
     # Spark's reader swallows a byte-order mark. It shows as three bytes that no line accounts
-    # for, or two if the last line has no line end.
+    # for, or two if the last line has no line end. In a compressed file it cannot be seen.
+    is_compressed = F.substring_index("file_path", ".", -1).isin(*COMPRESSED_SUFFIXES)
     unaccounted_bytes = F.col("file_size") - F.sum("bytes").over(file)
     encoded_name = F.substring_index("file_path", "/", -1)
     return blocks.select(
@@ -63,7 +65,7 @@ def _blocks(scanned: DataFrame) -> DataFrame:
         "file_block_start",
         F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         (lines_before - F.col("start") + 1).alias("offset"),
-        unaccounted_bytes.isin(2, 3).alias("has_mark"),
+        (unaccounted_bytes.isin(2, 3) & ~is_compressed).alias("has_mark"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.aggregates import add_up, summarize
 from tallymill.plans.reports import Reports
 from tallymill.plans.sizing import shuffle_partitions
+from tallymill.session import overridden
 from tallymill.sinks.tables import BatchTable
 from tallymill.streaming.runner import Landing
 from tallymill.telecom.usage import USAGE_SCHEMA, parse_event_date
@@ -58,7 +59,9 @@ def run(
         if stored.holds(batch_id):
             # A replayed batch must still be read to its end, or its records never reach the state.
             batch.count()
-        stored.add(batch, batch_id)
+        # Spark switches adaptive execution off around state, which would mean many tiny files.
+        with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            stored.add(batch, batch_id)
 
     first_seen = parse_event_date(first_sightings(usage.read(spark, USAGE_SCHEMA)))
     contributions = first_seen.select(

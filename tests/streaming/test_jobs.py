@@ -121,6 +121,7 @@ def test_a_redelivered_record_counts_once_but_a_reused_id_counts_again(stream, t
         stream(daily_usage, USAGE_SCHEMA, deliveries)["daily_usage"],
         [(day("2025-03-01"), "Sprout", 2, 4.0), (None, "Sprout", 1, None)],
     )
+    assert len(list(Path(table).glob("*-batch-*/*.parquet"))) == len(deliveries)
     assert any(Path(table).rglob("*.changelog")), "the state is kept by RocksDB"
 
 

@@ -1,8 +1,6 @@
-"""Every standard report against DuckDB: exactly, or within what its method guarantees."""
+"""Every standard report that has one right answer, against its statement in DuckDB."""
 
-import bisect
 import re
-from collections import Counter, defaultdict
 
 import pytest
 
@@ -13,22 +11,14 @@ from tallymill.media import queries as media
 from tallymill.retail import queries as retail
 from tallymill.telecom import queries as telecom
 from tallymill.transport import queries as transport
-from tests.quality import assert_good_clusters, log_loss
-from tests.support import (
-    assert_matches_sql,
-    assert_rows,
-    duckdb_rows,
-    physical_plan,
-    public_functions,
-    rows,
-    sql_file,
-)
+from tests.support import assert_matches_sql, physical_plan, public_functions, sql_file
 
 QUERIES = [
     query
     for module in (banking, feeds, healthcare, media, retail, telecom, transport)
     for query in public_functions(module)
 ]
+# These are checked in test_estimates.py.
 WITHOUT_ONE_RIGHT_ANSWER = {
     media.ad_click_model,
     retail.return_risk_model,
@@ -70,109 +60,3 @@ def test_plain_filters_reach_the_scan_and_times_are_parsed_once(spark, data_dir)
     assert "GreaterThanOrEqual(distance_km,10.0)" in plan
     assert "dispatch_ts" not in plan
     assert plan.count("RLIKE") == 2
-
-
-def test_the_preview_holds_input_rows(spark, data_dir):
-    everything = duckdb_rows(
-        "SELECT event_id, user_id, event_date, data_mb FROM telecom_usage", data_dir
-    )
-    preview = rows(telecom.usage_preview(spark, str(data_dir)))
-    assert len(preview) == 20
-    assert Counter(preview) <= Counter(everything)
-
-
-def test_user_estimates_are_close(spark, any_data_dir):
-    statement = """
-        SELECT city, coalesce(month, 'all'), count(DISTINCT user_id)
-        FROM (
-            SELECT *, strftime(try_strptime(trim(event_date), '%Y-%m-%d'), '%Y-%m') AS month
-            FROM telecom_usage
-        )
-        WHERE user_id IS NOT NULL AND month IS NOT NULL
-        GROUP BY city, ROLLUP (month)
-    """
-    exact = {row[:2]: row[2] for row in duckdb_rows(statement, any_data_dir)}
-    estimates = rows(telecom.approx_users_per_city(spark, str(any_data_dir)))
-    assert {row[:2]: row[2] for row in estimates} == pytest.approx(exact, rel=0.03, abs=1)
-
-
-def test_latency_percentiles_hold_the_right_positions(spark, any_data_dir):
-    statement = """
-        SELECT city, list_sort(list(latency_ms)) FROM telecom_usage
-        WHERE latency_ms IS NOT NULL GROUP BY city
-    """
-    latencies = dict(duckdb_rows(statement, any_data_dir))
-    result = rows(telecom.approx_latency_percentiles(spark, str(any_data_dir)))
-    assert {row[0]: row[1] for row in result} == {city: len(ms) for city, ms in latencies.items()}
-    for city, count, *estimates in result:
-        for estimate, quantile in zip(estimates, [0.5, 0.95, 0.99], strict=True):
-            first = bisect.bisect_left(latencies[city], estimate) + 1
-            positions = range(first, bisect.bisect_right(latencies[city], estimate) + 1)
-            assert any(abs(at - quantile * count) <= count / 10_000 + 1 for at in positions)
-
-
-def test_risky_users_are_the_frequent_ones(spark, any_data_dir):
-    statement = """
-        SELECT user_id, count(*) FROM telecom_usage
-        WHERE user_id IS NOT NULL AND (latency_ms > 100 OR dropped_calls > 2) GROUP BY user_id
-    """
-    exact = dict(duckdb_rows(statement, any_data_dir))
-    thousandth = sum(exact.values()) / 1000
-    found = dict(rows(telecom.approx_risky_users(spark, str(any_data_dir))))
-    assert {user for user, count in exact.items() if count >= thousandth} <= set(found)
-    for user, estimate in found.items():
-        assert exact[user] >= thousandth / 2
-        assert abs(estimate - exact[user]) <= thousandth / 4
-
-
-def test_segments_are_tight_and_stable(spark, any_data_dir):
-    statement = """
-        SELECT user_id,
-               coalesce(ln(1 + avg(data_mb) FILTER (data_mb >= 0)), 0),
-               coalesce(ln(1 + avg(voice_minutes) FILTER (voice_minutes >= 0)), 0),
-               coalesce(ln(1 + avg(sms_count) FILTER (sms_count >= 0)), 0)
-        FROM telecom_usage WHERE user_id IS NOT NULL GROUP BY user_id
-    """
-    segmented = telecom.subscriber_usage_segments(spark, str(any_data_dir))
-    assert_rows(segmented.drop("segment"), duckdb_rows(statement, any_data_dir))
-    assert_good_clusters(rows(segmented), 4)
-
-
-# Each gives the model's three text columns, a simple grouping, and whether the row is held out.
-CLICK_EXAMPLES = """
-    SELECT impression_id, campaign_id, clicked,
-           CASE WHEN ad_length_seconds <= 0 THEN 0
-                WHEN watched_seconds / ad_length_seconds >= 0.8 THEN 2
-                WHEN watched_seconds / ad_length_seconds >= 0.4 THEN 1 ELSE 0 END,
-           try_strptime(trim(impression_ts), '%Y-%m-%d %H:%M:%S') >= '2025-03-01' AS held_out
-    FROM ad_impressions WHERE delivery_status = 'DELIVERED' AND held_out IS NOT NULL
-"""
-RETURN_EXAMPLES = """
-    SELECT txn_id, category, returned, category AS grouping_key,
-           try_strptime(trim(order_date), '%Y-%m-%d') >= '2025-09-01' AS held_out
-    FROM commerce_txns WHERE held_out IS NOT NULL
-"""
-
-
-@pytest.mark.parametrize(("scale", "allowed"), [("sf0.01", 1.02), ("sf0.1", 1.0)])
-@pytest.mark.parametrize(
-    ("query", "statement"),
-    [(media.ad_click_model, CLICK_EXAMPLES), (retail.return_risk_model, RETURN_EXAMPLES)],
-    ids=["clicks", "returns"],
-)
-def test_held_out_loss_against_simple_rates(spark, data_root, query, statement, scale, allowed):
-    examples = duckdb_rows(statement, data_root / scale)
-    held_out = [example for example in examples if example[-1]]
-    seen = defaultdict(lambda: Counter("YN"))
-    for _, _, label, group, is_held_out in examples:
-        if not is_held_out and label in ("Y", "N"):
-            seen[group][label] += 1
-    baseline = [(*row[:3], seen[row[3]]["Y"] / seen[row[3]].total()) for row in held_out]
-
-    def loss(scored):
-        return log_loss((label == "Y", p) for _, _, label, p in scored if label in ("Y", "N"))
-
-    result = rows(query(spark, str(data_root / scale)))
-    assert Counter(row[:3] for row in result) == Counter(row[:3] for row in held_out)
-    assert all(0 < row[3] < 1 for row in result)
-    assert loss(result) <= allowed * loss(baseline)
