@@ -13,6 +13,11 @@ from tallymill.operators.ordering import best_group, or_default
 from tallymill.plans.reports import Reports
 from tallymill.sources.files import Source, read_source
 
+# The columns of the onboarding export, for readers that do not infer them.
+CUSTOMER_SCHEMA = """
+    customer_id string, email string, risk_score int, kyc_status string, city string,
+    onboarding_date string
+"""
 CUSTOMER_TYPES = {"onboarding_date": "date", "risk_score": "int"}
 
 # What a whole email address must look like under each rule.

@@ -20,6 +20,8 @@ SETTLEMENT_SCHEMA = """
     fee_amount double, settlement_status string
 """
 SETTLEMENT_TYPES = {"settlement_ts": "timestamp"}
+# The columns of the merchant list, for readers that do not infer them.
+MERCHANT_SCHEMA = "merchant_id string, merchant_name string, city string, risk_score string"
 MERCHANT_TYPES = {"risk_score": "int"}
 
 _MERCHANT = ["merchant_id", "merchant_label"]

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.feeds.catalogue import FEED_TYPES, typed_feed
+from tallymill.feeds.catalogue import FEEDS, typed_feed
 from tallymill.operators.ranking import number_rows
 from tallymill.operators.sections import stack
 from tallymill.plans.reports import Reports
@@ -12,7 +12,7 @@ from tallymill.sources.views import sql
 
 
 def query_feeds(
-    spark: SparkSession, data_dir: str, query: str, feeds: Sequence[str] = tuple(FEED_TYPES)
+    spark: SparkSession, data_dir: str, query: str, feeds: Sequence[str] = tuple(FEEDS)
 ) -> DataFrame:
     """Register the typed feeds under their own names and plan a SQL query over them."""
     return sql(spark, query, **{name: typed_feed(spark, data_dir, name) for name in feeds})
@@ -37,7 +37,7 @@ def run(
     spark: SparkSession,
     data_dir: str,
     *,
-    feeds: Sequence[str] = tuple(FEED_TYPES),
+    feeds: Sequence[str] = tuple(FEEDS),
     query: str | None = None,
     condition: str | None = None,
 ) -> Reports:

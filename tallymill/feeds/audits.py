@@ -1,11 +1,11 @@
 """What loading and joining would silently lose or multiply, counted before it happens."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.feeds.catalogue import FEED_TYPES, MASTERS, raw_feed
+from tallymill.feeds.catalogue import FEEDS, feed_named, raw_feed
 from tallymill.functions.columns import default, record
 from tallymill.operators.aggregates import summarize
 from tallymill.operators.conform import as_type, column_type
@@ -55,11 +55,11 @@ def join_losses(feed: DataFrame, master: DataFrame, key: str) -> DataFrame:
     )
 
 
-def audit_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`parse_losses` for every column of every feed that is stored as text and gets parsed."""
+def audit_parsing(spark: SparkSession, data_dir: str, feeds: Sequence[str]) -> DataFrame:
+    """`parse_losses` for every column of the feeds that is stored as text and gets parsed."""
     audits = {}
-    for name, types in FEED_TYPES.items():
-        if not types:
+    for name in feeds:
+        if not (types := feed_named(name).types):
             continue
         feed = raw_feed(spark, data_dir, name)
         parsed = {col: kind for col, kind in types.items() if column_type(feed, col) == "string"}
@@ -68,17 +68,19 @@ def audit_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(audits, "table_name")
 
 
-def audit_joins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`join_losses` for every feed that has a master table."""
-    audits = {
-        name: join_losses(raw_feed(spark, data_dir, name), raw_feed(spark, data_dir, table), key)
-        for name, (table, key) in MASTERS.items()
-    }
+def audit_joins(spark: SparkSession, data_dir: str, feeds: Sequence[str]) -> DataFrame:
+    """`join_losses` for each of the feeds that has a master table."""
+    audits = {}
+    for name in feeds:
+        if master := feed_named(name).master:
+            sides = raw_feed(spark, data_dir, name), raw_feed(spark, data_dir, master.name)
+            audits[name] = join_losses(*sides, master.key)
     return stack(audits, "feed")
 
 
-def run(spark: SparkSession, data_dir: str) -> Reports:
+def run(spark: SparkSession, data_dir: str, *, feeds: Sequence[str] = tuple(FEEDS)) -> Reports:
     """Count the values that typing would lose and the rows that joins would lose or multiply."""
     return Reports(
-        parsing=lambda: audit_parsing(spark, data_dir), joins=lambda: audit_joins(spark, data_dir)
+        parsing=lambda: audit_parsing(spark, data_dir, feeds),
+        joins=lambda: audit_joins(spark, data_dir, feeds),
     )

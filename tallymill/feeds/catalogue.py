@@ -1,5 +1,7 @@
-"""The feeds of a data folder: how each is typed, and which master table each refers to."""
+"""The feeds of a data folder: their columns, how they are typed, and their master tables."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,40 +12,62 @@ from tallymill.media import ads
 from tallymill.operators.conform import conform
 from tallymill.retail import commerce
 from tallymill.sources.files import feed_path, read_source
-from tallymill.telecom import usage
+from tallymill.sources.lines import LINE_SCHEMA
+from tallymill.telecom import subscribers, usage
 from tallymill.transport import deliveries
 
-# The conversions that each feed's own jobs apply on loading.
-FEED_TYPES: dict[str, dict[str, str]] = {
-    "commerce_txns": commerce.ORDER_TYPES,
-    "telecom_usage": usage.USAGE_TYPES,
-    "subscriber_profiles": {},
-    "kyc_customers": kyc.CUSTOMER_TYPES,
-    "settlements": settlements.SETTLEMENT_TYPES,
-    "merchants": settlements.MERCHANT_TYPES,
-    "vital_readings": monitoring.READING_TYPES,
-    "patients": {},
-    "ad_impressions": ads.IMPRESSION_TYPES,
-    "ad_campaigns": {},
-    "delivery_trips": deliveries.TRIP_TYPES,
-}
-
 
 class Master(NamedTuple):
-    """The table that describes the keys of a feed."""
+    """The feed that describes the keys of another."""
 
-    table: str
+    name: str
     key: str
 
 
-MASTERS = {
-    "telecom_usage": Master("subscriber_profiles", "user_id"),
-    "settlements": Master("merchants", "merchant_id"),
-    "vital_readings": Master("patients", "patient_id"),
-    "ad_impressions": Master("ad_campaigns", "campaign_id"),
+@dataclass(frozen=True)
+class Feed:
+    """A feed's raw columns in file order, and the conversions that its jobs apply on loading."""
+
+    schema: str
+    types: Mapping[str, str] = field(default_factory=dict)
+    master: Master | None = None
+
+
+ORDER_LINES = "order_file_lines"
+
+FEEDS = {
+    "commerce_txns": Feed(commerce.ORDER_SCHEMA, commerce.ORDER_TYPES),
+    ORDER_LINES: Feed(LINE_SCHEMA),
+    "telecom_usage": Feed(
+        usage.USAGE_SCHEMA, usage.USAGE_TYPES, Master("subscriber_profiles", "user_id")
+    ),
+    "subscriber_profiles": Feed(subscribers.PROFILE_SCHEMA),
+    "kyc_customers": Feed(kyc.CUSTOMER_SCHEMA, kyc.CUSTOMER_TYPES),
+    "settlements": Feed(
+        settlements.SETTLEMENT_SCHEMA,
+        settlements.SETTLEMENT_TYPES,
+        Master("merchants", "merchant_id"),
+    ),
+    "merchants": Feed(settlements.MERCHANT_SCHEMA, settlements.MERCHANT_TYPES),
+    "vital_readings": Feed(
+        monitoring.READING_SCHEMA, monitoring.READING_TYPES, Master("patients", "patient_id")
+    ),
+    "patients": Feed("patient_id string, care_team string"),
+    "ad_impressions": Feed(
+        ads.IMPRESSION_SCHEMA, ads.IMPRESSION_TYPES, Master("ad_campaigns", "campaign_id")
+    ),
+    "ad_campaigns": Feed("campaign_id string, campaign_name string"),
+    "delivery_trips": Feed(deliveries.TRIP_SCHEMA, deliveries.TRIP_TYPES),
 }
 
 
+def feed_named(name: str) -> Feed:
+    """The catalogue's entry for a name that a user gave."""
+    if name not in FEEDS:
+        raise ValueError(f"no feed named {name}; there are {', '.join(FEEDS)}")
+    return FEEDS[name]
+
+
 def raw_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A feed as it is stored."""
     return read_source(spark, feed_path(data_dir, name))
@@ -51,4 +75,5 @@ def raw_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def typed_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A feed with its dates, times and numbers parsed."""
-    return conform(raw_feed(spark, data_dir, name), FEED_TYPES[name])
+    types = feed_named(name).types
+    return conform(raw_feed(spark, data_dir, name), types)

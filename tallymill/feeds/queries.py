@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.feeds import adhoc, audits, file_profiles
-from tallymill.feeds.catalogue import raw_feed
+from tallymill.feeds.catalogue import ORDER_LINES, raw_feed
 from tallymill.retail.commerce import filter_returned_orders
 from tallymill.sources.files import feed_path
 
-ORDER_LINES = "order_file_lines"
-
 # Feeds are totalled per key before they meet their master table, so hot keys join as few rows.
 MONTHLY_VOLUMES = """
     SELECT 'retail_net_sales' AS measure, trunc(order_date, 'month') AS month,

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from tallymill.agriculture import inspections, irrigation
 from tallymill.banking import identities, kyc, ledger, settlements
-from tallymill.feeds import adhoc, audits, file_profiles
+from tallymill.feeds import adhoc, audits, conversion, file_profiles
 from tallymill.healthcare import bioreactors, monitoring, triage, vaccines
 from tallymill.media import ads, circulation, clicks, music
 from tallymill.plans.reports import Reports
@@ -70,6 +70,7 @@ JOBS: dict[str, Callable[..., Reports]] = {
     "payroll": payroll.run,
     "film-crew": film_crew.run,
     "players": players.run,
+    "convert": conversion.run,
     "audits": audits.run,
     "file-profiles": file_profiles.run,
     "adhoc": adhoc.run,

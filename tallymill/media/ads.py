@@ -13,7 +13,7 @@ from tallymill.operators.ordering import top_rows
 from tallymill.plans.reports import Reports
 from tallymill.sources.files import Source, read_source
 
-# The columns of the impression log, for readers that cannot infer them.
+# The columns of the impression log, for readers that do not infer them.
 IMPRESSION_SCHEMA = """
     impression_id string, campaign_id string, impression_ts string, watched_seconds double,
     ad_length_seconds double, spend_amount double, delivery_status string, clicked string

@@ -65,5 +65,7 @@ def summarize_each(df: DataFrame, dimensions: Sequence[str], /, **measures: Colu
 
 def stack(parts: Mapping[str, DataFrame], name: str) -> DataFrame:
     """Frames with matching columns one below the other, each tagged in a first column `name`."""
+    if not parts:
+        raise ValueError(f"there is no {name} to report on")
     tagged = (part.select(F.lit(tag).alias(name), "*") for tag, part in parts.items())
     return reduce(lambda above, below: above.unionByName(below), tagged)

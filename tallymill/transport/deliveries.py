@@ -13,6 +13,11 @@ from tallymill.operators.ordering import best_group, or_default
 from tallymill.plans.reports import Reports
 from tallymill.sources.files import Source, read_source
 
+# The columns of the trip export, for readers that do not infer them.
+TRIP_SCHEMA = """
+    trip_id string, partner string, dispatch_ts string, promised_ts string, actual_ts string,
+    distance_km double, fare_amount double, delay_reason string, status string
+"""
 TRIP_TIMES = {"dispatch_ts": "timestamp", "promised_ts": "timestamp", "actual_ts": "timestamp"}
 TRIP_TYPES = TRIP_TIMES | {"distance_km": "double", "fare_amount": "double"}
 

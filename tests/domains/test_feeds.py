@@ -1,8 +1,9 @@
-"""Audits, file profiles and ad-hoc SQL. The malformed values are made up for these tests."""
+"""Conversion, audits, file profiles and ad-hoc SQL. The malformed values are made up."""
 
 import pytest
 
-from tallymill.feeds import adhoc, audits, file_profiles
+from tallymill.feeds import adhoc, audits, conversion, file_profiles
+from tallymill.sources.files import feed_path
 from tallymill.sources.lines import BYTE_ORDER_MARK, LINE_SCHEMA
 from tests.support import assert_rows, duckdb_rows, rows
 
@@ -63,6 +64,21 @@ def test_profiles_of_a_folder_show_drift_between_files(spark, tmp_path):
     )
 
 
+def test_converted_exports_form_a_data_folder(spark, csv_file, tmp_path):
+    export = csv_file("id,name,town,risk\nm1,Deli,,37.5\nm2,Bar,Ely,unrated\n")
+    folder = str(tmp_path / "feeds")
+    for feed in ["order_file_lines", "merchants"]:
+        reports = conversion.run(spark, export, feed=feed, table=feed_path(folder, feed))
+    assert rows(reports["losses"])[2:] == [("city", 2, 1, 0), ("risk_score", 2, 0, 1)]
+
+    audit = audits.run(spark, folder, feeds=["merchants", "order_file_lines"])
+    assert rows(audit["parsing"]) == [("merchants", "risk_score", 2, 0, 1)]
+    with pytest.raises(ValueError, match="no feed"):
+        audit["joins"]
+    query = "SELECT max(line_no) FROM order_file_lines"
+    assert rows(adhoc.query_feeds(spark, folder, query, ["order_file_lines"])) == [(3,)]
+
+
 def test_a_filter_in_text_sees_typed_columns(spark, data_dir):
     answer = adhoc.run(spark, str(data_dir), feeds=["merchants"], condition="risk_score >= 70")
     statement = "SELECT count(*) FROM merchants WHERE try_cast(risk_score AS DOUBLE) >= 70"

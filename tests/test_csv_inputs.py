@@ -2,7 +2,9 @@
 
 import duckdb
 import pytest
+from pyspark.sql.types import StructType
 
+from tallymill.feeds.catalogue import FEEDS, raw_feed
 from tallymill.jobs import JOBS
 from tallymill.sources.files import feed_path
 from tests.support import assert_rows, duckdb_rows, rows
@@ -46,3 +48,8 @@ def test_folders_of_order_files(spark, data_dir, tmp_path, job, report):
         (tmp_path / name).write_text(text, encoding="utf-8")
     from_lines = JOBS[job](spark, feed_path(data_dir, "order_file_lines"))[report]
     assert_rows(JOBS[job](spark, tmp_path)[report], rows(from_lines))
+
+
+@pytest.mark.parametrize("feed", FEEDS)
+def test_the_catalogue_describes_the_stored_feeds(spark, small_feeds, feed):
+    assert raw_feed(spark, small_feeds, feed).schema == StructType.fromDDL(FEEDS[feed].schema)
