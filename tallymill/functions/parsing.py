@@ -4,13 +4,16 @@ Spark's casts are fast but generous: they read `2025` as a date and `12d` as a n
 therefore checks the shape of the text first.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName, as_column
 from tallymill.functions.text import matches
 
-DATE_SHAPE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+FIELD_SHAPES = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
+DATE_SHAPE = "{yyyy}-{MM}-{dd}".format_map(FIELD_SHAPES)
 TIMESTAMP_SHAPE = DATE_SHAPE + " [0-9]{2}:[0-9]{2}:[0-9]{2}"
 INTEGER_SHAPE = "[+-]?[0-9]++"
 DECIMAL_SHAPE = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
@@ -19,7 +22,8 @@ DECIMAL_SHAPE = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 def to_date(text: ColumnOrName, pattern: str | None = None) -> Column:
     """A date from `yyyy-MM-dd` text, outer spaces ignored, or from text in exactly `pattern`."""
     if pattern:
-        return F.try_to_date(text, pattern)
+        shape = re.sub("[A-Za-z']+", lambda m: FIELD_SHAPES.get(m[0], ".+"), re.escape(pattern))
+        return F.when(matches(text, shape), F.try_to_date(text, pattern))
     trimmed = F.trim(text)
     return F.when(matches(trimmed, DATE_SHAPE), trimmed.try_cast("date"))
 

@@ -32,8 +32,10 @@ def test_dates_must_have_the_full_iso_shape(check):
 
 def test_patterned_dates_must_match_exactly(check):
     unreadable = ["02/30/2025", "3/5/2025", " 03/05/2025", "03/05/25", "2025-03-05", "13/01/2025"]
+    unreadable += ["03/05/0000", "03/05/-2025", "03/05/+12025"]
     cases = {"03/05/2025": day("2025-03-05")} | dict.fromkeys(unreadable)
     check("string", parsing.to_date("x", "MM/dd/yyyy"), cases)
+    check("string", parsing.to_date("x", "d MMM yyyy"), {"5 Mar 2025": day("2025-03-05")})
 
 
 def test_times_are_read_as_utc(check):
