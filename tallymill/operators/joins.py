@@ -31,17 +31,23 @@ def join(
         raise ValueError(f"cannot balance a {how!r} join")
     key_types = {column_type(left, key), column_type(right, key)} - {None}
     if len(key_types) == 2 and "string" in key_types:
-        # One export's ids were inferred as numbers. Spark's own cast would fail on `n/a`.
-        (other_type,) = key_types - {"string"}
-        typed = F.col(key).try_cast(other_type).alias("_typed_key")
-        sides = left.select(typed, "*"), right.select(typed, "*").drop(key)
-        joined = join(*sides, "_typed_key", how, unique_right=unique_right)
-        return joined.select(key, *joined.drop(key, "_typed_key").columns)
+        (key_type,) = key_types - {"string"}
+        return _join_as_type(left, right, key, key_type, how, unique_right)
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, key, how)
     return salted_join(left, right, key, how, unique_right)
 
 
+def _join_as_type(
+    left: DataFrame, right: DataFrame, key: str, key_type: str, how: str, unique_right: bool
+) -> DataFrame:
+    """Join text ids to ids that were inferred as numbers. Spark's own cast would fail on `n/a`."""
+    typed = F.col(key).try_cast(key_type).alias("_typed_key")
+    sides = left.select(typed, "*"), right.select(typed, "*").drop(key)
+    joined = join(*sides, "_typed_key", how, unique_right=unique_right)
+    return joined.select(key, *joined.drop(key, "_typed_key").columns)
+
+
 def _distinct_keys(df: DataFrame, key: str, where: Condition | None = None) -> DataFrame:
     return (df if where is None else df.where(where)).select(key).distinct()
 
