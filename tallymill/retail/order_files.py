@@ -14,6 +14,7 @@ from tallymill.operators.conform import as_date
 from tallymill.operators.ordering import sort
 from tallymill.operators.sections import summarize_each
 from tallymill.plans.reports import Reports
+from tallymill.sinks.tables import BatchTable
 from tallymill.sources.files import Source
 from tallymill.sources.lines import body_lines, cell, read_lines, with_cells
 
@@ -49,6 +50,12 @@ REPORT_COLUMNS = (
 )
 SUMMARY_DIMENSIONS = ("product_category", "brand", "city", "payment_mode", "order_month")
 
+TABLE_SCHEMA = """
+    file_name string, line_no bigint, order_id bigint, order_date date, customer_id string,
+    customer_name string, product_category string, product_name string, brand string, price int,
+    quantity int, total_amount bigint, payment_mode string, city string
+"""
+
 
 def bind_cells(lines: DataFrame) -> DataFrame:
     """Each line below a header that is not blank, with its `cell_count` and declared columns."""
@@ -72,6 +79,11 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     return prepare_orders(bind_cells(lines))
 
 
+def order_table(spark: SparkSession, path: str) -> BatchTable:
+    """The stored typed orders at `path`, to which batches are appended."""
+    return BatchTable(spark, path, TABLE_SCHEMA)
+
+
 def order_report(df: DataFrame) -> DataFrame:
     """The columns that store managers read."""
     return df.select(*REPORT_COLUMNS)

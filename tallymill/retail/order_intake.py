@@ -6,16 +6,11 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import band
 from tallymill.operators.filters import where_computed
 from tallymill.plans.reports import Reports
-from tallymill.retail.order_files import ORDER_CELLS, parse_order_lines
+from tallymill.retail.order_files import ORDER_CELLS, order_table, parse_order_lines
 from tallymill.sinks.tables import BatchTable
 from tallymill.sources.files import Source
 from tallymill.sources.lines import read_lines
 
-ACCEPTED_SCHEMA = """
-    file_name string, line_no bigint, order_id bigint, order_date date, customer_id string,
-    customer_name string, product_category string, product_name string, brand string, price int,
-    quantity int, total_amount bigint, payment_mode string, city string
-"""
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, line_text string"
 
 
@@ -35,7 +30,7 @@ def run(
     spark: SparkSession, files: Source, *, orders_table: str, quarantine_table: str, batch_id: str
 ) -> Reports:
     """Store a delivery's good orders and quarantine its bad lines; a rerun changes neither."""
-    accepted = BatchTable(spark, orders_table, ACCEPTED_SCHEMA)
+    accepted = order_table(spark, orders_table)
     quarantine = BatchTable(spark, quarantine_table, QUARANTINE_SCHEMA)
     judged = validate_order_lines(read_lines(spark, files))
     accepted.add(where_computed(judged, F.isnull("reason")), batch_id)

@@ -1,6 +1,7 @@
 """Text files as a table of numbered lines, and lines as CSV cells."""
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from tallymill.sources.files import Source, holds_parquet, read_source
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 COMPRESSED_SUFFIXES = ("bz2", "deflate", "gz", "lz4", "snappy", "zst")
+# Carriage returns are left in the lines at first, so that every byte of a file is accounted for.
+TEXT_OPTIONS = {"lineSep": "\n"}
 
 # One cell and the comma after it. The group is the inside of a properly quoted cell, or else
 # everything up to the next comma. Possessive quantifiers keep very long cells off the stack.
@@ -22,26 +25,35 @@ _CELL = r'\G"?((?<=")(?:[^"]++|"")*+(?=",)|(?<!")[^,]*+)"?,'
 def read_lines(spark: SparkSession, source: Source) -> DataFrame:
     """`file_name`, `line_no` and `line_text` from text files, or from a stored table of lines.
 
-    Large files are read in parallel blocks. Lines are numbered within each block and stored, and
-    the line counts of the earlier blocks are added, so no task has to see a whole file. Lines end
-    in LF or CRLF. Files are told apart by name, so names should be unique within `source`.
+    Large files are read in parallel blocks, so no task has to see a whole file. Lines end in LF or
+    CRLF. Files are told apart by name, so names should be unique within `source`.
     """
     if isinstance(source, DataFrame) or holds_parquet(spark, source):
         return read_source(spark, source)
+    text = spark.read.options(**TEXT_OPTIONS).text(os.fspath(source))
+    return number_lines(locate_lines(text), store=lambda rows: materialize(rows, "lines"))
 
-    scanned = spark.read.text(os.fspath(source), lineSep="\n").select(
-        "_metadata.file_path",
-        "_metadata.file_size",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("sequence"),
-        "value",
+
+def locate_lines(text: DataFrame) -> DataFrame:
+    """The lines of a text scan or stream, each with the file and block that it comes from."""
+    return text.select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start", "value"
     )
-    stored = materialize(scanned, "lines")
-    blocks = materialize(_blocks(stored), "blocks")
+
+
+def number_lines(
+    located: DataFrame, store: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Number located lines within their block, and add the line counts of the earlier blocks.
+
+    The lines are read twice and must fall into the same partitions both times. That holds for a
+    stream's batch; for a plain scan `store` has to fix them.
+    """
+    sequenced = store(located.withColumn("sequence", F.monotonically_increasing_id()))
     line_no = F.col("sequence") + F.col("offset")
     text = F.regexp_replace("value", r"\r\z", "")
     marked = F.when(F.col("has_mark") & (line_no == 1), F.concat(F.lit(BYTE_ORDER_MARK), text))
-    return stored.join(blocks, ["file_path", "file_block_start"]).select(
+    return sequenced.join(store(_blocks(sequenced)), ["file_path", "file_block_start"]).select(
         "file_name", line_no.alias("line_no"), marked.otherwise(text).alias("line_text")
     )
 

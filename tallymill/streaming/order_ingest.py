@@ -1,19 +1,25 @@
-"""Continuous loading of store order lines into a typed table."""
+"""Continuous loading of store order files into a typed table."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.plans.reports import Reports
-from tallymill.retail.order_files import parse_order_lines
-from tallymill.sources.lines import LINE_SCHEMA
+from tallymill.retail.order_files import order_table, parse_order_lines
+from tallymill.sources.lines import LINE_SCHEMA, number_lines
 from tallymill.streaming.runner import Landing
 
 
-def run(spark: SparkSession, lines: Landing, *, table: str) -> Reports:
+def run(spark: SparkSession, files: Landing, *, table: str) -> Reports:
     """Append each arriving order line to a typed table, exactly once.
 
-    Lines carry their own numbers, so those of one file may come in different batches. Spark's
-    file sink logs the files of each finished batch, and readers see only those.
+    As CSV, the stores' own files land. As Parquet, tables of lines land; those carry their own
+    numbers, so the lines of one file may come in different batches.
     """
-    orders = parse_order_lines(lines.read(spark, LINE_SCHEMA)).drop("line_text", "cell_count")
-    lines.drain(spark, orders.writeStream.format("parquet").option("path", table), table)
-    return Reports(orders=lambda: spark.read.schema(orders.schema).parquet(table))
+    stored = order_table(spark, table)
+    are_raw = files.file_format == "csv"
+
+    def append(batch: DataFrame, batch_id: str) -> None:
+        stored.add(parse_order_lines(number_lines(batch) if are_raw else batch), batch_id)
+
+    stream = files.read_text(spark) if are_raw else files.read(spark, LINE_SCHEMA)
+    files.for_each_batch(stream, table, append)
+    return Reports(orders=stored.read)

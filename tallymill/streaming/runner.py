@@ -4,9 +4,10 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from tallymill.session import overridden
+from tallymill.sources.lines import TEXT_OPTIONS, locate_lines
 
 
 @dataclass(frozen=True)
@@ -24,40 +25,41 @@ class Landing:
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows of the arriving files: Parquet, or CSV with a header, bound by position."""
-        reader = spark.readStream.format(self.file_format).schema(schema)
-        # By default Spark passes over a file that is dated a week before the newest one.
-        reader = reader.options(header=True, maxFileAge="36500d")
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.load(self.folder)
+        return self._reader(spark).load(self.folder, self.file_format, schema, header=True)
 
-    def drain(
+    def read_text(self, spark: SparkSession) -> DataFrame:
+        """The arriving files as lines that `number_lines` can number batch by batch."""
+        return locate_lines(self._reader(spark).load(self.folder, "text", **TEXT_OPTIONS))
+
+    def for_each_batch(
         self,
-        spark: SparkSession,
-        writer: DataStreamWriter,
+        stream: DataFrame,
         table: str,
+        handle: Callable[[DataFrame, str], None],
         settings: Mapping[str, str] | None = None,
     ) -> None:
-        """Run a stream that writes to `table`, with `settings` that apply to this stream alone.
+        """Run a stream by handing each batch, under a name that a replay repeats, to `handle`.
 
-        Its progress is kept inside the table's folder, so the two are never found apart.
+        Progress is kept inside the folder of the `table` that is written, so the two are never
+        found apart. `settings` apply to this stream alone.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", f"{table}/_checkpoint")
-        with overridden(spark, settings or {}):
+        writer = (
+            stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"stream-{number}"))
+            .outputMode("update")
+            .trigger(**trigger)
+            .option("checkpointLocation", f"{table}/_checkpoint")
+        )
+        with overridden(stream.sparkSession, settings or {}):
             query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def for_each_batch(
-        self,
-        stream: DataFrame,
-        table: str,
-        handle: Callable[[DataFrame, str], None],
-        settings: Mapping[str, str] | None = None,
-    ) -> None:
-        """Run a stream by handing each batch, under a name that a replay repeats, to `handle`."""
-        writer = stream.writeStream.foreachBatch(lambda rows, n: handle(rows, f"stream-{n}"))
-        self.drain(stream.sparkSession, writer.outputMode("update"), table, settings)
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
+        # By default Spark passes over a file that is dated a week before the newest one.
+        reader = spark.readStream.option("maxFileAge", "36500d")
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tallymill.banking.settlements import SETTLEMENT_SCHEMA
 from tallymill.healthcare.monitoring import READING_SCHEMA
 from tallymill.media.ads import IMPRESSION_SCHEMA
+from tallymill.session import overridden
 from tallymill.sinks.tables import BatchTable
 from tallymill.sources.lines import LINE_SCHEMA
 from tallymill.streaming import (
@@ -72,6 +73,18 @@ def test_lines_of_one_file_may_come_in_any_batch(stream):
     )
 
 
+def test_raw_order_files_are_numbered_as_they_land(spark, csv_file, tmp_path, table):
+    inbox = Landing(str(tmp_path / "inbox"), "csv")
+    # Each order's id is the number of its line, and each file is read in several blocks.
+    text = "header\n" + "".join(f"{line_no},03/05/2025\n" for line_no in range(2, 500))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
+        for name in ("a.csv", "b.csv"):
+            csv_file(text, f"inbox/{name}")
+            orders = order_ingest.run(spark, inbox, table=table)["orders"]
+    expected = [(name, n, n) for name in ("a.csv", "b.csv") for n in range(2, 500)]
+    assert_rows(orders.select("file_name", "line_no", "order_id"), expected)
+
+
 READINGS = [
     [
         ("o2", "p1", "2025-03-01 10:59:59", "185", "70", "ONLINE"),
