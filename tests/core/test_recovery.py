@@ -1,44 +1,63 @@
-"""Results stay whole when shuffle output is lost halfway, as it is with a lost executor."""
+"""Results stay whole when shuffle output is lost halfway, as it is with a lost executor.
 
-from collections import Counter
+After such a loss Spark writes off the executor, and a local session has only one. The losses
+therefore happen in a process with a session of its own.
+"""
+
+import multiprocessing
+import os
+from concurrent.futures import ProcessPoolExecutor
 from itertools import islice
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join
 from tallymill.operators.ranking import number_rows
-
-pytestmark = pytest.mark.usefixtures("as_if_large")
+from tallymill.session import build_session
 
 ROWS = 20_000
 
 
-def _read_with_a_loss(spark, df):
-    """Fetch half of the rows, take away the test session's shuffle files, then fetch the rest."""
+def _read_with_a_loss(df, executor_disk):
+    """Fetch half of the rows, take away the session's shuffle files, then fetch the rest."""
     partition_by_partition = df.toLocalIterator()
     fetched = list(islice(partition_by_partition, ROWS // 2))
-    shuffle_files = list(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*"))
-    if not shuffle_files:
-        pytest.skip("the environment puts shuffle files outside the tests' own folder")
+    shuffle_files = list(executor_disk.rglob("shuffle_*"))
+    assert shuffle_files
     for file in shuffle_files:
         file.unlink(missing_ok=True)
-    return [tuple(row) for row in [*fetched, *partition_by_partition]]
+    return [row.asDict() for row in [*fetched, *partition_by_partition]]
+
+
+def _run_with_losses(executor_disk):
+    os.environ["SPARK_LOCAL_DIRS"] = str(executor_disk)
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.cleaner.referenceTracking": "false",
+    }
+    with build_session("recovery", "local[*]", settings) as spark:
+        key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 101).alias("key")
+        facts = spark.range(ROWS).repartition(16, "id").select(key, "id")
+        joined = join(facts, spark.range(101).toDF("key"), "key")
+        return {
+            "joined": _read_with_a_loss(joined, executor_disk),
+            "numbered": _read_with_a_loss(number_rows(facts, "key"), executor_disk),
+        }
 
 
-@pytest.fixture
-def facts(spark):
-    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 101).alias("key")
-    return spark.range(ROWS).repartition(16, "id").select(key, "id")
+@pytest.fixture(scope="module")
+def results(tmp_path_factory):
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
+        return process.submit(_run_with_losses, tmp_path_factory.mktemp("executor-disk")).result()
 
 
-def test_recomputed_tasks_salt_each_row_as_before(spark, facts):
-    joined = join(facts, spark.range(101).toDF("key"), "key")
-    assert Counter(row_id for _, row_id in _read_with_a_loss(spark, joined)) == Counter(range(ROWS))
+def test_recomputed_tasks_salt_each_row_as_before(results):
+    assert sorted(row["id"] for row in results["joined"]) == list(range(ROWS))
 
 
-def test_positions_within_ties_do_not_change(spark, facts):
-    _, ids, positions = zip(*_read_with_a_loss(spark, number_rows(facts, "key")), strict=True)
-    assert sorted(ids) == list(range(ROWS))
-    assert sorted(positions) == list(range(1, ROWS + 1))
+def test_positions_within_ties_do_not_change(results):
+    assert sorted(row["id"] for row in results["numbered"]) == list(range(ROWS))
+    assert sorted(row["position"] for row in results["numbered"]) == list(range(1, ROWS + 1))
