@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 FORMATS = {
     "parquet": {},
-    # Written so that `read_csv` gives the same values back.
+    # Written so that `read_csv` gives the same values back, except that empty text becomes null.
     "csv": {
         "header": True,
         "timeZone": "UTC",
