@@ -2,15 +2,16 @@
 
 This is the alternating star method of Kiveris et al., "Connected Components in MapReduce and
 Beyond" (2014). It never adds edges, and it needs few passes even on long chains, where passing
-labels from neighbour to neighbour would need one pass per link.
+labels from neighbour to neighbour would need one pass per link. Each pass is written once.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import summarize
-from tallymill.operators.joins import join
+from tallymill.operators.skew import salted_join
 from tallymill.plans.scratch import materialize
+from tallymill.plans.sizing import fits_broadcast
 
 
 def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -21,46 +22,41 @@ def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame
     edges = links.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
-    edges = materialize(edges, "edges")
-    ends = edges.select(F.explode(F.array("high", "low")).alias("high"))
-    inner_nodes = summarize(ends, "high", degree=F.count("*")).where("degree > 1")
-    edges = materialize(join(edges, inner_nodes, "high", "left", unique_right=True), "edges")
+    while True:
+        stored = materialize(edges.distinct(), "edges")
+        if _forms_stars(stored):
+            return stored.toDF("node", "root")
+        edges = _small_star(_large_star(stored), stored)
 
-    # A node whose only link leads downwards shares that neighbour's root and needs no passes.
-    roots = _contract(edges.where("degree IS NOT NULL"))
-    leaves = edges.where("degree IS NULL")
-    hung = join(leaves, roots.toDF("low", "root"), "low", "left", unique_right=True)
-    return roots.union(hung.select("high", F.coalesce("root", "low")))
 
+def _forms_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other neighbour."""
+    ends = edges.select(F.posexplode(F.array("high", "low")).alias("end", "node"))
+    nodes = summarize(ends, "node", degree=F.count("*"), is_high=F.bool_or(F.col("end") == 0))
+    return not nodes.where("is_high AND degree > 1").count()
 
-def _contract(edges: DataFrame) -> DataFrame:
-    """Relink the edges until every node points straight at the root of its component."""
-    while True:
-        edges = materialize(_large_star(edges), "edges")
-        edges = materialize(_small_star(edges), "edges")
-        if edges.where("moved").isEmpty():
-            return edges.select("high", "low").toDF("node", "root")
 
+def _with_least_neighbour(edges: DataFrame, end: str, stored: DataFrame) -> DataFrame:
+    """Add `least`: the smallest neighbour below the given end of each edge, if it has one.
 
-def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
-    """Add `least`: the smallest neighbour below the given end of each edge, if it has one."""
+    `stored` has the same nodes at that end, so it tells their size and skew at little cost.
+    """
     least = summarize(edges, "high", least=F.min("low")).toDF(end, "least")
-    return join(edges, least, end, "left", unique_right=True)
+    if fits_broadcast(stored):
+        return edges.join(F.broadcast(least), end, "left")
+    return salted_join(edges, least, end, "left", unique_right=True, left_keys=stored)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(stored: DataFrame) -> DataFrame:
     """Link the larger neighbours of every node to its smallest neighbour."""
-    return _with_least_neighbour(edges, "low").select(
-        "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
+    return _with_least_neighbour(stored, "low", stored).select(
+        "high", F.coalesce("least", "low").alias("low")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link every node and its smaller neighbours to the smallest of them, once each."""
-    moves = F.col("low") != F.col("least")
-    relinked = _with_least_neighbour(edges, "high").select(
-        F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
-        F.col("least").alias("low"),
-        (moves | F.col("moved")).alias("moved"),
+def _small_star(edges: DataFrame, stored: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    moved = F.when(F.col("low") != F.col("least"), F.col("low")).otherwise(F.col("high"))
+    return _with_least_neighbour(edges, "high", stored).select(
+        moved.alias("high"), F.col("least").alias("low")
     )
-    return summarize(relinked, ["high", "low"], moved=F.bool_or("moved"))

@@ -58,12 +58,18 @@ def _replicate(df: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, key: str, how: str, unique_right: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str,
+    unique_right: bool = False,
+    left_keys: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of `left.join(right, key, how)`, with the hot keys of either side salted.
 
     `how` is `inner` or `left`; with `unique_right`, which states that no key repeats on the right
-    and saves sampling it, also `left_semi` or `left_anti`.
+    and saves sampling it, also `left_semi` or `left_anti`. `left_keys` is sampled in place of
+    `left`, for callers that have the same keys in a cheaper frame.
     """
     has_key = F.col(key).isNotNull()
     right = right.where(has_key)
@@ -71,7 +77,7 @@ def salted_join(
         left = left.where(has_key)
 
     keys, salted_left, salted_right = [key], left, right
-    if not (hot := hot_keys(left, key)).isEmpty():
+    if not (hot := hot_keys(left if left_keys is None else left_keys, key)).isEmpty():
         keys.append(_LEFT_SALT)
         salted_left = _split(salted_left, key, hot, _LEFT_SALT)
         salted_right = _replicate(salted_right, key, hot, _LEFT_SALT).drop(_PIECES)

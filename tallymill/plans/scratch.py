@@ -1,6 +1,5 @@
 """Intermediate results on shared storage, where the loss of an executor cannot touch them."""
 
-import tempfile
 from functools import lru_cache
 from uuid import uuid4
 
@@ -11,13 +10,13 @@ from tallymill.filesystem import make_temporary_folder
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
+    """The folder named by `spark.checkpoint.dir`, or else a local session's warehouse."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if context.master.partition("[")[0] == "local":
-        return tempfile.gettempdir()
+        return spark.conf.get("spark.sql.warehouse.dir")
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 

@@ -33,6 +33,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "3g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -43,7 +44,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds one folder of feeds per scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")

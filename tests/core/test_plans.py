@@ -32,8 +32,9 @@ def test_a_cluster_must_name_a_shared_folder(master):
         shared_root(_stand_in_session(master, {}))
 
 
-def test_a_local_session_may_use_a_local_folder():
-    assert shared_root(_stand_in_session("local[2]", {}))
+def test_a_local_session_may_use_its_warehouse():
+    session = _stand_in_session("local[2]", {"spark.sql.warehouse.dir": "file:/lake"})
+    assert shared_root(session) == "file:/lake"
 
 
 def test_the_size_check_follows_the_session_threshold(spark):
