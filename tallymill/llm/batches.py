@@ -1,11 +1,13 @@
 """Running array code on texts inside Spark tasks, a bounded number of bytes at a time."""
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 * 2**20
@@ -60,6 +62,21 @@ def struct_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
+class _WithCode:
+    """Pickles as its value together with the code of that value's classes."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def ship(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size to executors that need not have this package."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def map_texts(
     text: Column | str,
     result_type: str,

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tallymill.llm.batches import binary_array, flat_bytes, map_texts, struct_array
+from tallymill.llm.rows import whole_text
 
 # The pre-token pattern that the public byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -150,3 +151,14 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """For every row: `doc_id`, `n_tokens`, `token_ids` and the bytes `decoded` from those ids."""
     coded = docs.select("doc_id", tokenizer.round_trip("text").alias("coded"))
     return coded.select("doc_id", token_count("coded.token_ids").alias("n_tokens"), "coded.*")
+
+
+def checked_encoding(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """For every row: `doc_id`, `n_tokens`, `token_ids` and whether they decode to the text."""
+    coded = docs.select("doc_id", "text", tokenizer.round_trip("text").alias("coded"))
+    return coded.select(
+        "doc_id",
+        token_count("coded.token_ids").alias("n_tokens"),
+        "coded.token_ids",
+        (F.col("coded.decoded") == whole_text().cast("binary")).alias("round_trips"),
+    )

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import ranges
+from tallymill.llm.batches import ranges, ship
 from tallymill.llm.postings import Segment, build_index
 from tallymill.llm.rows import whole_text, without_rows
 from tallymill.llm.words import ALPHANUMERIC, split_words
@@ -83,7 +83,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Block]:
 
 
 def _search(index: DataFrame, block: _Block, window: int, slop: int) -> DataFrame:
-    shipped = index.sparkSession.sparkContext.broadcast(block)
+    shipped = ship(index.sparkSession, block)
 
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

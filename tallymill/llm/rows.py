@@ -38,7 +38,7 @@ def fetch_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def with_group_totals(
-    df: DataFrame, group: str, member: str, **totals: tuple[str, Column | str]
+    df: DataFrame, group: str, member: str, /, **totals: tuple[str, Column | str]
 ) -> DataFrame:
     """Add totals of each row's group, such as `size=("sum", F.lit(1))`, and the row's `salt`.
 

@@ -1,12 +1,15 @@
 """Splitting many texts into words at once, with A-Z in lower case and all other bytes unchanged."""
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallymill.llm.batches import binary_array, bounds_of, flat_bytes
+from tallymill.llm.batches import binary_array, bounds_of, flat_bytes, owners, text_portions
 
 _SPACE = ord(" ")
 
@@ -41,3 +44,30 @@ def split_words(texts: pa.Array, folding: bytes) -> Words:
     starts, lasts = np.flatnonzero(border[:-1] & inside), np.flatnonzero(border[1:] & inside)
     values = binary_array(folded.translate(None, b" "), bounds_of(lasts - starts + 1))
     return Words(values, np.searchsorted(starts, text_bounds))
+
+
+def _count_words(groups: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+    words = split_words(texts, NON_SPACE)
+    terms, groups = words.values.dictionary_encode(), groups.dictionary_encode()
+    group_codes = groups.indices.to_numpy().astype(np.int64)[owners(words.bounds)]
+    pairs, counts = np.unique(group_codes << 32 | terms.indices.to_numpy(), return_counts=True)
+    return pa.record_batch(
+        {
+            "group": groups.dictionary.take(pairs >> 32),
+            "word": terms.dictionary.take(pairs % 2**32).cast(pa.binary()),
+            "count": counts,
+        }
+    )
+
+
+def word_counts(docs: DataFrame, group: Column) -> DataFrame:
+    """`group`, `word` and `count` of all `NON_SPACE` words. The group is text and never null."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for portion in text_portions(batch["text"]):
+                yield _count_words(batch["group"][portion], batch["text"][portion])
+
+    texts = docs.select(group.alias("group"), F.col("text").cast("binary").alias("text"))
+    partial = texts.mapInArrow(counted, "group string, word binary, count long")
+    return partial.groupBy("group", "word").agg(F.sum("count").alias("count"))
