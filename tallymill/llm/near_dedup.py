@@ -5,9 +5,9 @@ five-word k-mers and n the length of the longer one. Texts that reach the thresh
 a class is everything connected by links.
 
 1. Identical texts become one node, and each node is put into its Order MinHash buckets.
-2. The members of a bucket are aligned with its shortest member only. That settles most buckets,
-   however large, with one alignment per member.
-3. Where the other members still lie in different classes, they are regrouped by their rarest
+2. Each node is aligned with one or two central members of its buckets. That settles most buckets,
+   however large.
+3. Where a bucket's members still lie in different classes, they are regrouped by their rarest
    k-mers. Similar texts must share one of those, so no link is lost, while texts that only share a
    common passage part ways. In these groups, members outside the largest class are aligned with the
    other classes, a growing number of them at a time, until none is left.
@@ -98,20 +98,33 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFra
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """Every member of a shared bucket but its `pivot`; buckets with equal members count once."""
+    """Every member of a shared bucket. Buckets with the same members count as `repeats` of one."""
     entries = nodes.select("node", "sketch.size", F.explode("sketch.buckets").alias("group"))
-    shortest = F.shiftleft("size", 32) + F.pmod(F.xxhash64("node"), F.lit(2**32))
     shared = summarize(
-        entries,
-        "group",
-        members=F.count("*"),
-        membership=F.bit_xor(F.xxhash64("node")),
-        pivot=F.min_by("node", shortest),
-        pivot_size=F.min("size"),
+        entries, "group", members=F.count("*"), membership=F.bit_xor(F.xxhash64("node"))
     ).where("members > 1")
-    shared = shared.dropDuplicates(["membership", "pivot"]).select("group", "pivot", "pivot_size")
-    members = join(entries, materialize(shared, "shared-buckets"), "group", unique_right=True)
-    return materialize(members.where("node != pivot"), "bucket-members")
+    shared = summarize(shared, ["membership", "members"], group=F.min("group"), repeats=F.count("*"))
+    shared = materialize(shared.drop("membership"), "shared-buckets")
+    return materialize(join(entries, shared, "group", unique_right=True), "bucket-members")
+
+
+def _central_pairs(members: DataFrame, settings: Settings) -> DataFrame:
+    """Each node with the likeliest originals among the centres of its buckets.
+
+    A bucket's centre is the member that meets others most often in all its buckets, as the text
+    from which copies were edited does. A node tries the centre that it meets most and the most
+    central one.
+    """
+    meetings = F.sum(F.col("repeats") * (F.col("members") - 1)).over(Window.partitionBy("node"))
+    rated = members.withColumn("rating", F.struct(meetings.alias("meetings"), "node", "size"))
+    centred = with_group_totals(rated, "group", "node", centre=("max", "rating"))
+    longer, shorter = F.greatest("size", "centre.size"), F.least("size", "centre.size")
+    close = centred.where("node != centre.node").where(
+        longer - shorter <= settings.allowed_edits(longer)
+    )
+    options = summarize(close.repartition("node"), ["node", "centre"], met=F.sum("repeats"))
+    likeliest = F.array(F.max(F.struct("met", "centre")).centre.node, F.max("centre").node)
+    return summarize(options, "node", pivots=likeliest).withColumn("pivot", F.explode("pivots"))
 
 
 def _with_root(df: DataFrame, roots: DataFrame) -> DataFrame:
@@ -185,14 +198,12 @@ def _pivot_pairs(members: DataFrame, settings: Settings) -> DataFrame:
 def _class_roots(docs: DataFrame, nodes: DataFrame, settings: Settings) -> DataFrame:
     """`node` and `root` for every node that is in a class with a smaller one."""
     members = _bucket_members(nodes)
-    involved = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    wanted = nodes.join(involved, "node").select("first.key", "node")
+    wanted = nodes.join(members, "node", "left_semi").select("first.key", "node")
     texts = fetch_rows(docs.select("doc_id", "text"), wanted).select("node", "row.text")
     texts = materialize(texts, "candidate-texts")
 
-    size = F.col("size")
-    pairs = members.where(size - F.col("pivot_size") <= settings.allowed_edits(size))
-    roots = component_roots(_verified(pairs, texts, settings), "pivot", "node")
+    links = _verified(_central_pairs(members, settings), texts, settings)
+    roots = component_roots(links, "pivot", "node")
 
     unsettled = texts.join(_unsettled(members, roots), "node", "left_semi")
     members, quota = _rare_kmer_groups(unsettled, settings), PIVOT_GROWTH
