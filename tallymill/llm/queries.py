@@ -1,6 +1,6 @@
 """The corpus operators as standard reports over a folder of Parquet tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm import (
@@ -13,21 +13,10 @@ from tallymill.llm import (
     quality,
     sharding,
 )
-from tallymill.llm.convnet import Network
 from tallymill.llm.rows import whole_text
+from tallymill.llm.tables import held_out, quality_network, table
 from tallymill.llm.vocabulary import read_pieces
 from tallymill.plans.scratch import scratch_path
-from tallymill.sources.files import feed_path
-
-
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the folder."""
-    return spark.read.parquet(feed_path(data_dir, name))
-
-
-def _held_out(folds: int) -> Column:
-    """Whether a document is in the one fold of so many that models do not learn from."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds == 2).alias("held_out")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,31 +72,25 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learned from three quarters of the documents."""
     docs = table(spark, data_dir, "documents")
-    model = language_id.fit(docs.where(~_held_out(4)), read_pieces())
+    model = language_id.fit(docs.where(~held_out(4)), read_pieces())
     guessed = docs.select("doc_id", language_id.language(spark, model).alias("guess"))
     return guessed.select(
-        "doc_id", _held_out(4), F.col("guess.lang").alias("lang_pred"), "guess.score"
+        "doc_id", held_out(4), F.col("guess.lang").alias("lang_pred"), "guess.score"
     )
 
 
-def quality_network(spark: SparkSession, data_dir: str) -> Network:
-    """The quality classifier, learned from three quarters of the labels."""
-    labels = table(spark, data_dir, "labels").where(~_held_out(4))
-    return quality.fit(table(spark, data_dir, "documents"), labels)
-
-
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, and 1 if that is enough to keep it."""
     score = quality.quality_score(quality_network(spark, data_dir)).alias("score")
-    scored = table(spark, data_dir, "documents").select("doc_id", _held_out(4), score)
+    scored = table(spark, data_dir, "documents").select("doc_id", held_out(4), score)
     return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability, by a model of six sevenths of the documents."""
     docs = table(spark, data_dir, "documents")
-    model = lm_scoring.fit(docs.where(~_held_out(7)))
+    model = lm_scoring.fit(docs.where(~held_out(7)))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     return lm_scoring.score(docs, model).select(
-        "doc_id", _held_out(7), "n_tokens", "n_known", train_tokens, "base_score", "score"
+        "doc_id", held_out(7), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )

@@ -9,6 +9,7 @@ import pytest
 
 from tallymill.llm import language_id, queries
 from tallymill.llm.lattice import Lattice, Trie
+from tallymill.llm.tables import table
 from tallymill.llm.vocabulary import read_pieces
 from tests.llm.support import with_clashing_columns
 from tests.support import rows
@@ -42,7 +43,7 @@ def test_sums_and_expected_counts_cover_all_segmentations():
 
 
 def test_held_out_accuracy(spark, data_dir):
-    docs = queries.table(spark, str(data_dir), "documents")
+    docs = table(spark, str(data_dir), "documents")
     predicted = queries.predicted_languages(spark, str(data_dir)).join(docs, "doc_id")
     outcomes = rows(predicted.where("held_out"), "lang", "lang_pred", "score")
     assert np.mean([lang == guess for lang, guess, _ in outcomes]) > 0.97

@@ -12,7 +12,7 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, corpus, frame,
     clean = [" ".join(prose(rng, 150)) for _ in range(40)]
     passage = " ".join(prose(rng, 12))
     planted = [
-        (100, "### $$$ !!! " * 60),
+        *((doc_id, "### $$$ !!! " * doc_id) for doc_id in range(90, 100)),
         (101, clean[0]),
         (102, clean[1] + " and more"),
         (103, " ".join([*prose(rng, 100), passage])),
@@ -20,9 +20,10 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, corpus, frame,
         (None, " ".join(prose(rng, 100_000))),
         (2, clean[2]),
     ]
+    labels = [(104, 1), *((i, 1) for i in range(9)), *((i, 0) for i in range(90, 95))]
     tables = {
         "documents": with_clashing_columns(corpus([*enumerate(clean), *planted])),
-        "labels": frame("doc_id long, quality int", (100, 0), (104, 1), *((i, 1) for i in range(9))),
+        "labels": frame("doc_id long, quality int", *labels),
         "benchmark": frame("item_id long, text string", (1, passage)),
     }
     for name, table in tables.items():

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tallymill.llm import convnet, quality, queries
+from tallymill.llm.tables import table
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_rows, rows
 
@@ -39,7 +40,7 @@ def test_gradients_equal_finite_differences():
 def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.1")
     scored = queries.quality_scores(spark, folder).where("held_out")
-    outcomes = rows(scored.join(queries.table(spark, folder, "labels"), "doc_id"), "quality", "predicted")
+    outcomes = rows(scored.join(table(spark, folder, "labels"), "doc_id"), "quality", "predicted")
     assert np.mean([predicted for label, predicted in outcomes if label == 1]) > 0.99
     assert np.mean([predicted for label, predicted in outcomes if label == 0]) < 0.1
 
