@@ -7,7 +7,7 @@ the tables `documents`, `labels` and `benchmark`. All but the last return the do
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.llm import bpe, decontamination, exact_dedup, near_dedup, quality
-from tallymill.llm.queries import quality_network, table
+from tallymill.llm.tables import quality_network, table
 from tallymill.llm.vocabulary import read_pieces
 from tallymill.plans.scratch import materialize
 
