@@ -1,9 +1,9 @@
 """Farm irrigation: water used by crop and month, and the thirstiest crop."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymill.functions.dates import month_start
+from tallymill.functions.numbers import exact_sum
 from tallymill.operators.aggregates import summarize
 from tallymill.operators.answers import only_value
 from tallymill.operators.conform import as_date, conform
@@ -31,12 +31,12 @@ def filter_valid(df: DataFrame) -> DataFrame:
 
 def monthly_crop_water(df: DataFrame) -> DataFrame:
     """`total_liters` per crop and `month`."""
-    return summarize(df, ["crop_type", "month"], total_liters=F.sum("liters_used"))
+    return summarize(df, ["crop_type", "month"], total_liters=exact_sum("liters_used"))
 
 
 def thirstiest_crop(monthly: DataFrame) -> DataFrame:
     """The crop with the most water over all monthly totals and that volume, as one row."""
-    return best_group(monthly, "crop_type", total_liters=F.sum("total_liters"))
+    return best_group(monthly, "crop_type", total_liters=exact_sum("total_liters"))
 
 
 def top_crop_by_month(df: DataFrame) -> str | None:

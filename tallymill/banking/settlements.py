@@ -6,9 +6,9 @@ from pyspark.sql.types import StructType
 
 from tallymill.functions.columns import default
 from tallymill.functions.dates import calendar, date_of
-from tallymill.functions.numbers import cents
+from tallymill.functions.numbers import cents, whole_sum
 from tallymill.operators.aggregates import summarize, summarize_joined
-from tallymill.operators.conform import conform
+from tallymill.operators.conform import column_type, conform
 from tallymill.operators.joins import describe, join, without_match
 from tallymill.operators.ranking import rank_by_cents
 from tallymill.plans.reports import Reports
@@ -79,12 +79,17 @@ def merchants_without_successful_settlement(
 
 
 def _totals(net: Column) -> dict[str, Column]:
-    return {"total_net_amount": F.sum(net), "settlement_count": F.count("settlement_id")}
+    return {"total_net_amount": whole_sum(net), "settlement_count": F.count("settlement_id")}
 
 
 def rank_merchants_by_net_amount(df: DataFrame) -> DataFrame:
-    """All merchants ranked by successful net amount, from settlements that are already enriched."""
-    totals = summarize(df.where(is_successful()), _MERCHANT, **_totals(cents("net_amount")))
+    """All merchants ranked by successful net amount, from settlements that are already enriched.
+
+    Gross amount and fee each count in whole cents; `net_amount` does where the frame lacks them.
+    """
+    has_parts = column_type(df, "gross_amount") and column_type(df, "fee_amount")
+    net = net_cents() if has_parts else cents("net_amount")
+    totals = summarize(df.where(is_successful()), _MERCHANT, **_totals(net))
     return rank_by_cents(totals, "total_net_amount", name="settlement_rank")
 
 

@@ -1,10 +1,15 @@
 """Arithmetic with defined results for nulls, zero divisors and money."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName, as_column
 
+# Fixed-point steps that hold both seven decimal places and the seconds of an hour exactly.
+STEPS_PER_UNIT = 360_000_000.0
+
 
 def floor_at_zero(value: ColumnOrName) -> Column:
     """Zero in place of negative values. Null stays null, which `greatest` would not do."""
@@ -19,26 +24,49 @@ def safe_ratio(numerator: ColumnOrName, divisor: ColumnOrName, otherwise: float
 
 
 def cents(amount: ColumnOrName) -> Column:
-    """An amount in whole cents, half up; NaN and infinities give null.
+    """An amount in whole cents, half up. NaN and infinities give null; beyond 64 bits is an error.
 
     Sums of doubles depend on the order of addition, which would split ties in a ranking. Comparing
     with the half cent treats 1.005 as it is written, like a cast to decimal, but is much cheaper.
     """
     size = F.abs(as_column(amount).cast("double"))
-    whole = (size * 100).try_cast("bigint")
+    too_large = F.when(size < math.inf, F.raise_error("an amount is too large to count in cents"))
+    whole = F.coalesce((size * 100).try_cast("bigint"), too_large)
     reaches_half = size >= (whole + 0.5) / 100
     return F.signum(amount).try_cast("int") * (whole + reaches_half.cast("int"))
 
 
-def comparable(total: Column) -> Column:
-    """A total as a double to rank by, without the last bits, in which equal sums may differ.
+def whole_sum(number: ColumnOrName) -> Column:
+    """Aggregate: the sum of integers. Overflow is an error, also where ANSI mode is off."""
+    overflow = F.when(F.count(number) > 0, F.raise_error("a total does not fit in 64 bits"))
+    return F.coalesce(F.try_sum(number), overflow)
+
+
+def _divided_total(value: ColumnOrName, divisor: Column) -> Column:
+    """Aggregate: whole units and steps are added apart, as whole numbers, and then put together."""
+    number = as_column(value).cast("double")
+    fraction = F.nanvl(number - F.rint(number), F.lit(0.0))
+    units, steps = F.sum(F.rint(number)), F.sum(F.rint(fraction * STEPS_PER_UNIT))
+    rest = F.pmod(steps, F.lit(STEPS_PER_UNIT))
+    units += (steps - rest) / STEPS_PER_UNIT
+    # While a double holds the count of all steps, one division gives the nearest result.
+    nearest = F.try_divide(units * STEPS_PER_UNIT + rest, divisor * STEPS_PER_UNIT)
+    large = F.try_divide(units + rest / STEPS_PER_UNIT, divisor)
+    return F.when(F.abs(units) < 2**53 // STEPS_PER_UNIT, nearest).otherwise(large)
 
-    A floating total keeps about twelve significant digits (Veltkamp's splitting). Others are exact.
+
+def exact_sum(value: ColumnOrName) -> Column:
+    """Aggregate: a fixed-point sum, given as a double, for totals that are compared.
+
+    Unlike in a plain sum the order of the rows does not matter, and 0.1 + 0.2 equals 0.3. Unlike
+    with decimals no value is too large, and the work stays in machine numbers.
     """
-    number = total.cast("double")
-    scaled = number * (2**13 + 1)
-    shortened = F.nanvl(scaled - (scaled - number), number)
-    return F.when(F.typeof(total) == "double", shortened).otherwise(number)
+    return _divided_total(value, F.lit(1))
+
+
+def exact_mean(value: ColumnOrName) -> Column:
+    """Aggregate: the mean that goes with `exact_sum`."""
+    return _divided_total(value, F.count(value))
 
 
 def share(condition: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import summarize
-from tallymill.operators.answers import value_list
+from tallymill.operators.answers import MAX_LIST_LENGTH, value_list
 from tallymill.operators.conform import add_elapsed
 from tallymill.operators.filters import where_computed
 from tallymill.operators.ordering import distinct_values
@@ -61,9 +61,9 @@ def active_departments(df: DataFrame) -> DataFrame:
     return distinct_values(df.where(_is_active()), "department")
 
 
-def list_active_departments(df: DataFrame) -> list[str | None]:
-    """`active_departments` as a list."""
-    return value_list(active_departments(df))
+def list_active_departments(df: DataFrame, max_length: int = MAX_LIST_LENGTH) -> list[str | None]:
+    """`active_departments` as a list. More than `max_length` of them is an error."""
+    return value_list(active_departments(df), max_length)
 
 
 def run(spark: SparkSession, cases: Source) -> Reports:

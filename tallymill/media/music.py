@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import default
 from tallymill.functions.dates import calendar, month_start
-from tallymill.operators.answers import value_list
+from tallymill.operators.answers import MAX_LIST_LENGTH, value_list
 from tallymill.operators.conform import as_date, conform
 from tallymill.operators.ordering import distinct_values, top_groups
 from tallymill.plans.reports import Reports
@@ -40,9 +40,9 @@ def published_artists(df: DataFrame) -> DataFrame:
     return distinct_values(_published(df), "artist_name")
 
 
-def unique_published_artists(df: DataFrame) -> list[str | None]:
-    """`published_artists` as a list."""
-    return value_list(published_artists(df))
+def unique_published_artists(df: DataFrame, max_length: int = MAX_LIST_LENGTH) -> list[str | None]:
+    """`published_artists` as a list. More than `max_length` of them is an error."""
+    return value_list(published_artists(df), max_length)
 
 
 def top_n_genres_by_streams(df: DataFrame, n: int, position: str | None = None) -> DataFrame:

@@ -1,8 +1,7 @@
 """Each group's mean and spread once outliers are removed again and again until none is left.
 
-The work is done on histograms, one row per group and different value. A group with few enough
-values is packed into an array and clipped to the end within one expression. Wider groups are
-first clipped by distributed passes, until they settle or become narrow enough.
+The values are stored once as a histogram, one row per group and different value. A pass reads it
+and writes one row per group: the range of the values that are left, and their spread.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,14 +12,10 @@ from tallymill.operators.aggregates import summarize
 from tallymill.operators.joins import join
 from tallymill.plans.scratch import materialize
 
-MAX_PACKED_VALUES = 100_000
-
 _EXACT = "decimal(38,0)"
 
 
-def clipped_statistics(
-    df: DataFrame, key: str, value: str, sigmas: float = 3.0, max_packed: int = MAX_PACKED_VALUES
-) -> DataFrame:
+def clipped_statistics(df: DataFrame, key: str, value: str, sigmas: float = 3.0) -> DataFrame:
     """Per key, null included: `kept_count`, `removed_count`, `mean` and `deviation`.
 
     Each pass removes the values that lie strictly more than `sigmas` population standard
@@ -34,22 +29,15 @@ def clipped_statistics(
     spread = F.col("spread")
     settled = _within(F.col("lowest"), spread, sigmas) & _within(F.col("highest"), spread, sigmas)
 
-    bins = summarize(values, ["group", "x"], rows=F.count("*"), weight=F.count("*"))
-    while True:
-        bins = materialize(bins, "histogram")
-        groups = materialize(_describe_groups(bins), "groups")
+    bins = materialize(summarize(values, ["group", "x"], rows=F.count("*")), "histogram")
+    x = F.col("x")
+    stays = x.between(F.col("lowest"), F.col("highest")) & _within(x, spread, sigmas)
+    groups = materialize(_describe_groups(bins, F.lit(True)), "groups")
+    while not groups.where(~settled).isEmpty():
         described = join(bins, groups, "group", unique_right=True)
-        if groups.where((F.col("width") > max_packed) & ~settled).isEmpty():
-            break
-        weight = F.when(_within(F.col("x"), spread, sigmas), F.col("weight")).otherwise(0)
-        bins = described.select("group", "x", "rows", weight.alias("weight"))
-
-    packed = summarize(
-        described.where(~settled & (F.col("weight") > 0)),
-        ["group", "total"],
-        spread=_clip_to_the_end(F.collect_list(F.struct("x", "weight")), sigmas),
-    )
-    return packed.unionByName(groups.where(settled).select(*packed.columns)).select(
+        groups = materialize(_describe_groups(described, stays), "groups")
+
+    return groups.select(
         "group.*",
         spread.n.alias("kept_count"),
         (F.col("total") - spread.n).alias("removed_count"),
@@ -58,28 +46,21 @@ def clipped_statistics(
     )
 
 
-def _describe_groups(bins: DataFrame) -> DataFrame:
-    """Per group: its `total` of rows, and the count, range and spread of the values left."""
-    left = F.when(F.col("weight") > 0, F.col("x"))
-    terms = _terms(F.col("x"), F.col("weight"))
+def _describe_groups(bins: DataFrame, stays: Column) -> DataFrame:
+    """Per group: its `total` of rows, and the range and spread of the values that stay."""
+    left, rows = F.col("left").cast(_EXACT), F.col("rows")
+    counted = F.when(left.isNotNull(), rows)
     groups = summarize(
-        bins,
+        bins.select("group", "rows", F.when(stays, F.col("x")).alias("left")),
         "group",
-        total=F.sum("rows"),
-        width=F.count(left),
-        lowest=F.min(left),
-        highest=F.max(left),
-        sums=record(**{name: F.sum(term) for name, term in terms.items()}),
+        total=F.sum(rows),
+        lowest=F.min("left"),
+        highest=F.max("left"),
+        sums=record(n=F.sum(counted), x=F.sum(rows * left), xx=F.sum(rows * left * left)),
     )
     return groups.withColumn("spread", _spread(F.col("sums"))).drop("sums")
 
 
-def _terms(x: Column, weight: Column) -> dict[str, Column]:
-    """What a bin adds to the exact sums from which mean and variance follow."""
-    x = x.cast(_EXACT)
-    return {"n": weight.cast("bigint"), "x": weight * x, "xx": weight * x * x}
-
-
 def _spread(sums: Column) -> Column:
     """The sums around a whole `origin` near the mean, where doubles lose no digits that matter.
 
@@ -96,25 +77,3 @@ def _within(x: Column, spread: Column, sigmas: float) -> Column:
     """Free of division and roots, so that a value right on the limit stays."""
     gap = (x - spread.origin).cast("double") * spread.n - spread.shift
     return gap**2 <= sigmas**2 * spread.scaled_variance
-
-
-def _clip_to_the_end(bins: Column, sigmas: float) -> Column:
-    """The spread of a packed histogram after its last pass.
-
-    Every pass but the last removes a bin, so folding over the bins gives enough passes.
-    """
-    zero = record(**_terms(F.lit(0), F.lit(0)))
-
-    def add(sums: Column, item: Column) -> Column:
-        return record(**{name: sums[name] + t for name, t in _terms(item.x, item.weight).items()})
-
-    def spread_of(left: Column) -> Column:
-        return F.aggregate(left, zero, add, _spread)
-
-    def one_pass(now: Column, _: Column) -> Column:
-        left = F.filter(now.left, lambda item: _within(item.x, now.spread, sigmas))
-        after = record(left=left, spread=spread_of(left), n_before=now.spread.n)
-        return F.when(now.spread.n == now.n_before, now).otherwise(after)
-
-    start = record(left=bins, spread=spread_of(bins), n_before=F.lit(0).cast("bigint"))
-    return F.aggregate(bins, start, one_pass).spread

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Names, as_names
-from tallymill.functions.numbers import comparable
 from tallymill.operators.aggregates import summarize
 
 
@@ -68,10 +67,12 @@ def top_rows(df: DataFrame, by: Names, n: int, position: str | None = None) -> D
 def top_groups(
     df: DataFrame, key: str, n: int, position: str | None = None, /, **measure: Column
 ) -> DataFrame:
-    """The `n` groups with the largest value of one aggregate; ties go to the smallest key."""
+    """The `n` groups with the largest value of one aggregate; ties go to the smallest key.
+
+    Values are compared whole, so fractions should be added with `numbers.exact_sum`.
+    """
     (name,) = measure
-    totals = summarize(df, key, **measure).withColumn("_merit", comparable(F.col(name)))
-    return top_rows(totals, ["_merit desc", key], n, position).drop("_merit")
+    return top_rows(summarize(df, key, **measure), [f"{name} desc", key], n, position)
 
 
 def best_group(df: DataFrame, key: str, /, **measure: Column) -> DataFrame:

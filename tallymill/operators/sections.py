@@ -8,26 +8,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import aliased, record
-from tallymill.functions.numbers import comparable
 
 
 @dataclass(frozen=True, eq=False)
 class Section:
     """One aggregate per distinct value of the column `by`.
 
-    `top` keeps only that many groups, the largest values first, nulls last and ties going to the
-    smallest group. `having` is a condition on aggregates that a group must meet.
+    `best_only` keeps just the group with the largest value, nulls coming last and a tie going to
+    the smallest group.
     """
 
     name: str
     by: str
     value: Column
-    top: int | None = None
-    having: Column | None = None
+    best_only: bool = False
 
 
-def sectioned_report(df: DataFrame, sections: Sequence[Section]) -> DataFrame:
-    """Rows of `section`, `label` (the group as text) and `value` for all the sections."""
+def sectioned_report(df: DataFrame, sections: Sequence[Section], /, **more: DataFrame) -> DataFrame:
+    """Rows of `section`, `label` (the group as text) and `value` for all the sections.
+
+    Every aggregate is computed for every key, which suits keys with few values. Keys that grow
+    with the data are better aggregated alone and passed in `more`, as frames of label and value.
+    """
     keys = list(dict.fromkeys(section.by for section in sections))
     groups = df.groupingSets([[key] for key in keys], *keys).agg(
         F.array(*map(_entry, sections)).alias("_entries")
@@ -35,24 +37,24 @@ def sectioned_report(df: DataFrame, sections: Sequence[Section]) -> DataFrame:
     entries = groups.select(*keys, F.inline_outer("_entries")).where("_applies")
     entries = entries.withColumn("_label", F.coalesce(*(F.col(key).cast("string") for key in keys)))
 
-    if limits := [section.top for section in sections if section.top is not None]:
-        # In a section without a limit every group competes only with itself.
-        contest = Window.partitionBy("_section", F.when(F.isnull("_top"), F.col("_label")))
-        place = F.row_number().over(contest.orderBy(F.desc("_merit"), *keys))
-        # The constant limit lets each task drop its losers before the window's shuffle.
-        contenders = entries.withColumn("_place", place).where(F.col("_place") <= max(1, *limits))
-        entries = contenders.where("_top IS NULL OR _place <= _top")
-    return entries.select("_section", "_label", "_value").toDF("section", "label", "value")
+    if any(section.best_only for section in sections):
+        # In the other sections every group competes only with itself.
+        contest = Window.partitionBy("_section", F.when(~F.col("_best_only"), F.col("_label")))
+        place = F.row_number().over(contest.orderBy(F.desc("_value"), *keys))
+        entries = entries.withColumn("_place", place).where("_place = 1")
+    report = entries.select("_section", "_label", "_value").toDF("section", "label", "value")
+    for name, part in more.items():
+        label, value = (part[column] for column in part.columns)
+        report = report.union(part.select(F.lit(name), label.cast("string"), value.cast("double")))
+    return report
 
 
 def _entry(section: Section) -> Column:
-    grouped_by_its_key = F.grouping(section.by) == 0
     return record(
         _section=F.lit(section.name),
         _value=section.value.cast("double"),
-        _merit=comparable(section.value),
-        _top=F.lit(section.top).cast("int"),
-        _applies=grouped_by_its_key & (True if section.having is None else section.having),
+        _best_only=F.lit(section.best_only),
+        _applies=F.grouping(section.by) == 0,
     )
 
 

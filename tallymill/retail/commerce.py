@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.functions.dates import days_between
-from tallymill.functions.numbers import share
+from tallymill.functions.numbers import exact_sum, share
 from tallymill.operators.aggregates import count_where, summarize, trend
-from tallymill.operators.answers import only_row, only_value, value_list
+from tallymill.operators.answers import MAX_LIST_LENGTH, only_row, only_value, value_list
 from tallymill.operators.conform import as_date, conform, ensure
 from tallymill.operators.filters import dated_within, tag_extracts
 from tallymill.operators.ordering import best_group, distinct_values, top_groups
-from tallymill.operators.sections import Section, sectioned_report, stack
+from tallymill.operators.sections import Section, sectioned_report
 from tallymill.plans.reports import Reports
 from tallymill.sources.files import Schema, Source, read_source
 
@@ -58,7 +58,7 @@ def is_returned() -> Column:
 
 def revenue() -> Column:
     """Aggregate: the sum of net amounts."""
-    return F.sum("net_amount")
+    return exact_sum("net_amount")
 
 
 def _gross_amount() -> Column:
@@ -179,24 +179,21 @@ def late_deliveries(df: DataFrame, max_days: int = PROMISED_DAYS) -> DataFrame:
 
 
 def operations_overview(df: DataFrame, n: int = 5, max_days: int = PROMISED_DAYS) -> DataFrame:
-    """The headline figures as rows of `section`, `label` and `value`, each column read once."""
+    """The headline figures as rows of `section`, `label` and `value`."""
     orders = add_net_amount(parse_dates(df))
-    grouped = sectioned_report(
+    return sectioned_report(
         orders,
         [
-            Section("top_customers", "customer_id", revenue(), top=n),
             Section("category_revenue", "category", revenue()),
-            Section("top_category", "category", revenue(), top=1),
+            Section("top_category", "category", revenue(), best_only=True),
             Section("channel_discount", "channel", F.avg("discount_rate")),
             Section("daily_revenue", "order_date", revenue()),
             Section("return_rate", "category", share(is_returned())),
-            Section("best_product", "product_id", F.sum("quantity"), top=1),
         ],
+        top_customers=top_n_customers_by_spend(orders, n),
+        best_product=leading_product(orders),
+        late_deliveries=late_deliveries(orders, max_days).selectExpr("NULL AS label", "late_count"),
     )
-    late = late_deliveries(orders, max_days).select(
-        F.lit(None).cast("string").alias("label"), F.col("late_count").alias("value")
-    )
-    return grouped.unionByName(stack({"late_deliveries": late}, "section"))
 
 
 def top_category_by_revenue(df: DataFrame) -> str | None:
@@ -214,9 +211,9 @@ def count_late_deliveries(df: DataFrame, max_days: int = PROMISED_DAYS) -> int:
     return only_value(late_deliveries(df, max_days))
 
 
-def list_channels(df: DataFrame) -> list[str | None]:
-    """The sales channels, ascending."""
-    return value_list(distinct_values(df, "channel"))
+def list_channels(df: DataFrame, max_length: int = MAX_LIST_LENGTH) -> list[str | None]:
+    """The sales channels, ascending. More than `max_length` of them is an error."""
+    return value_list(distinct_values(df, "channel"), max_length)
 
 
 def run(

@@ -20,9 +20,9 @@ LISTING_ORDER = ("region", "order_date desc", "unit_price desc", "txn_id")
 def rank_customers_by_spend(orders: DataFrame) -> DataFrame:
     """Every customer's `order_count`, `total_spend` and global `spend_rank`.
 
-    Amounts are added as decimals and compared to four places, so equal totals always tie.
+    Amounts are added in fixed point and compared to four places, so equal totals always tie.
     """
-    total = F.round(F.sum(F.col("net_amount").try_cast("decimal(28,10)")), 4).cast("double")
+    total = F.round(revenue(), 4)
     spend = summarize(orders, "customer_id", order_count=F.count("*"), total_spend=total)
     return rank(spend, "total_spend desc", name="spend_rank")
 

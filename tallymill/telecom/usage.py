@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.functions.dates import epoch_seconds
+from tallymill.functions.numbers import exact_mean, exact_sum
 from tallymill.operators.aggregates import summarize, trend
-from tallymill.operators.answers import only_row, only_value, value_list
+from tallymill.operators.answers import MAX_LIST_LENGTH, only_row, only_value, value_list
 from tallymill.operators.conform import as_date, conform
 from tallymill.operators.filters import dated_within, tag_extracts
 from tallymill.operators.ordering import best_group, distinct_values, top_groups
-from tallymill.operators.sections import Section, sectioned_report, stack
+from tallymill.operators.sections import Section, sectioned_report
 from tallymill.plans.reports import Reports
 from tallymill.sources.files import Schema, Source, read_source
 
@@ -146,7 +147,7 @@ def event_extracts(
 
 def top_n_users_by_data(df: DataFrame, n: int) -> DataFrame:
     """`user_id` and `total_data_mb` of the heaviest data users, in order."""
-    return top_groups(df, "user_id", n, total_data_mb=F.sum("data_mb"))
+    return top_groups(df, "user_id", n, total_data_mb=exact_sum("data_mb"))
 
 
 def top_n_risky_users(df: DataFrame, n: int) -> DataFrame:
@@ -186,7 +187,7 @@ def leading_plan(df: DataFrame) -> DataFrame:
 
 def leading_device(df: DataFrame) -> DataFrame:
     """The device type with the highest mean usage score and that mean, as one row."""
-    return best_group(df, "device_type", avg_usage_score=F.avg(_usage_score()))
+    return best_group(df, "device_type", avg_usage_score=exact_mean(_usage_score()))
 
 
 def usage_overview(
@@ -196,24 +197,21 @@ def usage_overview(
     drop_threshold: int = DROPPED_CALL_LIMIT,
 ) -> DataFrame:
     """The headline figures as rows of `section`, `label` and `value`."""
-    risky_events = F.count_if(is_risky(latency_threshold, drop_threshold))
-    grouped = sectioned_report(
+    return sectioned_report(
         parse_event_date(df),
         [
-            Section("top_users", "user_id", F.sum("data_mb"), top=n),
-            Section("heaviest_user", "user_id", F.sum("data_mb"), top=1),
-            Section("risky_users", "user_id", risky_events, top=n, having=risky_events > 0),
             Section("city_latency", "city", F.avg("latency_ms")),
-            Section("top_plan", "plan", F.count("*"), top=1),
+            Section("top_plan", "plan", F.count("*"), best_only=True),
             Section("plan_drop_rate", "plan", dropped_call_rate()),
             Section("plan_data", "plan", F.avg("data_mb")),
             Section("daily_data", "event_date", F.sum("data_mb")),
-            Section("top_device", "device_type", F.avg(_usage_score()), top=1),
         ],
+        top_users=top_n_users_by_data(df, n),
+        heaviest_user=top_n_users_by_data(df, 1),
+        risky_users=top_n_risky_users(flag_network_risk(df, latency_threshold, drop_threshold), n),
+        city_users=count_users_per_city(df),
+        top_device=leading_device(df),
     )
-    # Inside the shared aggregation a distinct count would split every section's groups by user.
-    users = count_users_per_city(df).toDF("label", "value")
-    return grouped.unionByName(stack({"city_users": users}, "section"))
 
 
 def most_used_plan(df: DataFrame) -> str | None:
@@ -231,9 +229,9 @@ def get_heaviest_user(df: DataFrame) -> tuple[int, float] | None:
     return only_row(top_n_users_by_data(df, 1))
 
 
-def list_cities(df: DataFrame) -> list[str | None]:
-    """The cities with usage, ascending."""
-    return value_list(distinct_values(df, "city"))
+def list_cities(df: DataFrame, max_length: int = MAX_LIST_LENGTH) -> list[str | None]:
+    """The cities with usage, ascending. More than `max_length` of them is an error."""
+    return value_list(distinct_values(df, "city"), max_length)
 
 
 def run(

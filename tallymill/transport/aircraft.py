@@ -1,10 +1,9 @@
 """Aircraft upkeep: which aircraft cost most to maintain, and which were never maintained."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.functions.numbers import cents
+from tallymill.functions.numbers import cents, whole_sum
 from tallymill.operators.aggregates import summarize, summarize_joined
 from tallymill.operators.conform import conform
 from tallymill.operators.joins import join, without_match
@@ -44,7 +43,7 @@ def aircraft_without_maintenance(aircraft_df: DataFrame, maintenance_df: DataFra
 
 
 def _total_cost() -> dict[str, Column]:
-    return {"total_maintenance_cost": F.sum(cents("maintenance_cost"))}
+    return {"total_maintenance_cost": whole_sum(cents("maintenance_cost"))}
 
 
 def _rank_within_model(totals: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Battery swap stations: energy handed out by battery type and month."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymill.functions.dates import month_start
+from tallymill.functions.numbers import exact_sum
 from tallymill.operators.aggregates import summarize
 from tallymill.operators.answers import NO_WINNER, only_row
 from tallymill.operators.conform import as_date, conform
@@ -31,12 +31,12 @@ def filter_valid_swaps(df: DataFrame) -> DataFrame:
 
 def monthly_battery_energy(df: DataFrame) -> DataFrame:
     """`total_energy_kwh` per battery type and `swap_month`."""
-    return summarize(df, ["battery_type", "swap_month"], total_energy_kwh=F.sum("energy_kwh"))
+    return summarize(df, ["battery_type", "swap_month"], total_energy_kwh=exact_sum("energy_kwh"))
 
 
 def leading_battery_type(monthly: DataFrame) -> DataFrame:
     """The type with the most energy over all monthly totals, as one row; `NO_WINNER` if none."""
-    leader = best_group(monthly, "battery_type", total_energy_kwh=F.sum("total_energy_kwh"))
+    leader = best_group(monthly, "battery_type", total_energy_kwh=exact_sum("total_energy_kwh"))
     return or_default(leader, *NO_WINNER)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import elapsed
-from tallymill.functions.numbers import safe_ratio
+from tallymill.functions.numbers import exact_mean, safe_ratio
 from tallymill.operators.aggregates import summarize
 from tallymill.operators.answers import NO_WINNER, only_row
 from tallymill.operators.conform import conform
@@ -67,7 +67,7 @@ def partner_delay_summary(df: DataFrame) -> DataFrame:
 def worst_reason(df: DataFrame) -> DataFrame:
     """The stated reason with the highest `avg_delay_hours`, as one row; `NO_WINNER` if none."""
     explained = where_computed(df.where("delay_reason IS NOT NULL"), F.isnotnull("delay_hours"))
-    worst = best_group(explained, "delay_reason", avg_delay_hours=F.avg("delay_hours"))
+    worst = best_group(explained, "delay_reason", avg_delay_hours=exact_mean("delay_hours"))
     return or_default(worst, *NO_WINNER)
 
 

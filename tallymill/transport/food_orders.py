@@ -1,12 +1,12 @@
 """Food delivery delays: the late orders, the slowest partner and the most damaging reason."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallymill.functions.numbers import exact_mean, exact_sum
 from tallymill.operators.conform import add_elapsed
 from tallymill.operators.filters import where_computed
 from tallymill.operators.ordering import best_group
-from tallymill.operators.sections import Section, sectioned_report, stack
+from tallymill.operators.sections import Section, sectioned_report
 from tallymill.plans.reports import Reports
 from tallymill.sources.files import Source, read_source
 
@@ -29,27 +29,24 @@ def get_delayed_orders(df: DataFrame, threshold: float) -> DataFrame:
 
 def most_delayed_partner(df: DataFrame) -> DataFrame:
     """The partner with the largest `total_delay`, as one row."""
-    return best_group(df, "partner", total_delay=F.sum("delay_hours"))
+    return best_group(df, "partner", total_delay=exact_sum("delay_hours"))
 
 
 def most_common_delay_reason(df: DataFrame) -> DataFrame:
     """The reason with the highest `avg_delay`, however rare it is, as one row. Null may win."""
-    return best_group(df, "delay_reason", avg_delay=F.avg("delay_hours"))
+    return best_group(df, "delay_reason", avg_delay=exact_mean("delay_hours"))
 
 
 def delay_overview(df: DataFrame, threshold: float) -> DataFrame:
     """The three reports above as rows of `section`, `label` and `hours`."""
-    culprits = sectioned_report(
+    overview = sectioned_report(
         compute_delay(df),
         [
-            Section("most_delayed_partner", "partner", F.sum("delay_hours"), top=1),
-            Section("worst_reason", "delay_reason", F.avg("delay_hours"), top=1),
+            Section("most_delayed_partner", "partner", exact_sum("delay_hours"), best_only=True),
+            Section("worst_reason", "delay_reason", exact_mean("delay_hours"), best_only=True),
         ],
+        delayed_order=get_delayed_orders(df, threshold).select("order_id", "delay_hours"),
     )
-    delayed = get_delayed_orders(df, threshold).select(
-        F.col("order_id").cast("string").alias("label"), F.col("delay_hours").alias("value")
-    )
-    overview = stack({"delayed_order": delayed}, "section").unionByName(culprits)
     return overview.withColumnRenamed("value", "hours")
 
 

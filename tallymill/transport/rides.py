@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.numbers import exact_sum
 from tallymill.operators.aggregates import summarize
 from tallymill.operators.conform import as_type, conform
 from tallymill.operators.joins import flag_members
@@ -43,7 +44,7 @@ def top_three_longest_trips(df: DataFrame, position: str | None = None) -> DataF
 
 def get_top_earners(df: DataFrame, position: str | None = None) -> DataFrame:
     """`DriverID` and `total_earnings` of those who earned most, likewise ordered and numbered."""
-    earnings = F.sum(as_type(df, "earnings", "double"))
+    earnings = exact_sum(as_type(df, "earnings", "double"))
     return top_groups(df, "DriverID", BOARD_SIZE, position, total_earnings=earnings)
 
 

@@ -1,12 +1,11 @@
 """Film crew pay: who earned most in each department, and who has not been paid."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.functions.columns import default
 from tallymill.functions.dates import calendar
-from tallymill.functions.numbers import cents
+from tallymill.functions.numbers import cents, whole_sum
 from tallymill.operators.aggregates import summarize, summarize_joined
 from tallymill.operators.conform import conform
 from tallymill.operators.joins import join, without_match
@@ -50,7 +49,7 @@ def crew_without_payments(crew_df: DataFrame, payments_df: DataFrame) -> DataFra
 
 
 def _total_pay() -> dict[str, Column]:
-    return {"total_payment": F.sum(cents("payment_amount"))}
+    return {"total_payment": whole_sum(cents("payment_amount"))}
 
 
 def _rank_within_department(totals: DataFrame) -> DataFrame:

@@ -11,9 +11,13 @@ from tallymill.sources.views import sql
 
 HIGH_EARNERS = "SELECT first_name, last_name, salary FROM employees WHERE salary > :floor"
 
-# Salaries are added in exact cents, so that equal totals tie.
+# Salaries are added in exact cents, so that equal totals tie. One too large for that is an error.
 DEPARTMENT_TOTALS = """
-    SELECT department_id, sum(try_cast(salary AS decimal(26, 2))) AS total_salary
+    SELECT department_id,
+           sum(coalesce(
+               try_cast(salary AS decimal(28, 2)),
+               if(abs(salary) < double('inf'), raise_error('a salary is too large to add up'), NULL)
+           )) AS total_salary
     FROM employees
     WHERE {condition}
     GROUP BY department_id

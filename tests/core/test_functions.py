@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallymill.functions import dates, numbers, parsing, text
@@ -105,10 +106,33 @@ def test_ratio_needs_a_positive_divisor(check):
 
 def test_cents_are_whole_and_half_goes_up(check):
     cases = {1.005: 101, -1.005: -101, 0.1 + 0.2: 30, 0.29: 29, 0.004: 0}
-    unusable = [float("inf"), float("nan"), 1e30, None]
+    unusable = [float("inf"), float("nan"), None]
     check("double", numbers.cents("x"), cases | dict.fromkeys(unusable))
 
 
+@pytest.mark.usefixtures("either_ansi_mode")
+@pytest.mark.parametrize("amounts", [[1e30, 1.0], [9e16, 9e16]])
+def test_cents_beyond_64_bits_are_an_error(frame, amounts):
+    with pytest.raises(PySparkException, match="too large|does not fit"):
+        frame("x double", *amounts).agg(numbers.whole_sum(numbers.cents("x"))).collect()
+
+
+@pytest.mark.parametrize(
+    ("amounts", "total", "mean"),
+    [
+        ([0.1, 0.2, 0.3, None], 0.6, 0.2),
+        ([-0.1, -0.2], -0.3, -0.15),
+        ([1 / 3600, 5 / 3600], 6 / 3600, 3 / 3600),
+        ([2e18, 1.0], 2e18, 1e18),
+        ([float("-inf"), 1.0], float("-inf"), float("-inf")),
+        ([None], None, None),
+    ],
+)
+def test_fixed_point_totals_have_no_noise_and_skip_only_nulls(frame, amounts, total, mean):
+    found = frame("x double", *amounts).agg(numbers.exact_sum("x"), numbers.exact_mean("x"))
+    assert tuple(found.first()) == (total, mean)
+
+
 @pytest.mark.parametrize("start", [-200_000, 10**14])
 def test_cents_agree_with_a_cast_to_decimal(spark, start):
     amounts = spark.range(start, start + 400_000).select((F.col("id") / 1000).alias("x"))

@@ -27,8 +27,7 @@ def _clip_exactly(numbers):
         kept = left
 
 
-@pytest.mark.parametrize("max_packed", [100_000, 23, 0], ids=["packed", "mixed", "distributed"])
-def test_clipping_repeats_until_nothing_goes(frame, max_packed):
+def test_clipping_repeats_until_nothing_goes(frame):
     groups = {
         "cascade": [*range(40, 60)] * 3 + [100, 1_000, 10_000, 100_000, -5_000],
         "on the limit": [50] * 9 + [61],
@@ -40,7 +39,15 @@ def test_clipping_repeats_until_nothing_goes(frame, max_packed):
     records = [(name, x) for name, numbers in groups.items() for x in [*numbers, None]]
     table = frame("city string, ms int", *records, ("no values", None))
     expected = [(name, *_clip_exactly(numbers)) for name, numbers in groups.items()]
-    assert_rows(clipped_statistics(table, "city", "ms", max_packed=max_packed), expected)
+    assert_rows(clipped_statistics(table, "city", "ms"), expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_clipping_a_group_with_very_many_different_values(frame):
+    numbers = [*range(70_000), 150_000, 10**9]
+    table = frame("city string, ms int", *(("wide", x) for x in numbers))
+    expected = ("wide", 70_000, 2, 34_999.5, statistics.pstdev(range(70_000)))
+    assert_rows(clipped_statistics(table, "city", "ms"), [expected])
 
 
 def test_quantiles_are_exact_across_the_whole_integer_range(frame):

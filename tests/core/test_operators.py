@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.functions.numbers import exact_sum
 from tallymill.operators import aggregates, answers, ordering
 from tallymill.operators.conform import conform, ensure
 from tallymill.operators.filters import dated_within, tag_extracts, where_all
@@ -116,17 +117,18 @@ def test_top_groups_break_ties_by_key_and_put_null_totals_last(sales):
 
 
 @pytest.mark.parametrize(
-    ("data_type", "amounts", "winner"),
+    ("total", "amounts", "winner"),
     [
-        ("double", [("b", 0.1), ("b", 0.2), ("a", 0.3)], "a"),
-        ("double", [("b", 2e-15), ("a", 1e-15), ("c", float("-inf"))], "b"),
-        ("bigint", [("b", 10**15 + 1), ("a", 10**15)], "b"),
+        (exact_sum, [("b", 0.1), ("b", 0.2), ("a", 0.3)], "a"),
+        (exact_sum, [("a", 50_000_000_000.00), ("b", 50_000_000_000.02)], "b"),
+        (exact_sum, [("b", 1e15 + 1), ("a", 1e15)], "b"),
+        (F.sum, [("b", 2e-15), ("a", 1e-15), ("c", float("-inf"))], "b"),
     ],
 )
-def test_only_the_noise_of_addition_counts_as_a_tie(frame, data_type, amounts, winner):
-    table = frame(f"shop string, amount {data_type}", *amounts)
-    assert values(ordering.best_group(table, "shop", total=F.sum("amount")), "shop") == [winner]
-    report = sectioned_report(table, [Section("best", "shop", F.sum("amount"), top=1)])
+def test_only_equal_totals_tie(frame, total, amounts, winner):
+    table = frame("shop string, amount double", *amounts)
+    assert values(ordering.best_group(table, "shop", total=total("amount")), "shop") == [winner]
+    report = sectioned_report(table, [Section("best", "shop", total("amount"), best_only=True)])
     assert values(report, "label") == [winner]
 
 
@@ -158,15 +160,15 @@ def test_a_list_is_whole_or_refused(sales):
 def _sections():
     return [
         Section("shops", "shop", F.sum("amount")),
-        Section("best_till", "till", F.sum("amount"), top=1),
-        Section("busy_tills", "till", F.count("*"), top=5, having=F.count("*") > 1),
+        Section("best_till", "till", F.sum("amount"), best_only=True),
     ]
 
 
 def test_sections_break_ties_on_the_key_and_not_on_its_text(sales):
     shops = [("shops", "a", 5.0), ("shops", "b", 5.0), ("shops", "c", None), ("shops", None, 1.0)]
     tills = [("best_till", "9", 5.0), ("busy_tills", "2", 2.0), ("busy_tills", "10", 2.0)]
-    assert_rows(sectioned_report(sales, _sections()), shops + tills)
+    busy = sales.groupBy("till").count().where("count > 1")
+    assert_rows(sectioned_report(sales, _sections(), busy_tills=busy), shops + tills)
 
 
 def test_sections_share_one_scan(spark, sales, tmp_path):

@@ -133,6 +133,13 @@ def test_both_ways_to_rank_merchants_tie_equal_cents(spark, exports):
     assert_rows(settlements.rank_merchants_by_net_amount(reports["enriched"]), expected)
 
 
+def test_both_ways_to_rank_merchants_round_gross_and_fee_apart(spark, frame):
+    paid = frame(settlements.SETTLEMENT_SCHEMA, ("s1", "m1", None, 1.005, 0.004, "SUCCESS"))
+    reports = settlements.run(spark, paid, frame(settlements.MERCHANT_SCHEMA, ("m1", "a", "b", "1")))
+    from_enriched = settlements.rank_merchants_by_net_amount(reports["enriched"])
+    assert rows(from_enriched) == rows(reports["ranking"]) == [("m1", "a - b", 1.01, 1, 1)]
+
+
 def test_unpaid_merchants_and_cleaned_payments(spark, exports):
     reports = settlements.run(spark, *exports)
     assert values(reports["never_paid"], "merchant_name") == ["Spa", "Gym"]
