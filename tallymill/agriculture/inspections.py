@@ -6,17 +6,18 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import default
 from tallymill.functions.dates import calendar
 from tallymill.operators.aggregates import summarize
-from tallymill.operators.conform import as_date, conform
+from tallymill.operators.conform import as_date
 from tallymill.plans.reports import Reports
-from tallymill.sources.files import Source, read_source
+from tallymill.sources.files import Source, read_typed
 
 INSPECTION_TYPES = {"inspection_date": "date", "moisture_level": "double"}
+INSPECTION_LABELS = ("inspection_id", "field_id", "inspector_name", "crop_type")
 REQUIRED_COLUMNS = ("inspection_id", "field_id", "moisture_level")
 
 
 def load_field_inspections(spark: SparkSession, path: Source) -> DataFrame:
     """Inspections with a typed date and moisture level."""
-    return conform(read_source(spark, path), INSPECTION_TYPES)
+    return read_typed(spark, path, INSPECTION_TYPES, INSPECTION_LABELS)
 
 
 def drop_incomplete_inspections(df: DataFrame) -> DataFrame:

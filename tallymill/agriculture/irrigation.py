@@ -6,17 +6,18 @@ from tallymill.functions.dates import month_start
 from tallymill.functions.numbers import exact_sum
 from tallymill.operators.aggregates import summarize
 from tallymill.operators.answers import only_value
-from tallymill.operators.conform import as_date, conform
+from tallymill.operators.conform import as_date
 from tallymill.operators.ordering import best_group, flag_winner
 from tallymill.plans.reports import Reports
-from tallymill.sources.files import Source, read_source
+from tallymill.sources.files import Source, read_typed
 
 WATERING_TYPES = {"irrigation_date": "date", "liters_used": "double"}
+WATERING_LABELS = ("crop_type",)
 
 
 def load_irrigation_data(spark: SparkSession, path: Source) -> DataFrame:
     """Waterings with a typed date and volume."""
-    return conform(read_source(spark, path), WATERING_TYPES)
+    return read_typed(spark, path, WATERING_TYPES, WATERING_LABELS)
 
 
 def with_month(df: DataFrame) -> DataFrame:

@@ -7,11 +7,10 @@ from tallymill.functions.columns import ColumnOrName, default
 from tallymill.functions.text import matches
 from tallymill.operators.aggregates import column_stats
 from tallymill.operators.answers import NO_WINNER, only_row
-from tallymill.operators.conform import conform
 from tallymill.operators.filters import where_all
 from tallymill.operators.ordering import best_group, or_default
 from tallymill.plans.reports import Reports
-from tallymill.sources.files import Source, read_source
+from tallymill.sources.files import Source, read_typed
 
 # The columns of the onboarding export, for readers that do not infer them.
 CUSTOMER_SCHEMA = """
@@ -19,6 +18,7 @@ CUSTOMER_SCHEMA = """
     onboarding_date string
 """
 CUSTOMER_TYPES = {"onboarding_date": "date", "risk_score": "int"}
+CUSTOMER_LABELS = ("customer_id", "email", "kyc_status", "city")
 
 # What a whole email address must look like under each rule.
 EMAIL_RULES = {
@@ -32,7 +32,7 @@ OPEN_STATUSES = ("PENDING", "REVIEW")
 
 def load_kyc_data(spark: SparkSession, path: Source) -> DataFrame:
     """Onboarding records with a typed date and score."""
-    return conform(read_source(spark, path), CUSTOMER_TYPES)
+    return read_typed(spark, path, CUSTOMER_TYPES, CUSTOMER_LABELS)
 
 
 def is_valid_email(email: ColumnOrName, rule: str = "default") -> Column:

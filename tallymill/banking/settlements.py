@@ -12,7 +12,7 @@ from tallymill.operators.conform import column_type, conform
 from tallymill.operators.joins import describe, join, without_match
 from tallymill.operators.ranking import rank_by_cents
 from tallymill.plans.reports import Reports
-from tallymill.sources.files import Schema, Source, read_source
+from tallymill.sources.files import Schema, Source, read_source, read_typed
 
 # The columns of the settlement export, in file order.
 SETTLEMENT_SCHEMA = """
@@ -23,6 +23,7 @@ SETTLEMENT_TYPES = {"settlement_ts": "timestamp"}
 # The columns of the merchant list, for readers that do not infer them.
 MERCHANT_SCHEMA = "merchant_id string, merchant_name string, city string, risk_score string"
 MERCHANT_TYPES = {"risk_score": "int"}
+MERCHANT_LABELS = ("merchant_id", "merchant_name", "city")
 
 _MERCHANT = ["merchant_id", "merchant_label"]
 
@@ -46,7 +47,7 @@ def load_settlement_data(
     schema: Schema = SETTLEMENT_SCHEMA,
 ) -> tuple[DataFrame, DataFrame]:
     """Typed settlements and merchants."""
-    merchants = conform(read_source(spark, merchants_path), MERCHANT_TYPES)
+    merchants = read_typed(spark, merchants_path, MERCHANT_TYPES, MERCHANT_LABELS)
     return load_settlements(spark, settlements_path, schema), merchants
 
 

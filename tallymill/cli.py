@@ -10,10 +10,12 @@ from typing import Any, get_args, get_origin
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from tallymill.functions.parsing import DATE_LAYOUT, TIME_LAYOUT
 from tallymill.jobs import JOBS
 from tallymill.plans.sizing import partitions_for
 from tallymill.session import build_session
 from tallymill.sinks.reports import FORMATS, write_reports
+from tallymill.sources.files import Export, Source, as_export
 from tallymill.streaming.runner import Landing
 
 
@@ -37,12 +39,12 @@ def _run_job(options: argparse.Namespace) -> None:
             print(path)
 
 
-def _size_shuffles(spark: SparkSession, locations: list[str | Landing]) -> None:
+def _size_shuffles(spark: SparkSession, locations: list[Source | Landing]) -> None:
     """Fit the shuffles to the data, unless the launcher chose or the data is yet to arrive."""
     setting = "spark.sql.shuffle.partitions"
     is_stream = any(isinstance(location, Landing) for location in locations)
     if spark.conf.get(setting, None) is None and not is_stream:
-        spark.conf.set(setting, partitions_for(spark, locations))
+        spark.conf.set(setting, partitions_for(spark, (as_export(one).rows for one in locations)))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -57,6 +59,8 @@ def build_parser() -> argparse.ArgumentParser:
         parameters = _parameters(job)
         for parameter in parameters:
             _add_option(command, parameter)
+        if any(parameter.annotation in (Source, Landing) for parameter in parameters):
+            _add_input_options(command)
         keeps_a_table = any(map(_is_table, parameters))
         command.add_argument("--output", required=not keeps_a_table, help="folder for the reports")
         command.add_argument("--reports", nargs="+", help="the reports to write (default: all)")
@@ -116,8 +120,19 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--interval", help="keep running, a batch every e.g. '1 minute'")
 
 
+def _add_input_options(command: argparse.ArgumentParser) -> None:
+    for name, standard in (("date", DATE_LAYOUT), ("time", TIME_LAYOUT)):
+        explanation = f"patterns to read {name}s by, tried in order (default: {standard})"
+        command.add_argument(f"--{name}-layouts", nargs="+", default=(), help=explanation)
+    command.add_argument("--multiline", action="store_true", help="CSV cells may hold line breaks")
+
+
 def _value(parameter: inspect.Parameter, options: argparse.Namespace) -> Any:
     given = getattr(options, parameter.name)
-    if _kind(parameter) is Landing:
-        return Landing(given, options.landing_format, options.files_per_batch, options.interval)
-    return dict(given) if _kind(parameter) is Mapping else given
+    if parameter.annotation not in (Source, Landing):
+        return dict(given) if _kind(parameter) is Mapping else given
+    writing = options.date_layouts, options.time_layouts, options.multiline
+    if parameter.annotation is Landing:
+        pace = options.files_per_batch, options.interval
+        return Landing(given, options.landing_format, *pace, *writing)
+    return Export(given, *writing)

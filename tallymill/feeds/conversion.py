@@ -5,20 +5,20 @@ from pyspark.sql import SparkSession
 from tallymill.feeds.audits import parse_losses
 from tallymill.feeds.catalogue import ORDER_LINES, feed_named
 from tallymill.plans.reports import Reports
-from tallymill.sources.files import read_csv
+from tallymill.sources.files import Source, read_source
 from tallymill.sources.lines import read_lines
 
 
-def run(spark: SparkSession, export: str, *, feed: str, table: str) -> Reports:
+def run(spark: SparkSession, export: Source, *, feed: str, table: str) -> Reports:
     """Store a feed's CSV export as a new Parquet table and count its missing and bad values.
 
-    Dates and times stay text, as they were exported. To become part of a data folder, the table
-    should be named `<folder>/<feed>.parquet`.
+    Dates and times stay text, as they were exported, and their layouts are stored with them. To
+    become part of a data folder, the table should be named `<folder>/<feed>.parquet`.
     """
     entry = feed_named(feed)
     if feed == ORDER_LINES:
         read_lines(spark, export).write.parquet(table)
     else:
-        read_csv(spark, export, entry.schema).write.parquet(table)
+        read_source(spark, export, entry.schema).write.parquet(table)
     stored = spark.read.parquet(table)
     return Reports(losses=lambda: parse_losses(stored, {**dict(stored.dtypes), **entry.types}))

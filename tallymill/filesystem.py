@@ -20,6 +20,15 @@ def matching_paths(context: SparkContext, folder: str, pattern: str) -> list[str
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
+def root_depth(context: SparkContext, location: str) -> int:
+    """How many names lead to the innermost folder that holds all of a file, folder or glob."""
+    filesystem, path = _resolve(context, location)
+    path = filesystem.makeQualified(path)
+    while not path.isRoot() and not filesystem.isDirectory(path):
+        path = path.getParent()
+    return path.depth()
+
+
 def stored_bytes(context: SparkContext, location: str) -> int:
     """The total size of a file, folder or glob; 0 if nothing is there."""
     filesystem, path = _resolve(context, location)

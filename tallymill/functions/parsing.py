@@ -12,27 +12,55 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import ColumnOrName, as_column
 from tallymill.functions.text import matches
 
-FIELD_SHAPES = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
-DATE_SHAPE = "{yyyy}-{MM}-{dd}".format_map(FIELD_SHAPES)
-TIMESTAMP_SHAPE = DATE_SHAPE + " [0-9]{2}:[0-9]{2}:[0-9]{2}"
+# The layouts of dates and times unless a feed names others, as Spark's datetime patterns.
+DATE_LAYOUT = "yyyy-MM-dd"
+TIME_LAYOUT = "yyyy-MM-dd HH:mm:ss"
 INTEGER_SHAPE = "[+-]?[0-9]++"
 DECIMAL_SHAPE = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
+# Quoted text, a run of one pattern letter, or any other character.
+_LAYOUT_PART = re.compile(r"'[^']*'|([A-Za-z])\1*|.")
+_ZONE_LETTERS = set("OVXZxz")
 
-def to_date(text: ColumnOrName, pattern: str | None = None) -> Column:
-    """A date from `yyyy-MM-dd` text, outer spaces ignored, or from text in exactly `pattern`."""
-    if pattern:
-        shape = re.sub("[A-Za-z']+", lambda m: FIELD_SHAPES.get(m[0], ".+"), re.escape(pattern))
-        return F.when(matches(text, shape), F.try_to_date(text, pattern))
-    trimmed = F.trim(text)
-    return F.when(matches(trimmed, DATE_SHAPE), trimmed.try_cast("date"))
 
+def _part_shape(part: re.Match) -> str:
+    text, letter = part[0], part[1]
+    if not letter:
+        return {"[": "(?:", "]": ")?"}.get(text) or re.escape(text.strip("'") or "'")
+    if text == "yyyy":
+        return "(?!0000)[0-9]{4}"
+    if letter == "S":
+        return f"[0-9]{{1,{len(text)}}}"
+    if letter in "yMdHhms" and len(text) <= 2:
+        return f"[0-9]{{{len(text)},2}}"
+    return ".+"
 
-def to_timestamp(text: ColumnOrName) -> Column:
-    """An instant from `yyyy-MM-dd HH:mm:ss` text in UTC, outer spaces ignored."""
-    trimmed = F.trim(text)
-    in_utc = F.concat(trimmed, F.lit("Z"))
-    return F.when(matches(trimmed, TIMESTAMP_SHAPE), in_utc.try_cast("timestamp"))
+
+def _has_layout(text: ColumnOrName, layout: str) -> Column:
+    return matches(text, _LAYOUT_PART.sub(_part_shape, layout))
+
+
+def to_date(text: ColumnOrName, pattern: str | None = None) -> Column:
+    """A date from `yyyy-MM-dd` text, outer spaces ignored, or from text in exactly `pattern`."""
+    if pattern is None:
+        return to_date(F.trim(text), DATE_LAYOUT)
+    is_plain = pattern == DATE_LAYOUT
+    parsed = as_column(text).try_cast("date") if is_plain else F.try_to_date(text, pattern)
+    return F.when(_has_layout(text, pattern), parsed)
+
+
+def to_timestamp(text: ColumnOrName, pattern: str | None = None) -> Column:
+    """Like `to_date` for `yyyy-MM-dd HH:mm:ss`. Text is in UTC unless the pattern has a zone."""
+    if pattern is None:
+        return to_timestamp(F.trim(text), TIME_LAYOUT)
+    in_utc = F.concat(text, F.lit("Z"))
+    if pattern == TIME_LAYOUT:
+        parsed = in_utc.try_cast("timestamp")
+    elif _ZONE_LETTERS.intersection(_LAYOUT_PART.findall(pattern)):
+        parsed = F.try_to_timestamp(text, F.lit(pattern))
+    else:
+        parsed = F.try_to_timestamp(in_utc, F.lit(f"{pattern}X"))
+    return F.when(_has_layout(text, pattern), parsed)
 
 
 def to_integer(text: ColumnOrName, data_type: str = "int") -> Column:

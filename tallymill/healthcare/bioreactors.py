@@ -18,6 +18,7 @@ RUN_SCHEMA = """
     input_mass double, output_mass double, run_status string
 """
 RUN_TYPES = {"start_ts": "timestamp", "end_ts": "timestamp"}
+REACTOR_LABELS = ("reactor_id", "reactor_name", "facility")
 
 
 def define_run_schema() -> StructType:
@@ -30,7 +31,7 @@ def load_bioreactor_data(
 ) -> tuple[DataFrame, DataFrame]:
     """Runs with typed times, and the reactors."""
     runs = conform(read_source(spark, runs_path, schema), RUN_TYPES)
-    return runs, read_source(spark, reactors_path)
+    return runs, read_source(spark, reactors_path, text=REACTOR_LABELS)
 
 
 def compute_run_metrics(df: DataFrame) -> DataFrame:

@@ -36,6 +36,11 @@ def load_readings(spark: SparkSession, path: Source, schema: Schema = READING_SC
     return conform(read_source(spark, path, schema), READING_TYPES)
 
 
+def load_patients(spark: SparkSession, path: Source) -> DataFrame:
+    """The assignments of patients to care teams."""
+    return read_source(spark, path, text=["patient_id", "care_team"])
+
+
 def load_monitoring_data(
     spark: SparkSession,
     observations_path: Source,
@@ -43,7 +48,7 @@ def load_monitoring_data(
     schema: Schema = READING_SCHEMA,
 ) -> tuple[DataFrame, DataFrame]:
     """Typed readings, and the assignments of patients to care teams."""
-    return load_readings(spark, observations_path, schema), read_source(spark, patients_path)
+    return load_readings(spark, observations_path, schema), load_patients(spark, patients_path)
 
 
 def classify_readings(df: DataFrame) -> DataFrame:

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import age_days, days_between
 from tallymill.operators.aggregates import count_where
 from tallymill.operators.answers import only_value
-from tallymill.operators.conform import as_date, conform
+from tallymill.operators.conform import as_date
 from tallymill.plans.reports import Reports
-from tallymill.sources.files import Source, read_source
+from tallymill.sources.files import Source, read_typed
 
 BATCH_TYPES = {"manufacture_date": "date", "expiry_date": "date", "potency_pct": "double"}
+BATCH_LABELS = ("batch_id", "product_name", "release_status")
 REQUIRED_COLUMNS = ("batch_id", "product_name", *BATCH_TYPES)
 DAYS_TO_REVIEW = 30
 
 
 def load_vaccine_batches(spark: SparkSession, path: Source) -> DataFrame:
     """Batches with typed dates and potency."""
-    return conform(read_source(spark, path), BATCH_TYPES)
+    return read_typed(spark, path, BATCH_TYPES, BATCH_LABELS)
 
 
 def drop_incomplete_batches(df: DataFrame) -> DataFrame:

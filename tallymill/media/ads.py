@@ -7,11 +7,10 @@ from tallymill.functions.columns import band
 from tallymill.functions.dates import date_of
 from tallymill.functions.numbers import safe_ratio, share
 from tallymill.operators.aggregates import summarize, summarize_joined
-from tallymill.operators.conform import conform
 from tallymill.operators.joins import join
 from tallymill.operators.ordering import top_rows
 from tallymill.plans.reports import Reports
-from tallymill.sources.files import Source, read_source
+from tallymill.sources.files import Source, read_source, read_typed
 
 # The columns of the impression log, for readers that do not infer them.
 IMPRESSION_SCHEMA = """
@@ -24,6 +23,7 @@ IMPRESSION_TYPES = {
     "ad_length_seconds": "double",
     "spend_amount": "double",
 }
+IMPRESSION_LABELS = ("impression_id", "campaign_id", "delivery_status", "clicked")
 
 # The percentage watched from which each band applies, the highest band first.
 ENGAGEMENT_BANDS = {"High": 80, "Medium": 40}
@@ -34,7 +34,7 @@ _CAMPAIGN = ["campaign_id", "campaign_name"]
 
 def load_ad_impressions(spark: SparkSession, path: Source) -> DataFrame:
     """Impressions with a typed time, and seconds and spend as doubles."""
-    return conform(read_source(spark, path), IMPRESSION_TYPES)
+    return read_typed(spark, path, IMPRESSION_TYPES, IMPRESSION_LABELS)
 
 
 def is_delivered() -> Column:
@@ -111,7 +111,7 @@ def daily_engagement(impressions: DataFrame) -> DataFrame:
 def run(spark: SparkSession, impressions: Source, campaigns: Source, *, top_n: int = 5) -> Reports:
     """Total each campaign's delivery, band the impressions and name the biggest spenders."""
     shown = load_ad_impressions(spark, impressions)
-    booked = read_source(spark, campaigns)
+    booked = read_source(spark, campaigns, text=_CAMPAIGN)
     reports = Reports(
         performance=lambda: campaign_performance(shown, booked),
         top_campaigns=lambda: top_n_campaigns_by_spend(reports["performance"], top_n, "position"),

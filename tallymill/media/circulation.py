@@ -10,14 +10,15 @@ from tallymill.operators.conform import conform
 from tallymill.operators.filters import where_computed
 from tallymill.operators.ordering import flag_winner, top_rows
 from tallymill.plans.reports import Reports
-from tallymill.sources.files import Source, read_source
+from tallymill.sources.files import Source, read_typed
 
 LOAN_TYPES = {"borrow_date": "date", "return_date": "date"}
+LOAN_LABELS = ("category",)
 
 
 def load_circulation_data(spark: SparkSession, path: Source) -> DataFrame:
     """Loans with typed dates."""
-    return conform(read_source(spark, path), LOAN_TYPES)
+    return read_typed(spark, path, LOAN_TYPES, LOAN_LABELS)
 
 
 def with_late_days(df: DataFrame) -> DataFrame:

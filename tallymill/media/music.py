@@ -6,17 +6,18 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import default
 from tallymill.functions.dates import calendar, month_start
 from tallymill.operators.answers import MAX_LIST_LENGTH, value_list
-from tallymill.operators.conform import as_date, conform
+from tallymill.operators.conform import as_date
 from tallymill.operators.ordering import distinct_values, top_groups
 from tallymill.plans.reports import Reports
-from tallymill.sources.files import Source, read_source
+from tallymill.sources.files import Source, read_typed
 
 TRACK_TYPES = {"release_date": "date", "stream_count": "bigint"}
+TRACK_LABELS = ("artist_name", "genre", "status")
 
 
 def load_music_tracks(spark: SparkSession, path: Source) -> DataFrame:
     """Tracks with a typed release date and stream count."""
-    return conform(read_source(spark, path), TRACK_TYPES)
+    return read_typed(spark, path, TRACK_TYPES, TRACK_LABELS)
 
 
 def _published(df: DataFrame) -> DataFrame:

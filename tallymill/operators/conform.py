@@ -1,14 +1,17 @@
 """Bring columns to the types that a job needs, whatever type they arrived in.
 
-The same column may be text in one export and already typed in the next, depending on whether
-type inference met a bad value. These helpers look at the schema and convert accordingly.
+The same column may be text in one export and already typed in the next. These helpers look at the
+schema and convert accordingly. The schema also tells in which layouts a text column writes its
+dates and times, if `with_layouts` has noted any.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from tallymill.functions.columns import as_names
 from tallymill.functions.dates import date_of, elapsed, midnight
 from tallymill.functions.parsing import to_date, to_timestamp, to_whole_number
 
@@ -18,6 +21,31 @@ def column_type(df: DataFrame, name: str) -> str | None:
     return next((kind for column, kind in df.dtypes if column.lower() == name.lower()), None)
 
 
+def with_layouts(df: DataFrame, dates: Sequence[str] = (), times: Sequence[str] = ()) -> DataFrame:
+    """Note on all columns the patterns by which to read them as dates or times.
+
+    They replace the standard layout. A value is read by the first that it wholly and validly fits,
+    outer spaces ignored.
+    """
+    if not dates and not times:
+        return df
+    notes = {"date_layouts": as_names(dates), "time_layouts": as_names(times)}
+    noted = [StructField(f.name, f.dataType, f.nullable, f.metadata | notes) for f in df.schema]
+    return df.to(StructType(noted))
+
+
+def column_notes(df: DataFrame, name: str) -> dict:
+    """The metadata of a column, which holds its layouts."""
+    return next((f.metadata for f in df.schema if f.name.lower() == name.lower()), {})
+
+
+def _parsed(name: str, parse: Callable, layouts: list[str] | None, usual: str | None) -> Column:
+    text = F.col(name).cast("string")
+    if not layouts:
+        return parse(text, usual)
+    return F.coalesce(*(parse(F.trim(text), layout) for layout in layouts))
+
+
 def as_date(df: DataFrame, name: str, pattern: str | None = None) -> Column:
     """A column of `df` as dates; unreadable values are null."""
     match column_type(df, name):
@@ -26,7 +54,7 @@ def as_date(df: DataFrame, name: str, pattern: str | None = None) -> Column:
         case "timestamp":
             return date_of(name)
         case _:
-            return to_date(F.col(name).cast("string"), pattern)
+            return _parsed(name, to_date, column_notes(df, name).get("date_layouts"), pattern)
 
 
 def as_timestamp(df: DataFrame, name: str) -> Column:
@@ -39,7 +67,7 @@ def as_timestamp(df: DataFrame, name: str) -> Column:
         case "timestamp_ntz":
             return F.concat(F.col(name).cast("string"), F.lit("Z")).try_cast("timestamp")
         case _:
-            return to_timestamp(F.col(name).cast("string"))
+            return _parsed(name, to_timestamp, column_notes(df, name).get("time_layouts"), None)
 
 
 def as_type(df: DataFrame, name: str, data_type: str) -> Column:

@@ -1,7 +1,8 @@
 """Single-key joins that stay balanced when one key holds much of a table.
 
 As with `DataFrame.join(other, key)`, the key comes once and first, null keys match nothing and
-repeated keys multiply. To match nulls or several columns, join on a struct.
+repeated keys multiply. To match nulls or several columns, join on a struct. A key that is text on
+one side only is compared as text.
 """
 
 from collections.abc import Mapping, Sequence
@@ -29,23 +30,18 @@ def join(
     """
     if how not in ("inner", "left") + (("left_semi", "left_anti") if unique_right else ()):
         raise ValueError(f"cannot balance a {how!r} join")
-    key_types = {column_type(left, key), column_type(right, key)} - {None}
-    if len(key_types) == 2 and "string" in key_types:
-        (key_type,) = key_types - {"string"}
-        return _join_as_type(left, right, key, key_type, how, unique_right)
+    left, right = _with_comparable_keys(left, right, key)
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, key, how)
     return salted_join(left, right, key, how, unique_right)
 
 
-def _join_as_type(
-    left: DataFrame, right: DataFrame, key: str, key_type: str, how: str, unique_right: bool
-) -> DataFrame:
-    """Join text ids to ids that were inferred as numbers. Spark's own cast would fail on `n/a`."""
-    typed = F.col(key).try_cast(key_type).alias("_typed_key")
-    sides = left.select(typed, "*"), right.select(typed, "*").drop(key)
-    joined = join(*sides, "_typed_key", how, unique_right=unique_right)
-    return joined.select(key, *joined.drop(key, "_typed_key").columns)
+def _with_comparable_keys(left: DataFrame, right: DataFrame, key: str) -> list[DataFrame]:
+    """Where only one key is text, make both so. Spark's own cast would take `007` for 7."""
+    key_types = {column_type(left, key), column_type(right, key)} - {None}
+    if len(key_types) == 2 and "string" in key_types:
+        return [side.withColumn(key, F.col(key).cast("string")) for side in (left, right)]
+    return [left, right]
 
 
 def _distinct_keys(df: DataFrame, key: str, where: Condition | None = None) -> DataFrame:

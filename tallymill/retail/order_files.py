@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import calendar
 from tallymill.functions.parsing import to_integer
 from tallymill.operators.aggregates import summarize
-from tallymill.operators.conform import as_date
+from tallymill.operators.conform import as_date, column_notes
 from tallymill.operators.ordering import sort
 from tallymill.operators.sections import summarize_each
 from tallymill.plans.reports import Reports
@@ -63,7 +63,8 @@ def bind_cells(lines: DataFrame) -> DataFrame:
     for index, (name, data_type) in enumerate(ORDER_CELLS.items()):
         text = cell("cells", index)
         columns[name] = text if data_type == "string" else to_integer(text, data_type)
-    return with_cells(body_lines(lines)).withColumns(columns).drop("cells")
+    bound = with_cells(body_lines(lines)).withColumns(columns).drop("cells")
+    return bound.withMetadata("order_date", column_notes(lines, "line_text"))
 
 
 def prepare_orders(df: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
+from tallymill.sources.files import CSV_DIALECT
+
 FORMATS = {
     "parquet": {},
-    # Written so that `read_csv` gives the same values back, except that empty text becomes null.
+    # Times are written in whole seconds. Text with line breaks must be read back as `multiline`.
     "csv": {
-        "header": True,
-        "timeZone": "UTC",
+        **CSV_DIALECT,
         "timestampFormat": "yyyy-MM-dd HH:mm:ss",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,

@@ -1,34 +1,64 @@
 """Tabular inputs: CSV exports and their Parquet copies."""
 
 import os
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallymill.filesystem import first_data_file
+from tallymill.operators.conform import conform, with_layouts
+from tallymill.sources.inference import infer_types
+
+# What every CSV reader and writer agrees on: a quote inside a quoted cell is doubled.
+CSV_DIALECT = {"header": True, "escape": '"', "timeZone": "UTC"}
+# With a null marker that no cell holds, only a bare empty cell is null and `""` is empty text.
+CSV_READING = CSV_DIALECT | {"mode": "PERMISSIVE", "nullValue": "\uffff"}
+
+
+@dataclass(frozen=True)
+class Export:
+    """An input that is not written in the standard way. Every job takes one in place of a path.
+
+    The layouts are Spark datetime patterns, tried in order. `multiline` lets quoted CSV cells hold
+    line breaks, at the price that each file is read by a single task.
+    """
+
+    rows: str | os.PathLike | DataFrame
+    date_layouts: Sequence[str] = ()
+    time_layouts: Sequence[str] = ()
+    multiline: bool = False
+
 
 # A file, folder or glob of CSV or Parquet, or rows that are already in a DataFrame.
-Source = str | os.PathLike | DataFrame
+Source = str | os.PathLike | DataFrame | Export
 Schema = StructType | str
 
 
+def as_export(source: Source) -> Export:
+    """Any input together with the way in which it is written."""
+    return source if isinstance(source, Export) else Export(source)
+
+
 def read_csv(
     spark: SparkSession,
     path: str | os.PathLike,
     schema: Schema | None = None,
     *,
     header: bool = True,
-    **options: str,
+    text: Sequence[str] = (),
+    **options: str | bool,
 ) -> DataFrame:
     """Scan CSV files.
 
     A declared schema binds by position, whatever the header says, and cells that do not fit
-    become null. Without one, a file with a header has its types inferred, which costs an extra
-    pass over it, and a file without a header is read as text columns `_c0`, `_c1` and so on.
+    become null. Without one, a file with a header has the types of all columns but those named in
+    `text` inferred, and a file without a header is read as text columns `_c0`, `_c1` and so on.
     """
-    settings = {"header": header, "mode": "PERMISSIVE", "timeZone": "UTC"}
-    reader = spark.read.options(**(settings | {"inferSchema": header} | options))
-    return (reader if schema is None else reader.schema(schema)).csv(os.fspath(path))
+    reader = spark.read.options(**(CSV_READING | {"header": header} | options))
+    rows = reader.csv(os.fspath(path), schema)
+    return infer_types(rows, text) if header and schema is None else rows
 
 
 def holds_parquet(spark: SparkSession, path: str | os.PathLike) -> bool:
@@ -39,13 +69,29 @@ def holds_parquet(spark: SparkSession, path: str | os.PathLike) -> bool:
     return (first_data_file(spark.sparkContext, location) or "").endswith(".parquet")
 
 
-def read_source(spark: SparkSession, source: Source, schema: Schema | None = None) -> DataFrame:
-    """The rows of a job's input. `schema` declares the columns of CSV; Parquet has its own."""
-    if isinstance(source, DataFrame):
-        return source
-    if holds_parquet(spark, source):
-        return spark.read.parquet(os.fspath(source))
-    return read_csv(spark, source, schema)
+def read_source(
+    spark: SparkSession, source: Source, schema: Schema | None = None, *, text: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of a job's input. `schema` and `text` are for CSV; Parquet has its own types."""
+    export = as_export(source)
+    if isinstance(export.rows, DataFrame):
+        rows = export.rows
+    elif holds_parquet(spark, export.rows):
+        rows = spark.read.parquet(os.fspath(export.rows))
+    else:
+        rows = read_csv(spark, export.rows, schema, text=text, multiLine=export.multiline)
+    return with_layouts(rows, export.date_layouts, export.time_layouts)
+
+
+def read_typed(
+    spark: SparkSession, source: Source, types: Mapping[str, str], labels: Sequence[str]
+) -> DataFrame:
+    """An input whose header names its columns, with those in `types` converted value by value.
+
+    `labels` are the ids and names that stay text. Only the remaining columns are inferred, so what
+    a job makes of one row never depends on another.
+    """
+    return conform(read_source(spark, source, text=[*labels, *types]), types)
 
 
 def feed_path(data_dir: str | os.PathLike, name: str) -> str:

@@ -6,16 +6,18 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill.filesystem import root_depth
 from tallymill.functions.columns import ColumnOrName, as_column
 from tallymill.functions.text import is_blank
+from tallymill.operators.conform import with_layouts
 from tallymill.plans.scratch import materialize
-from tallymill.sources.files import Source, holds_parquet, read_source
+from tallymill.sources.files import Source, as_export, holds_parquet, read_source
 
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 COMPRESSED_SUFFIXES = ("bz2", "deflate", "gz", "lz4", "snappy", "zst")
 # Carriage returns are left in the lines at first, so that every byte of a file is accounted for.
-TEXT_OPTIONS = {"lineSep": "\n"}
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 # One cell and the comma after it. The group is the inside of a properly quoted cell, or else
 # everything up to the next comma. Possessive quantifiers keep very long cells off the stack.
@@ -26,19 +28,52 @@ def read_lines(spark: SparkSession, source: Source) -> DataFrame:
     """`file_name`, `line_no` and `line_text` from text files, or from a stored table of lines.
 
     Large files are read in parallel blocks, so no task has to see a whole file. Lines end in LF or
-    CRLF. Files are told apart by name, so names should be unique within `source`.
+    CRLF. Subfolders are read too, and a file's name is its path below the folder that was given.
     """
-    if isinstance(source, DataFrame) or holds_parquet(spark, source):
-        return read_source(spark, source)
-    text = spark.read.options(**TEXT_OPTIONS).text(os.fspath(source))
-    return number_lines(locate_lines(text), store=lambda rows: materialize(rows, "lines"))
+    export = as_export(source)
+    if isinstance(export.rows, DataFrame) or holds_parquet(spark, export.rows):
+        return read_source(spark, export)
+    location = os.fspath(export.rows)
+    text = spark.read.options(**TEXT_OPTIONS).text(location)
+    lines = number_lines(locate_lines(text, location), lambda rows: materialize(rows, "lines"))
+    if any(file.rpartition(".")[2] in COMPRESSED_SUFFIXES for file in text.inputFiles()):
+        marked = lines.join(_compressed_marks(spark, location), ["file_name", "line_no"], "left")
+        lines = marked.withColumn("line_text", F.concat_ws("", "mark", "line_text")).drop("mark")
+    return with_layouts(lines, export.date_layouts, export.time_layouts)
 
 
-def locate_lines(text: DataFrame) -> DataFrame:
-    """The lines of a text scan or stream, each with the file and block that it comes from."""
-    return text.select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start", "value"
+def _file_name(spark: SparkSession, location: str) -> Column:
+    root = rf"\A[^:]+:(?://[^/]*)?+(?:/[^/]*){{{root_depth(spark.sparkContext, location)}}}/"
+    encoded = F.regexp_replace("_metadata.file_path", root, "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _compressed_marks(spark: SparkSession, location: str) -> DataFrame:
+    """`file_name`, `line_no` and `mark` for each compressed file that opens with a byte-order mark.
+
+    Unlike the text reader, the reader of multi-line CSV passes every decoded byte on.
+    """
+    raw = spark.read.csv(
+        location,
+        "opening string",
+        sep="\uffff",
+        quote="",
+        encoding="ISO-8859-1",
+        multiLine=True,
+        recursiveFileLookup=True,
+        pathGlobFilter=f"*.{{{','.join(COMPRESSED_SUFFIXES)}}}",
     )
+    is_marked = F.col("opening").startswith(BYTE_ORDER_MARK.encode().decode("latin-1"))
+    files = raw.groupBy(_file_name(spark, location)).agg(F.first(is_marked).alias("is_marked"))
+    return files.where("is_marked").select(
+        "file_name", F.lit(1).alias("line_no"), F.lit(BYTE_ORDER_MARK).alias("mark")
+    )
+
+
+def locate_lines(text: DataFrame, location: str) -> DataFrame:
+    """The lines of a text scan or stream of a location, each with its file and block."""
+    file_name = _file_name(text.sparkSession, location)
+    return text.select(file_name, "_metadata.file_size", "_metadata.file_block_start", "value")
 
 
 def number_lines(
@@ -53,29 +88,27 @@ def number_lines(
     line_no = F.col("sequence") + F.col("offset")
     text = F.regexp_replace("value", r"\r\z", "")
     marked = F.when(F.col("has_mark") & (line_no == 1), F.concat(F.lit(BYTE_ORDER_MARK), text))
-    return sequenced.join(store(_blocks(sequenced)), ["file_path", "file_block_start"]).select(
+    return sequenced.join(store(_blocks(sequenced)), ["file_name", "file_block_start"]).select(
         "file_name", line_no.alias("line_no"), marked.otherwise(text).alias("line_text")
     )
 
 
 def _blocks(scanned: DataFrame) -> DataFrame:
     """Per block of a file: what turns its sequence into line numbers, and facts about the file."""
-    blocks = scanned.groupBy("file_path", "file_size", "file_block_start").agg(
+    blocks = scanned.groupBy("file_name", "file_size", "file_block_start").agg(
         F.count("*").alias("lines"),
         F.min("sequence").alias("start"),
         F.sum(F.octet_length("value") + 1).alias("bytes"),
     )
-    file = Window.partitionBy("file_path")
+    file = Window.partitionBy("file_name")
     lines_before = F.sum("lines").over(file.orderBy("file_block_start")) - F.col("lines")
     # Spark's reader swallows a byte-order mark. It shows as three bytes that no line accounts
     # for, or two if the last line has no line end. In a compressed file it cannot be seen.
-    is_compressed = F.substring_index("file_path", ".", -1).isin(*COMPRESSED_SUFFIXES)
+    is_compressed = F.substring_index("file_name", ".", -1).isin(*COMPRESSED_SUFFIXES)
     unaccounted_bytes = F.col("file_size") - F.sum("bytes").over(file)
-    encoded_name = F.substring_index("file_path", "/", -1)
     return blocks.select(
-        "file_path",
+        "file_name",
         "file_block_start",
-        F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         (lines_before - F.col("start") + 1).alias("offset"),
         (unaccounted_bytes.isin(2, 3) & ~is_compressed).alias("has_mark"),
     )

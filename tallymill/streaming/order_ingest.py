@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.operators.conform import with_layouts
 from tallymill.plans.reports import Reports
 from tallymill.retail.order_files import order_table, parse_order_lines
 from tallymill.sources.lines import LINE_SCHEMA, number_lines
@@ -18,7 +19,8 @@ def run(spark: SparkSession, files: Landing, *, table: str) -> Reports:
     are_raw = files.file_format == "csv"
 
     def append(batch: DataFrame, batch_id: str) -> None:
-        stored.add(parse_order_lines(number_lines(batch) if are_raw else batch), batch_id)
+        lines = with_layouts(number_lines(batch) if are_raw else batch, files.date_layouts)
+        stored.add(parse_order_lines(lines), batch_id)
 
     stream = files.read_text(spark) if are_raw else files.read(spark, LINE_SCHEMA)
     files.for_each_batch(stream, table, append)

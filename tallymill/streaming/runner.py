@@ -1,12 +1,14 @@
 """Reading a landing folder as a stream, and running the stream into a stored table."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tallymill.operators.conform import with_layouts
 from tallymill.session import overridden
+from tallymill.sources.files import CSV_READING
 from tallymill.sources.lines import TEXT_OPTIONS, locate_lines
 
 
@@ -15,21 +17,28 @@ class Landing:
     """A folder in which the files of a feed arrive, and the pace at which to take them in.
 
     Without an `interval`, such as `1 minute`, a job handles the files that are there and ends,
-    which suits a scheduler. With one, it keeps watching the folder until it is stopped.
+    which suits a scheduler. With one, it keeps watching the folder until it is stopped. The layouts
+    and `multiline` mean what they do for an `Export`.
     """
 
     folder: str
     file_format: str = "parquet"
     files_per_batch: int | None = None
     interval: str | None = None
+    date_layouts: Sequence[str] = ()
+    time_layouts: Sequence[str] = ()
+    multiline: bool = False
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows of the arriving files: Parquet, or CSV with a header, bound by position."""
-        return self._reader(spark).load(self.folder, self.file_format, schema, header=True)
+        reader = self._reader(spark).options(**CSV_READING, multiLine=self.multiline)
+        rows = reader.load(self.folder, self.file_format, schema)
+        return with_layouts(rows, self.date_layouts, self.time_layouts)
 
     def read_text(self, spark: SparkSession) -> DataFrame:
         """The arriving files as lines that `number_lines` can number batch by batch."""
-        return locate_lines(self._reader(spark).load(self.folder, "text", **TEXT_OPTIONS))
+        text = self._reader(spark).load(self.folder, "text", **TEXT_OPTIONS)
+        return locate_lines(text, self.folder)
 
     def for_each_batch(
         self,

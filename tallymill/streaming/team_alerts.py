@@ -7,13 +7,15 @@ from tallymill.healthcare.monitoring import (
     READING_SCHEMA,
     classify_readings,
     count_level,
+    load_patients,
     load_readings,
     only_alerts,
 )
 from tallymill.operators.aggregates import add_up, summarize
 from tallymill.plans.reports import Reports
+from tallymill.plans.scratch import materialize
 from tallymill.sinks.tables import BatchTable
-from tallymill.sources.files import Source, read_source
+from tallymill.sources.files import Source
 from tallymill.streaming.runner import Landing
 
 TABLE_SCHEMA = "care_team string, hour_start timestamp, critical_count bigint, warning_count bigint"
@@ -29,11 +31,16 @@ def alert_table(spark: SparkSession, path: str) -> BatchTable:
     return BatchTable(spark, path, TABLE_SCHEMA, _team_totals)
 
 
-def hourly_alerts(readings: DataFrame, patients: DataFrame) -> DataFrame:
+def count_assignments(patients: DataFrame) -> DataFrame:
+    """How often each patient is assigned to each care team."""
+    return summarize(patients, ["patient_id", "care_team"], assignments=F.count("*"))
+
+
+def hourly_alerts(readings: DataFrame, teams: DataFrame) -> DataFrame:
     """Alerts per care team and hour; an alert counts once for each assignment of its patient.
 
-    Both sides are counted before they meet, so neither a busy monitor nor a repeated assignment
-    reaches the join as many rows.
+    `teams` comes from `count_assignments`. Both sides are thus counted before they meet, so neither
+    a busy monitor nor a repeated assignment reaches the join as many rows.
     """
     alerts = only_alerts(classify_readings(readings))
     per_patient = summarize(
@@ -41,18 +48,17 @@ def hourly_alerts(readings: DataFrame, patients: DataFrame) -> DataFrame:
         ["patient_id", "hour_start"],
         **{name: count_level(level) for name, level in COUNTED_LEVELS.items()},
     )
-    teams = summarize(patients, ["patient_id", "care_team"], assignments=F.count("*"))
     multiplied = {name: F.col(name) * F.col("assignments") for name in COUNTED_LEVELS}
     return _team_totals(per_patient.join(teams, "patient_id").withColumns(multiplied))
 
 
 def run(spark: SparkSession, readings: Landing, patients: Source, *, table: str) -> Reports:
     """Keep each care team's hourly alert counts current."""
-    enrolled = read_source(spark, patients)
+    teams = materialize(count_assignments(load_patients(spark, patients)), "care-teams")
     stored = alert_table(spark, table)
 
     def count(batch: DataFrame, batch_id: str) -> None:
-        stored.add(hourly_alerts(batch, enrolled), batch_id)
+        stored.add(hourly_alerts(batch, teams), batch_id)
 
     typed = load_readings(spark, readings.read(spark, READING_SCHEMA))
     readings.for_each_batch(typed, table, count)

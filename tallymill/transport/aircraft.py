@@ -65,7 +65,7 @@ def maintenance_ranking(aircraft: DataFrame, maintenance: DataFrame) -> DataFram
 
 def run(spark: SparkSession, aircraft: Source, maintenance: Source) -> Reports:
     """Rank aircraft by maintenance cost within their model, and list those without any record."""
-    fleet = read_source(spark, aircraft)
+    fleet = read_source(spark, aircraft, text=_AIRCRAFT)
     records = load_maintenance_data(spark, maintenance)
     return Reports(
         ranking=lambda: maintenance_ranking(fleet, records),

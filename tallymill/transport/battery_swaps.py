@@ -6,17 +6,18 @@ from tallymill.functions.dates import month_start
 from tallymill.functions.numbers import exact_sum
 from tallymill.operators.aggregates import summarize
 from tallymill.operators.answers import NO_WINNER, only_row
-from tallymill.operators.conform import as_date, conform
+from tallymill.operators.conform import as_date
 from tallymill.operators.ordering import best_group, flag_winner, or_default
 from tallymill.plans.reports import Reports
-from tallymill.sources.files import Source, read_source
+from tallymill.sources.files import Source, read_typed
 
 SWAP_TYPES = {"swap_date": "date", "energy_kwh": "double"}
+SWAP_LABELS = ("battery_type",)
 
 
 def load_battery_swap_data(spark: SparkSession, path: Source) -> DataFrame:
     """Swaps with a typed date and energy."""
-    return conform(read_source(spark, path), SWAP_TYPES)
+    return read_typed(spark, path, SWAP_TYPES, SWAP_LABELS)
 
 
 def add_swap_month(df: DataFrame) -> DataFrame:

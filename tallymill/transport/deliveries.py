@@ -11,7 +11,7 @@ from tallymill.operators.conform import conform
 from tallymill.operators.filters import where_computed
 from tallymill.operators.ordering import best_group, or_default
 from tallymill.plans.reports import Reports
-from tallymill.sources.files import Source, read_source
+from tallymill.sources.files import Source, read_typed
 
 # The columns of the trip export, for readers that do not infer them.
 TRIP_SCHEMA = """
@@ -20,11 +20,12 @@ TRIP_SCHEMA = """
 """
 TRIP_TIMES = {"dispatch_ts": "timestamp", "promised_ts": "timestamp", "actual_ts": "timestamp"}
 TRIP_TYPES = TRIP_TIMES | {"distance_km": "double", "fare_amount": "double"}
+TRIP_LABELS = ("trip_id", "partner", "delay_reason", "status")
 
 
 def load_delivery_trips(spark: SparkSession, path: Source) -> DataFrame:
     """Trips with typed times. Distance and fare are doubles even if a file has whole numbers."""
-    return conform(read_source(spark, path), TRIP_TYPES)
+    return read_typed(spark, path, TRIP_TYPES, TRIP_LABELS)
 
 
 def is_completed() -> Column:

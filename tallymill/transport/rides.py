@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import exact_sum
 from tallymill.operators.aggregates import summarize
-from tallymill.operators.conform import as_type, conform
+from tallymill.operators.conform import as_type, column_type, conform
 from tallymill.operators.joins import flag_members
 from tallymill.operators.ordering import top_groups, top_rows
 from tallymill.operators.sections import stack
 from tallymill.plans.reports import Reports
 from tallymill.sources.files import Source, read_source
 
+RIDE_LABELS = ("RideId", "CustomerID", "DriverID", "source", "destination")
+RIDE_MEASURES = ("distance", "earnings")
+
 # The discount rates of loyal customers and of everyone else.
 LOYAL_DISCOUNT = 0.10
 STANDARD_DISCOUNT = 0.07
@@ -19,8 +22,9 @@ BOARD_SIZE = 3
 
 
 def load_rides_csv(spark: SparkSession, path: Source) -> DataFrame:
-    """Rides with the types that their values suggest."""
-    return read_source(spark, path)
+    """Rides with ids and places as text, and with whichever measures they have as doubles."""
+    taken = read_source(spark, path, text=RIDE_LABELS + RIDE_MEASURES)
+    return conform(taken, {name: "double" for name in RIDE_MEASURES if column_type(taken, name)})
 
 
 def find_loyal_customers(df: DataFrame, n: int) -> DataFrame:

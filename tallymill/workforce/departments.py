@@ -8,6 +8,8 @@ from tallymill.operators.joins import join, with_match, without_match
 from tallymill.plans.reports import Reports
 from tallymill.sources.files import Source, read_source
 
+LABELS = ("employee_id", "department_id", "department_name")
+
 
 def employee_departments(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Employees with the columns of their department."""
@@ -38,7 +40,7 @@ def department_check(employees: DataFrame, departments: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, employees: Source, departments: Source) -> Reports:
     """Check every employee's department against the department list."""
-    staff, units = read_source(spark, employees), read_source(spark, departments)
+    staff, units = (read_source(spark, source, text=LABELS) for source in (employees, departments))
     return Reports(
         check=lambda: department_check(staff, units),
         joined=lambda: employee_departments(staff, units),

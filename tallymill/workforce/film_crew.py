@@ -69,7 +69,7 @@ def pay_ranking(crew: DataFrame, payments: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, crew: Source, payments: Source) -> Reports:
     """Clean the payments, rank the crew by pay within each department and list the unpaid."""
-    members = read_source(spark, crew)
+    members = read_source(spark, crew, text=_MEMBER)
     cleaned = load_and_clean_payments(spark, payments)
     return Reports(
         ranking=lambda: pay_ranking(members, cleaned),

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.conform import conform
 from tallymill.operators.ranking import number_rows
 from tallymill.plans.reports import Reports
-from tallymill.sources.files import Source, read_source
+from tallymill.sources.files import Source, read_typed
 from tallymill.sources.views import sql
 
 HIGH_EARNERS = "SELECT first_name, last_name, salary FROM employees WHERE salary > :floor"
@@ -57,7 +56,7 @@ def run(
     query: str | None = None,
 ) -> Reports:
     """Total each department's high salaries, list the high earners and answer a query if given."""
-    staff = conform(read_source(spark, employees), {"salary": "double"})
+    staff = read_typed(spark, employees, {"salary": "double"}, ["first_name", "last_name"])
     builders = {
         "department_payroll": lambda: department_payroll(staff, payroll_floor, condition),
         "high_earners": lambda: earning_over(staff, earner_floor),

@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Names, as_names, default
 from tallymill.operators.aggregates import summarize
-from tallymill.operators.conform import conform
 from tallymill.operators.filters import Condition, where_all
 from tallymill.operators.ordering import sort
 from tallymill.operators.ranking import number_rows
 from tallymill.plans.reports import Reports
-from tallymill.sources.files import Source, read_source
+from tallymill.sources.files import Source, read_typed
 
 PLAYER_TYPES = {"age": "int", "runs": "bigint", "wickets": "bigint"}
+PLAYER_LABELS = ("player_name", "country", "role")
 LISTING_ORDER = ("country", "age desc", "player_name")
 
 
 def load_players(spark: SparkSession, path: Source) -> DataFrame:
     """Players with age, runs and wickets as whole numbers."""
-    return conform(read_source(spark, path), PLAYER_TYPES)
+    return read_typed(spark, path, PLAYER_TYPES, PLAYER_LABELS)
 
 
 def _is_chosen(countries: Sequence[str] | None) -> Column:

@@ -10,6 +10,7 @@ from tallymill.plans.reports import Reports
 from tallymill.sources.files import Source, read_source
 
 ID_TYPE = {"employee_id": "bigint"}
+LABELS = ("first_name", "last_name", "full_name", "department", "rating")
 
 
 def employee_reviews(employees: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -34,7 +35,8 @@ def run(
     spark: SparkSession, employees: Source, reviews: Source, *, rating: str = "Poor"
 ) -> Reports:
     """Join employees to their reviews and list those who were given a rating."""
-    staff, verdicts = read_source(spark, employees), read_source(spark, reviews)
+    text = [*ID_TYPE, *LABELS]
+    staff, verdicts = (read_source(spark, source, text=text) for source in (employees, reviews))
     return Reports(
         rated=lambda: rated(employee_reviews(staff, _with_rating(verdicts, rating)), rating),
         reviews=lambda: employee_reviews(staff, verdicts),

@@ -81,11 +81,13 @@ def test_other_join_types_are_refused_at_any_size(frame):
 
 
 @pytest.mark.usefixtures("either_ansi_mode")
-def test_text_ids_meet_ids_that_were_inferred_as_numbers(frame):
-    feed = frame("n int, id string", (1, "007"), (2, "n/a"))
+def test_text_ids_meet_numeric_ids_as_text(frame):
+    feed = frame("n int, id string", (1, "007"), (2, "n/a"), (3, "7"))
     master = frame("id int, name string", (7, "Ada"), (8, "Bo"))
-    assert_rows(join(feed, master, "id", "left"), [("007", 1, "Ada"), ("n/a", 2, None)])
-    assert_rows(without_match(master, feed, "id"), [(8, "Bo")])
+    expected = [("007", 1, None), ("n/a", 2, None), ("7", 3, "Ada")]
+    assert_rows(join(feed, master, "id", "left"), expected)
+    assert_rows(without_match(master, feed, "id"), [("8", "Bo")])
+    assert_rows(flag_members(master, feed, "id", "fed"), [("7", "Ada", True), ("8", "Bo", None)])
 
 
 def test_matches_can_be_limited_to_qualifying_rows(frame):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import exact_sum
 from tallymill.operators import aggregates, answers, ordering
-from tallymill.operators.conform import conform, ensure
+from tallymill.operators.conform import conform, ensure, with_layouts
 from tallymill.operators.filters import dated_within, tag_extracts, where_all
 from tallymill.operators.sections import Section, sectioned_report, summarize_each
 from tests.support import assert_rows, day, physical_plan, rows, utc, values
@@ -49,6 +49,23 @@ def test_conforming_twice_changes_nothing(frame):
     assert rows(conform(raw, types)) == rows(conform(conform(raw, types), types)) == expected
 
 
+@pytest.mark.usefixtures("either_ansi_mode")
+def test_a_value_is_read_by_the_first_layout_that_it_fits(frame):
+    dates = ["dd/MM/yyyy", "MM/dd/yyyy", "d MMM yyyy"]
+    times = ["yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "dd/MM/yyyy HH:mm", "yyyy-MM-dd HH:mmXXX"]
+    cases = [
+        ("03/04/2025", " 2025-03-01T12:00:01.25 ", day("2025-04-03"), utc("2025-03-01 12:00:01.250")),
+        (" 03/14/2025 ", "2025-03-01T12:00:01", day("2025-03-14"), utc("2025-03-01 12:00:01")),
+        ("5 Mar 2025", "01/03/2025 12:30", day("2025-03-05"), utc("2025-03-01 12:30")),
+        ("2025-03-01", "2025-03-01 12:00+02:00", None, utc("2025-03-01 10:00")),
+        ("31/02/2025", "2025-03-01T12:00:01.1234567", None, None),
+        ("3/4/2025", "01/03/2025 24:00", None, None),
+        (None, "2025-03-01T12:00:01.", None, None),
+    ]
+    raw = with_layouts(frame("d string, t string", *(case[:2] for case in cases)), dates, times)
+    assert rows(conform(raw, {"d": "date", "t": "timestamp"})) == [case[2:] for case in cases]
+
+
 def test_ensure_derives_only_what_is_missing(frame):
     table = ensure(ensure(frame("Given int", 1), "given", F.lit(2)), "derived", F.lit(3))
     assert rows(table) == [(1, 3)]

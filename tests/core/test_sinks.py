@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.aggregates import add_up
 from tallymill.sinks.reports import write_reports
 from tallymill.sinks.tables import BatchTable
-from tallymill.sources.files import read_source
+from tallymill.sources.files import Export, read_source
 from tests.support import assert_rows, day, rows, utc
 
 SCHEMA = "key string, n bigint"
@@ -106,6 +106,13 @@ def test_reports_read_back_unchanged(spark, frame, tmp_path, file_format):
     assert rows(read_source(spark, path)) == [row]
 
 
+def test_any_text_survives_csv(spark, frame, tmp_path):
+    texts = ["", None, '""', 'a "b", c', "two\nlines", "ends in \\", '\\", ', " ", "#"]
+    report = frame("n int, note string", *enumerate(texts))
+    (path,) = write_reports({"notes": report}, str(tmp_path), file_format="csv")
+    assert_rows(read_source(spark, Export(path, multiline=True)), enumerate(texts))
+
+
 def test_reports_are_never_overwritten_and_must_exist(frame, tmp_path):
     reports = {"counts": frame(SCHEMA, ("x", 1))}
     write_reports(reports, str(tmp_path))

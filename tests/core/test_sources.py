@@ -32,6 +32,26 @@ def test_types_are_inferred_with_times_in_utc(spark, csv_file):
     assert rows(table) == [(1, day("2025-03-01"), utc("2025-03-01 01:00"), "a, b")]
 
 
+def test_inference_changes_no_value(spark, csv_file):
+    path = csv_file(
+        """
+        zip,long.id,at,wide,mixed,flag,none,code
+        007,123456789012345678901,2025-03-01T12:00,4000000000,1,true,,1
+        7,1,2025-03-01T13:00,1,2.5e3,false,,2
+        """
+    )
+    assert rows(read_csv(spark, path, text=["CODE"])) == [
+        ("007", "123456789012345678901", "2025-03-01T12:00", 4_000_000_000, 1.0, True, None, "1"),
+        ("7", "1", "2025-03-01T13:00", 1, 2500.0, False, None, "2"),
+    ]
+
+
+def test_quoted_cells_keep_their_quotes_and_their_emptiness(spark, csv_file):
+    path = csv_file('h\n"Joe ""Big"", Ltd",,40\n"",c:\\,""\n')
+    expected = [('Joe "Big", Ltd', None, 40), ("", "c:\\", None)]
+    assert rows(read_csv(spark, path, "name string, city string, score int")) == expected
+
+
 def test_without_a_header_every_cell_is_text(spark, csv_file):
     table = read_csv(spark, csv_file("id,n\n1,2\n"), header=False)
     assert table.dtypes == [("_c0", "string"), ("_c1", "string")]
@@ -62,16 +82,26 @@ def test_lines_keep_their_file_number_and_text(spark, tmp_path):
         "a+b 100%.csv": [BYTE_ORDER_MARK + "head", "row"],
         "unterminated.csv": [BYTE_ORDER_MARK + "head"],
         "windows.csv": ["one", "two", "three"],
-        "packed.csv.gz": ["head", "row"],
+        "packed.csv.gz": ["head", BYTE_ORDER_MARK + "row"],
+        "north/marked.csv.gz": [BYTE_ORDER_MARK + '"head', "row"],
+        "north/plain.csv": ["other head"],
     }
     for name, lines in files.items():
         ending = {"unterminated.csv": "", "windows.csv": "\r\n"}.get(name, "\n")
         content = "".join(line + ending for line in lines).encode()
+        (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
     expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     assert_rows(read_lines(spark, tmp_path), expected)
 
 
+def test_files_are_named_by_their_path_below_the_fixed_part_of_a_glob(spark, csv_file, tmp_path):
+    north, _ = (csv_file(store, f"stores/{store}/orders.csv") for store in ("north", "south"))
+    expected = [(f"{store}/orders.csv", 1, store) for store in ("north", "south")]
+    assert_rows(read_lines(spark, f"{tmp_path}/stores/*/orders.csv"), expected)
+    assert_rows(read_lines(spark, north), [("orders.csv", 1, "north")])
+
+
 def test_a_file_that_is_read_in_many_blocks_is_numbered_through(spark, tmp_path):
     lines = [BYTE_ORDER_MARK + "head"] + [f"{n}," + "x" * (n % 50) for n in range(2_000)]
     (tmp_path / "long.csv").write_text("\n".join(lines), encoding="utf-8")

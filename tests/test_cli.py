@@ -6,7 +6,7 @@ from tallymill import cli
 from tallymill.jobs import JOBS
 from tallymill.sources.files import read_source
 from tallymill.streaming.latest_vitals import vitals_table
-from tests.support import rows, values
+from tests.support import rows, utc, values
 
 
 @pytest.fixture(autouse=True)
@@ -51,6 +51,31 @@ def test_a_job_that_keeps_a_table_needs_no_output(spark, csv_file, tmp_path):
     assert values(vitals_table(spark, table).read(), "alert_level") == ["Critical"]
 
 
+def test_a_feed_with_other_layouts_loads_only_if_they_are_given(spark, csv_file, tmp_path):
+    trips = csv_file(
+        """
+        trip_id,partner,dispatch_ts,promised_ts,actual_ts,distance_km,fare_amount,status
+        t1,Swift,,2025-03-01T10:00:00.5,01/03/2025 12:00,1,1,Completed
+        """
+    )
+    layouts = ["--time-layouts", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "dd/MM/yyyy HH:mm"]
+    for name, options, delay in (("strict", [], None), ("given", layouts, 2.0)):
+        output = ["--output", str(tmp_path / name), "--reports", "trips"]
+        cli.main(["deliveries", "--trips", trips, *options, *output])
+        assert values(read_source(spark, tmp_path / name / "trips"), "delay_hours") == [delay]
+
+
+def test_a_stream_takes_layouts_and_quoted_cells_too(spark, csv_file, tmp_path):
+    csv_file('header\no1,"p ""1"", a",2025-03-01T10:00,190,70,ONLINE\n', "inbox/readings.csv")
+    inbox, table = str(tmp_path / "inbox"), str(tmp_path / "vitals")
+    cli.main(
+        ["stream-vitals", "--readings", inbox, "--landing-format", "csv", "--table", table]
+        + ["--time-layouts", "yyyy-MM-dd'T'HH:mm"]
+    )
+    stored = rows(vitals_table(spark, table).read(), "patient_id", "reading_ts")
+    assert stored == [('p "1", a', utc("2025-03-01 10:00"))]
+
+
 def test_other_jobs_need_an_output(capsys):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["kyc", "--customers", "unused"])

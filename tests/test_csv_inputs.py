@@ -36,6 +36,61 @@ def test_tables(spark, small_feeds, tmp_path, job, report, feeds):
     assert_rows(JOBS[job](spark, *exports)[report], rows(JOBS[job](spark, *stored)[report]))
 
 
+# Made-up cells that generous type inference would change.
+LOOK_ALIKES = {
+    "label": ["007", "7", "7.0"],
+    "date": ["2025-3-1", "2025-03-01", "2025-03-02"],
+    "time": ["2025-03-01T12:00", "2025-03-01 10:00:00", "2025-03-01 11:00:00"],
+    "number": ["1e2", "98", "99"],
+}
+INFERRED_INPUTS = {
+    "kyc": ("customer_id email kyc_status city", "onboarding_date", "", "risk_score"),
+    "deliveries": (
+        "trip_id partner delay_reason status",
+        "",
+        "dispatch_ts promised_ts actual_ts",
+        "distance_km fare_amount",
+    ),
+    "rides": ("RideId CustomerID DriverID source destination", "", "", "distance earnings"),
+    "vaccines": (
+        "batch_id product_name release_status",
+        "manufacture_date expiry_date",
+        "",
+        "potency_pct",
+    ),
+    "music": ("artist_name genre status", "release_date", "", "stream_count"),
+    "circulation": ("category", "borrow_date return_date", "", ""),
+    "battery-swaps": ("battery_type", "swap_date", "", "energy_kwh"),
+    "irrigation": ("crop_type", "irrigation_date", "", "liters_used"),
+    "inspections": (
+        "inspection_id field_id inspector_name crop_type",
+        "inspection_date",
+        "",
+        "moisture_level",
+    ),
+    "players": ("player_name country role", "", "", "age runs wickets"),
+}
+
+
+@pytest.mark.parametrize("junk", [[], ["n/a"]], ids=["alone", "beside junk"])
+@pytest.mark.parametrize("job", INFERRED_INPUTS)
+def test_ids_and_times_mean_the_same_in_csv(spark, frame, csv_file, job, junk):
+    kinds = zip(INFERRED_INPUTS[job], LOOK_ALIKES.values(), strict=True)
+    columns = {name: cells + junk for names, cells in kinds for name in names.split()}
+    records = list(zip(*columns.values(), strict=True))
+    from_csv = JOBS[job](spark, csv_file("\n".join(map(",".join, [columns, *records]))))
+    from_table = JOBS[job](spark, frame(", ".join(f"{name} string" for name in columns), *records))
+    for report in list(from_table)[:2]:
+        assert_rows(from_csv[report], rows(from_table[report]))
+
+
+def test_merchants_with_look_alike_ids_stay_apart(spark, csv_file):
+    paid = csv_file("header\ns1,007,,10,1,SUCCESS\ns2,7,,100,1,SUCCESS\n", "paid.csv")
+    merchants = csv_file("merchant_id,merchant_name,city,risk_score\n007,a,b,1\n7,a,b,1\n")
+    ranking = JOBS["settlements"](spark, paid, merchants)["ranking"]
+    assert_rows(ranking.select("merchant_id", "total_net_amount"), [("007", 9.0), ("7", 99.0)])
+
+
 @pytest.mark.parametrize(
     ("job", "report"), [("order-files", "orders"), ("file-profiles", "inventory")]
 )
