@@ -5,27 +5,21 @@ there. Here rows are cut into ordered slices of similar size instead, even throu
 or a run of ties. The part of a group within one slice is a *piece*. Each piece is ranked by
 itself, and a short summary of the pieces tells what to add for the ones that come before.
 
-Slice boundaries come from a sample, so the sliced rows are stored before they are read twice.
-These operators therefore run when they are called.
+The rows are read more than once, so they are stored, and these operators run when they are called.
+Each moves the rows through one shuffle.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import Names, as_names, default, record
+from tallymill.functions.columns import Names, as_names, default
+from tallymill.operators.filters import where_computed
 from tallymill.operators.joins import join
-from tallymill.operators.ordering import sort_columns, sort_keys
+from tallymill.operators.ordering import SortKey, sort_columns, sort_keys
+from tallymill.operators.slices import ADDED_COLUMNS, key_record, with_slices
 from tallymill.plans.scratch import materialize
 from tallymill.plans.sizing import shuffle_partitions
 
-_SLICE = "_slice"
-_LOCAL = "_local"
-
-# Adds `_offset`, to be added to a piece's local ranks, and `_head`, the rank of its first value.
-_Carry = Callable[[DataFrame, WindowSpec], DataFrame]
-
 
 def rank(
     df: DataFrame, by: Names, within: Names = (), *, dense: bool = False, name: str = "rank"
@@ -34,9 +28,9 @@ def rank(
 
     Ranks restart for each distinct value of `within`, null included.
     """
-    if dense:
-        return _rank_in_pieces(df, by, as_names(within), F.dense_rank(), _carry_values, name)
-    return _rank_in_pieces(df, by, as_names(within), F.rank(), _carry_rows_and_ties, name)
+    numbering = F.dense_rank() if dense else F.rank()
+    used_up = F.count_distinct(key_record(sort_keys(by))) if dense else F.count("*")
+    return _rank_in_pieces(df, by, as_names(within), numbering, used_up, ["_slice"], name)
 
 
 def rank_by_cents(df: DataFrame, total: str, within: Names = (), *, name: str) -> DataFrame:
@@ -49,17 +43,21 @@ def number_rows(
 ) -> DataFrame:
     """Add positions 1, 2, 3 by the sort keys `by`; equal rows take consecutive positions."""
     if groups := as_names(within):
-        return _rank_in_pieces(df, by, groups, F.row_number(), _carry_rows, name)
-
-    # Without groups or ties no window is needed: generated ids are consecutive within a slice.
-    ordered = _ordered_slices(df, by, []).sortWithinPartitions(*sort_columns(by))
-    stored = materialize(ordered.withColumn(_LOCAL, F.monotonically_increasing_id()), "numbered")
+        cuts = ["_slice", "_task"]
+        return _rank_in_pieces(df, by, groups, F.row_number(), F.count("*"), cuts, name)
+
+    # Without groups or ties no window is needed: generated ids are consecutive within a partition.
+    # The input partition is the last key of the ranges, so that equal rows can be parted.
+    order = sort_columns(by)
+    ordered = _with_origin(df).repartitionByRange(*order, "_origin").sortWithinPartitions(*order)
+    places = {"_slice": F.spark_partition_id(), "_local": F.monotonically_increasing_id()}
+    stored = materialize(ordered.drop("_origin").withColumns(places), "numbered")
     # One row per slice, which bounds both the unpartitioned window and the broadcast.
-    slices = stored.groupBy(_SLICE).agg(F.count("*").alias("_rows"), F.min(_LOCAL).alias("_start"))
-    offset = _sum_before(F.col("_rows"), Window.orderBy(_SLICE)) - F.col("_start") + 1
-    offsets = F.broadcast(slices.select(_SLICE, offset.alias("_offset")))
-    numbered = stored.join(offsets, _SLICE).withColumn(name, F.col(_LOCAL) + F.col("_offset"))
-    return numbered.drop(_SLICE, _LOCAL, "_offset")
+    slices = stored.groupBy("_slice").agg(F.count("*").alias("_rows"), F.min("_local").alias("_start"))
+    offset = _sum_before("_rows", [], ["_slice"]) - F.col("_start") + 1
+    offsets = F.broadcast(slices.select("_slice", offset.alias("_offset")))
+    numbered = stored.join(offsets, "_slice").withColumn(name, F.col("_local") + F.col("_offset"))
+    return numbered.drop(*places, "_offset")
 
 
 def top_ranks(df: DataFrame, by: Names, within: Names, n: int, name: str = "rank") -> DataFrame:
@@ -78,87 +76,44 @@ def top_ranks(df: DataFrame, by: Names, within: Names, n: int, name: str = "rank
     return join(stored.select(key, "*"), places, "_standing", unique_right=True).drop("_standing")
 
 
-def _ordered_slices(df: DataFrame, by: Names, groups: list[str]) -> DataFrame:
-    """Range-partition the rows. The input partition is the last key, so that ties can be cut."""
-    return (
-        df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*groups, *sort_columns(by), "_origin")
-        .drop("_origin")
-        .withColumn(_SLICE, F.spark_partition_id())
-    )
+def _with_origin(df: DataFrame) -> DataFrame:
+    return df.withColumn("_origin", F.spark_partition_id())
+
+
+def _sum_before(amount: str, groups: list[str], order: list[str]) -> Column:
+    earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return default(F.sum(amount).over(earlier), 0)
 
 
 def _rank_in_pieces(
-    df: DataFrame, by: Names, groups: list[str], numbering: Column, carry: _Carry, name: str
+    df: DataFrame,
+    by: Names,
+    groups: list[str],
+    numbering: Column,
+    used_up: Column,
+    cuts: list[str],
+    name: str,
 ) -> DataFrame:
-    piece = Window.partitionBy(_SLICE, *groups).orderBy(*sort_columns(by))
-    value = F.struct(*(key.name for key in sort_keys(by)))
-    summary = record(
-        _rows=F.row_number().over(piece),
-        _first=F.first(value).over(piece.rowsBetween(Window.unboundedPreceding, 0)),
-        _last=value,
-    )
-    ends_piece = F.lead(_SLICE).over(piece).isNull()
-    sliced = _ordered_slices(df, by, groups)
-    stored = materialize(
-        sliced.repartitionById(shuffle_partitions(df.sparkSession), _SLICE).select(
-            "*",
-            numbering.over(piece).cast("bigint").alias(_LOCAL),
-            F.when(ends_piece, summary).alias("_summary"),
-        ),
-        "ranked",
-    )
-
-    pieces = stored.where(F.col("_summary").isNotNull()).select(
-        _SLICE, *groups, _LOCAL, "_summary.*"
-    )
-    piece_key = F.struct(_SLICE, *groups).alias("_piece")
-    # Only the first group of a slice can continue an earlier one: at most one row per slice.
-    continuations = (
-        carry(pieces, Window.partitionBy(*groups).orderBy(_SLICE))
-        .where(F.col("_offset") > 0)
-        .select(piece_key, "_offset", "_head")
-    )
-    local = F.col(_LOCAL)
-    continued = F.when(local == 1, F.col("_head")).otherwise(local + F.col("_offset"))
+    """Number the pieces into which `cuts` part the groups, and add what earlier ones `used_up`."""
+    tasks = shuffle_partitions(df.sparkSession)
+    keys = [SortKey(group, False) for group in groups] + sort_keys(by)
+    sliced = with_slices(materialize(_with_origin(df), "unranked"), keys, tasks, F.col("_origin"))
+    piece_key = F.struct(*cuts, *groups).alias("_piece")
+
+    # Only the group of a bound can have several pieces, so there are a few offsets per task at most.
+    def shares_group(bound: str) -> Column:
+        return F.struct(*groups) == F.struct(*(F.col(bound)[g].alias(g) for g in groups))
+
+    at_a_bound = shares_group("_lower") | shares_group("_upper")
+    cut_through = where_computed(sliced, at_a_bound) if groups else sliced
+    pieces = cut_through.groupBy(*cuts, *groups).agg(used_up.alias("_used"))
+    offsets = pieces.select(piece_key, _sum_before("_used", groups, cuts).alias("_offset"))
+
+    piece = Window.partitionBy("_task", "_slice", *groups).orderBy(*sort_columns(by))
     return (
-        stored.select(piece_key, "*")
-        .join(F.broadcast(continuations), "_piece", "left")
-        .withColumn(name, F.coalesce(continued, local))
-        .drop("_piece", _SLICE, _LOCAL, "_summary", "_offset", "_head")
+        sliced.repartitionById(tasks, "_task")
+        .select(piece_key, "*", numbering.over(piece).alias("_local"))
+        .join(F.broadcast(offsets), "_piece", "left")
+        .withColumn(name, F.col("_local") + default("_offset", 0))
+        .drop("_piece", "_origin", *ADDED_COLUMNS, "_local", "_offset")
     )
-
-
-def _before(sequence: WindowSpec) -> WindowSpec:
-    return sequence.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _sum_before(amount: Column, sequence: WindowSpec) -> Column:
-    return default(F.sum(amount).over(_before(sequence)), 0)
-
-
-def _mark_cut_ties(pieces: DataFrame, sequence: WindowSpec) -> DataFrame:
-    """Add `_tied`: whether a piece begins with the value on which the piece before it ends."""
-    return pieces.withColumn("_tied", F.col("_first").eqNullSafe(F.lag("_last").over(sequence)))
-
-
-def _carry_rows(pieces: DataFrame, sequence: WindowSpec) -> DataFrame:
-    """Positions continue after all earlier rows."""
-    offset = _sum_before(F.col("_rows"), sequence)
-    return pieces.withColumns({"_offset": offset, "_head": offset + 1})
-
-
-def _carry_values(pieces: DataFrame, sequence: WindowSpec) -> DataFrame:
-    """Dense ranks continue after all earlier values, counting a value that was cut only once."""
-    cut = F.col("_tied").cast("int")
-    offset = _sum_before(F.col(_LOCAL) - cut, sequence) - cut
-    return _mark_cut_ties(pieces, sequence).withColumns({"_offset": offset, "_head": offset + 1})
-
-
-def _carry_rows_and_ties(pieces: DataFrame, sequence: WindowSpec) -> DataFrame:
-    """Ranks continue after all earlier rows, but a tie that was cut keeps its opening rank."""
-    opens_last_value = (F.col(_LOCAL) > 1) | ~F.col("_tied")
-    opening_rank = F.when(opens_last_value, F.col("_offset") + F.col(_LOCAL))
-    head = F.when(F.col("_tied"), F.max(opening_rank).over(_before(sequence)))
-    carried = _carry_rows(_mark_cut_ties(pieces, sequence), sequence)
-    return carried.withColumn("_head", head.otherwise(F.col("_head")))

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
+from pyspark.sql import DataFrameWriter
 
 from tallymill.session import build_session, overridden
 from tallymill.sources.literals import lookup_table
@@ -97,6 +98,19 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all frames that a test writes as Parquet, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
 def either_ansi_mode(spark, request):
     """Run a test with ANSI mode on and off."""

@@ -1,6 +1,7 @@
 """Sliced ranking against Spark's plain windows."""
 
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.ordering import sort_columns
 from tallymill.operators.ranking import number_rows, rank, top_ranks
-from tests.support import assert_rows, rows, values
+from tallymill.session import overridden
+from tests.support import assert_rows, physical_plan, rows, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -74,8 +76,20 @@ def test_one_huge_tie_is_shared_between_tasks(spark):
     tied = spark.range(0, 80_000, numPartitions=16).select(F.lit(1).alias("score"))
     ranked = rank(tied, "score desc")
     assert rows(ranked.groupBy("rank").count()) == [(1, 80_000)]
-    slices = spark.read.parquet(*ranked.inputFiles()).groupBy("_metadata.file_path").count()
-    assert max(values(slices, "count")) <= 20_000
+    tasks = ranked.select("rank", F.spark_partition_id().alias("task"))
+    assert max(values(tasks.groupBy("rank", "task").count(), "count")) <= 20_000
+
+
+@pytest.mark.parametrize("tasks", [1, 6, 37])
+def test_rows_move_once_and_evenly_for_any_number_of_tasks(spark, written_plans, tasks):
+    table = spark.range(30_000).selectExpr("id % 3 AS team", "id AS score", "string(id) AS note")
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        ranked = rank(table, "score desc", "team").withColumn("task", F.spark_partition_id())
+        found = rows(ranked, "score", "rank", "task")
+        plan = "".join([*written_plans, physical_plan(ranked)])
+    assert all(place == 10_000 - score // 3 for score, place, _ in found)
+    assert max(Counter(task for *_, task in found).values()) <= 1.5 * 30_000 / tasks
+    assert plan.count("REPARTITION") == 1
 
 
 def test_top_ranks_keep_every_tie(frame):

@@ -3,6 +3,7 @@
 import datetime as dt
 import inspect
 import math
+import re
 from collections.abc import Callable, Iterable
 from pathlib import Path
 from types import ModuleType
@@ -99,3 +100,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: Path) -> Non
 def physical_plan(df: DataFrame) -> str:
     """The plan as Spark prints it; after `collect`, the plan that was really run."""
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def unwanted_steps(*plans: str) -> list[str]:
+    """Where the plans run Python on the executors or join without a key."""
+    return re.findall("Python|Pandas|CartesianProduct|NestedLoop", "".join(plans))

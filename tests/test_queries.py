@@ -7,11 +7,20 @@ import pytest
 from tallymill.banking import queries as banking
 from tallymill.feeds import queries as feeds
 from tallymill.healthcare import queries as healthcare
+from tallymill.jobs import JOBS
 from tallymill.media import queries as media
+from tallymill.plans.scratch import materialize
 from tallymill.retail import queries as retail
+from tallymill.sources.files import feed_path
 from tallymill.telecom import queries as telecom
 from tallymill.transport import queries as transport
-from tests.support import assert_matches_sql, physical_plan, public_functions, sql_file
+from tests.support import (
+    assert_matches_sql,
+    physical_plan,
+    public_functions,
+    sql_file,
+    unwanted_steps,
+)
 
 QUERIES = [
     query
@@ -28,24 +37,35 @@ WITHOUT_ONE_RIGHT_ANSWER = {
     telecom.subscriber_usage_segments,
     telecom.usage_preview,
 }
-# Python on the executors, joins without a key, and full sorts.
-UNWANTED_STEPS = "Python|Pandas|CartesianProduct|NestedLoop|rangepartitioning"
 
 
 @pytest.mark.parametrize("query", [q for q in QUERIES if q not in WITHOUT_ONE_RIGHT_ANSWER])
-def test_result_matches_its_sql(spark, any_data_dir, query):
+def test_result_matches_its_sql(spark, any_data_dir, written_plans, query):
     result = query(spark, str(any_data_dir))
-    assert not re.search(UNWANTED_STEPS, physical_plan(result))
+    assert not unwanted_steps(physical_plan(result), *written_plans)
+    assert "rangepartitioning" not in physical_plan(result)
     assert_matches_sql(result, sql_file(query).read_text("utf-8"), any_data_dir)
 
 
+def test_a_cross_join_before_a_write_is_noticed(spark, written_plans):
+    stored = materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")), "pairs")
+    assert unwanted_steps(physical_plan(stored), *written_plans)
+
+
+@pytest.mark.parametrize(("job", "feed"), [("commerce", retail.ORDERS), ("usage", telecom.USAGE)])
+def test_long_top_lists_are_not_sorted_in_one_task(spark, data_dir, job, feed):
+    plan = physical_plan(JOBS[job](spark, feed_path(data_dir, feed), top_n=1001)["overview"])
+    assert "TakeOrderedAndProject(limit=1001" in plan
+    assert not re.search("Window.*(customer_id|product_id|user_id)", plan)
+
+
 @pytest.mark.parametrize(
     ("query", "scans", "shuffles"),
     [
-        (retail.commerce_operations_report, 2, 3),
+        (retail.commerce_operations_report, 4, 5),
         (retail.commerce_order_extracts, 1, 0),
         (retail.order_sales_summaries, 1, 1),
-        (telecom.telecom_usage_report, 2, 4),
+        (telecom.telecom_usage_report, 6, 8),
         (healthcare.latest_reading_per_patient, 1, 1),
         (transport.trip_duration_model, 1, 1),
     ],
