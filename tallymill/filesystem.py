@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -9,7 +10,7 @@ from pyspark import SparkContext
 
 
 def _resolve(context: SparkContext, location: str) -> tuple[JavaObject, JavaObject]:
-    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
@@ -20,6 +21,29 @@ def matching_paths(context: SparkContext, folder: str, pattern: str) -> list[str
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
+def exists(context: SparkContext, location: str) -> bool:
+    """Whether a file or folder is there. Nothing is listed."""
+    filesystem, path = _resolve(context, location)
+    return filesystem.exists(path)
+
+
+def read_small_file(context: SparkContext, location: str) -> str:
+    """The text of a file that `write_small_file` made."""
+    filesystem, path = _resolve(context, location)
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_small_file(context: SparkContext, location: str, text: str) -> None:
+    """Make a new file, which appears whole or not at all."""
+    filesystem, path = _resolve(context, location)
+    draft = path.suffix(f".{uuid4().hex}.draft")
+    with closing(filesystem.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if filesystem.exists(path) or not filesystem.rename(draft, path):
+        raise FileExistsError(location)
+
+
 def root_depth(context: SparkContext, location: str) -> int:
     """How many names lead to the innermost folder that holds all of a file, folder or glob."""
     filesystem, path = _resolve(context, location)

@@ -1,14 +1,15 @@
 """A Parquet table that takes each named batch exactly once."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallymill.filesystem import matching_paths, stored_bytes
+from tallymill.filesystem import exists, matching_paths, stored_bytes
+from tallymill.sinks.manifests import Log, Manifest
 from tallymill.sources.literals import lookup_table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -16,30 +17,23 @@ Transform = Callable[[DataFrame], DataFrame]
 _NUMBER_DIGITS = 8
 
 
-class _Folder(NamedTuple):
-    """`<number>-batch-<id>`, or `<number>-merged-<first>` for all the batches from `first` on."""
-
-    path: str
-    number: int
-    first: int
-
-    @classmethod
-    def at(cls, path: str) -> "_Folder":
-        number, kind, detail = path.rpartition("/")[2].split("-", 2)
-        return cls(path, int(number), int(detail if kind == "merged" else number))
+def _span(folder: str) -> tuple[int, int]:
+    """The first and last number that `<number>-batch-<id>` or `<number>-merged-<first>` covers."""
+    number, kind, detail = folder.split("-", 2)
+    return int(detail if kind == "merged" else number), int(number)
 
 
 @dataclass(frozen=True)
 class BatchTable:
     """A folder with one numbered Parquet subfolder per batch, for one writer at a time.
 
-    A subfolder counts once Spark has marked it `_SUCCESS`, so a stopped write is invisible and a
+    A subfolder counts once the table's manifest names it, so a stopped write is invisible and a
     rerun simply writes the batch again. Nothing is ever overwritten or removed.
 
     `combine` reduces rows to one per key, for example by summing or by keeping the latest, and
     must give the same result however the rows are split. It runs on each batch and again on
     reading, so adding a batch does not rewrite the table. When a read would span more than
-    `max_folders` subfolders, the newer ones are combined into one.
+    `max_folders` subfolders, the newer ones are merged into one, with or without `combine`.
     """
 
     spark: SparkSession
@@ -50,70 +44,90 @@ class BatchTable:
 
     def add(self, rows: DataFrame, batch_id: str) -> None:
         """Merge a batch into the table, unless a batch of that name is already in it."""
-        if not self.holds(batch_id):
-            self._write(self.combine(rows) if self.combine else rows, f"batch-{batch_id}")
-        if self.combine and len(folders := self._current_folders()) > self.max_folders:
-            self._merge(self._worth_merging(folders))
+        state = self._state()
+        if not self._holds(state, batch_id):
+            reduced = self.combine(rows) if self.combine else rows
+            folder = self._write(reduced, f"batch-{batch_id}", state)
+            state = self._log.append(state, [folder, *state.folders], [batch_id])
+        if len(state.folders) > self.max_folders:
+            self._merge(state, self._worth_merging(state.folders))
 
     def compact(self) -> None:
         """Store the whole table as one subfolder, so that reads have nothing left to combine."""
-        if len(folders := self._current_folders()) > 1:
-            self._merge(folders)
+        if len((state := self._state()).folders) > 1:
+            self._merge(state, len(state.folders))
 
     def holds(self, batch_id: str) -> bool:
         """Whether a batch of that name was added completely."""
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch_id):
-            raise ValueError(f"a batch id may hold letters, digits and _.- only: {batch_id!r}")
-        return bool(self._folders(f"batch-{batch_id}/_SUCCESS"))
+        return self._holds(self._state(), batch_id)
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The table's rows as of now; later batches do not change the returned frame.
 
         `narrow` picks keys from the stored rows, so that only those have to be combined.
         """
-        return self._read(self._current_folders(), narrow)
+        return self._read(self._state().folders, narrow)
 
     def superseded_folders(self) -> list[str]:
-        """Subfolders that reads no longer need. Their Parquet files may go, but not their marks."""
-        current = self._current_folders()
-        return [folder.path for folder in self._folders("*") if folder not in current]
-
-    def _folders(self, pattern: str) -> list[_Folder]:
-        numbered = f"{'[0-9]' * _NUMBER_DIGITS}-{pattern}"
-        paths = matching_paths(self.spark.sparkContext, self.path, numbered)
-        return [_Folder.at(path.removesuffix("/_SUCCESS")) for path in paths]
-
-    def _current_folders(self) -> list[_Folder]:
-        """The complete subfolders that no later one covers, newest first."""
-        current = []
-        for folder in reversed(self._folders("*/_SUCCESS")):
-            if not current or folder.number < current[-1].first:
-                current.append(folder)
-        return current
-
-    def _worth_merging(self, folders: list[_Folder]) -> list[_Folder]:
-        """The newest folders, stopping at one that is much larger than they are together."""
-        sizes = [stored_bytes(self.spark.sparkContext, folder.path) for folder in folders]
-        count = 2
-        while count < len(folders) and sizes[count] <= 2 * sum(sizes[:count]):
-            count += 1
-        return folders[:count]
+        """Subfolders that new reads do not need. They may be removed while nothing is writing."""
+        current = self._state().folders
+        return [f"{self.path}/{folder}" for folder in self._list("") if folder not in current]
 
-    def _merge(self, folders: list[_Folder]) -> None:
-        self._write(self._read(folders), f"merged-{folders[-1].first}")
+    @property
+    def _log(self) -> Log:
+        return Log(self.spark.sparkContext, f"{self.path}/_log")
 
-    def _read(self, folders: list[_Folder], narrow: Transform | None = None) -> DataFrame:
+    def _holds(self, state: Manifest, batch_id: str) -> bool:
+        if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch_id):
+            raise ValueError(f"a batch id may hold letters, digits and _.- only: {batch_id!r}")
+        return self._log.has_batch(state, batch_id)
+
+    def _state(self) -> Manifest:
+        """The latest manifest; before there is one, that of the completely written subfolders."""
+        if manifest := self._log.latest():
+            return manifest
+        complete, current = self._list("/_SUCCESS"), []
+        for folder in reversed(complete):
+            if not current or _span(folder)[1] < _span(current[-1])[0]:
+                current.append(folder)
+        parts = (folder.split("-", 2) for folder in complete)
+        return Manifest(0, current, [name for _, kind, name in parts if kind == "batch"])
+
+    def _list(self, content: str) -> list[str]:
+        pattern = f"{'[0-9]' * _NUMBER_DIGITS}-*{content}"
+        paths = matching_paths(self.spark.sparkContext, self.path, pattern)
+        return [path.removesuffix(content).rpartition("/")[2] for path in paths]
+
+    def _worth_merging(self, folders: Sequence[str]) -> int:
+        """How many of the newest folders, stopping at one much larger than they are together."""
+        sizes = [stored_bytes(self.spark.sparkContext, f"{self.path}/{name}") for name in folders]
+        newest = 2
+        while newest < len(folders) and sizes[newest] <= 2 * sum(sizes[:newest]):
+            newest += 1
+        return newest
+
+    def _merge(self, state: Manifest, newest: int) -> None:
+        merged, older = state.folders[:newest], state.folders[newest:]
+        folder = self._write(self._read(merged), f"merged-{_span(merged[-1])[0]}", state)
+        self._log.append(state, [folder, *older], [])
+
+    def _read(self, folders: Sequence[str], narrow: Transform | None = None) -> DataFrame:
         if not folders:
             return lookup_table(self.spark, [], self.schema)
-        stored = self.spark.read.schema(self.schema).parquet(*(folder.path for folder in folders))
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        stored = self.spark.read.schema(self.schema).parquet(*paths)
         rows = narrow(stored) if narrow else stored
         if self.combine and len(folders) > 1:
             rows = self.combine(rows)
         return rows.select(*stored.columns)
 
-    def _write(self, rows: DataFrame, content: str) -> None:
-        number = max((folder.number for folder in self._folders("*")), default=0) + 1
+    def _write(self, rows: DataFrame, content: str, state: Manifest) -> str:
+        """Write to the next numbered subfolder that no stopped attempt has left behind."""
+        last = _span(state.folders[0])[1] if state.folders else 0
+        names = (f"{number:0{_NUMBER_DIGITS}d}-{content}" for number in count(last + 1))
+        context = self.spark.sparkContext
+        folder = next(name for name in names if not exists(context, f"{self.path}/{name}"))
         writer = rows.to(StructType.fromDDL(self.schema)).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self.path}/{number:0{_NUMBER_DIGITS}d}-{content}"
-        )
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{folder}")
+        return folder

@@ -1,11 +1,14 @@
 """Live data volume per day and plan, from a feed that may deliver a record twice."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.filesystem import stored_bytes
 from tallymill.operators.aggregates import add_up, summarize
 from tallymill.plans.reports import Reports
-from tallymill.plans.sizing import shuffle_partitions
+from tallymill.plans.sizing import INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS
 from tallymill.session import overridden
 from tallymill.sinks.tables import BatchTable
 from tallymill.streaming.runner import Landing
@@ -13,6 +16,7 @@ from tallymill.telecom.usage import USAGE_SCHEMA, parse_event_date
 
 TABLE_SCHEMA = "event_date date, plan string, event_count bigint, daily_data_mb double"
 
+MIN_STATE_PARTITIONS = 8
 # State without a watermark keeps growing, so it belongs on disk and not on the executors' heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -44,14 +48,26 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return sightings.where("_is_new").drop("_is_new")
 
 
+def planned_partitions(landed_bytes: int, growth: float) -> int:
+    """State partitions for a feed that will grow to so many times the files that have landed."""
+    needed = math.ceil(landed_bytes * growth / INPUT_BYTES_PER_PARTITION)
+    return min(max(needed, MIN_STATE_PARTITIONS), MAX_PARTITIONS)
+
+
 def run(
-    spark: SparkSession, usage: Landing, *, table: str, state_partitions: int | None = None
+    spark: SparkSession,
+    usage: Landing,
+    *,
+    table: str,
+    growth: float = 100.0,
+    state_partitions: int | None = None,
 ) -> Reports:
     """Keep the daily volume of each plan current, counting a redelivered record once.
 
     Event ids are reused, so only records that agree in every raw column are the same. A copy may
     come at any time, which is why the state holds every record that was seen. The first run fixes
-    the number of `state_partitions` for good; it defaults to the session's shuffle partitions.
+    the number of `state_partitions` for good. By default they are sized for `growth` times the
+    files that have landed by then.
     """
     stored = usage_table(spark, table)
 
@@ -67,7 +83,8 @@ def run(
     contributions = first_seen.select(
         "event_date", "plan", F.lit(1).alias("event_count"), F.col("data_mb").alias("daily_data_mb")
     )
-    partitions = state_partitions or shuffle_partitions(spark)
+    landed = stored_bytes(spark.sparkContext, usage.folder)
+    partitions = state_partitions or planned_partitions(landed, growth)
     settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
     usage.for_each_batch(contributions, table, count, settings)
     return Reports(daily_usage=stored.read)

@@ -1,10 +1,13 @@
 """Stored tables and written reports."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import add_up
+from tallymill.sinks.manifests import Log
 from tallymill.sinks.reports import write_reports
 from tallymill.sinks.tables import BatchTable
 from tallymill.sources.files import Export, read_source
@@ -84,6 +87,26 @@ def test_files_without_a_success_mark_do_not_count(table, frame):
     assert rows(table.read()) == [("x", 1)]
 
 
+def test_a_table_without_keys_merges_too_and_never_lists_its_history(spark, frame, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "events"), SCHEMA, max_folders=3)
+    table.add(frame(SCHEMA, ("x", 0)), "0")
+    with patch("tallymill.sinks.tables.matching_paths", side_effect=AssertionError):
+        for number in [*range(12), 3, 11]:
+            table.add(frame(SCHEMA, ("x", number)), str(number))
+        assert len(_folders_read(table)) <= 3
+        assert_rows(table.read(), [("x", number) for number in range(12)])
+
+
+def test_a_stop_between_the_rows_and_the_manifest_is_repaired_by_a_rerun(table, frame):
+    for batch_id in "ab":
+        with patch.object(Log, "append", side_effect=OSError), pytest.raises(OSError):
+            table.add(frame(SCHEMA, ("x", 1)), batch_id)
+        table.add(frame(SCHEMA, ("x", 1)), batch_id)
+        table.add(frame(SCHEMA, ("x", 10)), f"after-{batch_id}")
+    table.add(frame(SCHEMA, ("x", 1)), "a")
+    assert rows(table.read()) == [("x", 22)]
+
+
 def test_a_reader_is_not_disturbed_by_later_batches(table, frame):
     table.add(frame(SCHEMA, ("x", 1)), "a")
     earlier = table.read()

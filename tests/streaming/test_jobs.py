@@ -210,3 +210,8 @@ def test_csv_files_can_land_too_and_may_be_dated_long_ago(spark, csv_file, tmp_p
 def test_an_empty_landing_folder_gives_an_empty_table(spark, landing, table, job):
     (report,) = job.run(spark, landing, table=table).values()
     assert rows(report) == []
+
+
+def test_usage_state_is_sized_from_the_landed_files():
+    sizes = [daily_usage.planned_partitions(landed, 10) for landed in (0, 2**30, 2**40)]
+    assert sizes == [8, 40, 40_960]
