@@ -109,6 +109,8 @@ _READERS = {
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     settings = dict(_READERS.get(_kind(parameter), {}))
+    if parameter.annotation == Sequence[int]:
+        settings |= _READERS[int]
     if parameter.default is parameter.empty:
         settings["required"] = True
     else:

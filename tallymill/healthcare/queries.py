@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.healthcare import monitoring
+from tallymill.healthcare import episodes, monitoring
 from tallymill.plans.reports import Reports
 from tallymill.sources.files import feed_path
 
@@ -41,3 +41,8 @@ def latest_reading_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.latest_reading_per_patient(readings).select(
         "patient_id", "observation_id", "reading_ts", "systolic", "heart_rate", "device_status"
     )
+
+
+def patient_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run of a patient's alerts with its start, end, size and worst level."""
+    return episodes.run(spark, feed_path(data_dir, READINGS))["episodes"]

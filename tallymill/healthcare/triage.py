@@ -8,6 +8,7 @@ from tallymill.operators.answers import MAX_LIST_LENGTH, value_list
 from tallymill.operators.conform import add_elapsed
 from tallymill.operators.filters import where_computed
 from tallymill.operators.ordering import distinct_values
+from tallymill.operators.ranking import number_rows
 from tallymill.plans.reports import Reports
 from tallymill.sources.files import Source, read_source
 
@@ -61,6 +62,11 @@ def active_departments(df: DataFrame) -> DataFrame:
     return distinct_values(df.where(_is_active()), "department")
 
 
+def numbered_active_departments(df: DataFrame) -> DataFrame:
+    """`active_departments` with each one's `position` in the list."""
+    return number_rows(active_departments(df), "department").select("position", "department")
+
+
 def list_active_departments(df: DataFrame, max_length: int = MAX_LIST_LENGTH) -> list[str | None]:
     """`active_departments` as a list. More than `max_length` of them is an error."""
     return value_list(active_departments(df), max_length)
@@ -72,5 +78,5 @@ def run(spark: SparkSession, cases: Source) -> Reports:
     return Reports(
         departments=lambda: department_overview(timed),
         priority_cases=lambda: filter_priority_cases(timed),
-        active_departments=lambda: active_departments(timed),
+        active_departments=lambda: numbered_active_departments(timed),
     )

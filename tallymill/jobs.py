@@ -8,12 +8,14 @@ from collections.abc import Callable
 from tallymill.agriculture import inspections, irrigation
 from tallymill.banking import identities, kyc, ledger, settlements
 from tallymill.feeds import adhoc, audits, conversion, file_profiles
-from tallymill.healthcare import bioreactors, monitoring, triage, vaccines
+from tallymill.healthcare import bioreactors, episodes, monitoring, triage, vaccines
 from tallymill.media import ads, circulation, clicks, music
 from tallymill.plans.reports import Reports
 from tallymill.retail import (
+    cohorts,
     commerce,
     daily_revenue,
+    order_book,
     order_files,
     order_intake,
     return_risk,
@@ -28,19 +30,22 @@ from tallymill.streaming import (
     order_ingest,
     team_alerts,
 )
-from tallymill.telecom import network, reach, segments, subscribers, usage
+from tallymill.telecom import activity, network, reach, segments, subscribers, usage
 from tallymill.transport import aircraft, battery_swaps, deliveries, food_orders, partners, rides
 from tallymill.workforce import departments, film_crew, payroll, players, ratings
 
 JOBS: dict[str, Callable[..., Reports]] = {
     "commerce": commerce.run,
     "scorecards": scorecards.run,
+    "cohorts": cohorts.run,
     "daily-revenue": daily_revenue.run,
     "return-risk": return_risk.run,
     "store-orders": store_orders.run,
     "order-files": order_files.run,
     "order-intake": order_intake.run,
+    "order-book": order_book.run,
     "usage": usage.run,
+    "activity": activity.run,
     "subscribers": subscribers.run,
     "network": network.run,
     "reach": reach.run,
@@ -50,6 +55,7 @@ JOBS: dict[str, Callable[..., Reports]] = {
     "settlements": settlements.run,
     "ledger": ledger.run,
     "monitoring": monitoring.run,
+    "episodes": episodes.run,
     "triage": triage.run,
     "vaccines": vaccines.run,
     "bioreactors": bioreactors.run,

@@ -53,7 +53,8 @@ SUMMARY_DIMENSIONS = ("product_category", "brand", "city", "payment_mode", "orde
 TABLE_SCHEMA = """
     file_name string, line_no bigint, order_id bigint, order_date date, customer_id string,
     customer_name string, product_category string, product_name string, brand string, price int,
-    quantity int, total_amount bigint, payment_mode string, city string
+    quantity int, total_amount bigint, payment_mode string, city string, order_year int,
+    order_month int, order_day int
 """
 
 

@@ -4,8 +4,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.plans.reports import Reports
 from tallymill.plans.scratch import scratch_path
 from tallymill.retail import (
+    cohorts,
     commerce,
     order_files,
     order_intake,
@@ -54,6 +56,11 @@ def customer_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.run(spark, feed_path(data_dir, ORDERS))["customer_ranking"]
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers order in each later month, and for how much."""
+    return cohorts.run(spark, feed_path(data_dir, ORDERS))["retention"]
+
+
 def category_product_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products in the first three places of each category, ties included."""
     return scorecards.run(spark, feed_path(data_dir, ORDERS))["product_leaders"]
@@ -100,13 +107,21 @@ def order_sales_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_files.run(spark, feed_path(data_dir, ORDER_LINES))["summaries"]
 
 
-def order_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A trial load of the store files into scratch tables: the lines it rejects, and why."""
-    reports = order_intake.run(
+def _trial_load(spark: SparkSession, data_dir: str) -> Reports:
+    return order_intake.run(
         spark,
         feed_path(data_dir, ORDER_LINES),
         orders_table=scratch_path(spark, "accepted-orders"),
         quarantine_table=scratch_path(spark, "quarantine"),
         batch_id="trial",
     )
-    return reports["rejected"]
+
+
+def accepted_store_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A trial load of the store files into scratch tables: the typed orders that it stores."""
+    return _trial_load(spark, data_dir)["accepted"]
+
+
+def order_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The other half of that load: the lines it rejects, and why."""
+    return _trial_load(spark, data_dir)["rejected"]

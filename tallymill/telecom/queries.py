@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.plans.reports import Reports
 from tallymill.plans.scratch import scratch_path
 from tallymill.sources.files import feed_path
-from tallymill.telecom import network, reach, segments, subscribers, usage
+from tallymill.telecom import activity, network, reach, segments, subscribers, usage
 
 USAGE = "telecom_usage"
 PROFILES = "subscriber_profiles"
@@ -69,6 +69,11 @@ def subscriber_usage_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return _subscriber_reports(spark, data_dir)["statements"]
 
 
+def subscriber_base_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new, daily, 7-day and 30-day users of each day."""
+    return activity.run(spark, feed_path(data_dir, USAGE))["base_trend"]
+
+
 def city_network_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities ranked each month by their share of risky events."""
     return network.run(spark, feed_path(data_dir, USAGE))["city_quality"]

@@ -11,7 +11,7 @@ from tallymill.operators.conform import conform
 from tallymill.operators.filters import where_computed
 from tallymill.operators.ordering import best_group, or_default
 from tallymill.plans.reports import Reports
-from tallymill.sources.files import Source, read_typed
+from tallymill.sources.files import Source, read_source, read_typed
 
 # The columns of the trip export, for readers that do not infer them.
 TRIP_SCHEMA = """
@@ -28,6 +28,14 @@ def load_delivery_trips(spark: SparkSession, path: Source) -> DataFrame:
     return read_typed(spark, path, TRIP_TYPES, TRIP_LABELS)
 
 
+def load_checked_trips(spark: SparkSession, path: Source) -> DataFrame:
+    """The loaded trips with `unreadable_times`: how many of a row's given times fit no layout."""
+    raw = read_source(spark, path, text=[*TRIP_LABELS, *TRIP_TYPES])
+    known_times = sum(F.isnotnull(name).cast("int") for name in TRIP_TIMES)
+    typed = conform(raw.withColumn("unreadable_times", known_times), TRIP_TYPES)
+    return typed.withColumn("unreadable_times", F.col("unreadable_times") - known_times)
+
+
 def is_completed() -> Column:
     """Whether a trip ended with a delivery."""
     return F.col("status") == "Completed"
@@ -85,6 +93,7 @@ def run(
     return Reports(
         partner_summary=lambda: partner_delay_summary(measured),
         trips=lambda: measured,
+        checked_trips=lambda: load_checked_trips(spark, trips),
         late_trips=lambda: filter_significant_delays(measured, delay_threshold, min_distance),
         worst_reason=lambda: worst_reason(measured),
     )
