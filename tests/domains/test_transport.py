@@ -102,18 +102,18 @@ def test_rides(spark, csv_file):
         RideId,CustomerID,DriverID,source,destination,distance,earnings
         10,7,d1,Ely,Rye,30,1
         9,7,d2,Rye,Wem,30,5
-        3,8,d3,Wem,Ely,,5
+        3,007,d3,Wem,Ely,,5
         4,,d4,Ely,Wem,40,4
         5,,d4,Ely,Rye,5,4
     """)
     reports = rides.run(spark, export, min_rides=2)
-    assert rows(reports["loyal_customers"]) == [(7,)]
+    assert rows(reports["loyal_customers"]) == [("7",)]
     discounts = rows(reports["discounts"], "Is_loyal", "discount")
     assert discounts == [(True, 0.10)] * 2 + [(None, 0.07)] * 3
-    assert rows(reports["longest_trips"])[0] == (4, "Ely", "Wem", 40.0)
+    assert rows(reports["longest_trips"])[0] == ("4", "Ely", "Wem", 40.0)
     assert rows(reports["top_earners"]) == [("d4", 8.0), ("d2", 5.0), ("d3", 5.0)]
     longest = reports["leaderboards"].where("board = 'longest_trips'").drop("board")
-    assert_rows(longest, [(1, "4", 40.0), (2, "9", 30.0), (3, "10", 30.0)])
+    assert_rows(longest, [(1, "4", 40.0), (2, "10", 30.0), (3, "9", 30.0)])
 
 
 def test_the_top_battery_type_is_judged_over_all_months(spark, csv_file):
