@@ -19,17 +19,16 @@ from tallymill.sources.files import Export, Source, as_export
 from tallymill.streaming.runner import Landing
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the arguments name, and print where its reports were written."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs).parse_args(argv)
     try:
-        _run_job(options)
+        _run_job(jobs[options.job], options)
     except (AnalysisException, ValueError) as mistake:
         raise SystemExit(f"tallymill {options.job}: {str(mistake).splitlines()[0]}") from mistake
 
 
-def _run_job(options: argparse.Namespace) -> None:
-    job = JOBS[options.job]
+def _run_job(job: Callable, options: argparse.Namespace) -> None:
     arguments = {parameter.name: _value(parameter, options) for parameter in _parameters(job)}
     spark = build_session(f"tallymill {options.job}")
     _size_shuffles(spark, [arguments[p.name] for p in _parameters(job) if _is_location(p)])
@@ -47,11 +46,11 @@ def _size_shuffles(spark: SparkSession, locations: list[Source | Landing]) -> No
         spark.conf.set(setting, partitions_for(spark, (as_export(one).rows for one in locations)))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="tallymill", description="Run an analytics job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description

@@ -62,7 +62,8 @@ def alert_episodes(classified: DataFrame, period_seconds: int = PERIOD_SECONDS)
     closed = runs.withColumn("cleared_ts", F.min("cleared_ts").over(across))
     episodes = _merged(closed, ["patient_id", "inner_run"]).where("alert_count > 0")
     peak = F.element_at(levels, F.col("level").cast("int")).alias("peak_level")
-    return episodes.select("patient_id", "start_ts", "last_alert_ts", "cleared_ts", "alert_count", peak)
+    times = "start_ts", "last_alert_ts", "cleared_ts"
+    return episodes.select("patient_id", *times, "alert_count", peak)
 
 
 def run(spark: SparkSession, readings: Source) -> Reports:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Names, as_names, default
+from tallymill.operators.aggregates import summarize
 from tallymill.operators.filters import where_computed
 from tallymill.operators.joins import join
 from tallymill.operators.ordering import SortKey, sort_columns, sort_keys
@@ -53,7 +54,7 @@ def number_rows(
     places = {"_slice": F.spark_partition_id(), "_local": F.monotonically_increasing_id()}
     stored = materialize(ordered.drop("_origin").withColumns(places), "numbered")
     # One row per slice, which bounds both the unpartitioned window and the broadcast.
-    slices = stored.groupBy("_slice").agg(F.count("*").alias("_rows"), F.min("_local").alias("_start"))
+    slices = summarize(stored, "_slice", _rows=F.count("*"), _start=F.min("_local"))
     offset = _sum_before("_rows", [], ["_slice"]) - F.col("_start") + 1
     offsets = F.broadcast(slices.select("_slice", offset.alias("_offset")))
     numbered = stored.join(offsets, "_slice").withColumn(name, F.col("_local") + F.col("_offset"))
@@ -100,7 +101,7 @@ def _rank_in_pieces(
     sliced = with_slices(materialize(_with_origin(df), "unranked"), keys, tasks, F.col("_origin"))
     piece_key = F.struct(*cuts, *groups).alias("_piece")
 
-    # Only the group of a bound can have several pieces, so there are a few offsets per task at most.
+    # Only the group of a bound can have several pieces, which leaves a few offsets per task.
     def shares_group(bound: str) -> Column:
         return F.struct(*groups) == F.struct(*(F.col(bound)[g].alias(g) for g in groups))
 

@@ -57,8 +57,8 @@ def with_slices(stored: DataFrame, keys: list[SortKey], tasks: int, salt: Column
 
     passed, searched = F.col("_passed"), stored.withColumn("_passed", F.lit(0))
     for step in (2**power for power in reversed(range(len(bounds).bit_length()))):
-        middle = pick(bounds[step - 1 :: 2 * step], passed).key
-        searched = searched.withColumn("_passed", passed * 2 + _comes_after(middle, keys).cast("int"))
+        is_later = _comes_after(pick(bounds[step - 1 :: 2 * step], passed).key, keys)
+        searched = searched.withColumn("_passed", passed * 2 + is_later.cast("int"))
 
     upper = pick(bounds, passed)
     on_bound = key_record(keys).eqNullSafe(upper.key)

@@ -32,7 +32,7 @@ def current_orders(lines: DataFrame) -> DataFrame:
         line_count=F.sum("lines"),
         version_count=F.count("*"),
     )
-    latest = (f"entry.{name}" for name in ("order_date", "total_amount", "source_path", "source_line"))
+    latest = "entry.order_date", "entry.total_amount", "entry.source_path", "entry.source_line"
     return orders.select("order_id", *latest, "line_count", "version_count")
 
 

@@ -100,7 +100,7 @@ def as_if_large(spark):
 
 @pytest.fixture
 def written_plans(monkeypatch):
-    """The physical plans of all frames that a test writes as Parquet, intermediate ones included."""
+    """The physical plans of all frames that a test writes as Parquet, also on the way."""
     plans, write = [], DataFrameWriter.parquet
 
     def noting(writer, *arguments, **options):

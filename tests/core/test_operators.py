@@ -54,7 +54,7 @@ def test_a_value_is_read_by_the_first_layout_that_it_fits(frame):
     dates = ["dd/MM/yyyy", "MM/dd/yyyy", "d MMM yyyy"]
     times = ["yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "dd/MM/yyyy HH:mm", "yyyy-MM-dd HH:mmXXX"]
     cases = [
-        ("03/04/2025", " 2025-03-01T12:00:01.25 ", day("2025-04-03"), utc("2025-03-01 12:00:01.250")),
+        ("03/04/2025", " 2025-03-01T12:00:01.5 ", day("2025-04-03"), utc("2025-03-01 12:00:01.5")),
         (" 03/14/2025 ", "2025-03-01T12:00:01", day("2025-03-14"), utc("2025-03-01 12:00:01")),
         ("5 Mar 2025", "01/03/2025 12:30", day("2025-03-05"), utc("2025-03-01 12:30")),
         ("2025-03-01", "2025-03-01 12:00+02:00", None, utc("2025-03-01 10:00")),

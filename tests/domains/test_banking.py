@@ -135,7 +135,8 @@ def test_both_ways_to_rank_merchants_tie_equal_cents(spark, exports):
 
 def test_both_ways_to_rank_merchants_round_gross_and_fee_apart(spark, frame):
     paid = frame(settlements.SETTLEMENT_SCHEMA, ("s1", "m1", None, 1.005, 0.004, "SUCCESS"))
-    reports = settlements.run(spark, paid, frame(settlements.MERCHANT_SCHEMA, ("m1", "a", "b", "1")))
+    merchants = frame(settlements.MERCHANT_SCHEMA, ("m1", "a", "b", "1"))
+    reports = settlements.run(spark, paid, merchants)
     from_enriched = settlements.rank_merchants_by_net_amount(reports["enriched"])
     assert rows(from_enriched) == rows(reports["ranking"]) == [("m1", "a - b", 1.01, 1, 1)]
 
