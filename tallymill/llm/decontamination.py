@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tallymill.llm.batches import ranges, ship
 from tallymill.llm.postings import Segment, build_index
 from tallymill.llm.rows import whole_text, without_rows
 from tallymill.llm.words import ALPHANUMERIC, split_words
+from tallymill.operators.joins import join
 from tallymill.plans.scratch import materialize
 
 WINDOW, SLOP = 10, 2
@@ -34,29 +36,32 @@ PHRASES_AT_ONCE = 2**17
 class _Block:
     """Some benchmark items, as numbers into their own list of terms."""
 
-    def __init__(self, items: list[tuple[str, bytes]]) -> None:
+    def __init__(self, items: list[tuple[str, bytes]], window: int) -> None:
         self._ids = pa.array([item_id for item_id, _ in items], pa.string())
         words = split_words(pa.array([text for _, text in items], pa.binary()), ALPHANUMERIC)
         coded = words.values.dictionary_encode()
         self._terms, self._codes = coded.dictionary, coded.indices.to_numpy()
-        self._bounds = words.bounds
+        self._batches = list(self._different_phrases(words.bounds, window))
 
-    def _phrases(self, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of phrases of one length: their items, and a row of term numbers for each."""
-        lengths = np.diff(self._bounds)
+    def _different_phrases(self, bounds: np.ndarray, window: int) -> Iterator[tuple]:
+        """Batches of phrases of one width: that width, their items and where they start."""
+        lengths = np.diff(bounds)
         widths = np.minimum(lengths, window)
         for width in np.unique(widths[widths > 0]):
             items = np.flatnonzero(widths == width)
             counts = lengths[items] - width + 1
-            starts, items = ranges(self._bounds[items], counts), np.repeat(items, counts)
-            for first in range(0, len(starts), PHRASES_AT_ONCE):
-                batch = slice(first, first + PHRASES_AT_ONCE)
-                yield items[batch], self._codes[starts[batch, None] + np.arange(width)]
-
-    def matches(self, segment: Segment, window: int, slop: int) -> Iterator[pa.RecordBatch]:
-        numbers = segment.term_numbers(self._terms)
-        for items, phrases in self._phrases(window):
-            for found in segment.search(numbers[phrases], slop):
+            starts, items = ranges(bounds[items], counts), np.repeat(items, counts)
+            kinds = items
+            for offset in range(width):
+                kinds = pd.factorize(kinds * len(self._terms) + self._codes[starts + offset])[0]
+            firsts = np.unique(kinds, return_index=True)[1]
+            for batch in np.split(firsts, range(PHRASES_AT_ONCE, len(firsts), PHRASES_AT_ONCE)):
+                yield width, items[batch].astype(np.int32), starts[batch].astype(np.int32)
+
+    def matches(self, segment: Segment, slop: int) -> Iterator[pa.RecordBatch]:
+        numbers = segment.term_numbers(self._terms)[self._codes]
+        for width, items, starts in self._batches:
+            for found in segment.search(numbers[starts[:, None] + np.arange(width)], slop):
                 origin = segment.document_bounds[found.document]
                 yield pa.record_batch(
                     {
@@ -64,31 +69,31 @@ class _Block:
                         "item_id": self._ids.take(items[found.phrase]),
                         "start": found.start - origin,
                         "end": found.end - origin,
-                        "exact": found.end - found.start == phrases.shape[1],
+                        "exact": found.end - found.start == width,
                     }
                 )
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Block]:
+def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[_Block]:
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     items = benchmark.select(item_id, whole_text().cast("binary")).distinct()
     block, size = [], 0
     for name, text in items.toLocalIterator():
         if block and size + len(name) + len(text) > block_bytes:
-            yield _Block(block)
+            yield _Block(block, window)
             block, size = [], 0
         block.append((name, bytes(text)))
         size += len(name) + len(text)
-    yield _Block(block)
+    yield _Block(block, window)
 
 
-def _search(index: DataFrame, block: _Block, window: int, slop: int) -> DataFrame:
+def _search(index: DataFrame, block: _Block, slop: int) -> DataFrame:
     shipped = ship(index.sparkSession, block)
 
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_struct_array():
-                yield from shipped.value.matches(Segment(row), window, slop)
+                yield from shipped.value.matches(Segment(row), slop)
 
     key_type = index.schema["keys"].dataType.elementType.simpleString()
     schema = f"key {key_type}, item_id string, start long, end long, exact boolean"
@@ -97,6 +102,11 @@ def _search(index: DataFrame, block: _Block, window: int, slop: int) -> DataFram
     return found
 
 
+def stored_index(docs: DataFrame) -> DataFrame:
+    """The index of the documents, kept for as long as the application runs."""
+    return materialize(build_index(docs), "positional-index")
+
+
 def find_matches(
     index: DataFrame,
     benchmark: DataFrame,
@@ -111,22 +121,18 @@ def find_matches(
     """
     if window < 1 or slop < 0:
         raise ValueError("window must be positive and slop must not be negative")
-    found = [_search(index, block, window, slop) for block in _blocks(benchmark, block_bytes)]
+    found = [_search(index, block, slop) for block in _blocks(benchmark, window, block_bytes)]
     return reduce(DataFrame.union, found)
 
 
-def contamination_report(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slop: int = SLOP
-) -> DataFrame:
-    """For every row: `doc_id`, `n_words`, `n_hit`, `items` and `near_items`.
+def coverage(index: DataFrame, matches: DataFrame) -> DataFrame:
+    """For every indexed row: `doc_id`, `n_words`, `n_hit`, `items` and `near_items`.
 
     `n_hit` counts the words inside any exact match. `items` lists the ids of the items that match
     exactly and `near_items` those that match only by proximity, both sorted as text.
     """
-    index = materialize(build_index(docs), "positional-index")
-    matches = find_matches(index, benchmark, window, slop)
-
-    exact = F.col("exact")
+    # The copies of a repeated row have the same matches, and are merged before they meet in a task.
+    matches, exact = matches.distinct(), F.col("exact")
     earlier = Window.partitionBy("key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     uncovered_from = F.greatest("start", F.max(F.when(exact, F.col("end"))).over(earlier))
     new_words = F.when(exact, F.greatest(F.col("end") - uncovered_from, F.lit(0)))
@@ -138,7 +144,7 @@ def contamination_report(
 
     rows = index.select(F.inline(F.arrays_zip("keys", "lengths"))).toDF("key", "n_words")
     none = F.array().cast("array<string>")
-    return rows.join(hits, "key", "left").select(
+    return join(rows, hits, "key", "left", unique_right=True).select(
         "key.doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -147,9 +153,21 @@ def contamination_report(
     )
 
 
+def contamination_report(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slop: int = SLOP
+) -> DataFrame:
+    """The `coverage` of the documents by the benchmark's phrases."""
+    index = stored_index(docs)
+    return coverage(index, find_matches(index, benchmark, window, slop))
+
+
+def drop_matched(docs: DataFrame, matches: DataFrame) -> DataFrame:
+    """The rows in which none of the matches lies, with all their columns."""
+    return without_rows(docs, matches.select("key").distinct())
+
+
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slop: int = 0
 ) -> DataFrame:
     """The rows without any match, with all their columns. By default only exact matches count."""
-    index = materialize(build_index(docs), "positional-index")
-    return without_rows(docs, find_matches(index, benchmark, window, slop).select("key").distinct())
+    return drop_matched(docs, find_matches(stored_index(docs), benchmark, window, slop))
