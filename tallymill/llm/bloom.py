@@ -1,7 +1,7 @@
 """Blocked Bloom filters that Spark builds and probes with its own expressions.
 
 A 64-bit hash chooses one 64-bit block and a few bits in it. A filter is a table of blocks. It is
-folded onto at most `MAX_BLOCKS` rows, which bounds its broadcast; folding adds false alarms and
+folded onto at most `max_blocks` rows, which bounds its broadcast; folding adds false alarms and
 never hides a member.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallymill.plans.scratch import materialize
 
+# Room for 16 million members.
 MAX_BLOCKS = 2**22
 BITS_PER_HASH = 4
 # About one false alarm in 200 probes.
@@ -45,8 +46,8 @@ class BloomFilter:
         return df.join(shipped, hit, "left_anti"), df.join(shipped, hit, "left_semi")
 
 
-def _folded(blocks: DataFrame, span: int, members: int) -> BloomFilter:
-    size = min(members // MEMBERS_PER_BLOCK + 1, MAX_BLOCKS)
+def _folded(blocks: DataFrame, span: int, members: int, max_blocks: int) -> BloomFilter:
+    size = min(members // MEMBERS_PER_BLOCK + 1, max_blocks)
     folded = blocks.groupBy((F.col("block") % size).alias("block")).agg(
         F.bit_or("bits").alias("bits")
     )
@@ -57,13 +58,13 @@ def _marks(df: DataFrame, hashed: Column, span: int) -> DataFrame:
     return df.select(F.pmod(hashed, F.lit(span)).alias("block"), _bits(hashed).alias("bits"))
 
 
-def seen(df: DataFrame, hashed: Column) -> BloomFilter:
+def seen(df: DataFrame, hashed: Column, max_blocks: int = MAX_BLOCKS) -> BloomFilter:
     """A filter of every row's hash. The frame is read twice, so it should be stored."""
     span = 2**62
-    return _folded(_marks(df, hashed, span), span, df.count())
+    return _folded(_marks(df, hashed, span), span, df.count(), max_blocks)
 
 
-def seen_twice(df: DataFrame, hashed: Column) -> BloomFilter:
+def seen_twice(df: DataFrame, hashed: Column, max_blocks: int = MAX_BLOCKS) -> BloomFilter:
     """A filter of the hashes that more than one row has.
 
     The bits of a block that were set an even number of times are those in its OR but not in its
@@ -78,4 +79,4 @@ def seen_twice(df: DataFrame, hashed: Column) -> BloomFilter:
     again = F.when(explained, even).otherwise(ever).alias("bits")
     blocks = _marks(df, hashed, span).groupBy("block").agg(again).where("bits != 0")
     blocks = materialize(blocks, "repeated-bits")
-    return _folded(blocks, span, blocks.count())
+    return _folded(blocks, span, blocks.count(), max_blocks)

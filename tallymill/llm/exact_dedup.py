@@ -2,7 +2,8 @@
 
 The first pass builds a filter of the text hashes that may occur more than once. The second probes
 it: rows that miss are unique and pass straight through, and only the others are shuffled and
-compared by SHA-256. A false alarm costs time and never changes the result.
+compared by SHA-256. A false alarm costs time and never changes the result. They stay rare while
+`max_blocks`, which bounds the broadcast filter, is a quarter of the number of repeated texts.
 
 Texts are equal when they are identical; null counts as empty, and length does not matter. Of equal
 texts the row with the largest `doc_id` stays, a null id being the smallest. If that row is
@@ -17,11 +18,11 @@ from tallymill.llm.rows import whole_text, with_group_totals
 from tallymill.plans.scratch import materialize
 
 
-def duplicate_groups(docs: DataFrame) -> DataFrame:
+def duplicate_groups(docs: DataFrame, max_blocks: int = bloom.MAX_BLOCKS) -> DataFrame:
     """For every row: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`."""
     digests = docs.select("doc_id", F.sha2(whole_text(), 256).alias("text_sha256"))
     digests, hashed = materialize(digests, "digests"), F.xxhash64("text_sha256")
-    unique, suspect = bloom.seen_twice(digests, hashed).split(digests, hashed)
+    unique, suspect = bloom.seen_twice(digests, hashed, max_blocks).split(digests, hashed)
 
     one = F.lit(1).cast("long")
     alone = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": one, "kept": F.lit(True)})
@@ -34,11 +35,11 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     return alone.select(columns).union(grouped.withColumn("kept", kept).select(columns))
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, max_blocks: int = bloom.MAX_BLOCKS) -> DataFrame:
     """The rows that stay, with all their columns."""
     packed = docs.select(F.struct("*").alias("row"), "doc_id", whole_text().alias("text"))
     hashed = F.xxhash64("text")
-    unique, suspect = bloom.seen_twice(packed, hashed).split(packed, hashed)
+    unique, suspect = bloom.seen_twice(packed, hashed, max_blocks).split(packed, hashed)
 
     # The id is part of the join key, so the copies of one text do not meet in one task.
     key = F.struct(F.sha2("text", 256).alias("digest"), "doc_id")

@@ -59,9 +59,8 @@ def test_filter_passes_unique_rows_and_holds_every_repeat(spark):
     assert "hashpartitioning" not in physical_plan(clear)
 
 
-def test_a_saturated_filter_changes_nothing(corpus, monkeypatch):
-    monkeypatch.setattr(bloom, "MAX_BLOCKS", 1)
-    kept = drop_exact_duplicates(corpus((i, str(i % 300)) for i in range(400)))
+def test_a_saturated_filter_changes_nothing(corpus):
+    kept = drop_exact_duplicates(corpus((i, str(i % 300)) for i in range(400)), max_blocks=1)
     assert_rows(kept.select("doc_id"), [(i,) for i in range(100, 400)])
 
 
