@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.batches import flat_bytes, map_texts
 from tallymill.llm.convnet import CHUNK, Network, chunks_of, train
+from tallymill.llm.rows import bounded_sample
+from tallymill.plans.scratch import materialize
 
 THRESHOLD = 0.7
-MAX_EXAMPLES, MAX_CHUNKS_PER_EXAMPLE, STEPS = 8_000, 8, 600
+MAX_EXAMPLES, MAX_CHUNKS_PER_EXAMPLE, STEPS = 8_000, 8, 2_000
 
 
 def _spread_chunks(limit: int) -> Column:
@@ -48,13 +50,13 @@ def fit(
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.avg("quality").alias("label"))
-    lottery = F.xxhash64("doc_id")
-    chosen = known.join(docs.select("doc_id").distinct(), "doc_id").orderBy(lottery)
+    known = materialize(known.join(docs.select("doc_id").distinct(), "doc_id"), "labels")
     examples = (
         docs.select("doc_id", "text")
-        .join(F.broadcast(chosen.limit(max_examples)), "doc_id")
+        .join(F.broadcast(bounded_sample(known, max_examples, "doc_id")), "doc_id")
         .select("doc_id", "label", _spread_chunks(max_chunks).alias("chunks"))
-        .orderBy(lottery, "chunks")
+        .distinct()
+        .orderBy(F.xxhash64("doc_id"), "chunks")
         .limit(max_examples)
         .toArrow()
     )

@@ -18,6 +18,15 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("key")
 
 
+def bounded_sample(df: DataFrame, size: int, *identity: str) -> DataFrame:
+    """Up to `size` rows, drawn by a hash of columns that tell rows apart. The frame is read twice.
+
+    Only about twice that many rows leave their tasks, however many tasks there are.
+    """
+    ticket, share = F.xxhash64(*identity), (2 * size + 100) / max(df.count(), 1)
+    return df.where(ticket <= (share - 0.5) * 2.0**64).orderBy(ticket).limit(size)
+
+
 def _split(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     hashed = F.xxhash64("key")
     packed = docs.select(F.struct("*").alias("row"), row_key())

@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import as_column
 from tallymill.llm.forest import Forest, train_forest
-from tallymill.llm.rows import whole_text
+from tallymill.llm.rows import bounded_sample, whole_text
 from tallymill.plans.scratch import materialize
 
 THRESHOLD = 0.5
@@ -58,7 +59,7 @@ def find_candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame
     and its characters' range from `start`, counted from 0, up to but without `end`.
     """
     values = F.regexp_extract_all("text", F.lit(CANDIDATE), 0)
-    location = F.coalesce((F.col(path) if isinstance(path, str) else path).cast("string"), F.lit(""))
+    location = F.coalesce(as_column(path).cast("string"), F.lit(""))
     texts = docs.select("doc_id", location.alias("path"), whole_text().alias("text"))
     # Generating each array as a one-element list keeps the optimizer from repeating the search.
     texts = texts.withColumn("values", F.explode(F.array(values))).where(F.size("values") > 0)
@@ -121,10 +122,12 @@ def fit(
 ) -> Forest:
     """Learn from at most `max_examples` rows of `find_candidates` with a boolean `is_secret`.
 
-    Rows with a null label teach nothing. Without any example no candidate is dismissed.
+    Rows with a null label teach nothing, and repeated rows count once. Without any example no
+    candidate is dismissed.
     """
-    known = findings.where("is_secret IS NOT NULL")
-    sample = known.orderBy(F.xxhash64("value", "before", "after", "path")).limit(max_examples)
+    known = findings.select("value", "before", "after", "path", "is_secret").distinct()
+    known = materialize(known.where("is_secret IS NOT NULL"), "labelled-findings")
+    sample = bounded_sample(known, max_examples, *known.columns)
     examples = sample.select(_feature_array().alias("features"), F.col("is_secret").alias("label"))
     return train_forest(examples, trees, depth)
 
