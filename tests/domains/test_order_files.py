@@ -2,8 +2,8 @@
 
 import pytest
 
-from tallymill.retail import order_files, order_intake
-from tallymill.sources.files import read_csv
+from tallymill.retail import order_book, order_files, order_intake
+from tallymill.sources.files import Export, read_csv
 from tallymill.sources.lines import BYTE_ORDER_MARK, LINE_SCHEMA
 from tests.support import assert_rows, day, rows, values
 
@@ -86,3 +86,26 @@ def test_intake_gives_the_first_reason_and_a_rerun_changes_nothing(spark, lines,
         accepted = reports["accepted"].select("line_no", "order_date")
         assert_rows(accepted, [(2, day("2025-03-05")), (4, day("2024-03-06"))])
         assert_rows(reports["rejected"], rejected)
+
+
+def test_intake_takes_text_files_in_their_own_date_layout(spark, csv_file, tmp_path):
+    csv_file(f"{HEADER}\n{LINES[3]}\n{LINES[3].replace('03/06/2024', '6.3.2024')}", "inbox/a.csv")
+    tables = {"orders_table": f"{tmp_path}/orders", "quarantine_table": f"{tmp_path}/quarantine"}
+    files = Export(tmp_path / "inbox", date_layouts=["d.M.yyyy"])
+    reports = order_intake.run(spark, files, **tables, batch_id="monday")
+    assert rows(reports["accepted"], "line_no", "order_month", "order_day") == [(3, 3, 6)]
+    assert rows(reports["rejected"], "line_no", "reason") == [(2, "order_date")]
+
+
+def test_the_order_book_keeps_the_latest_valid_line_of_each_id(spark, csv_file, tmp_path):
+    sent, changed = LINES[3], LINES[3].replace(",-1,", ",5,")
+    older, broken = sent.replace("2024", "2023"), LINES[4]
+    csv_file("\n".join([HEADER, sent, sent, sent, LINES[1]]), "inbox/east/orders.csv")
+    csv_file("\n".join([sent, "", changed, older, broken]), "inbox/west/orders.csv")
+    assert_rows(
+        order_book.run(spark, tmp_path / "inbox")["orders"],
+        [
+            (2, day("2024-03-06"), 20, "west/orders.csv", 3, 5, 3),
+            (4_000_000_001, day("2025-03-05"), 6_000_000_000, "east/orders.csv", 5, 1, 1),
+        ],
+    )
