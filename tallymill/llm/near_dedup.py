@@ -5,9 +5,9 @@ five-word k-mers and n the length of the longer one. Texts that reach the thresh
 a class is everything connected by links.
 
 1. Identical texts become one node, and each node is put into its Order MinHash buckets.
-2. Each node is aligned with one or two central members of its buckets. That settles most buckets,
-   however large.
-3. Where a bucket's members still lie in different classes, they are regrouped by their rarest
+2. Each node is aligned with one or two central members of its buckets, and with its partner in any
+   bucket of two. That settles most buckets, however large.
+3. Where a larger bucket's members still lie in different classes, they are regrouped by their rarest
    k-mers. Similar texts must share one of those, so no link is lost, while texts that only share a
    common passage part ways. In these groups, members outside the largest class are aligned with the
    other classes, a growing number of them at a time, until none is left.
@@ -113,7 +113,7 @@ def _central_pairs(members: DataFrame, settings: Settings) -> DataFrame:
 
     A bucket's centre is the member that meets others most often in all its buckets, as the text
     from which copies were edited does. A node tries the centre that it meets most and the most
-    central one.
+    central one, and every centre with which it is alone in a bucket.
     """
     meetings = F.sum(F.col("repeats") * (F.col("members") - 1)).over(Window.partitionBy("node"))
     rated = members.withColumn("rating", F.struct(meetings.alias("meetings"), "node", "size"))
@@ -124,7 +124,8 @@ def _central_pairs(members: DataFrame, settings: Settings) -> DataFrame:
     )
     options = summarize(close.repartition("node"), ["node", "centre"], met=F.sum("repeats"))
     likeliest = F.array(F.max(F.struct("met", "centre")).centre.node, F.max("centre").node)
-    return summarize(options, "node", pivots=likeliest).withColumn("pivot", F.explode("pivots"))
+    chosen = summarize(options, "node", pivots=likeliest).select(F.explode("pivots"), "node")
+    return close.where("members = 2").selectExpr("centre.node AS pivot", "node").union(chosen)
 
 
 def _with_root(df: DataFrame, roots: DataFrame) -> DataFrame:
@@ -132,38 +133,46 @@ def _with_root(df: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The nodes of the buckets whose members are not all in one class."""
-    classed = _with_root(members.select("group", "node"), roots)
+    """`node` and `root` in the buckets of over two members that are not all in one class."""
+    classed = _with_root(members.where("members > 2").select("group", "node"), roots)
     ranged = with_group_totals(classed, "group", "node", low=("min", "root"), high=("max", "root"))
-    return ranged.where("low != high").select("node")
+    return ranged.where("low != high").select("node", "root").distinct()
 
 
 def _rare_kmer_groups(texts: DataFrame, settings: Settings) -> DataFrame:
-    """Groups of nodes such that any two similar nodes are together in one.
+    """Groups of nodes such that any two similar nodes with different `root` are together in one.
 
     With all k-mers ordered by rarity, two similar texts have a k-mer in common before either has
-    passed more k-mers than edits are allowed. `rest` counts a node's k-mers from that one on.
+    passed more k-mers than edits are allowed. `rest` counts a node's k-mers from that one on. A
+    k-mer that only one class holds links nothing new, so it counts as the rarest.
     """
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in (batch[portion] for portion in text_portions(batch["text"])):
                 found = kmers(some["text"], settings.k)
-                text = owners(found.bounds)
-                sizes, hashes = np.diff(found.bounds)[text], found.labelled().view(np.int64)
-                yield pa.record_batch(
-                    {"node": some["node"].take(text), "size": sizes, "kmer": hashes}
-                )
-
-    every = materialize(texts.mapInArrow(labelled, "node long, size long, kmer long"), "kmers")
-    shared = with_group_totals(
-        every, "kmer", "node", holders=("sum", F.lit(1)), group=("bit_xor", F.xxhash64("node"))
-    ).where("holders > 1")
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "group", "kmer")
-    rare = shared.withColumn("rest", F.row_number().over(commonest_first)).where(
+                sized = some.drop_columns("text").append_column("size", np.diff(found.bounds))
+                hashes = found.labelled().view(np.int64)
+                yield sized.take(owners(found.bounds)).append_column("kmer", hashes)
+
+    schema = "node long, root long, size long, kmer long"
+    every = materialize(texts.select("node", "root", "text").mapInArrow(labelled, schema), "kmers")
+    bridges = summarize(
+        every,
+        "kmer",
+        holders=F.count("*"),
+        group=F.bit_xor(F.xxhash64("node")),
+        is_bridge=F.min("root") < F.max("root"),
+    )
+    bridges = materialize(bridges.where("is_bridge").drop("is_bridge"), "shared-kmers")
+    shared = join(every, bridges, "kmer", unique_right=True)
+    # A passage's k-mers have the same holders, so they are counted as one run.
+    runs = summarize(shared, ["node", "size", "group", "holders"], length=F.count("*"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "group")
+    rare = runs.withColumn("rest", F.sum("length").over(commonest_first)).where(
         F.col("size") - F.col("rest") <= settings.allowed_edits(F.col("size"))
     )
-    return materialize(summarize(rare, ["node", "size", "group"], rest=F.max("rest")), "rare-kmers")
+    return materialize(rare.drop("holders", "length"), "rare-kmers")
 
 
 def _choose_pivots(members: DataFrame, roots: DataFrame, quota: int) -> DataFrame:
@@ -205,7 +214,7 @@ def _class_roots(docs: DataFrame, nodes: DataFrame, settings: Settings) -> DataF
     links = _verified(_central_pairs(members, settings), texts, settings)
     roots = component_roots(links, "pivot", "node")
 
-    unsettled = texts.join(_unsettled(members, roots), "node", "left_semi")
+    unsettled = texts.join(_unsettled(members, roots), "node")
     members, quota = _rare_kmer_groups(unsettled, settings), PIVOT_GROWTH
     while not (members := _choose_pivots(members, roots, quota)).isEmpty():
         links = materialize(_verified(_pivot_pairs(members, settings), texts, settings), "links")
