@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.session import overridden
+
 SLICE_BYTES = 4 * 2**20
 
 
@@ -77,6 +80,11 @@ def ship(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(value))
 
 
+def small_batches(spark: SparkSession, budget: int = SLICE_BYTES) -> AbstractContextManager:
+    """Within the block, executors buffer about `budget` bytes for Python, not a whole partition."""
+    return overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(budget)})
+
+
 def map_texts(
     text: Column | str,
     result_type: str,

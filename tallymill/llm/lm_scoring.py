@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import flat_bytes, map_texts, ship, struct_array, text_portions
+from tallymill.llm.batches import flat_bytes, map_texts, ship, small_batches, struct_array
 from tallymill.llm.suffix_tree import (
     END,
     Gains,
@@ -107,9 +107,7 @@ def _encoded(docs: DataFrame, tree: Tree) -> DataFrame:
 
     def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for portion in text_portions(batch["text"]):
-                symbols = shipped.value.encode(batch["text"][portion])
-                yield pa.record_batch({"symbols": [symbols.tobytes()]})
+            yield pa.record_batch({"symbols": [shipped.value.encode(batch["text"]).tobytes()]})
 
     texts = docs.select(F.col("text").cast("binary").alias("text"))
     stored = materialize(texts.mapInArrow(streams, "symbols binary"), "symbol-streams")
@@ -123,12 +121,11 @@ def _frequent_extensions(streams: DataFrame, levels: list[Level], least: float)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for portion in text_portions(batch["symbols"], 2**23):
-                symbols = np.insert(flat_bytes(batch["symbols"][portion])[0].view(np.int32), 0, END)
-                *_, runs = walk(shipped.value, symbols)
-                _, keys = extensions(shipped.value, symbols, runs)
-                keys, counts = np.unique(keys, return_counts=True)
-                yield pa.record_batch({"key": keys, "count": counts})
+            symbols = np.insert(flat_bytes(batch["symbols"])[0].view(np.int32), 0, END)
+            *_, runs = walk(shipped.value, symbols)
+            _, keys = extensions(shipped.value, symbols, runs)
+            keys, counts = np.unique(keys, return_counts=True)
+            yield pa.record_batch({"key": keys, "count": counts})
 
     partial = streams.mapInArrow(counted, "key long, count long")
     totals = summarize(partial, "key", count=F.sum("count"))
@@ -139,6 +136,11 @@ def _frequent_extensions(streams: DataFrame, levels: list[Level], least: float)
 
 def fit(docs: DataFrame, settings: Settings = DEFAULTS) -> Model:
     """Grow and prune a tree on the column `text` of all rows."""
+    with small_batches(docs.sparkSession):
+        return _grow(docs, settings)
+
+
+def _grow(docs: DataFrame, settings: Settings) -> Model:
     vocabulary = materialize(word_counts(docs, F.lit("")).drop("group"), "vocabulary")
     n_ends = docs.count()
     n_words, n_different = vocabulary.agg(F.sum("count"), F.count("*")).first()
@@ -173,7 +175,10 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     sums = "n_tokens long, n_known long, log_counts double, gain double, rare array<binary>"
     measure = map_texts("text", sums, lambda: shipped.value.measure)
     measured = docs.select("doc_id", measure.alias("sums")).select("doc_id", "sums.*")
-    measured = materialize(measured.withColumn("row_no", F.monotonically_increasing_id()), "sums")
+    measured = measured.withColumn("row_no", F.monotonically_increasing_id())
+    with small_batches(docs.sparkSession):
+        measured = materialize(measured, "sums")
+    shipped.destroy()
 
     rare = measured.select("row_no", F.explode("rare").alias("word"))
     seen = summarize(
