@@ -7,10 +7,10 @@ a class is everything connected by links.
 1. Identical texts become one node, and each node is put into its Order MinHash buckets.
 2. Each node is aligned with one or two central members of its buckets, and with its partner in any
    bucket of two. That settles most buckets, however large.
-3. Where a larger bucket's members still lie in different classes, they are regrouped by their rarest
-   k-mers. Similar texts must share one of those, so no link is lost, while texts that only share a
-   common passage part ways. In these groups, members outside the largest class are aligned with the
-   other classes, a growing number of them at a time, until none is left.
+3. Where a larger bucket's members still lie in different classes, `rare_kmers` regroups them. The
+   strays of a group, those outside its largest class, take turns as pivots, more of them each time.
+   A pivot is aligned with its most promising partner in each other class, and with the remaining
+   possible partners only if that fails.
 
 A text without words, null and empty included, matches only identical texts, and null counts as
 empty. A text of one to four words is a single k-mer. Texts of any length are compared whole. The
@@ -19,7 +19,7 @@ exactly one copy stays. An empty table gives an empty result.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,44 +28,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.alignment import within_distance
-from tallymill.llm.batches import (
-    SLICE_BYTES,
-    map_texts,
-    owners,
-    portions,
-    struct_array,
-    text_portions,
-)
-from tallymill.llm.order_minhash import buckets, kmers
+from tallymill.llm.batches import SLICE_BYTES, map_texts, portions, struct_array
+from tallymill.llm.order_minhash import Settings, buckets, kmers
+from tallymill.llm.rare_kmers import possible_pairs, regroup
 from tallymill.llm.rows import fetch_rows, row_key, whole_text, with_group_totals, without_rows
 from tallymill.operators.aggregates import summarize
 from tallymill.operators.components import component_roots
 from tallymill.operators.joins import join
 from tallymill.plans.scratch import materialize
 
-# About this many members of a group are aligned in the first turn, and that many times more next.
+# A group's first turn has pivots for at most about this many alignments per member.
+FIRST_ALIGNMENTS = 8
+# Each further turn has this many times more. Groups of up to this size finish in the first.
 PIVOT_GROWTH = 64
-# Keeps a similarity right on the threshold from being lost to rounding.
-_TOLERANCE = 1e-7
-
-
-@dataclass(frozen=True)
-class Settings:
-    """What counts as a near duplicate, and how hard the buckets look for it.
-
-    With the defaults, a pair right at the threshold shares a bucket 999 times in 1,000.
-    """
-
-    threshold: float = 0.8
-    k: int = 5
-    functions: int = 32
-    minima: int = 4
-
-    def allowed_edits(self, size: Column | int) -> Column | float:
-        """The largest edit distance at which a sequence of this size is similar to a shorter."""
-        return size * (1 - self.threshold) + _TOLERANCE
-
-
 DEFAULTS = Settings()
 
 
@@ -79,7 +54,7 @@ def _sketch(settings: Settings) -> Column:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
-    """The pairs of `pivot` and `node` whose alignment reaches the threshold."""
+    """The stored pairs of `pivot` and `node` whose alignment reaches the threshold."""
 
     def similar(one: np.ndarray, other: np.ndarray) -> bool:
         return within_distance(one, other, int(settings.allowed_edits(max(len(one), len(other)))))
@@ -92,7 +67,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFra
                 sequences = (kmers(some[side], settings.k).sequences() for side in sides)
                 yield some.select(["pivot", "node"]).filter(list(map(similar, *sequences)))
 
-    pairs = materialize(pairs.select("pivot", "node").distinct(), "candidate-pairs")
+    pairs = pairs.select("pivot", "node")
     sided = join(pairs, texts.toDF("pivot", "pivot_text"), "pivot", unique_right=True)
     return sided.join(texts, "node").mapInArrow(links, "pivot long, node long")
 
@@ -103,7 +78,8 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     shared = summarize(
         entries, "group", members=F.count("*"), membership=F.bit_xor(F.xxhash64("node"))
     ).where("members > 1")
-    shared = summarize(shared, ["membership", "members"], group=F.min("group"), repeats=F.count("*"))
+    alike = ["membership", "members"]
+    shared = summarize(shared, alike, group=F.min("group"), repeats=F.count("*"))
     shared = materialize(shared.drop("membership"), "shared-buckets")
     return materialize(join(entries, shared, "group", unique_right=True), "bucket-members")
 
@@ -125,7 +101,8 @@ def _central_pairs(members: DataFrame, settings: Settings) -> DataFrame:
     options = summarize(close.repartition("node"), ["node", "centre"], met=F.sum("repeats"))
     likeliest = F.array(F.max(F.struct("met", "centre")).centre.node, F.max("centre").node)
     chosen = summarize(options, "node", pivots=likeliest).select(F.explode("pivots"), "node")
-    return close.where("members = 2").selectExpr("centre.node AS pivot", "node").union(chosen)
+    partners = close.where("members = 2").selectExpr("centre.node AS pivot", "node")
+    return materialize(partners.union(chosen).distinct(), "central-pairs")
 
 
 def _with_root(df: DataFrame, roots: DataFrame) -> DataFrame:
@@ -139,69 +116,48 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     return ranged.where("low != high").select("node", "root").distinct()
 
 
-def _rare_kmer_groups(texts: DataFrame, settings: Settings) -> DataFrame:
-    """Groups of nodes such that any two similar nodes with different `root` are together in one.
-
-    With all k-mers ordered by rarity, two similar texts have a k-mer in common before either has
-    passed more k-mers than edits are allowed. `rest` counts a node's k-mers from that one on. A
-    k-mer that only one class holds links nothing new, so it counts as the rarest.
-    """
-
-    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some in (batch[portion] for portion in text_portions(batch["text"])):
-                found = kmers(some["text"], settings.k)
-                sized = some.drop_columns("text").append_column("size", np.diff(found.bounds))
-                hashes = found.labelled().view(np.int64)
-                yield sized.take(owners(found.bounds)).append_column("kmer", hashes)
-
-    schema = "node long, root long, size long, kmer long"
-    every = materialize(texts.select("node", "root", "text").mapInArrow(labelled, schema), "kmers")
-    bridges = summarize(
-        every,
-        "kmer",
-        holders=F.count("*"),
-        group=F.bit_xor(F.xxhash64("node")),
-        is_bridge=F.min("root") < F.max("root"),
-    )
-    bridges = materialize(bridges.where("is_bridge").drop("is_bridge"), "shared-kmers")
-    shared = join(every, bridges, "kmer", unique_right=True)
-    # A passage's k-mers have the same holders, so they are counted as one run.
-    runs = summarize(shared, ["node", "size", "group", "holders"], length=F.count("*"))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "group")
-    rare = runs.withColumn("rest", F.sum("length").over(commonest_first)).where(
-        F.col("size") - F.col("rest") <= settings.allowed_edits(F.col("size"))
-    )
-    return materialize(rare.drop("holders", "length"), "rare-kmers")
-
-
-def _choose_pivots(members: DataFrame, roots: DataFrame, quota: int) -> DataFrame:
-    """The groups with several classes, with `is_pivot` for about `quota` of each one's strays."""
-    classed = _with_root(members.select("group", "node", "size", "rest"), roots)
+def _choose_pivots(members: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
+    """The groups with several classes, with `is_pivot` for the strays whose turn it is."""
+    classed = materialize(_with_root(members.select("group", "node", "rest"), roots), "members")
     mixed = summarize(
         classed.groupBy("group", "root").count(),
         "group",
         largest=F.max(F.struct("count", "root")).root,
+        total=F.sum("count"),
+        classes=F.count("*"),
         strays=F.sum("count") - F.max("count"),
     ).where("strays > 0")
-    members = join(members, materialize(mixed, "mixed-groups"), "group", unique_right=True)
+    members = join(classed, materialize(mixed, "mixed-groups"), "group", unique_right=True)
+    alignments = F.greatest(F.col("total") * FIRST_ALIGNMENTS, F.lit(PIVOT_GROWTH**2))
+    quota = alignments / F.col("classes") * float(PIVOT_GROWTH) ** turn
     is_stray = F.col("root") != F.col("largest")
     drawn = F.pmod(F.xxhash64("node"), F.col("strays")) < quota
-    flags = {"is_stray": is_stray, "is_pivot": is_stray & drawn}
-    flagged = _with_root(members, roots).withColumns(flags)
-    return materialize(flagged.drop("largest", "strays"), "pivots")
-
-
-def _pivot_pairs(members: DataFrame, settings: Settings) -> DataFrame:
-    """Each pivot with the members of other classes that have enough k-mers left to be similar."""
-    pivots = members.where("is_pivot").select("group", F.struct("*").alias("other"))
-    longer = F.greatest("size", "other.size")
-    return (
-        join(members, pivots, "group")
-        .where("root != other.root AND (NOT is_pivot OR other.node < node)")
-        .where(longer - F.least("rest", "other.rest") <= settings.allowed_edits(longer))
-        .select(F.col("other.node").alias("pivot"), "node")
+    flagged = members.withColumns({"is_stray": is_stray, "is_pivot": is_stray & drawn})
+    return materialize(flagged.drop("largest", "classes", "strays"), "pivots")
+
+
+def _pivot_links(
+    members: DataFrame, signatures: DataFrame, texts: DataFrame, settings: Settings
+) -> DataFrame:
+    """At least one link from each pivot to every class in its groups that has a similar text."""
+    pivots = members.where("is_pivot")
+    promising = summarize(
+        possible_pairs(pivots, members, signatures, settings),
+        ["pivot", "root"],
+        has_others=F.min("node") < F.max("node"),
+        node=F.min_by("node", "least_edits"),
     )
+    promising = materialize(promising, "promising-pairs")
+    links = materialize(_verified(promising, texts, settings), "links")
+
+    failed = promising.where("has_others").join(links, ["pivot", "node"], "left_anti")
+    if failed.isEmpty():
+        return links
+    pivots = pivots.join(failed.selectExpr("pivot AS node"), "node", "left_semi")
+    others = possible_pairs(pivots, members, signatures, settings)
+    others = others.join(failed, ["pivot", "root"], "left_semi").select("pivot", "node")
+    others = materialize(others.distinct(), "other-pairs")
+    return links.union(materialize(_verified(others, texts, settings), "links"))
 
 
 def _class_roots(docs: DataFrame, nodes: DataFrame, settings: Settings) -> DataFrame:
@@ -214,13 +170,13 @@ def _class_roots(docs: DataFrame, nodes: DataFrame, settings: Settings) -> DataF
     links = _verified(_central_pairs(members, settings), texts, settings)
     roots = component_roots(links, "pivot", "node")
 
-    unsettled = texts.join(_unsettled(members, roots), "node")
-    members, quota = _rare_kmer_groups(unsettled, settings), PIVOT_GROWTH
-    while not (members := _choose_pivots(members, roots, quota)).isEmpty():
-        links = materialize(_verified(_pivot_pairs(members, settings), texts, settings), "links")
-        if not links.isEmpty():
+    members, signatures = regroup(texts.join(_unsettled(members, roots), "node"), settings)
+    for turn in count():
+        if (members := _choose_pivots(members, roots, turn)).isEmpty():
+            break
+        if not (links := _pivot_links(members, signatures, texts, settings)).isEmpty():
             roots = component_roots(links.union(roots), "pivot", "node")
-        members, quota = members.where("NOT is_pivot").drop("root"), quota * PIVOT_GROWTH
+        members = members.where("NOT is_pivot")
         if members.where("is_stray").isEmpty():
             break
     return roots

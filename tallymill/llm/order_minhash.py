@@ -6,11 +6,13 @@ hashes, put back into text order, name a bucket. Texts meet in a bucket only if
 k-mers, as often and in the same order.
 """
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import Column
 
 from tallymill.llm.batches import bounds_of, owners, ranges
 from tallymill.llm.words import ALPHANUMERIC, split_words
@@ -18,6 +20,26 @@ from tallymill.llm.words import ALPHANUMERIC, split_words
 # 2**64 divided by the golden ratio, the usual odd multiplier for scrambling bits.
 _SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 _HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
+# Keeps a similarity right on the threshold from being lost to rounding.
+_TOLERANCE = 1e-7
+
+
+@dataclass(frozen=True)
+class Settings:
+    """What counts as a near duplicate, and how hard the buckets look for it.
+
+    With the defaults, a pair right at the threshold shares a bucket about 999 times in 1,000, and
+    at worst, for texts of nine words, 89 times in 100.
+    """
+
+    threshold: float = 0.8
+    k: int = 5
+    functions: int = 32
+    minima: int = 4
+
+    def allowed_edits(self, size: Column | int) -> Column | float:
+        """The largest edit distance at which a sequence of this size is similar to a shorter."""
+        return size * (1 - self.threshold) + _TOLERANCE
 
 
 def _chain(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:

@@ -1,11 +1,16 @@
-"""Made-up prose and awkward extra columns for the tests of the text operators."""
+"""Made-up prose, awkward extra columns and plain Python versions of the text operators."""
 
 import random
 import re
+from collections.abc import Iterable
 
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.bpe import SPLIT_PATTERN
+from tallymill.llm.vocabulary import read_pieces
+
 # Names that the operators use for their own working and result columns.
 CLASHING = "row key salt block bits count size node slot bucket address kept score start".split()
 
@@ -23,3 +28,24 @@ def prose(rng: random.Random, length: int, vocabulary: int = 5000) -> list[str]:
 def plain_words(text: str | None, pattern: bytes = rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+") -> list:
     """The words of a text by a regular expression, with A-Z in lower case."""
     return re.findall(pattern, (text or "").encode().lower())
+
+
+def runs_of(words: list, width: int) -> list[tuple]:
+    """All runs of so many words; fewer words, but some, are one run."""
+    return list(zip(*(words[skip:] for skip in range(min(width, len(words)))), strict=False))
+
+
+def connected(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """For each node the smallest one that links lead to."""
+    classes = {node: node for node in nodes}
+    for one, other in links:
+        low, high = sorted((classes[one], classes[other]))
+        if low != high:
+            classes = {node: low if name == high else name for node, name in classes.items()}
+    return classes
+
+
+def plain_encoding() -> tiktoken.Encoding:
+    """The default vocabulary in an independent encoder."""
+    ranks = {piece: rank for rank, piece in enumerate(read_pieces())}
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

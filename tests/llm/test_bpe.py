@@ -4,12 +4,11 @@ import random
 import struct
 
 import pytest
-import tiktoken
 from pyspark.sql import functions as F
 
-from tallymill.llm.bpe import SPLIT_PATTERN, Tokenizer, encode_documents
+from tallymill.llm.bpe import Tokenizer, encode_documents
 from tallymill.llm.vocabulary import read_pieces
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import plain_encoding, with_clashing_columns
 from tests.support import assert_rows, values
 
 TEXTS = [
@@ -32,9 +31,7 @@ def tokenizer(spark):
 
 
 def test_ids_equal_tiktokens_and_decode_to_the_text(corpus, tokenizer):
-    pieces, rng = read_pieces(), random.Random(1)
-    ranks = {piece: rank for rank, piece in enumerate(pieces)}
-    other = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    pieces, other, rng = read_pieces(), plain_encoding(), random.Random(1)
     glued = [b"".join(rng.choices(pieces, k=80)).decode(errors="ignore") for _ in range(500)]
     every_piece = "\n".join(piece.decode(errors="ignore") for piece in pieces)
     pairs = [*enumerate([*TEXTS, *glued, every_piece]), (None, "no id"), (None, "no id")]

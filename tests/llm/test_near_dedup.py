@@ -9,7 +9,7 @@ import pyarrow as pa
 from tallymill.llm import alignment, near_dedup
 from tallymill.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from tallymill.llm.order_minhash import buckets, kmers
-from tests.llm.support import prose, with_clashing_columns
+from tests.llm.support import connected, prose, runs_of, with_clashing_columns
 from tests.support import assert_rows
 
 
@@ -23,14 +23,12 @@ def edit_distance(one, other):
 
 
 def classes_of_all_pairs(texts):
-    sequences = [list(zip(*(words[i:] for i in range(5)), strict=False)) for words in texts]
-    classes = list(range(len(texts)))
-    for (i, one), (j, other) in combinations(enumerate(sequences), 2):
-        if classes[i] != classes[j] and set(one) & set(other):
-            if 5 * edit_distance(one, other) <= max(len(one), len(other)):
-                low, high = sorted((classes[i], classes[j]))
-                classes = [low if name == high else name for name in classes]
-    return classes
+    links = (
+        (i, j)
+        for (i, one), (j, other) in combinations(enumerate(runs_of(text, 5) for text in texts), 2)
+        if set(one) & set(other) and 5 * edit_distance(one, other) <= max(len(one), len(other))
+    )
+    return list(connected(range(len(texts)), links).values())
 
 
 def test_banded_alignment_equals_the_full_table(monkeypatch):
@@ -56,9 +54,12 @@ def test_buckets_tell_order_and_repetition_apart():
 
 def test_classes_equal_those_of_all_pairs(corpus, as_if_large, monkeypatch):
     monkeypatch.setattr(near_dedup, "PIVOT_GROWTH", 4)
+    monkeypatch.setattr(near_dedup, "FIRST_ALIGNMENTS", 2)
     rng = random.Random(2)
     passage, stream = prose(rng, 40), prose(rng, 400)
-    texts = [prose(rng, rng.randrange(25)) + passage + prose(rng, rng.randrange(9)) for _ in range(60)]
+    texts = [
+        prose(rng, rng.randrange(25)) + passage + prose(rng, rng.randrange(9)) for _ in range(60)
+    ]
     texts += [stream[start : start + 50] for start in rng.sample(range(350), 90)]
     for _ in range(15):
         words = prose(rng, rng.randrange(20, 70), rng.choice([2, 5000]))
@@ -72,6 +73,27 @@ def test_classes_equal_those_of_all_pairs(corpus, as_if_large, monkeypatch):
     assert_rows(near_duplicate_classes(corpus(enumerate(map(" ".join, texts)))), expected)
 
 
+def test_a_crowd_of_borderline_variants_needs_few_alignments(corpus, monkeypatch):
+    rng, aligned, verified = random.Random(4), [], near_dedup._verified
+    original = prose(rng, 204)
+    edits = [set(rng.sample(range(204), rng.randrange(3, 11))) for _ in range(900)]
+    texts = [
+        " ".join(f"own{number}" if at in places else word for at, word in enumerate(original))
+        for number, places in enumerate(edits)
+    ]
+    spoilt = [{at - back for at in places for back in range(5)} & {*range(200)} for places in edits]
+    links = [(i, j) for i, j in combinations(range(900), 2) if len(spoilt[i] | spoilt[j]) <= 40]
+
+    def counting(pairs, *rest):
+        aligned.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_verified", counting)
+    found = near_duplicate_classes(corpus(enumerate(texts)))
+    assert_rows(found.select("doc_id", "class_id"), connected(range(900), links).items())
+    assert sum(aligned) < 5 * len(texts)
+
+
 def test_odd_rows(corpus):
     long = prose(random.Random(3), 150_000)
     cases = [
