@@ -37,6 +37,12 @@ class SiteRule(NamedTuple):
     host: str
     path: str
 
+    @classmethod
+    def parse(cls, verdict: str, site: str) -> "SiteRule":
+        """The rule for a site that is written as a host, optionally followed by a path."""
+        host, slash, rest = site.partition("/")
+        return cls(verdict, host.lower(), slash + rest)
+
 
 def _part(url: Column | str, number: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, number), F.lit(""))
@@ -128,7 +134,8 @@ def mine_rules(
         confidence=F.sum("blocked") / F.sum("urls"),
     )
     rules = materialize(rules.where(F.col("confidence") >= min_confidence), "confident-rules")
-    needless = _matching(rules, rules).where("rule.tokens != tokens AND rule.confidence >= confidence")
+    simpler = _matching(rules, rules).where("rule.tokens != tokens")
+    needless = simpler.where("rule.confidence >= confidence")
     return materialize(rules.join(needless.select("tokens"), "tokens", "left_anti"), "url-rules")
 
 
