@@ -62,6 +62,8 @@ def within_distance(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
         longer, shorter = longer[common:][::-1], shorter[common:][::-1]
     if len(longer) <= limit:
         return True
+    if np.isin(longer, shorter, invert=True).sum() > limit:
+        return False
     band = min(gap + _FIRST_BAND, limit)
     while _banded_distance(longer, shorter, band) > limit:
         if band == limit:

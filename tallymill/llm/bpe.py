@@ -14,7 +14,6 @@ import struct
 from collections.abc import Callable, Sequence
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ID_BYTES = 4
 # A task remembers the ids of this many pre-tokens of up to this length.
 CACHE_ENTRIES, CACHE_TOKEN_LENGTH = 400_000, 40
+# The pre-tokens of a longer text are taken one by one, which is slower but needs no list of them.
+LISTED_CHARS = 2**20
 
 # Bytes become the 256 letters from U+0100 on, none of which sentencepiece treats specially.
 _TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
@@ -84,7 +85,7 @@ class _Codec(dict):
 
     def __init__(self, model: bytes, pattern: str) -> None:
         self._processor = SentencePieceProcessor(model_proto=model, num_threads=1)
-        self._pre_tokens = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         mapped = self._processor.id_to_piece(list(range(len(self._processor) - 1)))
         self._ranks = {piece: rank for rank, piece in enumerate(mapped)}
         unmapped = [piece.translate(_TO_BYTES).encode("latin-1") for piece in mapped]
@@ -102,10 +103,17 @@ class _Codec(dict):
             self[pre_token] = packed
         return packed
 
+    def _encode_one(self, text: str) -> bytes:
+        if len(text) <= LISTED_CHARS:
+            return b"".join(map(self.__getitem__, self._pattern.findall(text)))
+        packed = bytearray()
+        for match in self._pattern.finditer(text):
+            packed += self[match[0]]
+        return bytes(packed)
+
     def encode(self, texts: pa.Array) -> pa.Array:
         strings = ((text or b"").decode(errors="surrogateescape") for text in texts.to_pylist())
-        packed = [b"".join(map(self.__getitem__, self._pre_tokens(text))) for text in strings]
-        return pa.array(packed, pa.binary())
+        return pa.array(map(self._encode_one, strings), pa.binary())
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         packed, bounds = flat_bytes(token_ids)

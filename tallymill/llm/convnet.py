@@ -71,7 +71,7 @@ class Network(NamedTuple):
         return _sigmoid(np.add.reduceat(votes, bounds[:-1]) / np.diff(bounds) + self.output_bias)
 
     def gradients(self, chunks: np.ndarray, labels: np.ndarray) -> "Network":
-        """The gradient of the mean log loss; `chunks` has the same number of rows for each label."""
+        """The gradient of the mean log loss; `chunks` has equally many rows for each label."""
         per_text = len(chunks) // len(labels)
         windows = self._windows(chunks)
         responses = self.filters @ windows
@@ -84,8 +84,9 @@ class Network(NamedTuple):
         by_hidden = by_vote[:, None] * self.output * (1 - active**2)
         by_maximum = by_hidden @ self.hidden.T
         by_input = (by_maximum[:, :, None] * self.filters).reshape(-1, EMBEDDING, WIDTH)
+        by_input = by_input.swapaxes(0, 1)
         symbols = chunks[chunk[:, :, None], place[:, :, None] + np.arange(WIDTH)].ravel()
-        by_symbol = [np.bincount(symbols, by_input[:, i].ravel(), BLANK + 1) for i in range(EMBEDDING)]
+        by_symbol = [np.bincount(symbols, one.ravel(), BLANK + 1) for one in by_input]
         return Network(
             embedding=np.stack(by_symbol, axis=1),
             filters=np.einsum("cf,cfi->fi", by_maximum, windows[chunk, :, place]),

@@ -2,7 +2,8 @@
 
 Every language has its own probabilities for the pieces of one fixed byte-level vocabulary. A text
 is read as its words, each after one space and with A-Z in lower case. Its likelihood in a language
-is the sum over all ways to cut it into pieces, which is a product over its words.
+is the sum over all ways to cut it into pieces, which is a product over its words. A stretch of more
+than `MAX_WORD_BYTES` without white space is read as several words, which bounds the memory needed.
 
 Training is expectation-maximisation over the counts of all words of all examples, which stay in
 Spark. Only the model, of languages times pieces numbers, is fetched and broadcast.
@@ -29,10 +30,12 @@ from tallymill.plans.scratch import materialize
 
 UNDETERMINED = "und"
 ITERATIONS, PSEUDO_COUNT = 3, 0.01
-MAX_LANGUAGES = 500
+MAX_LANGUAGES, MAX_WORD_BYTES = 500, 4096
 
 # Bounds one lattice: the bytes of its words times the number of languages.
 _LATTICE_CELLS = 2**19
+# The same for the texts that are scored together, and whose repeated words are worked out once.
+_SLICE_CELLS = 2**25
 _LETTER = regex.compile(r"\p{L}")
 
 
@@ -46,7 +49,7 @@ class LanguageModel(NamedTuple):
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """One row per text and one column per language. Each different word is worked out once."""
-        words = split_words(texts, NON_SPACE)
+        words = split_words(texts, NON_SPACE, MAX_WORD_BYTES)
         coded = words.values.dictionary_encode()
         by_term = np.empty((len(self.languages), len(coded.dictionary)))
         for portion in text_portions(coded.dictionary, _LATTICE_CELLS // len(self.languages)):
@@ -105,7 +108,7 @@ def fit(docs: DataFrame, pieces: Sequence[bytes], iterations: int = ITERATIONS)
         log_chances=np.full((len(pieces), len(sizes)), -np.log(len(pieces))),
         trie=Trie(pieces),
     )
-    counts = materialize(word_counts(examples, F.col("lang")), "language-words")
+    counts = materialize(word_counts(examples, F.col("lang"), MAX_WORD_BYTES), "language-words")
     for _ in range(iterations):
         uses = _expected_counts(counts, model) + PSEUDO_COUNT
         model = model._replace(log_chances=np.log(uses / uses.sum(axis=0)))
@@ -116,5 +119,5 @@ def language(spark: SparkSession, model: LanguageModel, text: Column | str = "te
     """A struct of a whole text's predicted `lang` and its `score` from 0 to 1."""
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-    shipped = ship(spark, model)
-    return map_texts(text, "lang string, score double", lambda: shipped.value.predict, 8 * 2**20)
+    shipped, budget = ship(spark, model), _SLICE_CELLS // max(len(model.languages), 4)
+    return map_texts(text, "lang string, score double", lambda: shipped.value.predict, budget)

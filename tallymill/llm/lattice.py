@@ -53,7 +53,7 @@ class Lattice:
     def _sweep(
         self, origin: np.ndarray, goal: np.ndarray, distance: np.ndarray, weights: np.ndarray
     ) -> np.ndarray:
-        """Per node, the total weight of all paths to it. All words advance together, byte by byte."""
+        """Per node, the total weight of all paths to it. All words advance in step."""
         totals = np.zeros((self._last_nodes[-1] + 1, *weights.shape[1:]))
         order = np.argsort(distance * len(totals) + goal)
         origin, goal, weights = origin[order], goal[order], weights.take(order, axis=0)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import binary_array, bounds_of, flat_bytes, owners, text_portions
+from tallymill.llm.batches import binary_array, bounds_of, flat_bytes, owners, ranges, text_portions
 
 _SPACE = ord(" ")
 
@@ -33,8 +33,11 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def split_words(texts: pa.Array, folding: bytes) -> Words:
-    """The words of each text, by `ALPHANUMERIC` or `NON_SPACE`. A null text has none."""
+def split_words(texts: pa.Array, folding: bytes, max_bytes: int | None = None) -> Words:
+    """The words of each text, by `ALPHANUMERIC` or `NON_SPACE`. A null text has none.
+
+    A word of more than `max_bytes` becomes several.
+    """
     data, text_bounds = flat_bytes(texts)
     folded = data.tobytes().translate(folding)
     inside = np.frombuffer(folded, np.uint8) != _SPACE
@@ -42,12 +45,16 @@ def split_words(texts: pa.Array, folding: bytes) -> Words:
     np.not_equal(inside[1:], inside[:-1], out=border[1:-1])
     border[text_bounds] = True
     starts, lasts = np.flatnonzero(border[:-1] & inside), np.flatnonzero(border[1:] & inside)
+    if max_bytes and (lasts - starts >= max_bytes).any():
+        parts = (lasts - starts) // max_bytes + 1
+        starts = np.repeat(starts, parts) + ranges(np.zeros_like(parts), parts) * max_bytes
+        lasts = np.minimum(np.repeat(lasts, parts), starts + max_bytes - 1)
     values = binary_array(folded.translate(None, b" "), bounds_of(lasts - starts + 1))
     return Words(values, np.searchsorted(starts, text_bounds))
 
 
-def _count_words(groups: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-    words = split_words(texts, NON_SPACE)
+def _count_words(groups: pa.Array, texts: pa.Array, max_bytes: int | None) -> pa.RecordBatch:
+    words = split_words(texts, NON_SPACE, max_bytes)
     terms, groups = words.values.dictionary_encode(), groups.dictionary_encode()
     group_codes = groups.indices.to_numpy().astype(np.int64)[owners(words.bounds)]
     pairs, counts = np.unique(group_codes << 32 | terms.indices.to_numpy(), return_counts=True)
@@ -60,13 +67,13 @@ def _count_words(groups: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     )
 
 
-def word_counts(docs: DataFrame, group: Column) -> DataFrame:
+def word_counts(docs: DataFrame, group: Column, max_bytes: int | None = None) -> DataFrame:
     """`group`, `word` and `count` of all `NON_SPACE` words. The group is text and never null."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in text_portions(batch["text"]):
-                yield _count_words(batch["group"][portion], batch["text"][portion])
+                yield _count_words(batch["group"][portion], batch["text"][portion], max_bytes)
 
     texts = docs.select(group.alias("group"), F.col("text").cast("binary").alias("text"))
     partial = texts.mapInArrow(counted, "group string, word binary, count long")

@@ -11,6 +11,7 @@ from tallymill.llm import language_id, queries
 from tallymill.llm.lattice import Lattice, Trie
 from tallymill.llm.tables import table
 from tallymill.llm.vocabulary import read_pieces
+from tallymill.llm.words import NON_SPACE, split_words
 from tests.llm.support import with_clashing_columns
 from tests.support import rows
 
@@ -59,7 +60,8 @@ def test_odd_rows(spark, corpus, frame):
     examples += [("ja", "猫と犬がいます"), ("ja", "猫と犬がいます"), ("ja", None), ("ja", "")]
     examples = with_clashing_columns(frame("lang string, text string", *examples))
     model = language_id.fit(examples, read_pieces())
-    texts = [None, "", "12 + 34!", "THE DOG", "THE DOG", "犬と猫" * 3000, "the " * 99 + "犬 " * 300_000]
+    texts = [None, "", "12 + 34!", "THE DOG", "THE DOG", "犬と猫" * 500_000]
+    texts.append("the " * 99 + "犬 " * 300_000)
     found = guesses(spark, model, with_clashing_columns(corpus((None, text) for text in texts)))
     assert [lang for lang, _ in found] == ["und", "und", "und", "en", "en", "ja", "ja"]
     assert [score for _, score in found] == pytest.approx([0, 0, 0, 0.5, 0.5, 1, 1], abs=0.01)
@@ -67,6 +69,12 @@ def test_odd_rows(spark, corpus, frame):
     assert guesses(spark, model, corpus([(1, None)])) == [("und", 0.0)]
 
 
+def test_a_stretch_without_spaces_is_cut_into_words_and_loses_nothing():
+    words = split_words(pa.array(["ABcdefg hij", None, "k lmno"]), NON_SPACE, 3)
+    assert words.values.to_pylist() == b"abc def g hij k lmn o".split()
+    assert words.bounds.tolist() == [0, 4, 4, 7]
+
+
 def test_without_examples_every_text_is_undetermined(spark, corpus, frame):
     model = language_id.fit(frame("lang string, text string"), PIECES)
     assert guesses(spark, model, corpus([(1, "word")])) == [("und", 0.0)]
