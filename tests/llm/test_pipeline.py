@@ -31,3 +31,13 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, corpus, frame,
     tokens = corpus_pipeline.run(spark, str(tmp_path))
     survivors = [*range(1, 40), 101, 104, None]
     assert_rows(tokens.select("doc_id", "round_trips"), [(doc_id, True) for doc_id in survivors])
+
+
+def test_empty_tables_pass_through_every_stage_with_their_columns(spark, corpus, frame, tmp_path):
+    docs = with_clashing_columns(corpus([]))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    frame("doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    frame("item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    *filtered, tokens = (stage(spark, docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES)
+    assert all(kept.dtypes == docs.dtypes and kept.isEmpty() for kept in filtered)
+    assert tokens.isEmpty()

@@ -31,7 +31,7 @@ def plain_rules(examples, min_support, min_confidence):
 def test_rules_and_verdicts_equal_brute_force(frame):
     rng, urls, examples = random.Random(1), [], []
     for number in range(800):
-        a, b, c, d = (rng.choice(part.split()) for part in ("free my a", "bets mail b", "c d", "e f"))
+        a, b, c, d = map(rng.choice, (["free", "my", "a"], ["bets", "mail", "b"], "cd", "ef"))
         blocked = (a, b) == ("free", "bets") or (b, c, d) == ("b", "c", "e") or rng.random() < 0.03
         urls.append(f"http://{a.upper()}-{b}/{c}/{number}?{d}=1#ignored")
         examples.append((sorted([f"host:{a}", f"host:{b}", f"path:{c}", f"query:{d}"]), blocked))
@@ -51,7 +51,7 @@ def test_site_rules_and_odd_rows(frame):
     labelled = frame(LABELLED, *[(f"x://bad{long_path}", True)] * 3, ("x://bad/", True))
     site_rules = [SiteRule("block", "net", "/"), SiteRule("allow", "example.net", "/en/")]
     cases = [
-        (1, "HTTP://Bad.Example.NET/en/a?b#c", "bad.example.net", "/en/a", "example.net/en/", "allow"),
+        (1, "X://Bad.Example.NET/en/?b#c", "bad.example.net", "/en/", "example.net/en/", "allow"),
         (2, "http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         (3, "http://myexample.net/en/", "myexample.net", "/en/", "net/", "block"),
         (4, "http://a.net?to=http://b.org/", "a.net", "", None, "allow"),
