@@ -1,7 +1,11 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder that holds
-the tables `documents`, `labels` and `benchmark`. All but the last return the documents' columns.
+the tables `documents`, `labels` and `benchmark`. All but the last return the documents' columns,
+extra ones included, whatever their names.
+
+In every stage a null text counts as empty, a text of any length is read whole, a row with a null id
+is judged by its text like any other, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,27 +17,39 @@ from tallymill.plans.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the folder's labels rejects."""
+    """Drop the documents that a classifier trained on the folder's labels rejects.
+
+    Equal texts share their fate. Null labels teach nothing, and without labels all rows stay.
+    """
     return quality.drop_low_quality(docs, quality_network(spark, sf_dir))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep one row: that with the largest id, a null id being the smallest."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, keep the document with the smallest id."""
+    """Of each class of near duplicates, keep one row: that with the smallest id, null coming last.
+
+    A text without words is a near duplicate only of identical texts.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or a shorter item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or a shorter item.
+
+    Empty texts and items match nothing, and repeated rows share their fate.
+    """
     return decontamination.drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text as packed ids, and tell whether they decode to the text again."""
+    """Encode each text as packed ids, and tell whether they decode to the text again.
+
+    Every row gives one row, and an empty text has no ids.
+    """
     return bpe.checked_encoding(docs, bpe.Tokenizer(spark, read_pieces()))
 
 
