@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.rows import whole_text
 from tallymill.operators.joins import join
 from tallymill.plans.scratch import materialize
+from tallymill.plans.sizing import shuffle_partitions
 
 MAX_SHARD_BYTES = 64 * 2**20
 HASH_BITS = 62
@@ -140,6 +141,13 @@ def build_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> Direct
         first, depth = depth + 1, min(depth + LEVEL_BITS, HASH_BITS)
 
 
+def _writing_task(tasks: int) -> Column:
+    """Read backwards, the bits of the buckets are different small numbers, so they deal evenly."""
+    bits, overflow = (F.regexp_extract("shard", "s([01]*)(.*)", part) for part in (1, 2))
+    number = F.conv(F.reverse(F.concat(bits, F.lit("0"))), 2, 10).cast("long")
+    return F.pmod(number + F.hash(overflow), F.lit(tasks)).cast("int")
+
+
 def write_shards(docs: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
     """Write one Parquet file per shard, in `<path>/shard=<name>`, and return the written rows.
 
@@ -147,7 +155,9 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES) -
     """
     directory = build_directory(docs, max_bytes)
     assigned = directory.assign(docs)
-    assigned.repartition("shard").write.partitionBy("shard").parquet(path, compression="zstd")
+    tasks = shuffle_partitions(docs.sparkSession)
+    dealt = assigned.repartitionById(tasks, _writing_task(tasks))
+    dealt.write.partitionBy("shard").parquet(path, compression="zstd")
     for depth, slots in directory.levels.items():
         slots.select("slot", "bucket.*").write.parquet(f"{path}/_directory/depth={depth}")
     return docs.sparkSession.read.schema(assigned.schema).parquet(path)
