@@ -17,7 +17,7 @@ from tallymill.operators.aggregates import summarize
 from tallymill.operators.filters import where_computed
 from tallymill.operators.joins import join
 from tallymill.operators.ordering import SortKey, sort_columns, sort_keys
-from tallymill.operators.slices import ADDED_COLUMNS, key_record, with_slices
+from tallymill.operators.slices import ADDED_COLUMNS, agrees_with, key_record, with_slices
 from tallymill.plans.scratch import materialize
 from tallymill.plans.sizing import shuffle_partitions
 
@@ -99,22 +99,19 @@ def _rank_in_pieces(
     tasks = shuffle_partitions(df.sparkSession)
     keys = [SortKey(group, False) for group in groups] + sort_keys(by)
     sliced = with_slices(materialize(_with_origin(df), "unranked"), keys, tasks, F.col("_origin"))
-    piece_key = F.struct(*cuts, *groups).alias("_piece")
 
     # Only the group of a bound can have several pieces, which leaves a few offsets per task.
-    def shares_group(bound: str) -> Column:
-        return F.struct(*groups) == F.struct(*(F.col(bound)[g].alias(g) for g in groups))
-
-    at_a_bound = shares_group("_lower") | shares_group("_upper")
+    at_a_bound = agrees_with(F.col("_lower"), groups) | agrees_with(F.col("_upper"), groups)
     cut_through = where_computed(sliced, at_a_bound) if groups else sliced
-    pieces = cut_through.groupBy(*cuts, *groups).agg(used_up.alias("_used"))
-    offsets = pieces.select(piece_key, _sum_before("_used", groups, cuts).alias("_offset"))
+    pieces = summarize(cut_through, [*cuts, *groups], _used=used_up)
+    offset = _sum_before("_used", groups, cuts).alias("_offset")
+    offsets = pieces.select(F.struct(*cuts, *groups).alias("_piece"), offset)
 
-    piece = Window.partitionBy("_task", "_slice", *groups).orderBy(*sort_columns(by))
+    piece = Window.partitionBy("_slice", "_task", *groups).orderBy(*sort_columns(by))
     return (
         sliced.repartitionById(tasks, "_task")
-        .select(piece_key, "*", numbering.over(piece).alias("_local"))
-        .join(F.broadcast(offsets), "_piece", "left")
+        .withColumn("_local", numbering.over(piece))
+        .join(F.broadcast(offsets), agrees_with(F.col("_piece"), [*cuts, *groups]), "left")
         .withColumn(name, F.col("_local") + default("_offset", 0))
         .drop("_piece", "_origin", *ADDED_COLUMNS, "_local", "_offset")
     )

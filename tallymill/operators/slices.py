@@ -5,6 +5,9 @@ The sample decides only how even the slices are, never their order.
 """
 
 from collections import Counter
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,14 +39,18 @@ def key_record(keys: list[SortKey]) -> Column:
     return F.struct(*(key.name for key in keys))
 
 
+def agrees_with(bound: Column, names: Iterable[str]) -> Column:
+    """Whether a row has a bound's values in the named columns."""
+    return reduce(and_, (F.col(name).eqNullSafe(bound[name]) for name in names), bound.isNotNull())
+
+
 def _comes_after(bound: Column, keys: list[SortKey]) -> Column:
-    """Structs compare in ascending order, so the two sides swap their descending fields."""
-    pairs = [(bound[key.name], F.col(key.name))[:: -1 if key.descending else 1] for key in keys]
-    earlier, later = (
-        F.struct(*(value.alias(key.name) for value, key in zip(side, keys, strict=True)))
-        for side in zip(*pairs, strict=True)
-    )
-    return bound.isNotNull() & (earlier < later)
+    """The first key in which the two differ decides, and null is the smallest value."""
+    verdict = F.when(bound.isNull(), False)
+    for key in keys:
+        small, large = (bound[key.name], F.col(key.name))[:: -1 if key.descending else 1]
+        verdict = verdict.when(~small.eqNullSafe(large), F.coalesce(small < large, small.isNull()))
+    return verdict.otherwise(False)
 
 
 def with_slices(stored: DataFrame, keys: list[SortKey], tasks: int, salt: Column) -> DataFrame:
@@ -61,7 +68,7 @@ def with_slices(stored: DataFrame, keys: list[SortKey], tasks: int, salt: Column
         searched = searched.withColumn("_passed", passed * 2 + is_later.cast("int"))
 
     upper = pick(bounds, passed)
-    on_bound = key_record(keys).eqNullSafe(upper.key)
+    on_bound = agrees_with(upper.key, (key.name for key in keys))
     added = (
         passed * 2 + on_bound.cast("int"),
         passed + F.when(on_bound, salt % upper.repeats).otherwise(0),
