@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import ranges, ship
+from tallymill.llm.batches import ranges, ship, small_batches
 from tallymill.llm.postings import Segment, build_index
 from tallymill.llm.rows import whole_text, without_rows
 from tallymill.llm.words import ALPHANUMERIC, split_words
@@ -97,14 +97,16 @@ def _search(index: DataFrame, block: _Block, slop: int) -> DataFrame:
 
     key_type = index.schema["keys"].dataType.elementType.simpleString()
     schema = f"key {key_type}, item_id string, start long, end long, exact boolean"
-    found = materialize(index.mapInArrow(matches, schema), "phrase-matches")
+    with small_batches(index.sparkSession):
+        found = materialize(index.mapInArrow(matches, schema), "phrase-matches")
     shipped.destroy()
     return found
 
 
 def stored_index(docs: DataFrame) -> DataFrame:
     """The index of the documents, kept for as long as the application runs."""
-    return materialize(build_index(docs), "positional-index")
+    with small_batches(docs.sparkSession):
+        return materialize(build_index(docs), "positional-index")
 
 
 def find_matches(
