@@ -37,6 +37,10 @@ class Settings:
     functions: int = 32
     minima: int = 4
 
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1 or min(self.k, self.functions, self.minima) < 1:
+            raise ValueError("threshold must lie above 0 and up to 1, and the counts be positive")
+
     def allowed_edits(self, size: Column | int) -> Column | float:
         """The largest edit distance at which a sequence of this size is similar to a shorter."""
         return size * (1 - self.threshold) + _TOLERANCE
