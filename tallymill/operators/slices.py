@@ -22,13 +22,18 @@ SAMPLES_PER_TASK, MAX_SAMPLES = 200, 1_000_000
 # the keys of the bounds around a row, null at the ends.
 ADDED_COLUMNS = ("_slice", "_task", "_lower", "_upper")
 
+_WHOLE_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def _bounds(stored: DataFrame, keys: list[SortKey], tasks: int) -> list[str]:
     """Up to `tasks - 1` evenly spaced keys as JSON, each with how often it occurs among them."""
     wanted = min(SAMPLES_PER_TASK * tasks, MAX_SAMPLES)
     sample = stored.sample(min(wanted / max(stored.count(), 1), 1.0), seed=0)
     ordered = sample.orderBy(*(key.column for key in keys)).limit(2 * wanted)
-    texts = [row[0] for row in ordered.select(F.to_json(key_record(keys))).collect()]
+    texts = [row[0] for row in ordered.select(F.to_json(key_record(keys), _WHOLE_TIMES)).collect()]
     chosen = [texts[len(texts) * task // tasks] for task in range(1, tasks) if texts]
     repeats = Counter(chosen)
     return [f'{{"key": {text}, "repeats": {repeats[text]}}}' for text in chosen]
@@ -59,20 +64,26 @@ def with_slices(stored: DataFrame, keys: list[SortKey], tasks: int, salt: Column
     key_type = stored.select(*(key.name for key in keys)).schema
     bounds_type = ArrayType(StructType().add("key", key_type).add("repeats", "integer"))
 
+    # Unlike a subscript, `element_at` is not copied, with all its bounds, to every use of it.
     def pick(some: list[str], index: Column) -> Column:
-        return F.get(F.from_json(F.lit(f"[{','.join(some)}]"), bounds_type), index)
+        literal = F.from_json(F.lit(f"[{','.join(['null', *some])}]"), bounds_type, _WHOLE_TIMES)
+        return F.try_element_at(literal, index + 2)
 
-    passed, searched = F.col("_passed"), stored.withColumn("_passed", F.lit(0))
+    passed, bound = F.col("_passed"), F.col("_bound")
+    searched = stored.withColumn("_passed", F.lit(0))
+    further = passed * 2 + _comes_after(bound.key, keys).cast("int")
     for step in (2**power for power in reversed(range(len(bounds).bit_length()))):
-        is_later = _comes_after(pick(bounds[step - 1 :: 2 * step], passed).key, keys)
-        searched = searched.withColumn("_passed", passed * 2 + is_later.cast("int"))
-
-    upper = pick(bounds, passed)
-    on_bound = agrees_with(upper.key, (key.name for key in keys))
-    added = (
-        passed * 2 + on_bound.cast("int"),
-        passed + F.when(on_bound, salt % upper.repeats).otherwise(0),
-        pick(bounds, passed - 1).key,
-        upper.key,
-    )
-    return searched.withColumns(dict(zip(ADDED_COLUMNS, added, strict=True))).drop("_passed")
+        searched = searched.withColumn("_bound", pick(bounds[step - 1 :: 2 * step], passed))
+        searched = searched.withColumn("_passed", further)
+    # The optimizer traces join keys back through plain columns, and each step would multiply what
+    # it builds on the way. It stops at a generated column.
+    searched = searched.withColumn("_passed", F.explode(F.array(passed)))
+
+    around = {"_bound": pick(bounds, passed), "_lower": pick(bounds, passed - 1).key}
+    on_bound = agrees_with(bound.key, (key.name for key in keys))
+    places = {
+        "_slice": passed * 2 + on_bound.cast("int"),
+        "_task": passed + F.when(on_bound, salt % bound.repeats).otherwise(0),
+        "_upper": bound.key,
+    }
+    return searched.withColumns(around).withColumns(places).drop("_passed", "_bound")

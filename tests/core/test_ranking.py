@@ -92,6 +92,13 @@ def test_rows_move_once_and_evenly_for_any_number_of_tasks(spark, written_plans,
     assert plan.count("REPARTITION") == 1
 
 
+def test_the_plan_for_a_large_cluster_holds_its_bounds_only_a_few_times(spark):
+    table = spark.range(20_000).selectExpr("repeat(string(id % 7), 100) AS team", "id AS score")
+    with overridden(spark, {"spark.sql.shuffle.partitions": "10000"}):
+        plan = physical_plan(rank(table, "score desc", "team", dense=True))
+    assert len(plan) < 10 * 10_000 * 100
+
+
 def test_top_ranks_keep_every_tie(frame):
     table = frame(SCHEMA, *_lopsided_rows(seed=2))
     expected = _by_window(table, F.dense_rank, ["team"]).where("n <= 5")
