@@ -23,8 +23,8 @@ from tallymill.plans.sizing import shuffle_partitions
 
 # Each shared k-mer of a text flips one bit in this many 64-bit words.
 SIGNATURE_WORDS = 32
-# A group's members meet its pivots in blocks of about this many, each in a task of its own.
-BLOCK_MEMBERS = 512
+# A group's members meet its pivots in blocks of about this many, or in one block per task.
+BLOCK_MEMBERS = 128
 
 _WORDS = [f"bits{word}" for word in range(SIGNATURE_WORDS)]
 
@@ -92,13 +92,13 @@ def possible_pairs(
     Both frames have the columns of `Groups.members`, `root`, `is_pivot` and the group's `total` of
     members. `least_edits` is what the edit distance of a pair cannot be below.
     """
-    blocks = F.ceil(F.col("total") / BLOCK_MEMBERS)
+    tasks = shuffle_partitions(members.sparkSession)
+    blocks = F.least(F.ceil(F.col("total") / BLOCK_MEMBERS), F.lit(tasks))
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
     sides = (
         members.join(signatures, "node").withColumn("block", F.pmod(F.xxhash64("node"), blocks)),
         pivots.join(signatures, "node").select("group", F.struct("*").alias("other"), every_block),
     )
-    tasks = shuffle_partitions(members.sparkSession)
     blocked, spread = (side.repartition(tasks, "group", "block") for side in sides)
 
     differing = F.expr(" + ".join(f"bit_count({name} ^ other.{name})" for name in _WORDS))
