@@ -1,18 +1,20 @@
 """A feed's CSV export stored as Parquet, so that its text is split once and not by every report."""
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
 from tallymill.feeds.audits import parse_losses
 from tallymill.feeds.catalogue import ORDER_LINES, feed_named
 from tallymill.plans.reports import Reports
-from tallymill.sources.files import Source, read_source
+from tallymill.sources.files import Source, as_export, read_source
 from tallymill.sources.lines import read_lines
 
 
 def run(spark: SparkSession, export: Source, *, feed: str, table: str) -> Reports:
     """Store a feed's CSV export as a new Parquet table and count its missing and bad values.
 
-    Dates and times stay text, as they were exported, and their layouts are stored with them. To
+    Dates and times stay text, as they were exported, so later jobs need the same layouts. To
     become part of a data folder, the table should be named `<folder>/<feed>.parquet`.
     """
     entry = feed_named(feed)
@@ -20,5 +22,5 @@ def run(spark: SparkSession, export: Source, *, feed: str, table: str) -> Report
         read_lines(spark, export).write.parquet(table)
     else:
         read_source(spark, export, entry.schema).write.parquet(table)
-    stored = spark.read.parquet(table)
+    stored = read_source(spark, replace(as_export(export), rows=spark.read.parquet(table)))
     return Reports(losses=lambda: parse_losses(stored, {**dict(stored.dtypes), **entry.types}))

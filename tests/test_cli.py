@@ -6,7 +6,7 @@ from tallymill import cli
 from tallymill.jobs import JOBS
 from tallymill.sources.files import read_source
 from tallymill.streaming.latest_vitals import vitals_table
-from tests.support import day, rows, utc, values
+from tests.support import rows, utc, values
 
 
 @pytest.fixture(autouse=True)
@@ -65,14 +65,14 @@ def test_a_feed_with_other_layouts_loads_only_if_they_are_given(spark, csv_file,
         assert values(read_source(spark, tmp_path / name / "trips"), "delay_hours") == [delay]
 
 
-def test_a_converted_feed_remembers_its_layouts(spark, csv_file, tmp_path):
+def test_a_converted_feed_keeps_its_text_and_is_audited_by_its_layouts(spark, csv_file, tmp_path):
     export, table = csv_file("header\nt1,05.03.2025\n"), str(tmp_path / "commerce_txns.parquet")
     cli.main(
         ["convert", "--export", export, "--feed", "commerce_txns", "--table", table]
-        + ["--date-layouts", "dd.MM.yyyy"]
+        + ["--date-layouts", "dd.MM.yyyy", "--output", str(tmp_path / "out")]
     )
-    orders = JOBS["commerce"](spark, table)["enriched_orders"]
-    assert values(orders, "order_date") == [day("2025-03-05")]
+    assert values(read_source(spark, table), "order_date") == ["05.03.2025"]
+    assert not any(values(read_source(spark, tmp_path / "out/losses"), "unreadable_count"))
 
 
 def test_a_stream_takes_layouts_and_quoted_cells_too(spark, csv_file, tmp_path):
