@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.alignment import within_distance
-from tallymill.llm.batches import SLICE_BYTES, map_texts, portions, struct_array
+from tallymill.llm.batches import SLICE_BYTES, map_texts, portions, small_batches, struct_array
 from tallymill.llm.order_minhash import Settings, buckets, kmers
 from tallymill.llm.rare_kmers import possible_pairs, regroup
 from tallymill.llm.rows import fetch_rows, row_key, whole_text, with_group_totals, without_rows
@@ -208,7 +208,9 @@ def _classified(docs: DataFrame, settings: Settings) -> DataFrame:
 
 def near_duplicate_classes(docs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For every row: `doc_id`, `class_id` (the id that stays), `class_size` and `kept`."""
-    return _classified(docs, settings).select(
+    with small_batches(docs.sparkSession):
+        classified = _classified(docs, settings)
+    return classified.select(
         "key.doc_id",
         F.coalesce("keeper.key.doc_id", "key.doc_id").alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -218,7 +220,8 @@ def near_duplicate_classes(docs: DataFrame, settings: Settings = DEFAULTS) -> Da
 
 def drop_near_duplicates(docs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row of each class, with all its columns."""
-    losers = _classified(docs, settings).where("row_no != keeper.row_no")
+    with small_batches(docs.sparkSession):
+        losers = _classified(docs, settings).where("row_no != keeper.row_no")
     losers = losers.select("key", (F.col("key") == F.col("keeper.key")).alias("repeats_keeper"))
     losers = materialize(losers, "near-duplicates")
     others, repeated = without_rows(docs, losers), losers.where("repeats_keeper")
