@@ -15,6 +15,8 @@ from tallymill.session import overridden
 
 SLICE_BYTES = 4 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs begins, followed by where the last one ends."""
@@ -82,7 +84,13 @@ def ship(spark: SparkSession, value: object) -> Broadcast:
 
 def small_batches(spark: SparkSession, budget: int = SLICE_BYTES) -> AbstractContextManager:
     """Within the block, executors buffer about `budget` bytes for Python, not a whole partition."""
-    return overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(budget)})
+    return overridden(spark, {_BATCH_BYTES_SETTING: str(budget)})
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """`small_batches` for the rest of a session that has no batch size of its own."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
 
 
 def map_texts(

@@ -11,11 +11,12 @@ text alone, so repeated rows score alike, and an empty table gives an empty resu
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import flat_bytes, map_texts
-from tallymill.llm.convnet import CHUNK, Network, chunks_of, train
+from tallymill.llm.batches import bounds_of, map_texts
+from tallymill.llm.convnet import BLANK, CHUNK, Network, chunks_of, train
 from tallymill.llm.rows import bounded_sample
 from tallymill.plans.scratch import materialize
 
@@ -32,11 +33,22 @@ def _spread_chunks(limit: int) -> Column:
             np.linspace(first, end - 1, min(limit, end - first)).round().astype(int)
             for first, end in zip(bounds, bounds[1:], strict=False)
         )
-        return pa.array([chunks[pick].tobytes() for pick in picks], pa.binary())
+        symbols = (chunks[pick] for pick in picks)
+        return pa.array([own[own != BLANK].astype(np.uint8).tobytes() for own in symbols])
 
     return map_texts("text", "binary", lambda: sampled)
 
 
+def _padded(samples: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes from `_spread_chunks` as rows of symbols again, and each text's bounds."""
+    bounds = bounds_of(np.maximum(pc.binary_length(samples).to_numpy() // CHUNK, 1))
+    symbols = np.full(bounds[-1] * CHUNK, BLANK, np.int16)
+    for start, sample in zip(bounds * CHUNK, samples, strict=False):
+        data = np.frombuffer(sample.as_py(), np.uint8)
+        symbols[start : start + len(data)] = data
+    return symbols.reshape(-1, CHUNK), bounds
+
+
 def fit(
     docs: DataFrame,
     labels: DataFrame,
@@ -60,9 +72,10 @@ def fit(
         .limit(max_examples)
         .toArrow()
     )
-    data, bounds = flat_bytes(examples["chunks"].combine_chunks())
-    chunks = data.view(np.int16).reshape(-1, CHUNK)
-    return train(chunks, bounds // (CHUNK * chunks.itemsize), examples["label"].to_numpy(), steps)
+    (chunks, bounds), targets = _padded(examples["chunks"]), np.array(examples["label"].to_pylist())
+    del examples
+    pa.default_memory_pool().release_unused()
+    return train(chunks, bounds, targets, steps)
 
 
 def quality_score(network: Network, text: Column | str = "text") -> Column:

@@ -26,8 +26,6 @@ SIGNATURE_WORDS = 32
 # A group's members meet its pivots in blocks of about this many, or in one block per task.
 BLOCK_MEMBERS = 128
 
-_WORDS = [f"bits{word}" for word in range(SIGNATURE_WORDS)]
-
 
 class Groups(NamedTuple):
     """`members` has `group`, `node` and `rest`, the node's k-mers from the group's first one on.
@@ -77,11 +75,16 @@ def regroup(texts: DataFrame, settings: Settings) -> Groups:
     )
     members = materialize(summarize(rare, ["group", "node"], rest=F.max("rest")), "rare-kmers")
 
-    flips = {
-        name: F.expr(f"bit_xor(if(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0))")
-        for word, name in enumerate(_WORDS)
-    }
-    return Groups(members, summarize(shared, ["node", "size"], shared=F.count("*"), **flips))
+    words = summarize(
+        shared.withColumn("word", F.shiftright("bit", 6)),
+        ["node", "size", "word"],
+        shared=F.count("*"),
+        flips=F.expr("bit_xor(shiftleft(1L, bit % 64))"),
+    )
+    filled = F.map_from_entries(F.collect_list(F.struct("word", "flips")))
+    signatures = summarize(words, ["node", "size"], shared=F.sum("shared"), filled=filled)
+    bits = f"transform(sequence(0, {SIGNATURE_WORDS - 1}), word -> coalesce(filled[word], 0L))"
+    return Groups(members, signatures.withColumn("bits", F.expr(bits)).drop("filled"))
 
 
 def possible_pairs(
@@ -101,7 +104,8 @@ def possible_pairs(
     )
     blocked, spread = (side.repartition(tasks, "group", "block") for side in sides)
 
-    differing = F.expr(" + ".join(f"bit_count({name} ^ other.{name})" for name in _WORDS))
+    by_word = (f"bit_count(bits[{word}] ^ other.bits[{word}])" for word in range(SIGNATURE_WORDS))
+    differing = F.expr(" + ".join(by_word))
     by_signature = (F.col("shared") + F.col("other.shared") - differing) / 2
     common, longer = F.least("rest", "other.rest", by_signature), F.greatest("size", "other.size")
     return (
