@@ -11,6 +11,7 @@ is judged by its text like any other, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.llm import bpe, decontamination, exact_dedup, near_dedup, quality
+from tallymill.llm.batches import keep_batches_small
 from tallymill.llm.tables import quality_network, table
 from tallymill.llm.vocabulary import read_pieces
 from tallymill.plans.scratch import materialize
@@ -21,6 +22,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Equal texts share their fate. Null labels teach nothing, and without labels all rows stay.
     """
+    keep_batches_small(spark)
     return quality.drop_low_quality(docs, quality_network(spark, sf_dir))
 
 
@@ -50,6 +52,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row gives one row, and an empty text has no ids.
     """
+    keep_batches_small(spark)
     return bpe.checked_encoding(docs, bpe.Tokenizer(spark, read_pieces()))
 
 
