@@ -4,6 +4,9 @@ FP-growth finds the combinations of URL tokens that are frequent among blocked e
 then counted in all examples, and it becomes a rule if it is confident enough and no simpler rule is
 as good. Rules are matched through an inverted index from token to rule.
 
+FP-growth lists every subset of a basket, so a basket holds only its URL's most telling tokens. The
+combinations with a token that was left out are grown from that token, and no rule is lost.
+
 A null URL, or one without `://`, has an empty host and path and no tokens, and it is allowed. URLs
 of any length are matched whole. Examples with a null label teach nothing, and repeated ones count
 each time; without blocked examples nothing is mined. Each page row gets its own verdict, also if
@@ -20,12 +23,13 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import record
 from tallymill.functions.text import ascii_lower
 from tallymill.operators.aggregates import summarize
-from tallymill.operators.joins import join
+from tallymill.operators.joins import join, with_match
 from tallymill.plans.scratch import materialize
 
 MIN_SUPPORT, MIN_EXAMPLES, MIN_CONFIDENCE = 0.01, 2, 0.9
-# A rule combines at most this many tokens; FP-growth would list all subsets of a long URL.
 MAX_RULE_TOKENS = 6
+# How many tokens of a URL go to FP-growth. This changes the work, never the rules.
+BASKET_TOKENS = 8
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
@@ -79,27 +83,72 @@ def _matching(df: DataFrame, index: DataFrame) -> DataFrame:
     return proposed.where(F.size(F.array_except("rule.tokens", "tokens")) == 0)
 
 
-def _frequent_combinations(examples: DataFrame, least: float, total: int, size: int) -> DataFrame:
-    """An index of the combinations of each blocked URL's `size` most telling frequent tokens."""
-    each_token = examples.withColumn("token", F.explode("tokens"))
-    frequent = summarize(each_token, "token", hits=F.sum("blocked"), seen=F.sum("urls"))
-    frequent = materialize(frequent.where(F.col("hits") >= least), "frequent-tokens")
+def _counts() -> dict[str, Column]:
+    return {"hits": F.sum("blocked"), "seen": F.sum("urls")}
 
-    telling = F.struct((-F.col("hits") / F.col("seen")).alias("order"), "token")
-    best = F.slice(F.sort_array(F.collect_list(telling)), 1, size).token
-    blocked = join(each_token.where("blocked > 0"), frequent, "token", unique_right=True)
-    baskets = summarize(blocked, ["example", "blocked"], items=best)
+
+def _frequent_combinations(ranked: DataFrame, least: float, max_tokens: int) -> DataFrame:
+    """The combinations of `tokens` that FP-growth finds among each URL's first `items`."""
     copies = F.explode(F.sequence(F.lit(1), F.col("blocked")))
-    baskets = materialize(baskets.select("items", copies).select("items"), "baskets")
+    baskets = ranked.select(F.slice("items", 1, BASKET_TOKENS).alias("items"), copies)
+    baskets = materialize(baskets.select("items"), "baskets")
 
     # URLs without a frequent token have no basket, but they count towards the support.
-    share = min((least - 1e-6) / (baskets.count() or total), 1.0)
+    share = min((least - 1e-6) / max(baskets.count(), 1), 1.0)
     combinations = FPGrowth(minSupport=share).fit(baskets).freqItemsets
-    members = combinations.select(F.sort_array("items").alias("tokens"))
-    members = materialize(members.withColumn("token", F.explode("tokens")), "combinations")
-    members = join(members, frequent, "token", unique_right=True)
-    rarest = F.min(F.struct("seen", "token")).token
-    return materialize(summarize(members, "tokens", token=rarest), "candidate-rules")
+    short = combinations.where(F.size("items") <= max_tokens)
+    return materialize(short.select(F.sort_array("items").alias("tokens")), "combinations")
+
+
+def _grown(examples: DataFrame, seeds: DataFrame, least: float, max_tokens: int) -> DataFrame:
+    """Every combination with a `token` of `seeds` that can become a rule, with its counts.
+
+    A token is added only if it rules out another allowed example. Otherwise this and every longer
+    combination would be at least as confident without it.
+    """
+    found = level = seeds.select(F.array("token").alias("tokens"), "hits", "seen")
+    for _ in range(1, max_tokens):
+        if (imperfect := level.where("hits < seen")).isEmpty():
+            break
+        fitting = _matching(examples, _indexed(imperfect, seeds))
+        added = fitting.withColumn("added", F.explode(F.array_except("tokens", "rule.tokens")))
+        longer = (
+            summarize(added, ["rule", "added"], **_counts())
+            .where(F.col("hits") >= least)
+            .where("seen - hits < rule.seen - rule.hits")
+            .withColumn("tokens", F.sort_array(F.array_append("rule.tokens", F.col("added"))))
+        )
+        level = materialize(longer.select(found.columns).distinct(), "grown-combinations")
+        found = found.union(level)
+    return found
+
+
+def _indexed(counted: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each different combination with the rarest `token` of `frequent` that it holds."""
+    rarities = frequent.select("token", F.struct("seen", "token").alias("rarity"))
+    members = counted.withColumn("token", F.explode("tokens"))
+    members = join(members, rarities, "token", unique_right=True)
+    return materialize(summarize(members, counted.columns, token=F.min("rarity").token), "index")
+
+
+def _candidates(examples: DataFrame, least: float, max_tokens: int) -> DataFrame:
+    """An index of the combinations that may be rules, with their `hits` among the URLs `seen`."""
+    each_token = examples.select("example", "blocked", "urls", F.explode("tokens").alias("token"))
+    frequent = summarize(each_token, "token", **_counts())
+    frequent = materialize(frequent.where(F.col("hits") >= least), "frequent-tokens")
+
+    telling = F.struct((-F.col("hits") / F.col("seen")).alias("order"), "token")
+    blocked = join(each_token.where("blocked > 0"), frequent, "token", unique_right=True)
+    best_first = F.sort_array(F.collect_list(telling)).token
+    ranked = materialize(summarize(blocked, ["example", "blocked"], items=best_first), "ranked")
+
+    mined = _indexed(_frequent_combinations(ranked, least, max_tokens), frequent)
+    fitting = _matching(examples, mined).select("rule.tokens", "blocked", "urls")
+    rest = F.slice("items", BASKET_TOKENS + 1, F.size("items"))
+    left_out = with_match(frequent, ranked.select(F.explode(rest).alias("token")), "token")
+    grown = _grown(examples, materialize(left_out, "left-out-tokens"), least, max_tokens)
+    counted = summarize(fitting, "tokens", **_counts()).union(grown)
+    return _indexed(materialize(counted, "counted-combinations"), frequent)
 
 
 def mine_rules(
@@ -110,9 +159,9 @@ def mine_rules(
 ) -> DataFrame:
     """Blocking rules from all rows of `url` and a boolean `blocked`.
 
-    A rule has its `tokens`, the `token` it is indexed under, its `support`, which is the share of
-    the blocked examples that it fits, and its `confidence`, the share of blocked ones among the
-    examples that it fits.
+    A rule has up to `max_tokens` `tokens`, the `token` it is indexed under, its `support`, which is
+    the share of the blocked examples that it fits, and its `confidence`, the share of blocked ones
+    among the examples that it fits.
     """
     labelled = labelled.where("blocked IS NOT NULL")
     tokenised = labelled.select(
@@ -126,13 +175,8 @@ def mine_rules(
     total = examples.agg(F.sum("blocked")).first()[0] or 1
     least = max(min_support * total, MIN_EXAMPLES)
 
-    fitting = _matching(examples, _frequent_combinations(examples, least, total, max_tokens))
-    rules = summarize(
-        fitting.select("rule.tokens", "token", "blocked", "urls"),
-        ["tokens", "token"],
-        support=F.sum("blocked") / total,
-        confidence=F.sum("blocked") / F.sum("urls"),
-    )
+    measures = {"support": F.col("hits") / total, "confidence": F.col("hits") / F.col("seen")}
+    rules = _candidates(examples, least, max_tokens).withColumns(measures).drop("hits", "seen")
     rules = materialize(rules.where(F.col("confidence") >= min_confidence), "confident-rules")
     simpler = _matching(rules, rules).where("rule.tokens != tokens")
     needless = simpler.where("rule.confidence >= confidence")

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from tallymill.llm import url_filter
 from tallymill.llm.url_filter import SiteRule, judge, mine_rules
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_rows
@@ -71,3 +72,25 @@ def test_site_rules_and_odd_rows(frame):
 def test_empty_tables(frame):
     rules = mine_rules(frame(LABELLED))
     assert rules.isEmpty() and judge(frame(PAGES), rules).isEmpty()
+
+
+def test_a_pair_of_weak_tokens_is_found_among_many_more_telling_ones(frame):
+    padding = "/".join("abcdefghijkl")
+    labelled = [(f"x://free.bets/{padding}", True)] * 4 + [(f"x://other/{padding}", False)] * 2
+    labelled += [(f"x://{host}/{padding}", False) for host in ("free", "bets")]
+    labelled += [("x://free/", False), ("x://bets/", False)] * 20
+    rules = mine_rules(frame(LABELLED, *labelled))
+    assert_rows(rules.select("tokens", "confidence"), [(["host:bets", "host:free"], 1.0)])
+
+
+@pytest.mark.parametrize("basket_tokens", [1, 3])
+def test_rules_do_not_depend_on_the_size_of_the_baskets(frame, monkeypatch, basket_tokens):
+    monkeypatch.setattr(url_filter, "BASKET_TOKENS", basket_tokens)
+    rng, labelled, examples = random.Random(2), [], []
+    for _ in range(400):
+        words = sorted(rng.sample("abcdefghi", rng.randrange(1, 8)))
+        blocked = {*"ab"} <= {*words} or {*"cdef"} <= {*words} or rng.random() < 0.1
+        labelled.append((f"x:///{'/'.join(words)}", blocked))
+        examples.append(([f"path:{word}" for word in words], blocked))
+    rules = mine_rules(frame(LABELLED, *labelled), 0.05, 0.7, max_tokens=4)
+    assert_rows(rules.select("tokens", "support", "confidence"), plain_rules(examples, 0.05, 0.7))
