@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.alignment import within_distance
 from tallymill.llm.batches import SLICE_BYTES, map_texts, portions, small_batches, struct_array
-from tallymill.llm.order_minhash import Settings, buckets, kmers
+from tallymill.llm.order_minhash import Settings, buckets, kmers, short_text_buckets
 from tallymill.llm.rare_kmers import possible_pairs, regroup
 from tallymill.llm.rows import fetch_rows, row_key, whole_text, with_group_totals, without_rows
 from tallymill.operators.aggregates import summarize
@@ -48,9 +48,11 @@ def _sketch(settings: Settings) -> Column:
     def sketches(texts: pa.Array) -> pa.Array:
         found = kmers(texts, settings.k)
         names = buckets(found, settings.functions, settings.minima)
-        return struct_array(size=np.diff(found.bounds), buckets=names)
+        extra = short_text_buckets(found, settings)
+        return struct_array(size=np.diff(found.bounds), buckets=names, extra=extra)
 
-    return map_texts("text", "size long, buckets array<long>", lambda: sketches, 2**20)
+    fields = "size long, buckets array<long>, extra array<long>"
+    return map_texts("text", fields, lambda: sketches, 2**20)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
@@ -74,7 +76,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFra
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """Every member of a shared bucket. Buckets with the same members count as `repeats` of one."""
-    entries = nodes.select("node", "sketch.size", F.explode("sketch.buckets").alias("group"))
+    names = F.concat("sketch.buckets", "sketch.extra")
+    entries = nodes.select("node", "sketch.size", F.explode(names).alias("group"))
     shared = summarize(
         entries, "group", members=F.count("*"), membership=F.bit_xor(F.xxhash64("node"))
     ).where("members > 1")

@@ -29,7 +29,7 @@ class Settings:
     """What counts as a near duplicate, and how hard the buckets look for it.
 
     With the defaults, a pair right at the threshold shares a bucket about 999 times in 1,000, and
-    at worst, for texts of nine words, 89 times in 100.
+    at worst, for texts of 24 words, 997 times. Similar texts that are shorter always share one.
     """
 
     threshold: float = 0.8
@@ -41,7 +41,7 @@ class Settings:
         if not 0 < self.threshold <= 1 or min(self.k, self.functions, self.minima) < 1:
             raise ValueError("threshold must lie above 0 and up to 1, and the counts be positive")
 
-    def allowed_edits(self, size: Column | int) -> Column | float:
+    def allowed_edits(self, size: Column | np.ndarray | int) -> Column | np.ndarray | float:
         """The largest edit distance at which a sequence of this size is similar to a shorter."""
         return size * (1 - self.threshold) + _TOLERANCE
 
@@ -113,3 +113,19 @@ def buckets(found: Kmers, functions: int, minima: int) -> pa.ListArray:
         names[:, function] = name
     offsets = pa.array(bounds_of(has_kmers * functions), pa.int32())
     return pa.ListArray.from_arrays(offsets, names.ravel().view(np.int64))
+
+
+def short_text_buckets(found: Kmers, settings: Settings) -> pa.ListArray:
+    """Further buckets for texts so short that one edit spoils most samples of several k-mers.
+
+    A text that allows d edits, fewer than `minima`, gets one for each of its d + 1 smallest
+    labelled k-mers. The smallest k-mer that two similar texts share is among those of both.
+    """
+    sizes = np.diff(found.bounds)
+    edits = settings.allowed_edits(sizes).astype(np.int64)
+    sizes = sizes * (edits < settings.minima)
+    short = Kmers(found.hashes[ranges(found.bounds[:-1], sizes)], bounds_of(sizes))
+    labelled, counts = short.labelled(), np.minimum(edits + 1, sizes)
+    smallest_first = labelled[np.lexsort((labelled, owners(short.bounds)))]
+    names = smallest_first[ranges(short.bounds[:-1], counts)]
+    return pa.ListArray.from_arrays(pa.array(bounds_of(counts), pa.int32()), names.view(np.int64))

@@ -73,6 +73,15 @@ def test_classes_equal_those_of_all_pairs(corpus, as_if_large, monkeypatch):
     assert_rows(near_duplicate_classes(corpus(enumerate(map(" ".join, texts)))), expected)
 
 
+def test_no_pair_of_short_texts_at_the_threshold_is_missed(corpus):
+    rng, texts = random.Random(5), []
+    for length in [9] * 200 + [*range(9, 24)] * 40:
+        words, edits = prose(rng, length), (length - 4) // 5
+        texts += [" ".join(words), " ".join(words[:-edits] + ["other"] * edits)]
+    found = near_duplicate_classes(corpus(enumerate(texts)))
+    assert_rows(found.select("doc_id", "class_id"), [(i, i - i % 2) for i in range(len(texts))])
+
+
 def test_a_crowd_of_borderline_variants_needs_few_alignments(corpus, monkeypatch):
     rng, aligned, verified = random.Random(4), [], near_dedup._verified
     original = prose(rng, 204)
