@@ -10,6 +10,7 @@ and even invalid UTF-8 comes back unchanged. Rows are independent, so repeated r
 need no care, and nothing is shuffled.
 """
 
+import codecs
 import struct
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -27,17 +28,17 @@ from tallymill.llm.rows import whole_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_BYTES = 4
 # A task remembers the ids of this many pre-tokens of up to this length.
-CACHE_ENTRIES, CACHE_TOKEN_LENGTH = 400_000, 40
+CACHE_ENTRIES, CACHE_TOKEN_LENGTH = 110_000, 40
 # The pre-tokens of a longer text are taken one by one, which is slower but needs no list of them.
 LISTED_CHARS = 2**20
 
 # Bytes become the 256 letters from U+0100 on, none of which sentencepiece treats specially.
-_TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
-_TO_BYTES = {letter: byte for byte, letter in _TO_LETTERS.items()}
+_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
+_TO_BYTES = {ord(letter): byte for byte, letter in enumerate(_LETTERS)}
 
 
 def _letters(data: bytes) -> str:
-    return data.decode("latin-1").translate(_TO_LETTERS)
+    return codecs.charmap_decode(data, "strict", _LETTERS)[0]
 
 
 def _varint(number: int) -> bytes:
@@ -98,11 +99,16 @@ class _Codec(dict):
         ids = self._processor.encode(letters) if whole is None else [whole]
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) >= CACHE_ENTRIES:
-            self.clear()
+            self._forget_latest()
         if len(pre_token) <= CACHE_TOKEN_LENGTH:
             self[pre_token] = packed
         return packed
 
+    def _forget_latest(self) -> None:
+        """Make room in the cache. Frequent pre-tokens come early, so the first entries stay."""
+        for _ in range(len(self) // 4 + 1):
+            self.popitem()
+
     def _encode_one(self, text: str) -> bytes:
         if len(text) <= LISTED_CHARS:
             return b"".join(map(self.__getitem__, self._pattern.findall(text)))

@@ -3,9 +3,11 @@
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.llm import bpe
 from tallymill.llm.bpe import Tokenizer, encode_documents
 from tallymill.llm.vocabulary import read_pieces
 from tests.llm.support import plain_encoding, with_clashing_columns
@@ -44,6 +46,15 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(corpus, tokenizer):
     assert_rows(coded, [expected(*pair) for pair in pairs])
 
 
+def test_a_full_cache_stays_bounded_and_changes_no_id(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHE_ENTRIES", 8)
+    codec = bpe._Codec(bpe.serialise_model(read_pieces()), bpe.SPLIT_PATTERN)
+    text = "".join(f" the {number % 150}" for number in range(400))
+    ids = plain_encoding().encode_ordinary(text)
+    assert codec.encode(pa.array([text.encode()]))[0].as_py() == struct.pack(f"<{len(ids)}I", *ids)
+    assert len(codec) <= 8 and " the" in codec
+
+
 def test_separate_steps_restore_invalid_utf8(spark, tokenizer):
     # These bytes are corrupted on purpose.
     docs = spark.range(1).select(F.lit(b"ok \xff\xfe\xc3").cast("string").alias("text"))
