@@ -202,7 +202,7 @@ def judge(pages: DataFrame, rules: DataFrame, site_rules: Sequence[SiteRule] = (
     fitting = _matching(pages.withColumn("tokens", url_tokens("page.url")), rules)
     best = F.max(F.struct("rule.confidence", "rule.support", "rule.tokens"))
     judged = (
-        pages.join(summarize(fitting, "page", mined=best), "page", "left")
+        join(pages, summarize(fitting, "page", mined=best), "page", "left", unique_right=True)
         .withColumns({"host": url_host("page.url"), "path": url_path("page.url")})
         .withColumn("site", _site_rule(site_rules))
     )

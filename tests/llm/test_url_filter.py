@@ -4,11 +4,12 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.llm import url_filter
 from tallymill.llm.url_filter import SiteRule, judge, mine_rules
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, values
 
 LABELLED, PAGES = "url string, blocked boolean", "page_id long, url string"
 
@@ -69,6 +70,17 @@ def test_site_rules_and_odd_rows(frame):
     assert_rows(judged, [(case[0], *case[2:]) for case in cases])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_copies_of_one_page_do_not_meet_in_one_task(spark, frame):
+    rules = mine_rules(frame(LABELLED, *[("x://bad/", True)] * 2))
+    pages = spark.range(0, 30_000, 1, 16).selectExpr(
+        "IF(id % 3 = 0, NULL, id) AS page_id", "IF(id % 3 = 0, 'x://bad/', 'x://good/') AS url"
+    )
+    tasks = judge(pages, rules).groupBy("verdict", F.spark_partition_id()).count()
+    blocked = values(tasks.where("verdict = 'block'"), "count")
+    assert sum(blocked) == 10_000 and max(blocked) < 6_000
+
+
 def test_empty_tables(frame):
     rules = mine_rules(frame(LABELLED))
     assert rules.isEmpty() and judge(frame(PAGES), rules).isEmpty()
