@@ -1,10 +1,9 @@
 """Language-model scores from a probabilistic suffix tree that Spark grows on a whole corpus.
 
 A text's tokens are its words between ASCII white space, with A-Z in lower case, and then one end.
-The tree grows one level per pass, and every pass counts over all training texts. As in the original
-method, a run of words enters the tree if it reaches a given share of all tokens. That bounds each
-level by 1 / share entries at any corpus size, so the tree can be broadcast. The root's vocabulary
-has no bound: it stays a table, and words outside the tree are joined to it.
+The tree grows one level per pass, and every pass counts over all training texts. A run of words is
+tested if it reaches a fixed count, whatever the size of the corpus or the length of its words. The
+tree therefore grows with the corpus: its levels stay tables, and are pruned and searched on Spark.
 
 A null or empty text is a single end token. Texts of any length are scored whole, repeated rows
 count each time, and `doc_id` is only passed through. Without training texts every score is 0, and
@@ -12,34 +11,19 @@ an empty table gives an empty result.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import flat_bytes, map_texts, ship, small_batches, struct_array
-from tallymill.llm.suffix_tree import (
-    END,
-    Gains,
-    Level,
-    context_gains,
-    extensions,
-    lookup,
-    prune,
-    walk,
-)
-from tallymill.llm.words import NON_SPACE, Words, split_words, word_counts
-from tallymill.operators.aggregates import summarize
-from tallymill.operators.joins import join
+from tallymill.llm.batches import small_batches
+from tallymill.llm.suffix_tree import prune, root, with_chances, with_gains
+from tallymill.llm.token_streams import Walk
 from tallymill.plans.scratch import materialize
+from tallymill.session import overridden
 
-# Longer words are predicted like rare ones, so that the tree's bound also holds in bytes.
-MAX_SYMBOL_BYTES = 64
+# Every step stores its result, so Spark need not keep the step's shuffle files.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -48,121 +32,62 @@ class Settings:
 
     max_depth: int = 3
     min_divergence: float = 0.05
-    min_context_share: float = 1e-5
     min_context_count: int = 10
-    min_successor_share: float = 1e-6
     min_successor_count: int = 3
 
 
 DEFAULTS = Settings()
 
 
-class Tree(NamedTuple):
-    """The part of a model that tasks hold: frequent words by symbol number, and their contexts."""
-
-    symbols: dict[bytes, int]
-    levels: list[Level]
-    gains: list[Gains]
-
-    def _numbered(self, words: Words) -> np.ndarray:
-        coded = words.values.dictionary_encode()
-        numbers = [self.symbols.get(word, -1) for word in coded.dictionary.to_pylist()]
-        return np.array(numbers, np.int32)[coded.indices.to_numpy()]
-
-    def encode(self, texts: pa.Array) -> np.ndarray:
-        """The tokens of all texts in a row, with -1 for words that are no symbol."""
-        words = split_words(texts, NON_SPACE)
-        return np.insert(self._numbered(words), words.bounds[1:], END)
-
-    def measure(self, texts: pa.Array) -> pa.StructArray:
-        """Per text, the sums over its symbols, and the words that the vocabulary must look up."""
-        words = split_words(texts, NON_SPACE)
-        numbers = self._numbered(words)
-        stream = np.insert(numbers, words.bounds, END)
-        counts = lookup(self.levels[0].counts, stream[1:])
-        firsts, rare = words.bounds[:-1] + np.arange(len(texts)), np.flatnonzero(numbers < 0)
-        rare_bounds = pa.array(np.searchsorted(rare, words.bounds), pa.int32())
-        return struct_array(
-            n_tokens=np.diff(words.bounds) + 1,
-            n_known=np.add.reduceat(counts > 0, firsts, dtype=np.int64),
-            log_counts=np.add.reduceat(np.log10(counts + 1), firsts),
-            gain=np.add.reduceat(context_gains(self.levels, self.gains, stream), firsts),
-            rare=pa.ListArray.from_arrays(rare_bounds, words.values.take(rare).cast(pa.binary())),
-        )
-
-
 @dataclass(frozen=True)
 class Model:
-    """A tree, the table of every training `word` and its `count`, and the totals of the tokens."""
+    """A tree's levels, the sizes in their keys, its retained contexts and the tokens' totals."""
 
-    tree: Tree
-    vocabulary: DataFrame
+    levels: list[DataFrame]
+    sizes: list[int]
+    contexts: list[DataFrame]
     n_tokens: int
     n_types: int
 
 
-def _encoded(docs: DataFrame, tree: Tree) -> DataFrame:
-    """The corpus as stored streams of symbols, so that the passes need not read the texts again."""
-    shipped = ship(docs.sparkSession, tree)
-
-    def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"symbols": [shipped.value.encode(batch["text"]).tobytes()]})
-
-    texts = docs.select(F.col("text").cast("binary").alias("text"))
-    stored = materialize(texts.mapInArrow(streams, "symbols binary"), "symbol-streams")
-    shipped.destroy()
-    return stored
-
-
-def _frequent_extensions(streams: DataFrame, levels: list[Level], least: float) -> pa.Table:
-    """`key` and `count` of the runs one longer than the last level's that occur `least` times."""
-    shipped = ship(streams.sparkSession, levels)
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            symbols = np.insert(flat_bytes(batch["symbols"])[0].view(np.int32), 0, END)
-            *_, runs = walk(shipped.value, symbols)
-            _, keys = extensions(shipped.value, symbols, runs)
-            keys, counts = np.unique(keys, return_counts=True)
-            yield pa.record_batch({"key": keys, "count": counts})
-
-    partial = streams.mapInArrow(counted, "key long, count long")
-    totals = summarize(partial, "key", count=F.sum("count"))
-    frequent = totals.where(F.col("count") >= least).toArrow().sort_by("key")
-    shipped.destroy()
-    return frequent
+def _marked(level: DataFrame, settings: Settings) -> DataFrame:
+    mark = F.col("number") * 2 + (F.col("count") >= settings.min_context_count).cast("long")
+    frequent = F.col("count") >= settings.min_successor_count
+    return level.withColumn("mark", F.when(frequent, mark).otherwise(0))
 
 
 def fit(docs: DataFrame, settings: Settings = DEFAULTS) -> Model:
     """Grow and prune a tree on the column `text` of all rows."""
-    with small_batches(docs.sparkSession):
+    with small_batches(docs.sparkSession), overridden(docs.sparkSession, _RELEASE_SHUFFLES):
         return _grow(docs, settings)
 
 
 def _grow(docs: DataFrame, settings: Settings) -> Model:
-    vocabulary = materialize(word_counts(docs, F.lit("")).drop("group"), "vocabulary")
-    n_ends = docs.count()
-    n_words, n_different = vocabulary.agg(F.sum("count"), F.count("*")).first()
-    n_tokens, n_types = (n_words or 0) + n_ends, n_different + (n_ends > 0)
-    for_successor = max(settings.min_successor_count, settings.min_successor_share * n_tokens)
-    for_context = max(settings.min_context_count, settings.min_context_share * n_tokens)
-
-    is_symbol = (F.col("count") >= for_successor) & (F.octet_length("word") <= MAX_SYMBOL_BYTES)
-    frequent = vocabulary.where(is_symbol).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    symbols = {word: number for number, word in enumerate(frequent["word"].to_pylist(), END + 1)}
-    counts = np.insert(frequent["count"].to_numpy(), END, n_ends)
-    levels = [Level(pd.RangeIndex(len(counts)), counts, counts >= for_context)]
-
-    streams = _encoded(docs, Tree(symbols, levels, []))
-    while len(levels) <= settings.max_depth and levels[-1].is_context.any():
-        runs = _frequent_extensions(streams, levels, for_successor)
-        keys, counts = runs["key"].to_numpy(), runs["count"].to_numpy()
-        goes_on = keys % len(levels[0].keys) != END
-        levels = [*levels, Level(pd.Index(keys), counts, goes_on & (counts >= for_context))]
-    gains = prune(levels, n_tokens + n_types + 1, settings.min_divergence)
-    return Model(Tree(symbols, levels, gains), vocabulary, n_tokens, n_types)
+    walk = Walk(docs.select(F.lit(0).alias("doc_id"), "text"))
+    bucket = F.pmod(F.xxhash64("key"), F.lit(walk.n_buckets))
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy("key")).cast("long")
+    words = walk.words().withColumn("number", place * walk.n_buckets + bucket)
+    words = materialize(words, "vocabulary")
+    n_types, highest = words.agg(F.count("*"), F.max("number")).first()
+    levels, sizes = [root(words, walk.n_tokens + n_types + 1)], []
+
+    while len(levels) <= settings.max_depth and highest:
+        if (highest + 1) ** 2 >= 2**63:
+            raise OverflowError("a level has too many runs for 64-bit keys")
+        last = _marked(levels[-1], settings).withColumn("gain", F.lit(0.0))
+        if sizes:
+            walk.descend(last, sizes[-1])
+        else:
+            walk.start(last)
+        sizes.append(highest + 1)
+        runs = walk.frequent_extensions(sizes[-1], settings.min_successor_count)
+        runs = materialize(runs, "runs")
+        levels.append(with_chances(runs, levels[-1]))
+        highest = runs.agg(F.max("number")).first()[0]
+
+    contexts = prune(levels, settings.min_divergence)
+    levels = [_marked(level, settings) for level in with_gains(levels, contexts)]
+    return Model(levels, sizes, contexts, walk.n_tokens, n_types)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -171,32 +96,17 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     `n_known` counts the tokens seen in training. `score` is the text's log10 probability under the
     tree, and `base_score` is the same under the root alone.
     """
-    shipped = ship(docs.sparkSession, model.tree)
-    sums = "n_tokens long, n_known long, log_counts double, gain double, rare array<binary>"
-    measure = map_texts("text", sums, lambda: shipped.value.measure)
-    measured = docs.select("doc_id", measure.alias("sums")).select("doc_id", "sums.*")
-    measured = measured.withColumn("row_no", F.monotonically_increasing_id())
-    with small_batches(docs.sparkSession):
-        measured = materialize(measured, "sums")
-    shipped.destroy()
-
-    rare = measured.select("row_no", F.explode("rare").alias("word"))
-    seen = summarize(
-        join(rare, model.vocabulary, "word", unique_right=True),
-        "row_no",
-        rare_known=F.count("*"),
-        rare_log_counts=F.sum(F.log10(F.col("count") + 1)),
-    )
-    log_total = math.log10(model.n_tokens + model.n_types + 1)
-    base = F.col("log_counts") + F.col("rare_log_counts") - F.col("n_tokens") * log_total
-    return (
-        measured.join(seen, "row_no", "left")
-        .fillna(0, ["rare_known", "rare_log_counts"])
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_known") + F.col("rare_known")).alias("n_known"),
-            base.alias("base_score"),
-            (base + F.col("gain")).alias("score"),
-        )
+    with small_batches(docs.sparkSession), overridden(docs.sparkSession, _RELEASE_SHUFFLES):
+        walk = Walk(docs, model.n_tokens)
+        walk.start(model.levels[0])
+        for level, size in zip(model.levels[1:], model.sizes, strict=True):
+            walk.descend(level, size)
+
+    base = F.col("log_counts") - F.col("n_tokens") * math.log10(model.n_tokens + model.n_types + 1)
+    return walk.sums().select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        base.alias("base_score"),
+        (base + F.col("gain")).alias("score"),
     )

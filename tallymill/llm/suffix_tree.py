@@ -1,109 +1,89 @@
 """A probabilistic suffix tree over words, after Ron, Singer and Tishby, "The Power of Amnesia".
 
-The tree is held level by level. Level 0 has the frequent words, called symbols, and level d has the
-frequent runs of d + 1 symbols. A run serves both as a context and as "this symbol after the shorter
-context". Runs are numbered within their level; -1 stands for a run that is not in the tree.
+The tree is held as one table per level. Level 0 has the words, and level d has the frequent runs of
+d + 1 words. A run serves both as a context and as "this word after the shorter context". It has a
+`key`, a `count` and a `number` within its level. Above level 0, `prefix` and `suffix` are the
+numbers of the run without its last word and without its first.
 
 The root gives every word its count plus one. A longer context gives each of its frequent successors
 its discounted share, and spreads what is left over all other words as its own suffix does.
 """
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# The symbol that ends a text. As a context it stands for the start of the next.
-END = 0
-DISCOUNT = 0.75
-
-
-class Level(NamedTuple):
-    """The runs of one length. A key is the run's prefix times all symbols, plus its last symbol."""
-
-    keys: pd.Index
-    counts: np.ndarray
-    is_context: np.ndarray
-
-
-class Gains(NamedTuple):
-    """What a context changes in its suffix's log10 probabilities: per successor, and for others."""
-
-    successor: np.ndarray
-    other: np.ndarray
-    retained: np.ndarray
-
-
-def lookup(values: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """The values of numbered runs, and zero for -1."""
-    return np.append(values, np.zeros(1, values.dtype))[numbers]
+from tallymill.operators.aggregates import summarize
+from tallymill.operators.joins import join
+from tallymill.plans.scratch import materialize
 
+DISCOUNT = 0.75
 
-def extensions(
-    levels: Sequence[Level], symbols: np.ndarray, runs: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Places and keys of the runs that may be on the next level, given those of the last.
 
-    A run can be frequent only if its prefix is a context and its suffix is frequent too.
-    """
-    places = np.flatnonzero(lookup(levels[-1].is_context, runs[:-1]) & (runs[1:] >= 0)) + 1
-    return places, runs[places - 1].astype(np.int64) * len(levels[0].keys) + symbols[places]
+def root(words: DataFrame, total: int) -> DataFrame:
+    """Level 0 with each word's `chance`."""
+    return words.withColumns({"chance": (F.col("count") + 1) / total, "suffix": F.lit(0)})
 
 
-def walk(levels: Sequence[Level], symbols: np.ndarray) -> Iterator[np.ndarray]:
-    """For each level, the run that ends at each place of a stream of symbols."""
-    runs = symbols
-    yield runs
-    for depth in range(1, len(levels)):
-        places, keys = extensions(levels[:depth], symbols, runs)
-        runs = np.full(len(symbols), -1, np.int32)
-        runs[places] = levels[depth].keys.get_indexer(keys)
-        yield runs
+def with_chances(runs: DataFrame, shorter: DataFrame) -> DataFrame:
+    """A level with each run's `chance` after its prefix, and the one `inherited` from below."""
+    contexts = shorter.select("number", "count", "suffix").toDF("prefix", "seen", "parent")
+    suffixes = shorter.select("number", "chance").toDF("suffix", "inherited")
+    runs = join(runs, contexts, "prefix", "left", unique_right=True)
+    runs = join(runs, suffixes, "suffix", "left", unique_right=True)
+    chance = (F.col("count") - DISCOUNT) / F.col("seen")
+    return materialize(runs.withColumn("chance", chance), "tree-level")
 
 
-def prune(levels: Sequence[Level], root_total: int, min_divergence: float) -> list[Gains]:
-    """Test every context against its suffix, and return the gains of each context length.
+def prune(levels: Sequence[DataFrame], min_divergence: float) -> list[DataFrame]:
+    """Test every context against its suffix, and return the retained ones of each length.
 
     A context is retained if its distribution diverges from its suffix's by at least
     `min_divergence` nats and, over all its occurrences, by more nats than it has successors to
-    learn. The suffixes of a retained context are retained with it. The others gain nothing.
+    learn. The suffixes of a retained context are retained with it. A context's number is in
+    `prefix`, and `other` is what it adds to the log10 probability of words that are no successor.
     """
-    n_symbols = len(levels[0].keys)
-    chances, suffixes, tested = (levels[0].counts + 1) / root_total, [None], []
-    for contexts, runs in zip(levels, levels[1:], strict=False):
-        prefix, suffix = np.divmod(runs.keys.to_numpy(), n_symbols)
-        if suffixes[-1] is not None:
-            suffix = contexts.keys.get_indexer(suffixes[-1][prefix] * n_symbols + suffix)
-        inherited, chances = chances[suffix], (runs.counts - DISCOUNT) / contexts.counts[prefix]
-        ratio, size = chances / inherited, len(contexts.keys)
-        left = 1 - np.bincount(prefix, chances, size)
-        other_ratio = left / (1 - np.bincount(prefix, inherited, size))
-        divergence = np.bincount(prefix, chances * np.log(ratio), size) + left * np.log(other_ratio)
-        pays = divergence * contexts.counts > np.bincount(prefix, minlength=size)
-        tested.append((prefix, ratio, other_ratio, pays & (divergence >= min_divergence)))
-        suffixes.append(suffix)
-
-    gains, needed = [], []
-    for depth in reversed(range(len(tested))):
-        prefix, ratio, other_ratio, retained = tested[depth]
-        retained[needed] = True
-        needed = suffixes[depth][retained] if depth else []
-        successor = np.log10(ratio) * retained[prefix]
-        gains.append(Gains(successor, np.log10(other_ratio) * retained, retained))
-    return gains[::-1]
-
-
-def context_gains(
-    levels: Sequence[Level], gains: Sequence[Gains], symbols: np.ndarray
-) -> np.ndarray:
-    """For every symbol but the first: log10 of its chance in its state over its chance at the root.
-
-    The state is the longest retained suffix of what came before, and the gains of the contexts on
-    the way down to it add up.
+    chance, left, retained = F.col("chance"), F.col("left"), []
+    other_ratio = left / F.col("left_before")
+    divergence = F.col("own") + left * F.log(other_ratio)
+    passes = (divergence >= min_divergence) & (divergence * F.col("seen") > F.col("successors"))
+    for runs in reversed(levels[1:]):
+        tested = summarize(
+            runs,
+            ["prefix", "parent", "seen"],
+            successors=F.count("*"),
+            own=F.sum(chance * F.log(chance / F.col("inherited"))),
+            left=1 - F.sum(chance),
+            left_before=1 - F.sum("inherited"),
+        )
+        if retained:
+            needed = retained[-1].select("parent", F.lit(True)).toDF("prefix", "needed").distinct()
+            kept = tested.join(needed, "prefix", "left").where(passes | F.col("needed"))
+        else:
+            kept = tested.where(passes)
+        kept = kept.select("prefix", "parent", F.log10(other_ratio).alias("other"))
+        retained.append(materialize(kept, "contexts"))
+    return retained[::-1]
+
+
+def with_gains(levels: Sequence[DataFrame], retained: Sequence[DataFrame]) -> list[DataFrame]:
+    """The levels with the `gain` in log10 probability, over the root's, of each run in a text.
+
+    A retained context adds its `other` for whatever word comes next. Each of its successors takes
+    that back and adds its own ratio, so the gains of all runs in a text add up to the text's.
     """
-    runs, total = list(walk(levels, symbols)), np.zeros(len(symbols) - 1)
-    for gain, contexts, longer in zip(gains, runs, runs[1:], strict=False):
-        known, other = lookup(gain.successor, longer[1:]), lookup(gain.other, contexts[:-1])
-        total += np.where(longer[1:] >= 0, known, other)
-    return total
+    weighted = []
+    for depth, runs in enumerate(levels):
+        gain = F.lit(0.0)
+        if depth:
+            contexts = retained[depth - 1].select("prefix", "other")
+            runs = join(runs, contexts, "prefix", "left", unique_right=True)
+            own = F.log10(F.col("chance") / F.col("inherited")) - F.col("other")
+            gain += F.coalesce(own, F.lit(0.0))
+        if depth < len(retained):
+            ahead = retained[depth].select("prefix", "other").toDF("number", "ahead")
+            runs = runs.join(ahead, "number", "left")
+            gain += F.coalesce("ahead", F.lit(0.0))
+        weighted.append(runs.select("key", "number", "count", gain.alias("gain")))
+    return weighted

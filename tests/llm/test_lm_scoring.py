@@ -13,7 +13,7 @@ from tests.llm.support import plain_words, prose, with_clashing_columns
 from tests.support import assert_rows, rows
 
 END, UNKNOWN = "end", "unknown"
-SETTINGS = Settings(min_context_count=8, min_successor_share=0.001)
+SETTINGS = Settings(min_context_count=8)
 
 
 def tokens(text):
@@ -32,7 +32,7 @@ def plain_tree(texts):
             following[history[cut:]][token] += 1
     root = following.pop(())
     whole = root.total() + len(root) + 1
-    least = max(SETTINGS.min_successor_count, SETTINGS.min_successor_share * root.total())
+    least = SETTINGS.min_successor_count
     chances, retained = {(): {t: (root[t] + 1) / whole for t in [*root, UNKNOWN]}}, {()}
     for context, counts in sorted(following.items(), key=lambda item: len(item[0])):
         if (seen := counts.total()) >= SETTINGS.min_context_count:
@@ -72,11 +72,19 @@ def test_scores_equal_a_plain_tree_also_on_odd_rows(corpus, as_if_large):
     model = fit(with_clashing_columns(corpus(enumerate(training))), SETTINGS)
     tree = plain_tree(training)
     assert model.n_tokens == sum(len(tokens(text)) for text in training)
-    assert sum(gains.retained.sum() for gains in model.tree.gains) == len(tree) - 1
+    assert sum(contexts.count() for contexts in model.contexts) == len(tree) - 1
     expected = [(doc_id, *plain_scores(tree, text)) for doc_id, text in docs]
     assert_rows(score(with_clashing_columns(corpus(docs)), model), expected)
 
 
+def test_rare_contexts_and_long_words_are_learned_in_a_large_corpus(corpus):
+    phrases = ["open sesame", "y" * 99 + " z"]
+    model = fit(corpus(enumerate(["a " * 100_000] * 32 + phrases * 10)), Settings(max_depth=1))
+    expected = math.log10((10 - DISCOUNT) / 52 * ((10 - DISCOUNT) / 10) ** 2)
+    scores = score(corpus(enumerate(phrases)), model).select("doc_id", "score")
+    assert_rows(scores, [(0, expected), (1, expected)])
+
+
 def test_empty_and_tiny_tables(corpus):
     model = fit(corpus([]))
     assert_rows(score(corpus([(1, "a b")]), model), [(1, 3, 0, 0.0, 0.0)])
