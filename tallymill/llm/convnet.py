@@ -5,6 +5,7 @@ chunk, and each filter's largest response is kept. A hidden layer reads these ma
 over all chunks gives one probability.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,11 @@ TEXTS_PER_STEP, CHUNKS_PER_STEP, LEARNING_RATE = 32, 4, 0.02
 _CHUNKS_AT_ONCE = 32
 
 
+def chunk_bounds(sizes: np.ndarray) -> np.ndarray:
+    """The bounds among all chunks of texts with so many bytes."""
+    return bounds_of(-(-np.maximum(sizes - CHUNK, 0) // STRIDE) + 1)
+
+
 def chunks_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """One row of symbols per chunk, and each text's bounds among the rows.
 
@@ -33,7 +39,7 @@ def chunks_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, text_bounds = flat_bytes(texts)
     sizes = np.diff(text_bounds)
     last_start = np.maximum(sizes - CHUNK, 0)
-    bounds = bounds_of(-(-last_start // STRIDE) + 1)
+    bounds = chunk_bounds(sizes)
     text = owners(bounds)
     starts = np.minimum((np.arange(bounds[-1]) - bounds[text]) * STRIDE, last_start[text])
     symbols = sliding_window_view(np.pad(data, (0, CHUNK)), CHUNK)[text_bounds[text] + starts]
@@ -111,17 +117,31 @@ def untrained(rng: np.random.Generator) -> Network:
 
 
 def train(
-    chunks: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps: int, seed: int = 0
+    fetch: Callable[[np.ndarray], np.ndarray],
+    bounds: np.ndarray,
+    labels: np.ndarray,
+    steps: int,
+    seed: int = 0,
 ) -> Network:
-    """Fit a network with Adam. Each step sees a few random chunks of a few random texts."""
+    """Fit a network with Adam. Each step sees a few random chunks of a few random texts.
+
+    All draws are made first, and `fetch` is asked once for their chunks, by ascending number.
+    """
     rng = np.random.default_rng(seed)
     network, labels = untrained(rng), labels.astype(np.float32)
-    means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
-    for step in range(1, steps + 1 if len(labels) else 0):
+    if not len(labels) or not steps:
+        return network
+    draws = []
+    for _ in range(steps):
         texts = rng.integers(len(labels), size=TEXTS_PER_STEP)
         drawn = np.repeat(texts, CHUNKS_PER_STEP)
-        picked = chunks[rng.integers(bounds[drawn], bounds[drawn + 1])]
-        gradients = network.gradients(picked, labels[texts])
+        draws.append((texts, rng.integers(bounds[drawn], bounds[drawn + 1])))
+    wanted = np.unique([numbers for _, numbers in draws])
+    chunks = fetch(wanted)
+
+    means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
+    for step, (texts, numbers) in enumerate(draws, 1):
+        gradients = network.gradients(chunks[np.searchsorted(wanted, numbers)], labels[texts])
         rate = LEARNING_RATE * (1 - step / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for weights, gradient, mean, square in zip(network, gradients, means, squares, strict=True):
             mean += 0.1 * (gradient - mean)

@@ -9,73 +9,86 @@ texts score 0.9, so none is rejected. A null text scores like an empty one. Scor
 text alone, so repeated rows score alike, and an empty table gives an empty result.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import bounds_of, map_texts
-from tallymill.llm.convnet import BLANK, CHUNK, Network, chunks_of, train
-from tallymill.llm.rows import bounded_sample
+from tallymill.llm.batches import map_texts, ship, small_batches
+from tallymill.llm.convnet import BLANK, CHUNK, Network, chunk_bounds, chunks_of, train
+from tallymill.llm.rows import bounded_sample, whole_text
 from tallymill.plans.scratch import materialize
 
 THRESHOLD = 0.7
-MAX_EXAMPLES, MAX_CHUNKS_PER_EXAMPLE, STEPS = 8_000, 8, 2_000
-
-
-def _spread_chunks(limit: int) -> Column:
-    """Up to `limit` chunks of a text, evenly spaced from its start to its end, as bytes."""
-
-    def sampled(texts: pa.Array) -> pa.Array:
-        chunks, bounds = chunks_of(texts)
-        picks = (
-            np.linspace(first, end - 1, min(limit, end - first)).round().astype(int)
-            for first, end in zip(bounds, bounds[1:], strict=False)
-        )
-        symbols = (chunks[pick] for pick in picks)
-        return pa.array([own[own != BLANK].astype(np.uint8).tobytes() for own in symbols])
-
-    return map_texts("text", "binary", lambda: sampled)
-
-
-def _padded(samples: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes from `_spread_chunks` as rows of symbols again, and each text's bounds."""
-    bounds = bounds_of(np.maximum(pc.binary_length(samples).to_numpy() // CHUNK, 1))
-    symbols = np.full(bounds[-1] * CHUNK, BLANK, np.int16)
-    for start, sample in zip(bounds * CHUNK, samples, strict=False):
+MAX_EXAMPLES, STEPS = 8_000, 2_000
+
+
+def _fetch(
+    texts: DataFrame, digests: list[str], bounds: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """The chunks with the `wanted` numbers, among all chunks of the texts with these digests."""
+    firsts = np.searchsorted(wanted, bounds)
+    picks = {
+        digest: (first, wanted[first:end] - origin)
+        for digest, origin, first, end in zip(digests, bounds, firsts, firsts[1:], strict=False)
+    }
+    shipped = ship(texts.sparkSession, picks)
+
+    def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, data = [], []
+            for row, digest in enumerate(batch["digest"].to_pylist()):
+                if digest in shipped.value:
+                    first, numbers = shipped.value[digest]
+                    own = chunks_of(batch["text"].slice(row, 1))[0][numbers]
+                    places.append(first)
+                    data.append(own[own != BLANK].astype(np.uint8).tobytes())
+            if places:
+                yield pa.record_batch({"first": places, "data": data})
+
+    with small_batches(texts.sparkSession):
+        found = texts.select("digest", "text").mapInArrow(picked, "first long, data binary")
+        found = found.distinct().toArrow()
+    shipped.destroy()
+    symbols = np.full(len(wanted) * CHUNK, BLANK, np.int16)
+    for start, sample in zip(found["first"].to_numpy() * CHUNK, found["data"], strict=True):
         data = np.frombuffer(sample.as_py(), np.uint8)
         symbols[start : start + len(data)] = data
-    return symbols.reshape(-1, CHUNK), bounds
+    return symbols.reshape(-1, CHUNK)
 
 
 def fit(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = MAX_EXAMPLES,
-    max_chunks: int = MAX_CHUNKS_PER_EXAMPLE,
-    steps: int = STEPS,
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, steps: int = STEPS
 ) -> Network:
-    """Learn from at most `max_examples` labelled documents and `max_chunks` chunks of each.
+    """Learn from at most `max_examples` labelled documents, drawing from all chunks of each.
 
+    Only the drawn chunks leave the executors, so memory depends on `steps` and not on the texts.
     The sample is chosen by a hash of the id, so the same tables always give the same network.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.avg("quality").alias("label"))
     known = materialize(known.join(docs.select("doc_id").distinct(), "doc_id"), "labels")
-    examples = (
-        docs.select("doc_id", "text")
+    digest = F.sha2(F.concat_ws("/", F.sha2("text", 256), F.col("doc_id").cast("string")), 256)
+    texts = (
+        docs.select("doc_id", whole_text().cast("binary").alias("text"))
         .join(F.broadcast(bounded_sample(known, max_examples, "doc_id")), "doc_id")
-        .select("doc_id", "label", _spread_chunks(max_chunks).alias("chunks"))
+        .withColumn("digest", digest)
+    )
+    examples = (
+        texts.select("doc_id", "label", "digest", F.octet_length("text").alias("size"))
         .distinct()
-        .orderBy(F.xxhash64("doc_id"), "chunks")
+        .orderBy(F.xxhash64("doc_id"), "digest")
         .limit(max_examples)
         .toArrow()
     )
-    (chunks, bounds), targets = _padded(examples["chunks"]), np.array(examples["label"].to_pylist())
-    del examples
+    bounds = chunk_bounds(examples["size"].to_numpy())
+    fetch = partial(_fetch, texts, examples["digest"].to_pylist(), bounds)
+    network = train(fetch, bounds, examples["label"].to_numpy(), steps)
     pa.default_memory_pool().release_unused()
-    return train(chunks, bounds, targets, steps)
+    return network
 
 
 def quality_score(network: Network, text: Column | str = "text") -> Column:

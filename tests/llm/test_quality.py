@@ -45,6 +45,21 @@ def test_held_out_accuracy(spark, data_root):
     assert np.mean([predicted for label, predicted in outcomes if label == 0]) < 0.1
 
 
+def test_training_draws_from_every_chunk_of_a_long_text(corpus, frame, monkeypatch):
+    texts = [" ".join(map(str, range(2000))), "short", None]
+    seen, gradients = set(), convnet.Network.gradients
+
+    def noting(network, chunks, labels):
+        seen.update(zip(map(bytes, chunks), labels.repeat(convnet.CHUNKS_PER_STEP), strict=True))
+        return gradients(network, chunks, labels)
+
+    monkeypatch.setattr(convnet.Network, "gradients", noting)
+    labels = frame("doc_id long, quality int", (0, 1), (1, 0), (2, 0))
+    quality.fit(corpus(enumerate(texts)), labels, steps=30)
+    chunks, bounds = convnet.chunks_of(pa.array(texts))
+    assert seen == set(zip(map(bytes, chunks), np.repeat([1, 0, 0], np.diff(bounds)), strict=True))
+
+
 def test_odd_rows(corpus, frame):
     good, junk = "A plain and sound sentence. ", "$$$ ### !!! "
     kept = [(1, good * 20), (1, good * 20), (None, good * 9), (3, junk * 30 + good * 40_000)]
