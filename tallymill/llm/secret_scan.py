@@ -4,6 +4,10 @@ The forest looks at a candidate's length, the transitions between kinds of chara
 it is dictionary words, the document's path and the words next to it. Everything runs in Spark's own
 expressions, and only candidates are shuffled, never texts.
 
+A value after `:` or `=` and any number of blanks is proposed if it has eight characters or more,
+and at any length if its key has a sensitive word among its last 64 characters. A string that is not
+assigned needs 16 token characters, or the form of a private key or a web token.
+
 A null or empty text has no findings, and a null path counts as empty. Texts of any length are
 scanned whole. Every row is scanned by itself, so repeated rows repeat their findings and null ids
 stay null. An empty table gives an empty result.
@@ -22,6 +26,12 @@ from tallymill.plans.scratch import materialize
 THRESHOLD = 0.5
 MAX_EXAMPLES, TREES, DEPTH = 20_000, 30, 8
 CONTEXT_CHARS = 32
+# Shorter values are candidates only after a sensitive key.
+LONG_VALUE = 8
+
+# Words that announce a credential, and words that announce some other random string.
+SENSITIVE_WORDS = "access api auth bearer credential key pass private pwd secret token".split()
+HARMLESS_WORDS = "checksum commit digest etag hash integrity md5 request sha1 sha256 uuid".split()
 
 _TOKEN = r"[A-Za-z0-9+/_-]"
 _PRIVATE_KEY = (
@@ -29,17 +39,28 @@ _PRIVATE_KEY = (
     r"(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
 )
 _WEB_TOKEN = rf"eyJ{_TOKEN}++\.{_TOKEN}++\.{_TOKEN}++"
-_ASSIGNED_VALUE = r"""(?<=[:=][ \t]{0,2}["']?)(?!//)[^\s"'`,;:=<>()\[\]]{8,}+={0,2}"""
+_VALUE = r"""[^\s"'`,;:=<>()\[\]]"""
+_ASSIGNED_VALUE = (
+    r"""(?<=[:=])[ \t]*+["']?"""
+    rf"(?:{_PRIVATE_KEY}|{_WEB_TOKEN}|(?!//){_VALUE}{{{LONG_VALUE},}}+={{0,2}})"
+)
+# It begins where the key ends, or after the sign if the key was a candidate and took that along.
+_SHORT_VALUE = (
+    r"""(?:(?=["'\] \t:=])(?<=[\w-])(?=["'\]]{0,2}[ \t]*+[:=])|(?<==))"""
+    rf"(?<=(?i:{'|'.join(SENSITIVE_WORDS)})[\w.-]{{0,64}}=?)"
+    rf"""(?:["'\]]{{0,2}}[ \t]*+(?::=|[:=]))?+[ \t]*+["']?"""
+    rf"(?!//){_VALUE}{{1,{LONG_VALUE - 1}}}+(?!{_VALUE})={{0,2}}"
+)
 _LONG_TOKEN = rf"(?={_TOKEN}{{16}})(?={_TOKEN}*?(?:[0-9]|[a-z][A-Z]|AKIA)){_TOKEN}++={{0,2}}"
 CANDIDATE = (
-    rf"(?<!{_TOKEN})(?=\S{{8}})(?:{_PRIVATE_KEY}|{_WEB_TOKEN}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
+    rf"{_ASSIGNED_VALUE}|(?<!{_TOKEN})(?=\S{{8}})(?:{_PRIVATE_KEY}|{_WEB_TOKEN}|{_LONG_TOKEN})"
+    rf"|{_SHORT_VALUE}"
 )
+# What a match has before its value. A look-behind could not span any number of blanks.
+_LEAD = r"""\A["'\] \t:=]*"""
 
 # How widely used services begin their credentials.
 _ISSUER_PREFIX = r"^(?:AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|xox[abp]-|[rs]k[-_]|eyJ|-----)"
-# Words that announce a credential, and words that announce some other random string.
-SENSITIVE_WORDS = "access api auth bearer credential key pass private pwd secret token".split()
-HARMLESS_WORDS = "checksum commit digest etag hash integrity md5 request sha1 sha256 uuid".split()
 # Parts of paths where settings are kept, and of paths where made-up values are usual.
 SETTINGS_PATHS = ["conf", "credential", "deploy", "env", "secret", "setting"]
 SAMPLE_PATHS = ["example", "fixture", "lock", "mock", "readme", "sample", "test"]
@@ -56,7 +77,8 @@ def find_candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame
     """One row per string that might be a credential.
 
     It has `doc_id`, `path`, the `value`, the text `before` and `after` it up to the next candidate,
-    and its characters' range from `start`, counted from 0, up to but without `end`.
+    and its characters' range from `start`, counted from 0, up to but without `end`. Short values do
+    not end their neighbours' context, and in `before` three or more blanks count as one.
     """
     values = F.regexp_extract_all("text", F.lit(CANDIDATE), 0)
     location = F.coalesce(as_column(path).cast("string"), F.lit(""))
@@ -65,14 +87,25 @@ def find_candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame
     texts = texts.withColumn("values", F.explode(F.array(values))).where(F.size("values") > 0)
     texts = texts.withColumn("gaps", F.explode(F.array(F.split("text", CANDIDATE)))).drop("text")
     found = texts.withColumn("row_no", F.monotonically_increasing_id()).select(
-        "*", F.posexplode("values").alias("number", "value")
+        "*", F.posexplode("values").alias("number", "match")
     )
-    before, after = F.col("gaps")[F.col("number")], F.col("gaps")[F.col("number") + 1]
+
+    def gap(offset: int) -> Column:
+        return F.get("gaps", F.col("number") + offset)
+
+    def if_short(offset: int) -> Column:
+        match = F.get("values", F.col("number") + offset)
+        return F.when(F.length(F.regexp_replace(match, _LEAD, "")) < LONG_VALUE, match)
+
+    lead = F.regexp_extract("match", _LEAD, 0)
+    before = F.concat_ws("", F.concat(gap(-1), if_short(-1)), gap(0), lead)
+    after = F.concat_ws("", gap(1), F.concat(if_short(1), gap(2)))
     found = found.select(
-        *("row_no", "number", "doc_id", "path", "value"),
-        F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
+        *("row_no", "number", "doc_id", "path"),
+        F.regexp_replace("match", _LEAD, "").alias("value"),
+        F.right(F.regexp_replace(before, r"[ \t]{3,}", " "), F.lit(CONTEXT_CHARS)).alias("before"),
         F.left(after, F.lit(CONTEXT_CHARS)).alias("after"),
-        (F.length(before) + F.length("value")).alias("advance"),
+        (F.length(gap(0)) + F.length("match")).alias("advance"),
     )
     end = F.sum("advance").over(Window.partitionBy("row_no").orderBy("number"))
     located = materialize(found, "candidates").withColumn("end", end)
