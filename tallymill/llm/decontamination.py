@@ -12,7 +12,6 @@ documents clean, and an empty corpus gives an empty result.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,87 +19,106 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import ranges, ship, small_batches
+from tallymill.llm.batches import portions, ranges, small_batches
 from tallymill.llm.postings import Segment, build_index
 from tallymill.llm.rows import whole_text, without_rows
 from tallymill.llm.words import ALPHANUMERIC, split_words
 from tallymill.operators.joins import join
 from tallymill.plans.scratch import materialize
+from tallymill.session import overridden
 
 WINDOW, SLOP = 10, 2
-# The benchmark is broadcast in blocks of about this size, and the index is read once for each.
+# The benchmark is stored in blocks of about this size, and each segment is searched for each.
 BLOCK_BYTES = 16 * 2**20
 PHRASES_AT_ONCE = 2**17
 
-
-class _Block:
-    """Some benchmark items, as numbers into their own list of terms."""
-
-    def __init__(self, items: list[tuple[str, bytes]], window: int) -> None:
-        self._ids = pa.array([item_id for item_id, _ in items], pa.string())
-        words = split_words(pa.array([text for _, text in items], pa.binary()), ALPHANUMERIC)
-        coded = words.values.dictionary_encode()
-        self._terms, self._codes = coded.dictionary, coded.indices.to_numpy()
-        self._batches = list(self._different_phrases(words.bounds, window))
-
-    def _different_phrases(self, bounds: np.ndarray, window: int) -> Iterator[tuple]:
-        """Batches of phrases of one width: that width, their items and where they start."""
-        lengths = np.diff(bounds)
-        widths = np.minimum(lengths, window)
-        for width in np.unique(widths[widths > 0]):
-            items = np.flatnonzero(widths == width)
-            counts = lengths[items] - width + 1
-            starts, items = ranges(bounds[items], counts), np.repeat(items, counts)
-            kinds = items
-            for offset in range(width):
-                kinds = pd.factorize(kinds * len(self._terms) + self._codes[starts + offset])[0]
-            firsts = np.unique(kinds, return_index=True)[1]
-            for batch in np.split(firsts, range(PHRASES_AT_ONCE, len(firsts), PHRASES_AT_ONCE)):
-                yield width, items[batch].astype(np.int32), starts[batch].astype(np.int32)
-
-    def matches(self, segment: Segment, slop: int) -> Iterator[pa.RecordBatch]:
-        numbers = segment.term_numbers(self._terms)[self._codes]
-        for width, items, starts in self._batches:
-            for found in segment.search(numbers[starts[:, None] + np.arange(width)], slop):
-                origin = segment.document_bounds[found.document]
+_PHRASES = pa.struct({"width": pa.int64(), "places": pa.binary()})
+
+
+def _different_phrases(
+    codes: np.ndarray, n_terms: int, bounds: np.ndarray, window: int
+) -> Iterator[dict]:
+    """Batches of phrases of one width: that width, their items and where they start."""
+    lengths = np.diff(bounds)
+    widths = np.minimum(lengths, window)
+    for width in np.unique(widths[widths > 0]):
+        items = np.flatnonzero(widths == width)
+        counts = lengths[items] - width + 1
+        starts, items = ranges(bounds[items], counts), np.repeat(items, counts)
+        kinds = items
+        for offset in range(width):
+            kinds = pd.factorize(kinds * n_terms + codes[starts + offset])[0]
+        firsts = np.unique(kinds, return_index=True)[1]
+        for batch in np.split(firsts, range(PHRASES_AT_ONCE, len(firsts), PHRASES_AT_ONCE)):
+            places = np.array([items[batch], starts[batch]], "<i4")
+            yield {"width": int(width), "places": places.tobytes()}
+
+
+def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
+    """A stored row for each block of items, which are numbers into their own list of terms."""
+
+    def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        own = pa.Table.from_batches(batches)
+        for portion in portions(own["size"].to_numpy(), block_bytes):
+            words = split_words(own["text"][portion].combine_chunks(), ALPHANUMERIC)
+            coded = words.values.dictionary_encode()
+            terms, codes = coded.dictionary.cast(pa.binary()), coded.indices.to_numpy()
+            if phrases := list(_different_phrases(codes, len(terms), words.bounds, window)):
                 yield pa.record_batch(
                     {
-                        "key": segment.keys.take(found.document),
-                        "item_id": self._ids.take(items[found.phrase]),
-                        "start": found.start - origin,
-                        "end": found.end - origin,
-                        "exact": found.end - found.start == width,
+                        "ids": [own["item_id"][portion].to_pylist()],
+                        "terms": pa.ListArray.from_arrays([0, len(terms)], terms),
+                        "codes": [codes.astype("<i4").tobytes()],
+                        "phrases": pa.array([phrases], pa.list_(_PHRASES)),
                     }
                 )
 
-
-def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[_Block]:
-    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
-    items = benchmark.select(item_id, whole_text().cast("binary")).distinct()
-    block, size = [], 0
-    for name, text in items.toLocalIterator():
-        if block and size + len(name) + len(text) > block_bytes:
-            yield _Block(block, window)
-            block, size = [], 0
-        block.append((name, bytes(text)))
-        size += len(name) + len(text)
-    yield _Block(block, window)
-
-
-def _search(index: DataFrame, block: _Block, slop: int) -> DataFrame:
-    shipped = ship(index.sparkSession, block)
-
+    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
+    items = benchmark.select(item_id, whole_text().cast("binary").alias("text")).distinct()
+    items = items.withColumn("size", F.octet_length("item_id") + F.octet_length("text"))
+    n_blocks = (items.agg(F.sum("size")).first()[0] or 0) // block_bytes + 1
+    blocks = items.repartition(n_blocks).mapInArrow(
+        built,
+        "ids array<string>, terms array<binary>, codes binary, "
+        "phrases array<struct<width: long, places: binary>>",
+    )
+    with overridden(benchmark.sparkSession, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        return materialize(blocks, "phrase-blocks")
+
+
+def _matches(segment: Segment, block: pa.StructScalar, slop: int) -> Iterator[pa.RecordBatch]:
+    codes = np.frombuffer(block["codes"].as_buffer(), "<i4")
+    numbers = segment.term_numbers(block["terms"].values)[codes]
+    for phrases in block["phrases"].values:
+        width = phrases["width"].as_py()
+        items, starts = np.frombuffer(phrases["places"].as_buffer(), "<i4").reshape(2, -1)
+        for found in segment.search(numbers[starts[:, None] + np.arange(width)], slop):
+            origin = segment.document_bounds[found.document]
+            yield pa.record_batch(
+                {
+                    "key": segment.keys.take(found.document),
+                    "item_id": block["ids"].values.take(items[found.phrase]),
+                    "start": found.start - origin,
+                    "end": found.end - origin,
+                    "exact": found.end - found.start == width,
+                }
+            )
+
+
+def _search(index: DataFrame, blocks: DataFrame, slop: int) -> DataFrame:
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_struct_array():
-                yield from shipped.value.matches(Segment(row), slop)
+                yield from _matches(Segment(row), row["block"], slop)
 
+    # With this hint the tasks read the stored blocks themselves; a broadcast would collect them.
+    blocks = blocks.select(F.struct("*").alias("block")).hint("shuffle_replicate_nl")
     key_type = index.schema["keys"].dataType.elementType.simpleString()
     schema = f"key {key_type}, item_id string, start long, end long, exact boolean"
     with small_batches(index.sparkSession):
-        found = materialize(index.mapInArrow(matches, schema), "phrase-matches")
-    shipped.destroy()
-    return found
+        return materialize(index.crossJoin(blocks).mapInArrow(matches, schema), "phrase-matches")
 
 
 def stored_index(docs: DataFrame) -> DataFrame:
@@ -123,8 +141,7 @@ def find_matches(
     """
     if window < 1 or slop < 0:
         raise ValueError("window must be positive and slop must not be negative")
-    found = [_search(index, block, slop) for block in _blocks(benchmark, window, block_bytes)]
-    return reduce(DataFrame.union, found)
+    return _search(index, _blocks(benchmark, window, block_bytes), slop)
 
 
 def coverage(index: DataFrame, matches: DataFrame) -> DataFrame:

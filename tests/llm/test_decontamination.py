@@ -41,6 +41,16 @@ def test_matches_equal_brute_force_over_segments_and_blocks(corpus, benchmark, s
     assert got == set(every_match(docs, items, 4, slop))
 
 
+def test_the_benchmark_stays_on_the_executors(corpus, benchmark, monkeypatch, written_plans):
+    index, items = build_index(corpus([(1, PASSAGE)])), benchmark(enumerate(PASSAGE.split()))
+    with monkeypatch.context() as patch:
+        for name in ("toLocalIterator", "toArrow", "toPandas"):
+            patch.setattr(type(items), name, lambda *_: pytest.fail("the items were fetched"))
+        found = find_matches(index, items, block_bytes=20)
+    assert_rows(found.select("item_id", "start"), [(str(i), i) for i in range(11)])
+    assert "Broadcast" not in "".join(written_plans)
+
+
 def test_report_and_filter_on_odd_rows(corpus, benchmark):
     items = [(9, PASSAGE), (9, PASSAGE), (10, "Eleven!"), (11, None), (12, "?"), (None, "Été")]
     cases = [
