@@ -2,9 +2,15 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
-from tallymill.llm.decontamination import contamination_report, drop_contaminated, find_matches
+from tallymill.llm.decontamination import (
+    contamination_report,
+    drop_contaminated,
+    find_matches,
+    stored_index,
+)
 from tallymill.llm.postings import build_index
 from tests.llm.support import plain_words, prose, with_clashing_columns
 from tests.support import assert_rows, rows
@@ -51,6 +57,17 @@ def test_the_benchmark_stays_on_the_executors(corpus, benchmark, monkeypatch, wr
     assert "Broadcast" not in "".join(written_plans)
 
 
+def test_a_large_partition_is_stored_and_searched_segment_by_segment(spark, benchmark):
+    filler = "array_join(sequence(id * 50000, id * 50000 + 49999), ' ')"
+    text = f"concat_ws(' ', {filler}, '{PASSAGE}') AS text"
+    index = stored_index(spark.range(40, numPartitions=1).selectExpr("id AS doc_id", text))
+    (file,) = index.inputFiles()
+    layout = pq.read_metadata(file)
+    assert layout.num_row_groups == layout.num_rows > 2
+    found = find_matches(index, benchmark([(1, PASSAGE)]), window=11)
+    assert_rows(found.select("key.doc_id", "start"), [(i, 50_000) for i in range(40)])
+
+
 def test_report_and_filter_on_odd_rows(corpus, benchmark):
     items = [(9, PASSAGE), (9, PASSAGE), (10, "Eleven!"), (11, None), (12, "?"), (None, "Été")]
     cases = [
