@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tallymill.llm import queries
+from tallymill.llm import lm_scoring, queries, token_streams
 from tallymill.llm.lm_scoring import Settings, fit, score
 from tallymill.llm.suffix_tree import DISCOUNT
+from tallymill.session import overridden
 from tests.llm.support import plain_words, prose, with_clashing_columns
 from tests.support import assert_rows, rows
 
@@ -85,6 +86,34 @@ def test_rare_contexts_and_long_words_are_learned_in_a_large_corpus(corpus):
     assert_rows(scores, [(0, expected), (1, expected)])
 
 
+def test_only_the_model_and_the_scores_stay_on_disk(spark, corpus, tmp_path):
+    docs = corpus(enumerate(["a b c d", "e b c f"] * 10))
+    with overridden(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with overridden(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            model = fit(docs, Settings(max_depth=1))
+            scores = score(docs, model)
+    needed = {file for df in (*model.levels, *model.contexts, scores) for file in df.inputFiles()}
+    assert {file.as_uri() for file in tmp_path.rglob("*.parquet")} == needed
+    assert_rows(scores.select("doc_id", "n_known"), [(i, 5) for i in range(20)])
+
+
+def test_long_words_are_dealt_to_more_buckets(corpus, monkeypatch):
+    monkeypatch.setattr(token_streams, "WORD_BYTES_PER_BUCKET", 1000)
+    model = fit(corpus((i, f"{i:04}" * 250) for i in range(300)), Settings(max_depth=0))
+    assert model.n_buckets >= 300
+    scores = score(corpus([(1, "0007" * 250 + " new")]), model)
+    expected = math.log10(2 * 1 * 301 / 902**3)
+    assert_rows(scores, [(1, 3, 2, expected, expected)])
+
+
+def test_scoring_in_halves_gives_every_row_once(corpus, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "HALVES_FROM_TOKENS", 1)
+    docs = corpus(enumerate(["open sesame"] * 10)).repartition(10)
+    expected = math.log10(((10 - DISCOUNT) / 10) ** 3)
+    scores = score(docs, fit(docs, Settings(max_depth=1))).select("doc_id", "score")
+    assert_rows(scores, [(i, expected) for i in range(10)])
+
+
 def test_empty_and_tiny_tables(corpus):
     model = fit(corpus([]))
     assert_rows(score(corpus([(1, "a b")]), model), [(1, 3, 0, 0.0, 0.0)])
