@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tallymill.llm import lm_scoring, queries, token_streams
@@ -114,6 +115,28 @@ def test_scoring_in_halves_gives_every_row_once(corpus, monkeypatch):
     assert_rows(scores, [(i, expected) for i in range(10)])
 
 
+def test_training_sends_words_and_runs_once_per_level(corpus, written_plans):
+    model = fit(corpus(enumerate(["a b c d", "e b c f"] * 10)), Settings(max_depth=2))
+    passes = sum(plan.count("MapInArrow requests") for plan in written_plans)
+    assert passes == len(model.levels) == 3
+
+
+def test_runs_whose_keys_share_their_high_bits_are_kept_apart(corpus, monkeypatch):
+    monkeypatch.setattr(token_streams, "_SCATTER", np.uint64(1))
+    docs = corpus(enumerate(["open sesame"] * 10))
+    expected = math.log10(((10 - DISCOUNT) / 10) ** 3)
+    scores = score(docs, fit(docs, Settings(max_depth=1))).select("doc_id", "score")
+    assert_rows(scores, [(i, expected) for i in range(10)])
+
+
+def test_a_word_is_counted_in_one_bucket_whatever_words_surround_it(corpus):
+    texts = [" ".join(map(str, range(0, 6000, step))) for step in (1, 2, 3, 5, 7, 1000)]
+    model = fit(corpus(enumerate(texts)), Settings(max_depth=0))
+    counts = Counter(" ".join(texts).encode().split()) | Counter({token_streams.END: len(texts)})
+    found = [(bytes(key), count) for key, count in model.levels[0].select("key", "count").collect()]
+    assert sorted(found) == sorted(counts.items())
+
+
 def test_empty_and_tiny_tables(corpus):
     model = fit(corpus([]))
     assert_rows(score(corpus([(1, "a b")]), model), [(1, 3, 0, 0.0, 0.0)])
